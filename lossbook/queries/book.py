@@ -1,0 +1,34 @@
+"""The provisioned book under a stored scorecard, from which most queries start."""
+
+from pyspark.sql import DataFrame
+
+from lossbook.operators.provisions import with_provisions
+from lossbook.operators.scorecards import CHAMPION, Scorecards
+from lossbook.operators.staging import raised_client_stages
+from lossbook.plans.provisioning import scorecard_exposures
+from lossbook.session import concurrently
+from lossbook.sources.inputs import Inputs
+
+
+class Book(Inputs):
+    """A data folder's tables, and what its scorecards make of them."""
+
+    def scorecards(self) -> Scorecards:
+        """The stored scorecards."""
+        return Scorecards.read(self.scorecard_terms())
+
+    def scored(self) -> DataFrame:
+        """Applications with ``pd`` under the champion scorecard."""
+        return self.scorecards().score(self.applications())
+
+    def scored_by_all(self) -> DataFrame:
+        """Applications once per scorecard, with ``model_name`` and ``pd``."""
+        return self.scorecards().score_all(self.applications())
+
+    def exposures(self, scorecard: str = CHAMPION) -> DataFrame:
+        """Applications with ``pd``, ``lgd`` and ``ead``."""
+        return scorecard_exposures(self.applications(), self.scorecard_terms(), scorecard)
+
+    def results(self) -> DataFrame:
+        """Exposures with their stage by payment history, expected loss and score."""
+        return with_provisions(*concurrently(self.spark, self.exposures, lambda: raised_client_stages(self.loan_months())))

@@ -1,5 +1,6 @@
 """Arithmetic shared by the scoring, reporting and binning code."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def percentage(count: Column, total: Column) -> Column:
     return rounded(F.try_divide(count.cast("decimal(19,0)") * 100, total.cast("decimal(19,0)")), 2)
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """A list, which may nest lists and dictionaries, as a single literal of the given array type."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def sql_double(value: float) -> str:
     """SQL text for exactly this finite double."""
     return f"({float(value)!r}D)"

@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import bin_number, sigmoid, sql_double
+from lossbook.functions.numeric import bin_number, constant, sigmoid
 from lossbook.models.logistic import FitRequest, fit_logistic
 from lossbook.operators.evidence import NULL_BIN, SMOOTHING, class_counts_by_bin
 from lossbook.operators.features import MAX_LEVELS
@@ -95,7 +95,7 @@ class Characteristic:
             numbers = [bin_number(self.name, self._edges()) + 1]
         else:
             numbers = [F.when(F.col(self.name).isin(*each.members), n) for n, each in enumerate(self.bins) if n]
-        return F.expr(f"array({', '.join(map(sql_double, per_bin))})")[F.coalesce(*numbers, F.lit(NULL_BIN))]
+        return F.get(constant(per_bin, "array<double>"), F.coalesce(*numbers, F.lit(NULL_BIN)))
 
     def _edges(self) -> list[float]:
         return [each.members[-1] for each in self.bins[1:-1]]

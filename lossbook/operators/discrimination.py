@@ -89,7 +89,9 @@ def roc_points(scored: DataFrame) -> DataFrame:
 
     def point(false_positives: Column, true_positives: Column, threshold: Column) -> Column:
         return F.struct(
-            false_positives.alias("false_positives"), true_positives.alias("true_positives"), threshold.alias("threshold")
+            false_positives.alias("false_positives"),
+            true_positives.alias("true_positives"),
+            threshold.alias("threshold"),
         )
 
     origin = point(F.lit(0), F.lit(0), F.lit(None).cast("double"))

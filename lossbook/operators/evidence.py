@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import bin_number
-from lossbook.operators.frames import one_row_each
-from lossbook.operators.quantiles import quantile_edges
+from lossbook.operators.frames import COLUMN_NO, column_name
+from lossbook.operators.quantiles import binned_values, quantile_edges
 
 NULL_BIN = 0
 # Added to both class counts of a bin, so that a bin with one class only still has a finite weight.
@@ -16,23 +15,16 @@ SMOOTHING = 0.5
 
 def class_counts_by_bin(applications: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     """Range, goods and bads of each feature's non-empty bins. Values fill bins from 1, and nulls bin 0."""
-    binned = {
-        name: F.struct(
-            F.coalesce(bin_number(name, own_edges) + 1, F.lit(NULL_BIN)).alias("bin"),
-            F.col(name).cast("double").alias("value"),
-        )
-        for name, own_edges in edges.items()
-    }
     return (
-        applications.select("target", one_row_each(binned, "feature", "binned"))
-        .select("target", "feature", "binned.*")
-        .groupBy("feature", "bin")
+        binned_values(applications, edges, "target")
+        .groupBy(COLUMN_NO, F.coalesce(F.col("bin") + 1, F.lit(NULL_BIN)).alias("bin"))
         .agg(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.count_if(F.col("target") == 0).alias("goods"),
             F.count_if(F.col("target") == 1).alias("bads"),
         )
+        .select(column_name(list(edges)).alias("feature"), "bin", "min_value", "max_value", "goods", "bads")
     )
 
 

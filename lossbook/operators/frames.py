@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lossbook.functions.numeric import constant
+
+COLUMN_NO = "column_no"
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a frame that is small by nature. Fails, rather than cutting it short, if it is not."""
@@ -41,6 +45,21 @@ def one_row_each(values: Mapping[str, Column], name: str, value: str) -> Column:
     return F.inline(F.array(*[F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in values.items()]))
 
 
+def one_row_per_value(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """Unpivot numeric columns into ``column_no`` and a double ``value``, beside the ``kept`` columns.
+
+    Work on that one column compiles to short code. The same work spelled out for every column would outgrow
+    what the JVM compiles, and run many times slower.
+    """
+    values = ", ".join(f"double(`{column}`)" for column in columns)
+    return rows.selectExpr(*kept, f"posexplode(array({values})) AS ({COLUMN_NO}, value)")
+
+
+def column_name(columns: Sequence[str]) -> Column:
+    """The name behind the ``column_no`` of ``one_row_per_value``."""
+    return constant(list(columns), "array<string>")[F.col(COLUMN_NO)]
+
+
 def share_of_total(column: str, *groups: str) -> Column:
     """A row's fraction of its group's total. For summary frames, as a group is handled by one task."""
     return F.try_divide(F.col(column), F.sum(column).over(Window.partitionBy(*groups)))

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import in_default
-from lossbook.operators.frames import stacked
-from lossbook.operators.quantiles import SKETCH_ACCURACY, exact_medians
+from lossbook.functions.numeric import constant
+from lossbook.operators.frames import COLUMN_NO, column_name, one_row_per_value, stacked
+from lossbook.operators.quantiles import exact_medians
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# A quantile sketch misses a rank by at most one part in this many.
+_SKETCH_ACCURACY = 10_000
 # 2 ** 15 registers give distinct counts a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
@@ -49,26 +52,33 @@ def source_profile(applications: DataFrame, panel: DataFrame) -> DataFrame:
 
 def input_profile(applications: DataFrame, features: Sequence[str]) -> DataFrame:
     """Nulls, exact distinct count, range, mean, population deviation and exact median of each feature."""
-    medians = exact_medians(applications, features)
-    median_of = F.map_from_arrays(F.lit(list(medians)), F.lit(list(medians.values())).cast("array<double>"))
-    values = _one_row_per_value(applications, features).groupBy("feature")
-    return values.agg(
-        F.count_if(F.isnull("value")).alias("null_count"),
-        F.count_distinct("value").alias("distinct_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_pop("value").alias("std_value"),
-    ).withColumn("median_value", median_of[F.col("feature")])
-
-
-def approx_quantiles(applications: DataFrame, features: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    medians = constant(list(exact_medians(applications, features).values()), "array<double>")
+    return (
+        one_row_per_value(applications, features)
+        .groupBy(COLUMN_NO)
+        .agg(
+            column_name(features).alias("feature"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.count_distinct("value").alias("distinct_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_pop("value").alias("std_value"),
+            medians[F.col(COLUMN_NO)].alias("median_value"),
+        )
+        .drop(COLUMN_NO)
+    )
+
+
+def approx_quantiles(
+    applications: DataFrame, features: Sequence[str], percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Percentiles of each feature from one pass. Each is a value of the column, at most 0.01% off in rank."""
-    sketch = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], SKETCH_ACCURACY)
+    sketch = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _SKETCH_ACCURACY)
     return (
-        _one_row_per_value(applications, features)
-        .groupBy("feature")
-        .agg(F.count("value").alias("num_values"), sketch.alias("quantiles"))
+        one_row_per_value(applications, features)
+        .groupBy(COLUMN_NO)
+        .agg(column_name(features).alias("feature"), F.count("value").alias("num_values"), sketch.alias("quantiles"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
         .select("feature", "percentile", "num_values", F.col("quantiles")[F.col("place")].alias("quantile_value"))
     )
@@ -81,14 +91,13 @@ def pairwise_correlation(applications: DataFrame, columns: Sequence[str]) -> Dat
     """
     pairs = list(combinations(sorted(columns), 2))
     values = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
-    names = ", ".join(f"struct('{a}' AS feature_a, '{b}' AS feature_b)" for a, b in pairs)
+    names = constant(pairs, "array<array<string>>")[F.col("pair")]
     spread = F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x"))
     return (
         applications.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, x, y)")
         .groupBy("pair")
         .agg(F.regr_count("y", "x").alias("num_pairs"), F.try_divide(F.regr_sxy("y", "x"), spread).alias("correlation"))
-        .withColumn("names", F.expr(f"array({names})[pair]"))
-        .select("names.*", "num_pairs", "correlation")
+        .select(names[0].alias("feature_a"), names[1].alias("feature_b"), "num_pairs", "correlation")
     )
 
 
@@ -119,8 +128,3 @@ def approx_active_book(panel: DataFrame, trailing_months: int = 12) -> DataFrame
         )
         .where(F.col("row_count").isNotNull())
     )
-
-
-def _one_row_per_value(applications: DataFrame, features: Sequence[str]) -> DataFrame:
-    doubles = applications.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in features])
-    return doubles.unpivot([], list(features), "feature", "value")

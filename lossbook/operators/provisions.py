@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import (
+    PERFORMING,
     STAGES,
     expected_loss,
     score_points,
@@ -32,7 +33,7 @@ def with_provisions(exposures: DataFrame, client_stages: DataFrame | None) -> Da
     if client_stages is None:
         staged = exposures.withColumn(STAGE, stage_from_pd(pd))
     else:
-        stages = client_stages.select(CLIENT, F.col("current_stage").alias(STAGE))
+        stages = client_stages.select(CLIENT, F.col("current_stage").alias(STAGE)).where(F.col(STAGE) > PERFORMING)
         staged = exposures.join(stages, CLIENT, "left").withColumn(STAGE, stage_or_performing(F.col(STAGE)))
     return staged.withColumns({"ecl": expected_loss(pd, F.col(STAGE)), "score": score_points(pd)})
 

@@ -1,101 +1,130 @@
-"""Exact medians and quantiles of columns of any size.
+"""Exact medians and quantile bins of columns of any size.
 
-Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here a sketch first brackets
-each wanted position. A second pass counts the values below each bracket and orders only the distinct values
-inside it, less than a thousandth of the column. Only the answers are collected.
+Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here histograms narrow each
+wanted rank down to a range that holds one distinct value or few enough to sort. All columns and ranks share the
+same passes: two for millions of rows, three for hundreds of billions. Only histograms and answers are collected,
+and their size does not depend on the number of rows.
 """
 
 import math
-from collections.abc import Sequence
-from fractions import Fraction
+from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import sql_double
+from lossbook.functions.numeric import constant
+from lossbook.operators.frames import COLUMN_NO, local_frame, one_row_per_value
 
-SKETCH_ACCURACY = 10_000
+MAX_SORTED_VALUES = 1_000_000
 
-# The sketch misses a position by at most 1 / SKETCH_ACCURACY of the values.
-_MARGIN = 3 / SKETCH_ACCURACY
+# The first histogram knows nothing about the values, so its buckets are equally wide on a logarithmic scale.
+_BUCKETS_PER_LOG_UNIT = 64
+_BUCKETS_PER_RANGE = 4096
 
 
-class Cut(NamedTuple):
-    """The values on both sides of a fraction p of n ordered values: at ceil(p * n) and floor(p * n) + 1."""
+class _Range(NamedTuple):
+    """A stretch of one column's values, both ends included, and the number of values in it."""
 
-    lower: float
-    upper: float
-
-
-class _Bracket(NamedTuple):
-    column: str
-    position: Fraction
+    column_no: int
     low: float
     high: float
+    size: int
+
+    @property
+    def varies(self) -> bool:
+        return self.low < self.high
+
+
+class _Position(NamedTuple):
+    """A wanted value, by its rank from 1 within a range."""
+
+    within: _Range
+    rank: int
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's median: nulls skipped, the mean of the two middle values. None without any value."""
-    cuts = exact_cuts(rows, columns, [Fraction(1, 2)])
-    return {column: found[0].lower / 2 + found[0].upper / 2 if found else None for column, found in cuts.items()}
+    middles = values_at_ranks(rows, columns, lambda count: [(count + 1) // 2, count // 2 + 1])
+    return {column: pair[0] / 2 + pair[1] / 2 if pair else None for column, pair in middles.items()}
 
 
 def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """The values that end each but the last of a column's equally filled bins; ties give equal edges."""
-    cuts = exact_cuts(rows, columns, [Fraction(number, bins) for number in range(1, bins)])
-    return {column: [cut.lower for cut in found] for column, found in cuts.items()}
-
-
-def exact_cuts(rows: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction]) -> dict[str, list[Cut]]:
-    """Cut each column's non-null values at fractions strictly between 0 and 1, in two passes for all of them."""
-    values = rows.selectExpr(*[f"double(`{column}`) AS `{column}`" for column in columns])
-    brackets = _bracket(values, fractions)
-    cuts = {column: [] for column in columns}
-    for bracket, cut in zip(brackets, _resolve(values, brackets) if brackets else [], strict=True):
-        if cut.upper is None or cut.lower < bracket.low:
-            raise RuntimeError(f"{bracket.column} changed between the two passes over it")
-        cuts[bracket.column].append(cut)
-    return cuts
-
-
-def _bracket(values: DataFrame, fractions: Sequence[Fraction]) -> list[_Bracket]:
-    bounds = ", ".join(sql_double(min(max(p + side, 0), 1)) for p in fractions for side in (-_MARGIN, _MARGIN))
-    sketches = values.selectExpr(
-        *[
-            f"struct(count(`{column}`), percentile_approx(`{column}`, array({bounds}), {SKETCH_ACCURACY}))"
-            for column in values.columns
-        ]
-    ).first()
-    return [
-        _Bracket(column, fraction * count, low, high)
-        for column, (count, ends) in zip(values.columns, sketches)
-        if count
-        for fraction, low, high in zip(fractions, ends[::2], ends[1::2])
-    ]
+    return values_at_ranks(rows, columns, lambda count: [(edge * count + bins - 1) // bins for edge in range(1, bins)])
+
+
+def binned_values(rows: DataFrame, edges: Mapping[str, Sequence[float]], *kept: str) -> DataFrame:
+    """``one_row_per_value`` with each value's ``bin``: how many of its column's edges lie strictly below it."""
+    width = max(1, *map(len, edges.values()))
+    padded = [[*own, *[math.inf] * (width - len(own))] for own in edges.values()]
+    return (
+        one_row_per_value(rows, list(edges), *kept)
+        .withColumn("edges", constant(padded, "array<array<double>>")[F.col(COLUMN_NO)])
+        .withColumn("bin", F.expr(" + ".join(f"int(value > edges[{place}])" for place in range(width))))
+        .drop("edges")
+    )
 
 
-def _resolve(values: DataFrame, brackets: Sequence[_Bracket]) -> list[Cut]:
-    # Values below a bracket merge into one entry, and those above it play no part.
-    candidates = ", ".join(
-        f"CASE WHEN `{b.column}` < {sql_double(b.low)} THEN double('-inf') "
-        f"WHEN `{b.column}` <= {sql_double(b.high)} THEN `{b.column}` END"
-        for b in brackets
+def values_at_ranks(
+    rows: DataFrame, columns: Sequence[str], ranks: Callable[[int], Sequence[int]], max_sorted: int = MAX_SORTED_VALUES
+) -> dict[str, list[float]]:
+    """Each column's non-null values at some ranks from 1, which ``ranks`` derives from the number of those values."""
+    values = one_row_per_value(rows, columns).where(F.isnotnull("value"))
+    magnitude = F.floor(F.log(F.abs("value")) * _BUCKETS_PER_LOG_UNIT)
+    positions = [
+        _locate(buckets, rank)
+        for buckets in _histograms(values, COLUMN_NO, F.signum("value"), magnitude)
+        for rank in ranks(sum(bucket.size for bucket in buckets))
+    ]
+    while crowded := sorted({within for within, _ in positions if within.varies and within.size > max_sorted}):
+        part = F.width_bucket("value", "low", "high", _BUCKETS_PER_RANGE)
+        parts = dict(zip(crowded, _histograms(_inside(values, crowded), "range_no", part), strict=True))
+        positions = [_locate(parts.get(within, [within]), rank) for within, rank in positions]
+
+    picked = _pick(values, [position for position in positions if position.within.varies])
+    return {
+        column: [picked.get(position, position.within.low) for position in positions if position.within.column_no == no]
+        for no, column in enumerate(columns)
+    }
+
+
+def _histograms(values: DataFrame, subject: str, *bucket: Column) -> list[list[_Range]]:
+    """For each value of ``subject`` in ascending order, its non-empty buckets in ascending order."""
+    counts = (
+        values.groupBy(F.col(subject).alias("subject"), COLUMN_NO, *bucket)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+        .select("subject", *_Range._fields)
     )
-
-    def value_at(positions: Sequence[int]) -> Column:
-        return F.expr(f"min(value) FILTER (WHERE reached >= array({', '.join(map(str, positions))})[bracket])")
-
-    found = (
-        values.selectExpr(f"posexplode(array({candidates})) AS (bracket, value)")
-        .where(F.col("value").isNotNull())
-        .groupBy("bracket", "value")
-        .count()
-        .withColumn("reached", F.sum("count").over(Window.partitionBy("bracket").orderBy("value")))
-        .groupBy("bracket")
-        .agg(
-            value_at([math.ceil(b.position) for b in brackets]),
-            value_at([math.floor(b.position) + 1 for b in brackets]),
-        )
+    records = sorted(zip(*counts.toArrow().to_pydict().values()))
+    return [[_Range(*record[1:]) for record in own] for _, own in groupby(records, key=lambda record: record[0])]
+
+
+def _locate(buckets: Sequence[_Range], rank: int) -> _Position:
+    for bucket in buckets:
+        if rank <= bucket.size:
+            return _Position(bucket, rank)
+        rank -= bucket.size
+    raise RuntimeError("The table has changed between two passes over it")
+
+
+def _inside(values: DataFrame, ranges: Sequence[_Range]) -> DataFrame:
+    """The values that lie in one of the ranges, with its place in the list as ``range_no``."""
+    schema = f"range_no int, {COLUMN_NO} int, low double, high double, size long"
+    # There is at most one range per wanted rank, whatever the size of the table.
+    table = F.broadcast(local_frame(values.sparkSession, [(no, *each) for no, each in enumerate(ranges)], schema))
+    return values.join(table, COLUMN_NO).where("value BETWEEN low AND high")
+
+
+def _pick(values: DataFrame, positions: Sequence[_Position]) -> dict[_Position, float]:
+    if not positions:
+        return {}
+    ranges = sorted({position.within for position in positions})
+    wanted = [[rank for within, rank in positions if within == each] for each in ranges]
+    picked = (
+        _inside(values, ranges)
+        .select("range_no", F.row_number().over(Window.partitionBy("range_no").orderBy("value")).alias("rank"), "value")
+        .where(F.array_contains(constant(wanted, "array<array<int>>")[F.col("range_no")], F.col("rank")))
     )
-    return [Cut(lower, upper) for _, lower, upper in sorted(found.collect())]
+    return {_Position(ranges[range_no], rank): value for range_no, rank, value in picked.collect()}

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.metrics import PD_BINS, array_total, bin_counts, pd_bin, psi, psi_status, psi_terms
-from lossbook.functions.numeric import bin_number
-from lossbook.operators.frames import one_row_each
-from lossbook.operators.quantiles import quantile_edges
+from lossbook.operators.frames import COLUMN_NO, column_name
+from lossbook.operators.quantiles import binned_values, quantile_edges
 from lossbook.operators.splits import SPLIT, TEST, TRAIN
 
 
@@ -34,22 +33,21 @@ def pd_bin_counts(scored: DataFrame, bins: int = PD_BINS) -> list[int]:
 
 def feature_drift(development: DataFrame, recent: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
     """The stability of each feature over the development set's exact quantile bins, plus one bin for nulls."""
-    edges = quantile_edges(development, features, bins)
-    numbers = {name: F.coalesce(bin_number(name, edges[name]), F.lit(bins)) for name in features}
     both = development.select(*features, F.lit(False).alias("is_recent")).unionByName(
         recent.select(*features, F.lit(True).alias("is_recent"))
     )
     is_recent, expected, actual = F.col("is_recent"), F.col("expected"), F.col("actual")
     return (
-        both.select(is_recent, one_row_each(numbers, "feature", "bin"))
-        .groupBy("feature")
+        binned_values(both, quantile_edges(development, features, bins), "is_recent")
+        .fillna({"bin": bins})
+        .groupBy(COLUMN_NO)
         .agg(
             bin_counts(F.when(~is_recent, F.col("bin")), bins + 1).alias("expected"),
             bin_counts(F.when(is_recent, F.col("bin")), bins + 1).alias("actual"),
         )
         .withColumn("psi", psi(expected, actual))
         .select(
-            "feature",
+            column_name(features).alias("feature"),
             "psi",
             psi_status(F.col("psi")).alias("psi_status"),
             F.try_divide(expected[bins], array_total(expected)).alias("development_null_share"),
@@ -59,7 +57,9 @@ def feature_drift(development: DataFrame, recent: DataFrame, features: Sequence[
 
 
 def _train_test_summary(scored: DataFrame, bins: int) -> DataFrame:
-    counts = [bin_counts(F.when(F.col(SPLIT) == name, F.col("bin")), bins).alias(f"{name}_count") for name in (TRAIN, TEST)]
+    counts = [
+        bin_counts(F.when(F.col(SPLIT) == name, F.col("bin")), bins).alias(f"{name}_count") for name in (TRAIN, TEST)
+    ]
     return (
         scored.withColumn("bin", pd_bin("pd", bins))
         .agg(*counts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.credit import PERFORMING, STAGES, stage_from_arrears, stage_or_performing
 from lossbook.operators.frames import share_of_total, stacked
 from lossbook.operators.skew import aggregate_for_join, hot_key_condition
-from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
+from lossbook.sources.schemas import CLIENT, DPD, LOAN, LOAN_MONTH_KEY, MONTH
 from lossbook.sources.workspace import materialize
 
 STAGE = "ifrs9_stage"
@@ -23,9 +23,29 @@ def stage_loan_months(panel: DataFrame) -> DataFrame:
 
 
 def current_loan_stages(panel: DataFrame) -> DataFrame:
-    """The worst stage and days of each loan in its latest month, once per client named in that month."""
+    """The worst stage and days of each loan in its latest month, once per client named in that month.
+
+    ``deciding_reports`` are the month's distinct reports and the one before them. A correction never takes a
+    month away, so no earlier report can ever bear on the loan's current stage again.
+    """
+    before = F.struct(F.col("month_before").alias(MONTH), F.col(DPD_BEFORE).alias(DPD))
+    earlier = F.collect_set(F.when(F.col("month_before") < F.col(MONTH), before))
     current = _staged(panel).where(_is_current())
-    return current.groupBy(LOAN, CLIENT).agg(F.max(STAGE).alias("current_stage"), F.max(DPD).alias("max_dpd"))
+    return current.groupBy(LOAN, CLIENT).agg(
+        F.max(STAGE).alias("current_stage"),
+        F.max(DPD).alias("max_dpd"),
+        F.concat(earlier, F.collect_set(F.struct(MONTH, DPD))).alias("deciding_reports"),
+    )
+
+
+def restaged_loans(loan_stages: DataFrame, winners: DataFrame) -> DataFrame:
+    """The new rows of ``current_loan_stages`` for loans with new or corrected months, without their history.
+
+    ``winners`` has one row per loan and month, which replaces whatever was reported for them.
+    """
+    reported = loan_stages.join(aggregate_for_join(winners, [LOAN]), LOAN, "semi")
+    standing = reported.select(LOAN, CLIENT, F.inline("deciding_reports")).join(winners, list(LOAN_MONTH_KEY), "anti")
+    return current_loan_stages(materialize(standing.union(winners.select(*standing.columns)), "deciding-reports"))
 
 
 def client_stages(loan_stages: DataFrame) -> DataFrame:
@@ -100,10 +120,11 @@ def stage_mix_by_month(panel: DataFrame) -> DataFrame:
     Instead of staging the book once per month, each report is treated as holding from its month until its
     loan's next one. Only the changes are accumulated: first into each client's stage, then into the mix.
     """
-    moves = _client_stage_moves(_staged(panel)).selectExpr(MONTH, "stack(2, stage, 1, stage_before, -1) AS (stage, change)")
     calendar = panel.select(MONTH).distinct().select(MONTH, F.explode(F.lit(list(STAGES))).alias("stage"))
     return (
-        moves.where(F.col("stage").isNotNull())
+        _client_stage_moves(_staged(panel))
+        .selectExpr(MONTH, "stack(2, stage, 1, stage_before, -1) AS (stage, change)")
+        .where(F.col("stage").isNotNull())
         .unionByName(calendar.withColumn("change", F.lit(0)))
         .groupBy(F.col(MONTH).alias("as_of_month"), "stage")
         .agg(F.sum("change").alias("change"))
@@ -115,13 +136,15 @@ def stage_mix_by_month(panel: DataFrame) -> DataFrame:
 
 def _client_stage_moves(staged: DataFrame) -> DataFrame:
     """The months in which a client's stage may change, with the stage before and after; null is off the book."""
-    changes = staged.selectExpr(CLIENT, STAGE, f"stack(2, {MONTH}, 1, next_month, -1) AS (month, change)")
-    nets = [F.sum(F.when(F.col(STAGE) == stage, F.col("change")).otherwise(0)).alias(f"net_{stage}") for stage in STAGES]
+    # A loan that keeps its client and stage cancels out in the first grouping, before the shuffle by client.
     client_months = (
-        changes.where(F.col("month").isNotNull())
+        staged.selectExpr(LOAN, CLIENT, STAGE, f"stack(2, {MONTH}, 1, next_month, -1) AS (month, change)")
+        .where(F.col("month").isNotNull())
+        .groupBy(LOAN, CLIENT, STAGE, "month")
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
         .groupBy(CLIENT, F.col("month").alias(MONTH))
-        .agg(*nets)
-        .where(" OR ".join(f"net_{stage} != 0" for stage in STAGES))
+        .agg(*[F.expr(f"sum(if({STAGE} = {stage}, change, 0)) AS net_{stage}") for stage in STAGES])
     )
     history = Window.partitionBy(CLIENT).orderBy(MONTH)
     worst = F.greatest(*[F.when(F.sum(f"net_{stage}").over(history) > 0, stage) for stage in STAGES])
@@ -145,11 +168,12 @@ def _staged(panel: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(rows: DataFrame, *order: str) -> DataFrame:
-    """Add the days of the loan's preceding row, the loan's latest month and its next reported month."""
+    """Add the month and days of the loan's preceding row, the loan's latest month and its next reported month."""
     history = Window.partitionBy(LOAN).orderBy(*order)
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns(
         {
+            "month_before": F.lag(MONTH).over(history),
             DPD_BEFORE: F.lag(DPD, default=0).over(history),
             "latest_month": F.max(MONTH).over(whole_history),
             "next_month": F.lead(MONTH).over(history),
@@ -170,7 +194,11 @@ def _place_hot_loans(reports: DataFrame) -> DataFrame:
     steps = numbered.groupBy(LOAN, MONTH, DPD).agg(F.min_by("row_id", CLIENT).alias("first_row_id"))
     steps = materialize(_with_neighbours(steps, MONTH, DPD), "hot-loan-steps")
     same_step = [numbered[column].eqNullSafe(steps[column]) for column in (LOAN, MONTH, DPD)]
-    days_before = F.when(F.col("row_id") == F.col("first_row_id"), F.col(DPD_BEFORE)).otherwise(numbered[DPD])
+    opens_step = F.col("row_id") == F.col("first_row_id")
     return numbered.join(steps, same_step).select(
-        *[numbered[column] for column in reports.columns], days_before.alias(DPD_BEFORE), "latest_month", "next_month"
+        *[numbered[column] for column in reports.columns],
+        F.when(opens_step, F.col("month_before")).otherwise(numbered[MONTH]).alias("month_before"),
+        F.when(opens_step, F.col(DPD_BEFORE)).otherwise(numbered[DPD]).alias(DPD_BEFORE),
+        "latest_month",
+        "next_month",
     )

@@ -4,7 +4,7 @@ Clients are never paired with scenarios. With the multipliers in ascending order
 below the cap for the first few and is capped for the rest. That count is all a scenario needs to know.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import expected_loss
-from lossbook.functions.numeric import sql_double
+from lossbook.functions.numeric import constant, sql_double
 from lossbook.operators.frames import collect_bounded
 from lossbook.operators.ranking import SHARD, with_running_totals, with_shards
 from lossbook.operators.staging import STAGE
@@ -41,7 +41,7 @@ def read_scenarios(stress_scenarios: DataFrame) -> list[Scenario]:
     return [Scenario(*row) for row in rows]
 
 
-def stress_test(results: DataFrame, scenarios: dict[str, float] = STANDARD_SCENARIOS) -> DataFrame:
+def stress_test(results: DataFrame, scenarios: Mapping[str, float] = STANDARD_SCENARIOS) -> DataFrame:
     """The book's provision under a few named multipliers and its change in percent, from one aggregation."""
 
     def total(multiplier: float) -> Column:
@@ -66,15 +66,12 @@ def scenario_sweep(results: DataFrame, scenarios: Sequence[Scenario]) -> DataFra
     bands = results.groupBy(F.col(STAGE).alias("stage"), _uncapped_scenarios(scenarios).alias("uncapped")).agg(
         F.count("*").alias("clients"), F.sum("ecl").alias("ecl"), F.sum(_loss_if_certain()).alias("capped_ecl")
     )
-    listed = ", ".join(
-        f"struct({place} AS place, {s.scenario_id}L AS scenario_id, {sql_double(s.pd_multiplier)} AS multiplier)"
-        for place, s in enumerate(scenarios)
-    )
+    listed = constant([s._asdict() for s in scenarios], "array<struct<scenario_id: bigint, pd_multiplier: double>>")
     capped = F.col("place") >= F.col("uncapped")
-    total = F.sum(F.when(capped, F.col("capped_ecl")).otherwise(F.col("ecl") * F.col("multiplier")))
+    total = F.sum(F.when(capped, F.col("capped_ecl")).otherwise(F.col("ecl") * F.col("scenario.pd_multiplier")))
     return (
-        bands.selectExpr("*", f"inline(array({listed}))")
-        .groupBy("scenario_id", "stage")
+        bands.select("*", F.posexplode(listed).alias("place", "scenario"))
+        .groupBy("scenario.scenario_id", "stage")
         .agg(
             total.alias("total_ecl"),
             F.sum(F.when(capped, F.col("clients")).otherwise(0)).alias("capped_clients"),
@@ -91,7 +88,7 @@ def scenario_weighted_ecl(results: DataFrame, scenarios: Sequence[Scenario]) ->
     slopes = accumulate((s.likelihood * s.pd_multiplier / whole for s in scenarios), initial=0.0)
     capped_weights = reversed(list(accumulate((s.likelihood / whole for s in reversed(scenarios)), initial=0.0)))
     slope, capped_weight = (
-        F.expr(f"array({', '.join(map(sql_double, entries))})[uncapped]") for entries in (slopes, capped_weights)
+        constant(list(entries), "array<double>")[F.col("uncapped")] for entries in (slopes, capped_weights)
     )
     weighted = expected_loss(F.col("pd") * slope + capped_weight, F.col(STAGE))
     return results.withColumn("uncapped", _uncapped_scenarios(scenarios)).select(

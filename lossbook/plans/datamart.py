@@ -64,7 +64,7 @@ class Datamart:
 
     @property
     def loan_stages(self) -> KeyedTable:
-        """Each loan's current stage, which lets a few loans be restaged without the history of the others."""
+        """Each loan's current stage, with the few reports that are needed to stage it again."""
         return KeyedTable(self.spark, self.path("loan_stages"), schemas.LOAN_STAGES, [schemas.LOAN])
 
     @property
@@ -88,7 +88,15 @@ class Datamart:
 
     def store_base_tables(self, applications: DataFrame, panel: DataFrame) -> None:
         """Replace the client table and the monthly records."""
-        concurrently(self.spark, lambda: self.applications.replace(applications), lambda: self.loan_months.replace(panel))
+        concurrently(
+            self.spark, lambda: self.applications.replace(applications), lambda: self.loan_months.replace(panel)
+        )
+
+    def store_stages(self, panel: DataFrame) -> DataFrame:
+        """Stage every loan and client from scratch, so that feeds can update them. Returns the client stages."""
+        self.loan_stages.replace(current_loan_stages(panel))
+        self.client_stages.replace(client_stages(self.loan_stages.read()))
+        return self.client_stages.read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a further output table, such as chart data or rejected lines, and return its stored rows."""

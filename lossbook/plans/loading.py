@@ -5,6 +5,7 @@ holds either the lines of CSV files, one per row, or rows that are typed already
 """
 
 import logging
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,10 @@ from lossbook.session import cached, concurrently
 from lossbook.sources.csv_files import read_csv_lines
 from lossbook.sources.csv_records import (
     APPLICATION_LAYOUT,
-    LOADED,
     LOAN_MONTH_LAYOUT,
     CsvLayout,
-    mark_surplus,
-    parse_lines,
+    judge_lines,
+    loaded_rows,
     set_aside,
 )
 from lossbook.sources.inputs import MissingInputError, require_input
@@ -75,12 +75,13 @@ def _load(mart: Datamart, location: str, layout: CsvLayout, table: Table, quaran
         table.replace(delivered.select(*layout.schema.names).to(layout.schema))
         return Load(table.read(), None)
 
-    with cached(parse_lines(delivered.to(CSV_LINES), layout)) as parsed:
-        judged = mark_surplus(parsed, layout)
+    # Verdicts that took a shuffle are kept for both outputs. Others are cheaper to reach twice than to store.
+    keep = cached if layout.unique else nullcontext
+    with keep(judge_lines(delivered.to(CSV_LINES), layout)) as judged:
         staged, quarantine = concurrently(
             mart.spark,
-            lambda: table.stage(judged.where(F.col("verdict") == LOADED)),
-            lambda: mart.store(quarantine_name, set_aside(judged)),
+            lambda: table.stage(loaded_rows(judged, layout)),
+            lambda: mart.store(quarantine_name, set_aside(judged, layout)),
         )
     table.commit(staged)
     return Load(table.read(), quarantine)

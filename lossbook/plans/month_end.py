@@ -14,15 +14,17 @@ from lossbook.operators.feeds import ACTION, KEPT, application_changes, latest_v
 from lossbook.operators.frames import collect_bounded
 from lossbook.operators.provisions import with_provisions
 from lossbook.operators.quality import require_unique
-from lossbook.operators.skew import aggregate_for_join
-from lossbook.operators.staging import client_stages, current_loan_stages, restaged_clients
+from lossbook.operators.staging import restaged_clients, restaged_loans
 from lossbook.plans.datamart import Datamart
 from lossbook.session import concurrently
-from lossbook.sources.schemas import CLIENT, ECL_RESULTS, LOAN, LOAN_MONTH_KEY
+from lossbook.sources.schemas import CLIENT, ECL_RESULTS, LOAN_MONTH_KEY, LOAN_MONTHS
 from lossbook.sources.workspace import materialize
 
 MAX_REPORTING_YEARS = 10_000
 
+# Adds ``pd``, ``lgd`` and ``ead`` to applications, by a scorecard or a trained model.
+Assessment = Callable[[DataFrame], DataFrame]
+
 
 def merge_application_feed(mart: Datamart, feed: DataFrame) -> DataFrame:
     """Upsert new and amended applications. Returns the whole client table with each row's ``merge_action``."""
@@ -33,13 +35,17 @@ def merge_application_feed(mart: Datamart, feed: DataFrame) -> DataFrame:
     return merged.join(changes.select(CLIENT, ACTION), CLIENT, "left").fillna({ACTION: KEPT})
 
 
-def merge_loan_feed(mart: Datamart, feed: DataFrame) -> DataFrame:
+def resolve_loan_feed(feed: DataFrame) -> DataFrame:
+    """The winning record of each loan and month in a feed, worked out once for the steps that apply it."""
+    return materialize(latest_versions(feed, LOAN_MONTH_KEY).select(*LOAN_MONTHS.names), "loan-feed")
+
+
+def merge_loan_feed(mart: Datamart, winners: DataFrame) -> DataFrame:
     """Merge new and corrected loan months. Returns the whole table with each row's ``merge_action``.
 
     Only the reporting years that the feed mentions are read and rewritten.
     """
     table = mart.loan_months
-    winners = materialize(latest_versions(feed, LOAN_MONTH_KEY).select(*table.schema.names), "loan-feed")
     mentioned = collect_bounded(winners.select(table.partition).distinct(), MAX_REPORTING_YEARS, "reporting years")
     years = [year for (year,) in mentioned]
     touched, untouched = table.read_split(years)
@@ -47,23 +53,12 @@ def merge_loan_feed(mart: Datamart, feed: DataFrame) -> DataFrame:
     return rewritten.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)))
 
 
-def rebuild_stages(mart: Datamart, panel: DataFrame) -> None:
-    """Stage every loan and client from scratch, as the starting point for incremental updates."""
-    mart.loan_stages.replace(current_loan_stages(panel))
-    mart.client_stages.replace(client_stages(mart.loan_stages.read()))
-
-
-def histories_of_reported_loans(panel: DataFrame, feed: DataFrame) -> DataFrame:
-    """All monthly records of the loans that a feed mentions."""
-    return panel.join(aggregate_for_join(feed, [LOAN]), LOAN, "semi")
-
-
-def restage_loans(mart: Datamart, histories: DataFrame) -> DataFrame:
-    """Update the stored stages, given the whole current history of the loans that may have changed.
+def restage_loans(mart: Datamart, winners: DataFrame) -> DataFrame:
+    """Update the stored stages for new and corrected loan months. The monthly records are not read.
 
     Returns the clients whose stage moved, with ``old_stage`` and ``new_stage``.
     """
-    restaged = materialize(current_loan_stages(histories), "restaged-loans")
+    restaged = materialize(restaged_loans(mart.loan_stages.read(), winners), "restaged-loans")
     # Clients go first: until the loans are written, a repeated run still sees who has lost one.
     changes = restaged_clients(mart.loan_stages.read(), restaged)
     changes = mart.client_stages.upsert(changes, removed=F.col("num_loans") == 0)
@@ -72,27 +67,22 @@ def restage_loans(mart: Datamart, histories: DataFrame) -> DataFrame:
     return moves.where(F.col("old_stage") != F.col("new_stage"))
 
 
-def open_book(mart: Datamart, applications: DataFrame, panel: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> None:
-    """Store a book's base tables, stages and provisions, from which month ends go on.
-
-    ``assess`` adds ``pd``, ``lgd`` and ``ead`` to applications, by a scorecard or a trained model.
-    """
-    exposures, _, _ = concurrently(
+def open_book(mart: Datamart, applications: DataFrame, panel: DataFrame, assess: Assessment) -> None:
+    """Store a book's base tables, stages and provisions, from which month ends go on."""
+    exposures, stages, _ = concurrently(
         mart.spark,
         partial(assess, applications),
+        partial(mart.store_stages, panel),
         partial(mart.store_base_tables, applications, panel),
-        partial(rebuild_stages, mart, panel),
     )
-    mart.publish_results(with_provisions(exposures, mart.client_stages.read()))
+    mart.publish_results(with_provisions(exposures, stages))
 
 
-def run_month_end(
-    mart: Datamart, application_feed: DataFrame, loan_feed: DataFrame, assess: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def run_month_end(mart: Datamart, application_feed: DataFrame, loan_feed: DataFrame, assess: Assessment) -> DataFrame:
     """Merge both feeds, restage the reported loans, upsert the results that changed, and refresh the reports.
 
     All clients are assessed again, as new applications move the median exposure. That is one pass over the
-    client table; of the much larger panel, only the reported loans are staged again.
+    client table; of the much larger panel, only the years that the feed mentions are touched.
     """
 
     def client_branch() -> DataFrame:
@@ -100,8 +90,8 @@ def run_month_end(
         return assess(mart.applications.read())
 
     def loan_branch() -> None:
-        merge_loan_feed(mart, loan_feed)
-        restage_loans(mart, histories_of_reported_loans(mart.loan_months.read(), loan_feed))
+        winners = resolve_loan_feed(loan_feed)
+        concurrently(mart.spark, partial(merge_loan_feed, mart, winners), partial(restage_loans, mart, winners))
 
     exposures, _ = concurrently(mart.spark, client_branch, loan_branch)
     results = with_provisions(exposures, mart.client_stages.read()).select(*ECL_RESULTS.names)

@@ -52,7 +52,7 @@ def run_provisioning(mart: Datamart, applications_location: str, loan_months_loc
 
     def staging_branch() -> DataFrame | None:
         load = load_loan_months(mart, loan_months_location)
-        return None if load is None else stored_stages(load.rows)
+        return None if load is None else mart.store_stages(load.rows)
 
     (model, exposures), stages = concurrently(spark, model_branch, staging_branch)
     book = provisioned_book(exposures, stages)
@@ -79,7 +79,12 @@ def train_and_score(applications: DataFrame) -> tuple[PdModel, DataFrame]:
     """The trained model, and the clients with their split, ``pd``, ``lgd`` and ``ead``."""
     sample = DevelopmentSample.draw(applications)
     model = PdModel.train(sample)
-    return model, with_exposure(model.score(sample.clients), model.preparation.numeric.medians["amt_credit"])
+    return model, model_exposures(sample.clients, model)
+
+
+def model_exposures(applications: DataFrame, model: PdModel) -> DataFrame:
+    """Applications with ``pd`` under a trained model, ``lgd`` and ``ead``. The model's median fills the amount."""
+    return with_exposure(model.score(applications), model.preparation.numeric.medians["amt_credit"])
 
 
 def stored_stages(panel: DataFrame) -> DataFrame:

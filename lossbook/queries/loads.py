@@ -8,13 +8,21 @@ from lossbook.operators.frames import stacked
 from lossbook.operators.quality import panel_findings
 from lossbook.plans import loading
 from lossbook.plans.datamart import Datamart
-from lossbook.sources.csv_records import APPLICATION_LAYOUT, LOAN_MONTH_LAYOUT, judge_lines, reconcile, set_aside
+from lossbook.sources.csv_records import (
+    APPLICATION_LAYOUT,
+    LOAN_MONTH_LAYOUT,
+    CsvLayout,
+    judge_lines,
+    reconcile,
+    set_aside,
+)
 from lossbook.sources.inputs import Inputs
 
 
 def load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the application CSV lines into a typed table with one row per client, setting bad lines aside."""
-    return loading.load_applications(Datamart.in_new_folder(spark), Inputs(spark, data_dir).location("application_csv")).rows
+    mart = Datamart.in_new_folder(spark)
+    return loading.load_applications(mart, Inputs(spark, data_dir).location("application_csv")).rows
 
 
 def load_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +34,18 @@ def load_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every delivered file as header, rejected or loaded, to sign off a load."""
-    return stacked(reconcile(lines).select(F.lit(name).alias("source_table"), "*") for name, lines in _judged(spark, data_dir))
+    return stacked(
+        reconcile(judge_lines(lines, layout)).select(F.lit(name).alias("source_table"), "*")
+        for name, lines, layout in _deliveries(Inputs(spark, data_dir))
+    )
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each line that a load would set aside, with the reason and the column at fault, for the sender to fix."""
-    return stacked(set_aside(lines).select(F.lit(name).alias("source_table"), "*") for name, lines in _judged(spark, data_dir))
+    return stacked(
+        set_aside(judge_lines(lines, layout), layout).select(F.lit(name).alias("source_table"), "*")
+        for name, lines, layout in _deliveries(Inputs(spark, data_dir))
+    )
 
 
 def build_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +69,8 @@ def panel_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_findings(inputs.applications(), inputs.loan_months())
 
 
-def _judged(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
-    inputs = Inputs(spark, data_dir)
+def _deliveries(inputs: Inputs) -> list[tuple[str, DataFrame, CsvLayout]]:
     return [
-        ("application_csv", judge_lines(inputs.application_lines(), APPLICATION_LAYOUT)),
-        ("pos_cash_csv", judge_lines(inputs.loan_month_lines(), LOAN_MONTH_LAYOUT)),
+        ("application_csv", inputs.application_lines(), APPLICATION_LAYOUT),
+        ("pos_cash_csv", inputs.loan_month_lines(), LOAN_MONTH_LAYOUT),
     ]

@@ -4,21 +4,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.operators.feeds import VERSION_ORDER, latest_versions, merge_loan_months
 from lossbook.plans import month_end
 from lossbook.plans.datamart import Datamart
 from lossbook.plans.provisioning import scorecard_exposures
 from lossbook.session import concurrently
 from lossbook.sources.inputs import Inputs
-from lossbook.sources.schemas import CLIENT, DPD, LOAN_MONTH_KEY
-from lossbook.sources.workspace import materialize
 
 
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected loan months into the stored monthly table."""
     inputs, mart = Inputs(spark, data_dir), Datamart.in_new_folder(spark)
-    mart.loan_months.replace(inputs.loan_months())
-    return month_end.merge_loan_feed(mart, inputs.loan_feed())
+    _, winners = concurrently(
+        spark,
+        partial(mart.loan_months.replace, inputs.loan_months()),
+        partial(month_end.resolve_loan_feed, inputs.loan_feed()),
+    )
+    return month_end.merge_loan_feed(mart, winners)
 
 
 def application_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +32,12 @@ def application_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_restaging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored client stages from the loan feed, and list the clients whose stage has changed."""
     inputs, mart = Inputs(spark, data_dir), Datamart.in_new_folder(spark)
-    panel = inputs.loan_months().select(*LOAN_MONTH_KEY, CLIENT, DPD)
-    winners = latest_versions(inputs.loan_feed().select(*panel.columns, *VERSION_ORDER), LOAN_MONTH_KEY)
-    winners, _ = concurrently(spark, partial(materialize, winners, "loan-feed"), partial(month_end.rebuild_stages, mart, panel))
-    return month_end.restage_loans(mart, merge_loan_months(month_end.histories_of_reported_loans(panel, winners), winners))
+    _, winners = concurrently(
+        spark,
+        partial(mart.store_stages, inputs.loan_months()),
+        partial(month_end.resolve_loan_feed, inputs.loan_feed()),
+    )
+    return month_end.restage_loans(mart, winners)
 
 
 def ecl_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Strict reading of CSV lines under a declared schema.
 
 Spark's own CSV reader repairs stray quotes, skips blank lines and accepts padded or grouped numbers. A load
-that is signed off must account for every line instead, so lines are split and checked here with built-in
-string functions, and each gets a verdict.
+that is signed off must account for every line instead, so each gets a verdict here, from built-in string
+functions. One pattern over the whole line clears the ordinary ones; only the rest are checked field by field.
 """
 
 import csv
@@ -12,26 +12,29 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from lossbook.functions.numeric import constant
 from lossbook.sources import schemas
 
 HEADER, MALFORMED, INVALID, SURPLUS, LOADED = VERDICTS = ("header", "malformed", "invalid", "surplus", "loaded")
 
-_MISSING_MARKS = "('', 'NA', 'NaN')"
+MISSING_MARKS = ("NaN", "NA", "")
+
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Numbers that are too short to overflow their type.
+_ORDINARY_NUMBERS = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,99}+(?:\.[0-9]++)?+"}
 
 
 @dataclass(frozen=True)
 class CsvLayout:
     """What a delivery's lines must look like.
 
-    ``fields`` names every field of a line in order; those outside ``schema`` are dropped. Of valid lines
-    that share the ``unique`` column, only the first is loaded.
+    ``fields`` names every field of a line in order; those outside ``schema`` are dropped. ``allowed`` lists the
+    values of integer columns. Of valid lines that share the ``unique`` column, only the first is loaded.
     """
 
     schema: StructType
@@ -48,6 +51,10 @@ class CsvLayout:
             raise ValueError(f"The CSV header lacks these columns: {', '.join(absent)}")
         return replace(self, fields=fields)
 
+    def type_of(self, name: str) -> str:
+        """A field's SQL type. A field that is dropped may hold any text."""
+        return self.schema[name].dataType.simpleString() if name in self.schema.names else "string"
+
 
 APPLICATION_LAYOUT = CsvLayout(
     schemas.APPLICATIONS,
@@ -61,97 +68,104 @@ LOAN_MONTH_LAYOUT = CsvLayout(
 )
 
 
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add the typed columns to each line, with its ``verdict`` and, if invalid, the first ``bad_column``.
-
-    Every line is judged on its own; ``mark_surplus`` then looks for repeated keys.
-    """
-    origin = schemas.CSV_LINES.names
-    # Coming out of a generator, the split is done once. A filter on the verdict would otherwise repeat it per field.
-    fields = F.explode(F.array(_split_fields(F.col("line_text"))))
-    texts = [f"{_text_sql(layout.fields.index(name))} AS text_{name}" for name in layout.schema.names]
-    faults = " ".join(f"WHEN {_fault_sql(name, layout)} THEN '{name}'" for name in layout.schema.names)
+def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add each line's ``verdict``. Only a layout with a unique column needs a shuffle for that."""
+    line = F.col("line_text")
     verdict = (
         F.when(F.col("line_no") == 1, HEADER)
-        .when(~F.col("field_count").eqNullSafe(len(layout.fields)), MALFORMED)
-        .when(F.col("bad_column").isNotNull(), INVALID)
+        .when(line.rlike(_line_pattern([_ordinary_field(name, layout) for name in layout.fields])), LOADED)
+        .when(~line.rlike(_line_pattern([_FIELD] * len(layout.fields))), MALFORMED)
+        .when(_bad_column(layout).isNotNull(), INVALID)
         .otherwise(LOADED)
     )
-    return (
-        lines.withColumn("fields", fields)
-        .selectExpr(*origin, "array_size(fields) AS field_count", *texts)
-        .selectExpr("*", *[f"{_value_sql(column)} AS {column.name}" for column in layout.schema])
-        .selectExpr(*origin, *layout.schema.names, "field_count", f"CASE {faults} END AS bad_column")
-        .withColumn("verdict", verdict)
-        .withColumn("bad_column", F.when(F.col("verdict") == INVALID, F.col("bad_column")))
-        .drop("field_count")
+    judged = lines.withColumn("verdict", verdict)
+    return _mark_surplus(judged, layout) if layout.unique else judged
+
+
+def loaded_rows(judged: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The typed rows of the lines that are to be loaded."""
+    fields = judged.where(F.col("verdict") == LOADED).select(_fields().alias("fields"))
+    return fields.selectExpr(
+        *[f"{layout.type_of(name)}(get(fields, {layout.fields.index(name)})) AS {name}" for name in layout.schema.names]
     )
 
 
-def mark_surplus(parsed: DataFrame, layout: CsvLayout) -> DataFrame:
+def set_aside(judged: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The lines that are neither loaded nor a header. An invalid one has its first ``bad_column``."""
+    rejected = judged.where(~F.col("verdict").isin(HEADER, LOADED))
+    return rejected.withColumn("bad_column", F.when(F.col("verdict") == INVALID, _bad_column(layout)))
+
+
+def reconcile(judged: DataFrame) -> DataFrame:
+    """Count each file's lines by verdict. The counts add up to ``total_lines``."""
+    counts = [F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_lines") for verdict in VERDICTS]
+    return judged.groupBy("file_name").agg(F.count("*").alias("total_lines"), *counts)
+
+
+def _mark_surplus(judged: DataFrame, layout: CsvLayout) -> DataFrame:
     """Mark valid lines whose key also stands on a valid line with a lower ``line_id``.
 
     The first lines are found by aggregation and joined back on ``line_id``, which is unique, so a key that
     fills much of a delivery burdens no single task.
     """
-    if layout.unique is None:
-        return parsed
     valid = F.col("verdict") == LOADED
+    key = F.get(_fields(), layout.fields.index(layout.unique)).try_cast(layout.type_of(layout.unique))
     first_lines = (
-        parsed.groupBy(F.when(valid, F.col(layout.unique)))
+        judged.select("line_id", F.when(valid, key).alias("key"))
+        .groupBy("key")
         .agg(F.min("line_id").alias("line_id"))
         .select("line_id", F.lit(True).alias("is_first"))
     )
     verdict = F.when(valid & F.col("is_first").isNull(), SURPLUS).otherwise(F.col("verdict"))
-    return parsed.join(first_lines, "line_id", "left").withColumn("verdict", verdict).drop("is_first")
+    return judged.join(first_lines, "line_id", "left").withColumn("verdict", verdict).drop("is_first")
 
 
-def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Lines with their typed columns and final verdict."""
-    return mark_surplus(parse_lines(lines, layout), layout)
-
-
-def set_aside(judged: DataFrame) -> DataFrame:
-    """The lines that are neither loaded nor a header, with where they stand and what is wrong with them."""
-    rejected = judged.where(~F.col("verdict").isin(HEADER, LOADED))
-    return rejected.select(*schemas.CSV_LINES.names, "verdict", "bad_column")
+def _line_pattern(fields: Sequence[str]) -> str:
+    return r"\A" + ",".join(f"(?:{pattern})" for pattern in fields) + r"\z"
 
 
-def reconcile(judged: DataFrame) -> DataFrame:
-    """Count each file's lines by verdict. The counts add up to ``total_lines``."""
-    counts = [F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_lines") for verdict in VERDICTS]
-    return judged.groupBy("file_name").agg(F.count("*").alias("total_lines"), *counts)
+def _ordinary_field(name: str, layout: CsvLayout) -> str:
+    """A pattern for the usual ways of writing a valid value of the field. It never matches an invalid one."""
+    if name in layout.allowed:
+        values = [str(value) for value in layout.allowed[name]]
+    elif layout.type_of(name) in _ORDINARY_NUMBERS:
+        values = [_ORDINARY_NUMBERS[layout.type_of(name)]]
+    else:
+        return r'[^",N][^",]*+' if name in layout.required else _FIELD
+    return "|".join(values if name in layout.required else [*values, *MISSING_MARKS])
 
 
-def _split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if it is wrongly quoted."""
+def _fields() -> Column:
+    """The unquoted fields of a well-formed line, with nulls for the missing ones."""
+    line = F.col("line_text")
 
-    def unquote(text: Column) -> Column:
+    def unquoted(text: Column) -> Column:
         inner = F.substring(text, 2, F.length(text) - 2)
         return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(line.rlike(_RECORD), F.transform(quoted_fields, unquote))
-
-
-def _text_sql(position: int) -> str:
-    return f"CASE WHEN get(fields, {position}) NOT IN {_MISSING_MARKS} THEN get(fields, {position}) END"
-
-
-def _value_sql(column: StructField) -> str:
-    """A field's typed value, or null if its text does not fit the type."""
-    text = f"text_{column.name}"
-    value = f"try_cast({text} AS {column.dataType.simpleString()})"
-    if isinstance(column.dataType, StringType):
-        return text
-    if isinstance(column.dataType, DoubleType):
-        return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"
-    return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN {value} END"
-
-
-def _fault_sql(name: str, layout: CsvLayout) -> str:
-    fault = f"{name} IS NULL" if name in layout.required else f"{name} IS NULL AND text_{name} IS NOT NULL"
-    if name in layout.allowed:
-        fault += f" OR {name} NOT IN ({', '.join(map(str, layout.allowed[name]))})"
-    return fault
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    texts = F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))
+    return F.transform(texts, lambda text: F.when(~text.isin(*MISSING_MARKS), text))
+
+
+def _bad_column(layout: CsvLayout) -> Column:
+    """The first field of a well-formed line that breaks its rule; null if there is none."""
+
+    def name_if_bad(text: Column, rule: Column) -> Column:
+        fits = (
+            F.when(text.isNull(), ~rule["required"])
+            .when(rule["type"] == "string", True)
+            .when(rule["type"] == "double", text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < float("inf")))
+            .when(~text.rlike(_INTEGER), False)
+            .when(rule["allowed"].isNotNull(), F.array_contains(rule["allowed"], text.try_cast("bigint")))
+            .when(rule["type"] == "int", text.try_cast("int").isNotNull())
+            .otherwise(text.try_cast("bigint").isNotNull())
+        )
+        return F.when(~fits.eqNullSafe(True), rule["name"])
+
+    rules = [
+        dict(name=name, type=layout.type_of(name), required=name in layout.required, allowed=layout.allowed.get(name))
+        for name in layout.fields
+    ]
+    rule_type = "array<struct<name: string, type: string, required: boolean, allowed: array<bigint>>>"
+    return F.get(F.filter(F.zip_with(_fields(), constant(rules, rule_type), name_if_bad), F.isnotnull), 0)

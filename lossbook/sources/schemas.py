@@ -1,6 +1,7 @@
 """Declared schemas of the input and result tables. Nothing is inferred from the data."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     IntegerType,
@@ -75,7 +76,13 @@ ECL_RESULTS = _schema(
     sk_id_curr=_BIGINT, pd=_DOUBLE, lgd=_DOUBLE, ead=_DOUBLE, ecl=_DOUBLE, score=_DOUBLE, ifrs9_stage=_INT
 )
 
-LOAN_STAGES = _schema(sk_id_prev=_BIGINT, sk_id_curr=_BIGINT, current_stage=_INT, max_dpd=_INT)
+LOAN_STAGES = _schema(
+    sk_id_prev=_BIGINT,
+    sk_id_curr=_BIGINT,
+    current_stage=_INT,
+    max_dpd=_INT,
+    deciding_reports=ArrayType(_schema(months_balance=_INT, sk_dpd=_INT)),
+)
 CLIENT_STAGES = _schema(sk_id_curr=_BIGINT, current_stage=_INT, max_dpd=_INT, num_loans=_BIGINT)
 
 _ENVELOPE = _schema(message_id=_BIGINT, sent_at=_TIMESTAMP, received_at=_TIMESTAMP)

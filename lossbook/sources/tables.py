@@ -19,16 +19,19 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lossbook.sources import files
 
+# Increments are folded into the main content once there are this many, so that reads stay quick.
+MAX_INCREMENTS = 24
+
 _VERSION, _REMOVED, _PART = "_version", "_removed", "part"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table at one time: whole rows first, then upserts to apply on top."""
+    """The folders that make up a table at one time: its main content, and increments written since."""
 
     number: int = 0
     folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
+    increments: Sequence[str] = ()
     batch_id: int | None = None
 
 
@@ -59,7 +62,7 @@ class Table:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of a version, which may be staged only."""
-        return self._scan(version.folders, self.schema)
+        return self._scan([*version.folders, *version.increments], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of everything that the table holds."""
@@ -76,6 +79,16 @@ class Table:
         text = json.dumps(dataclasses.asdict(version))
         files.create_text(self.spark, self._version_file(version.number), text, f"{self.location}/drafts")
 
+    def _add_increment(self, rows: DataFrame) -> DataFrame:
+        version = self._latest()
+        if not self._is_own(version):
+            folders, increments = version.folders, version.increments
+            if len(increments) >= MAX_INCREMENTS:
+                folders, increments = self._write(self.read_version(version)), ()
+            version = Version(version.number + 1, folders, [*increments, *self._write(rows)], self.batch_id)
+            self.commit(version)
+        return self._scan(version.increments[-1:], rows.schema)
+
     def _latest(self) -> Version:
         return self._version(files.count_entries(self.spark, f"{self.location}/versions"))
 
@@ -110,12 +123,19 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[f"{self.location}/{folder}" for folder in folders])
 
 
+class LogTable(Table):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as stored for the steps that follow."""
+        return self._add_increment(rows.select(*self.schema.names))
+
+
 @dataclass(frozen=True)
 class KeyedTable(Table):
     """A table with scattered changes. An upsert writes only the changed keys, and reads apply them."""
 
     key: Sequence[str]
-    max_pending_upserts: int = 24
 
     def read_version(self, version: Version) -> DataFrame:
         return self._current_rows(version, lambda rows: rows)
@@ -129,22 +149,15 @@ class KeyedTable(Table):
 
         Returns the changes as stored, with any columns beyond the table's, for the steps that follow.
         """
-        version = self._latest()
-        if not self._is_own(version):
-            number, folders, upserts = version.number + 1, version.folders, version.upserts
-            if len(upserts) >= self.max_pending_upserts:
-                folders, upserts = self._write(self.read_version(version)), ()
-            marks = {_VERSION: F.lit(number), _REMOVED: F.lit(False) if removed is None else removed}
-            version = Version(number, folders, [*upserts, *self._write(changes.withColumns(marks))], self.batch_id)
-            self.commit(version)
-        return self._scan(version.upserts[-1:], changes.schema)
+        marks = {_VERSION: F.lit(self._latest().number + 1), _REMOVED: F.lit(False) if removed is None else removed}
+        return self._add_increment(changes.withColumns(marks)).drop(*marks)
 
     def _current_rows(self, version: Version, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         marked = StructType(
             [*self.schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())]
         )
-        rows = narrow(self._scan([*version.folders, *version.upserts], marked))
-        overriding = version.upserts if version.folders else version.upserts[1:]
+        rows = narrow(self._scan([*version.folders, *version.increments], marked))
+        overriding = version.increments if version.folders else version.increments[1:]
         if overriding:
             newer = self._scan(overriding, marked).select(*self.key, _VERSION).distinct()
             same_key = [rows[column] == newer[column] for column in self.key]

@@ -10,7 +10,6 @@ from lossbook.operators.feeds import VERSION_ORDER, versioned
 from lossbook.operators.frames import stacked
 from lossbook.operators.scorecards import Scorecards
 from lossbook.operators.skew import aggregate_for_join
-from lossbook.session import cached
 from lossbook.sources.schemas import APPLICATION_FEED, CLIENT, DPD, LOAN, LOAN_FEED, MONTH
 from lossbook.streaming.job import StreamJob
 
@@ -43,11 +42,10 @@ class DefaultAlerts(StreamJob):
     def _apply(self, candidates: DataFrame, batch_id: int) -> None:
         """Keep each loan's earliest candidate. One that equals the stored alert brings its newer state."""
         alerts = self.alerts.for_batch(batch_id)
-        with cached(candidates):
-            stored = alerts.lookup(candidates.select(LOAN)).withColumn("is_stored", F.lit(True))
-            rivals = stored.unionByName(candidates.withColumn("is_stored", F.lit(False)))
-            earliest = F.min(versioned("is_stored", CLIENT, MONTH, DPD, "withdrawn")).alias("alert")
-            alerts.upsert(rivals.groupBy(LOAN).agg(earliest).select(LOAN, "alert.*").drop("is_stored"))
+        rivals = stacked([alerts.read().withColumn("is_stored", F.lit(True)), candidates])
+        earliest = F.min(versioned("is_stored", CLIENT, MONTH, DPD, "withdrawn")).alias("alert")
+        winners = rivals.groupBy(LOAN).agg(earliest).select(LOAN, "alert.*")
+        alerts.upsert(winners.where(F.isnull("is_stored")).drop("is_stored"))
 
 
 class EarlyArrears(StreamJob):
@@ -63,11 +61,8 @@ class EarlyArrears(StreamJob):
     def __init__(self, spark: SparkSession, location: str, scorecards: Scorecards) -> None:
         super().__init__(spark, location)
         self.scorecards = scorecards
-        self.events = self._keyed_table(
-            "events",
-            f"{CLIENT} long, is_application boolean, sent_at timestamp, message_id long, pd double, {LOAN} long, {DPD} int",
-            [CLIENT, "is_application", "message_id"],
-        )
+        envelope = f"{CLIENT} long, is_application boolean, sent_at timestamp, message_id long"
+        self.events = self._log_table("events", f"{envelope}, pd double, {LOAN} long, {DPD} int")
         self.flags = self._keyed_table(
             "early_arrears",
             f"{CLIENT} long, applied_at timestamp, pd double, first_hit_at timestamp, hit_loans long, max_dpd int",
@@ -75,23 +70,23 @@ class EarlyArrears(StreamJob):
         )
 
     def writer(self, applications: DataFrame, reports: DataFrame) -> DataStreamWriter:
-        applied = self.scorecards.score(applications).select(CLIENT, *VERSION_ORDER, "pd")
-        late = reports.where(in_arrears(F.col(DPD))).select(CLIENT, *VERSION_ORDER, LOAN, DPD)
-        events = stacked([applied.withColumn("is_application", F.lit(True)), late.withColumn("is_application", F.lit(False))])
-        return events.writeStream.foreachBatch(self._apply)
+        applied = self.scorecards.score(applications).selectExpr(CLIENT, *VERSION_ORDER, "pd", "true AS is_application")
+        late = reports.where(in_arrears(F.col(DPD)))
+        reported = late.selectExpr(CLIENT, *VERSION_ORDER, LOAN, DPD, "false AS is_application")
+        return stacked([applied, reported]).writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.flags.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         events = self.events.for_batch(batch_id)
-        arrived = events.upsert(batch.distinct())
-        history = events.lookup(aggregate_for_join(arrived, [CLIENT])).unionByName(arrived)
+        arrived = events.append(batch)
+        history = events.read().join(aggregate_for_join(arrived, [CLIENT]), CLIENT, "semi").unionByName(arrived)
         self.flags.for_batch(batch_id).upsert(_early_hits(history), removed=F.col("hit_loans") == 0)
 
 
 def _early_hits(events: DataFrame) -> DataFrame:
-    """One row per applicant, with the arrears reports that fall soon after the first application."""
+    """One row per applicant, with the arrears reports soon after the first application. Copies change nothing."""
     first = F.min(versioned("pd")).alias("first")
     applications = aggregate_for_join(events.where("is_application"), [CLIENT], first)
     applied_at = F.col("first.sent_at")

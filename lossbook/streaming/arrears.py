@@ -1,72 +1,90 @@
 """Arrears and late reporting in the loan feed, over sliding windows of days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lossbook.functions.credit import in_arrears, in_default
 from lossbook.functions.instants import days_later, utc_date
+from lossbook.operators.frames import stacked
 from lossbook.sources.schemas import DPD, LOAN, LOAN_FEED
-from lossbook.streaming.job import StreamJob, publishing, without_copies
+from lossbook.streaming.job import StreamJob
 
 WINDOW_DAYS = 7
+FIGURES = ("num_messages", "late_messages", "num_loans", "loans_over_30", "loans_over_90")
 
-_PROMPT_MESSAGE, _LATE_MESSAGE, _LOAN, _LOAN_IN_ARREARS, _LOAN_IN_DEFAULT = range(5)
+_BLOCK_DAYS = 64
+_SUBJECT_KEY = ("figure", "subject", "block")
 
 
 class ArrearsWindows(StreamJob):
     """Messages, late messages and exact distinct loans, in seven-day windows that start at every UTC midnight.
 
-    A stream cannot count distinct values. So each message is turned into facts, such as "this loan was in
-    arrears in this window"; each fact is let through once, and what is left is a plain count.
+    Every figure counts distinct subjects, be they messages or loans, which a streaming aggregate cannot do. So
+    the job logs the windows in which a subject has been counted, and a batch adds only to the others. The windows
+    of 64 days share one bit mask, so a message costs about two rows instead of one per figure and window.
     """
 
     feeds = (LOAN_FEED,)
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.windows = self._table(
-            "arrears_windows",
-            "window_start date, num_messages long, late_messages long, num_loans long, loans_over_30 long, loans_over_90 long",
-        )
+        self.counted = self._log_table("counted", "figure int, subject long, block long, windows long")
+        counts = ", ".join(f"{figure} long" for figure in FIGURES)
+        self.windows = self._table("arrears_windows", f"window_start date, {counts}")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        kind, day = F.col("kind"), F.col("day")
-        about_message = kind.isin(_PROMPT_MESSAGE, _LATE_MESSAGE)
-        kinds = F.array(
-            F.when(F.col("received_at") > days_later(F.col("sent_at"), 1), _LATE_MESSAGE).otherwise(_PROMPT_MESSAGE),
-            F.lit(_LOAN),
-            F.when(in_arrears(F.col(DPD)), _LOAN_IN_ARREARS),
-            F.when(in_default(F.col(DPD)), _LOAN_IN_DEFAULT),
-        )
-        # A message is new to all its windows or to none, so it is remembered once and spread over them afterwards.
-        facts = (
-            messages.select("message_id", LOAN, utc_date(F.col("sent_at")).alias("day"), F.explode(kinds).alias("kind"))
-            .where(kind.isNotNull())
-            .select(
-                kind,
-                F.when(about_message, F.col("message_id")).otherwise(F.col(LOAN)).alias("subject"),
-                _window_starts_where(~about_message, day).alias("day"),
-            )
-        )
-        figures = (
-            without_copies(facts, facts.columns)
-            .select(kind, _window_starts_where(about_message, day).alias("window_start"))
-            .groupBy("window_start")
-            .agg(
-                F.count_if(about_message).alias("num_messages"),
-                F.count_if(kind == _LATE_MESSAGE).alias("late_messages"),
-                F.count_if(kind == _LOAN).alias("num_loans"),
-                F.count_if(kind == _LOAN_IN_ARREARS).alias("loans_over_30"),
-                F.count_if(kind == _LOAN_IN_DEFAULT).alias("loans_over_90"),
-            )
-        )
-        return publishing(figures, self.windows)
+        return _sightings(messages).writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
+    def _apply(self, sightings: DataFrame, batch_id: int) -> None:
+        counted, windows = self.counted.for_batch(batch_id), self.windows.for_batch(batch_id)
+        # The log is read only as far back as the batch's oldest message reaches.
+        (first_block,) = sightings.agg(F.min("block")).first()
+        known = counted.read().where(F.col("block") >= F.lit(first_block)).withColumnRenamed("windows", "known")
+        uncounted = F.expr("bit_or(windows) & ~coalesce(bit_or(known), 0)").alias("windows")
+        news = counted.append(stacked([sightings, known]).groupBy(*_SUBJECT_KEY).agg(uncounted).where("windows != 0"))
+        totals = windows.read().unionByName(_additions(news)).groupBy("window_start")
+        windows.replace(totals.agg(*[F.sum(figure).alias(figure) for figure in FIGURES]))
+
 
-def _window_starts_where(condition: Column, day: Column) -> Column:
-    """A generator of the first days of all windows that hold ``day``, or of just ``day`` if the condition fails."""
-    return F.explode(F.when(condition, F.array(*[F.date_sub(day, back) for back in range(WINDOW_DAYS)])).otherwise(F.array(day)))
+def _sightings(messages: DataFrame) -> DataFrame:
+    """The subject that each message offers to each figure. Bit k of ``windows`` starts on day k of the block."""
+    message, loan, days = F.col("message_id"), F.col(LOAN), F.col(DPD)
+    subjects = {
+        "num_messages": message,
+        "late_messages": F.when(F.col("received_at") > days_later(F.col("sent_at"), 1), message),
+        "num_loans": loan,
+        "loans_over_30": F.when(in_arrears(days), loan),
+        "loans_over_90": F.when(in_default(days), loan),
+    }
+    last_start = F.unix_date(utc_date(F.col("sent_at")))
+    first_start = last_start - (WINDOW_DAYS - 1)
+    blocks = F.sequence(F.floor(first_start / _BLOCK_DAYS), F.floor(last_start / _BLOCK_DAYS))
+    bits = f"{2**WINDOW_DAYS - 1}L"
+    return (
+        messages.withColumn("block", F.explode(blocks))
+        .withColumn("shift", (first_start - F.col("block") * _BLOCK_DAYS).cast("int"))
+        .select(
+            F.posexplode(F.array(*[subjects[figure] for figure in FIGURES])).alias("figure", "subject"),
+            "block",
+            F.expr(f"if(shift >= 0, shiftleft({bits}, shift), shiftright({bits}, -shift))").alias("windows"),
+        )
+        .where(F.isnotnull("subject"))
+    )
+
+
+def _additions(news: DataFrame) -> DataFrame:
+    """What newly counted subjects add to each window's figures. Equal masks are counted before they are unpacked."""
+    return (
+        news.groupBy("figure", "block", "windows")
+        .count()
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+        .where(F.bit_get("windows", "day") == 1)
+        .selectExpr(
+            f"date_from_unix_date(int(block * {_BLOCK_DAYS} + day)) AS window_start",
+            *[f"if(figure = {number}, count, 0) AS {figure}" for number, figure in enumerate(FIGURES)],
+        )
+    )

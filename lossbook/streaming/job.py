@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lossbook.session import session_settings
-from lossbook.sources.tables import KeyedTable, Table
+from lossbook.sources.tables import KeyedTable, LogTable, Table
 
 # State grows with the feed, so it is kept off the heap, and a batch checkpoints only what it has changed.
 STATE_SETTINGS = {
@@ -51,19 +51,23 @@ class StreamJob(ABC):
 
     def watch(self, *inboxes: str, **trigger: Any) -> StreamingQuery:
         """Start or resume the job on one folder per feed, in which the messages arrive as Parquet files."""
-        streams = [self.spark.readStream.schema(feed).parquet(inbox) for feed, inbox in zip(self.feeds, inboxes, strict=True)]
-        return self.start(*streams, **trigger)
+        sources = zip(self.feeds, inboxes, strict=True)
+        return self.start(*[self.spark.readStream.schema(feed).parquet(inbox) for feed, inbox in sources], **trigger)
 
     def _table(self, name: str, columns: str) -> Table:
         return Table(self.spark, f"{self.location}/{name}", StructType.fromDDL(columns))
 
+    def _log_table(self, name: str, columns: str) -> LogTable:
+        return LogTable(self.spark, f"{self.location}/{name}", StructType.fromDDL(columns))
+
     def _keyed_table(self, name: str, columns: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/{name}", StructType.fromDDL(columns), key)
 
 
 def publishing(summary: DataFrame, table: Table) -> DataStreamWriter:
     """A writer that replaces ``table`` with the whole of a small streaming aggregate after each batch."""
-    return summary.writeStream.outputMode("complete").foreachBatch(lambda rows, batch_id: table.for_batch(batch_id).replace(rows))
+    complete = summary.writeStream.outputMode("complete")
+    return complete.foreachBatch(lambda rows, batch_id: table.for_batch(batch_id).replace(rows))
 
 
 def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:

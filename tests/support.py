@@ -80,17 +80,18 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Compare column names, types and rows; doubles may differ by rounding error."""
-    table = actual.toArrow()
-    assert [(field.name, field.type) for field in table.schema] == [(field.name, field.type) for field in expected.schema]
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert table.schema.names == expected.schema.names
+    assert table.schema.types == expected.schema.types
     assert_close_rows(rows_of(table), rows_of(expected))
 
 
 def assert_close_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare rows in any order; doubles may differ by rounding error."""
     actual, expected = (sorted(rows, key=_exact_values_first) for rows in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
         assert all(_close(a, b) for a, b in zip(found, wanted, strict=True)), f"{found} != {wanted}"
 

@@ -30,6 +30,11 @@ def percentage(count: Column, total: Column) -> Column:
     return rounded(F.try_divide(count.cast("decimal(19,0)") * 100, total.cast("decimal(19,0)")), 2)
 
 
+def varies(column: str) -> Column:
+    """Aggregate whether a column has two different values. A constant's variance can miss 0 by a rounding error."""
+    return F.min(column) < F.max(column)
+
+
 def constant(values: Sequence, data_type: str) -> Column:
     """A list, which may nest lists and dictionaries, as a single literal of the given array type."""
     return F.from_json(F.lit(json.dumps(values)), data_type)

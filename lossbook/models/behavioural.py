@@ -17,5 +17,6 @@ def score_with_history(sample: DevelopmentSample, panel: DataFrame) -> DataFrame
     prepared, features = sample.preparation.numeric.apply(clients), sample.preparation.features(MODEL_FEATURES)
     application_only = dataclasses.replace(ON_TRAINING_CLIENTS, without=MODEL_FEATURES)
     full, plain = fit_logistic(prepared, features, training_cell(), [ON_TRAINING_CLIENTS, application_only])
-    report_comparison(prepared, {"with payment history": full.pd(features), "without payment history": plain.pd(features)})
+    rivals = {"with payment history": full.pd(features), "without payment history": plain.pd(features)}
+    report_comparison(prepared, rivals)
     return PdModel(sample.preparation, full, MODEL_FEATURES).score(clients)

@@ -33,7 +33,7 @@ def score_with_challenger(sample: DevelopmentSample, trees: int = 60, depth: int
     forest, logistic = concurrently(
         clients.sparkSession, lambda: learner.fit(clients.where(F.col(SPLIT) == TRAIN)), lambda: PdModel.train(sample)
     )
-    both = forest.transform(clients).select(CLIENT, "target", SPLIT, "pd", logistic.fit.pd(features).alias("logistic_pd"))
-    scored = materialize(both, "challenger-scores")
+    both = forest.transform(clients).withColumn("logistic_pd", logistic.fit.pd(features))
+    scored = materialize(both.select(CLIENT, "target", SPLIT, "pd", "logistic_pd"), "challenger-scores")
     report_comparison(scored, {"random forest": F.col("pd"), "logistic model": F.col("logistic_pd")})
     return scored.drop("logistic_pd")

@@ -131,7 +131,8 @@ class _NewtonSearch:
 
     def fit(self) -> LogisticFit:
         *coefficients, intercept = self.point.tolist()
-        return LogisticFit(self.features, self.means.tolist(), self.scales.tolist(), coefficients, intercept, self.class_sizes)
+        means, scales = self.means.tolist(), self.scales.tolist()
+        return LogisticFit(self.features, means, scales, coefficients, intercept, self.class_sizes)
 
 
 def _loss_sums(design: DataFrame, searches: Sequence[_NewtonSearch]) -> np.ndarray:
@@ -152,7 +153,8 @@ def _loss_sums(design: DataFrame, searches: Sequence[_NewtonSearch]) -> np.ndarr
                 softplus = np.logaddexp(0, z)
                 pd = np.exp(z - softplus)
                 root = x * np.sqrt(weight * pd * (1 - pd))[:, None]
-                total += np.concatenate([[weight @ (softplus - y * z)], (weight * (pd - y)) @ x, (root.T @ root).ravel()])
+                loss, gradient, hessian = weight @ (softplus - y * z), (weight * (pd - y)) @ x, root.T @ root
+                total += np.concatenate([[loss], gradient, hessian.ravel()])
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
     totals = design.mapInArrow(add_up, "slot long, value double").groupBy("slot").agg(F.sum("value").alias("value"))

@@ -80,7 +80,8 @@ class PdModel:
     def score(self, applications: DataFrame) -> DataFrame:
         """Prepare applications and add ``pd`` and ``score``. This is a projection, so it works on streams too."""
         pd = self.fit.pd(self.preparation.features(self.extra_features))
-        return self.preparation.numeric.apply(applications).withColumn("pd", pd).withColumn("score", score_points(F.col("pd")))
+        prepared = self.preparation.numeric.apply(applications)
+        return prepared.withColumn("pd", pd).withColumn("score", score_points(F.col("pd")))
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature and one for the intercept, with the scaling to which the coefficient applies."""
@@ -90,8 +91,8 @@ class PdModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store medians, levels, scaling and coefficients together, in place of any earlier model."""
-        document = json.dumps(dataclasses.asdict(self))
-        Table(spark, location, _STORED_MODEL).replace(spark.range(0, 1, 1, 1).select(F.lit(document).alias("model_json")))
+        document = local_frame(spark, [[json.dumps(dataclasses.asdict(self))]], _STORED_MODEL)
+        Table(spark, location, _STORED_MODEL).replace(document)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:

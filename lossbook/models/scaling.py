@@ -9,16 +9,15 @@ import pandas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.numeric import varies
 from lossbook.operators.splits import SPLIT, TRAIN
 
 
 def standardize(clients: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rescale the given columns of training and test clients alike. A constant column is only centred."""
-    training = clients.where(F.col(SPLIT) == TRAIN)
-    scaling = training.selectExpr(*[f"struct(avg(`{name}`), stddev_pop(`{name}`))" for name in features]).first()
-    return clients.withColumns(
-        {name: (F.col(name) - F.lit(mean)) / (deviation or 1.0) for name, (mean, deviation) in zip(features, scaling)}
-    )
+    moments = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name)).otherwise(1.0)) for name in features]
+    scaling = clients.where(F.col(SPLIT) == TRAIN).agg(*moments).first()
+    return clients.withColumns({name: (F.col(name) - mean) / scale for name, (mean, scale) in zip(features, scaling)})
 
 
 @dataclass(frozen=True)

@@ -122,7 +122,9 @@ class WoeScorecard:
         dropped and the rest fitted again, so that the points of every characteristic follow its risk.
         """
         numeric, categorical = concurrently(
-            training.sparkSession, lambda: _numeric_characteristics(training), lambda: _category_characteristics(training)
+            training.sparkSession,
+            lambda: _numeric_characteristics(training),
+            lambda: _category_characteristics(training),
         )
         kept = [each for each in (*numeric, *categorical) if each.information_value() >= MIN_INFORMATION_VALUE]
         while kept:

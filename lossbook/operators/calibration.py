@@ -103,6 +103,7 @@ def level_calibration(clients: DataFrame) -> DataFrame:
         factor = np.exp(shift) if 0 < default_rate < 1 else None
         return pandas.DataFrame([(bins["segment"].iloc[0], size, default_rate, bins["pd"].sum() / size, factor)])
 
+    solution = "segment string, num_clients long, default_rate double, avg_pd double, odds_factor double"
     log_odds = F.greatest(F.least("log_odds", F.lit(_LOG_ODDS_LIMIT)), F.lit(-_LOG_ODDS_LIMIT))
     return (
         clients.groupBy("segment", F.floor(log_odds * _BINS_PER_LOG_ODDS).alias("bin"))
@@ -114,7 +115,7 @@ def level_calibration(clients: DataFrame) -> DataFrame:
             F.var_pop(log_odds).alias("variance"),
         )
         .groupBy("segment")
-        .applyInPandas(solve, "segment string, num_clients long, default_rate double, avg_pd double, odds_factor double")
+        .applyInPandas(solve, solution)
     )
 
 
@@ -122,5 +123,5 @@ def monotone_calibration(scored: DataFrame) -> DataFrame:
     """Add ``calibrated_pd``: the order-preserving map of ``pd`` that is closest to the outcomes."""
     clients = scored.withColumn("pd", pd_ticks(F.col("pd")) / TICKS_PER_UNIT)
     rates = clients.groupBy("pd").agg(F.avg("target").alias("rate"), F.count("*").alias("clients"))
-    regression = IsotonicRegression(featuresCol="pd", labelCol="rate", weightCol="clients", predictionCol="calibrated_pd")
-    return regression.fit(rates).transform(clients)
+    regression = IsotonicRegression(featuresCol="pd", labelCol="rate", weightCol="clients")
+    return regression.fit(rates).setPredictionCol("calibrated_pd").transform(clients)

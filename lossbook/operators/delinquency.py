@@ -58,12 +58,8 @@ def pd_term_structure(transitions: DataFrame, months: int = 60) -> DataFrame:
         return F.coalesce(F.max(F.when(cell, F.col("probability"))), F.lit(float(start == end)))
 
     def one_month_longer(defaulted: Column, _: Column) -> Column:
-        return F.array(
-            *[
-                sum((F.col(f"p{start}{via}") * defaulted[i] for i, via in enumerate(starts)), F.col(f"p{start}{IMPAIRED}"))
-                for start in starts
-            ]
-        )
+        after_a_move = [sum(F.col(f"p{start}{via}") * defaulted[i] for i, via in enumerate(starts)) for start in starts]
+        return F.array(*[F.col(f"p{start}{IMPAIRED}") + later for start, later in zip(starts, after_a_move)])
 
     matrix = transitions.agg(*[chance(start, end).alias(f"p{start}{end}") for start in starts for end in STAGES])
     defaulted = F.aggregate(F.sequence(F.lit(1), "horizon_months"), F.lit([0.0, 0.0]), one_month_longer)

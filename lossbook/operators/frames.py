@@ -6,7 +6,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lossbook.functions.numeric import constant
@@ -22,11 +21,11 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few given rows. Going through Arrow spares every later read a Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

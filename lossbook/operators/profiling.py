@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import in_default
-from lossbook.functions.numeric import constant
+from lossbook.functions.numeric import constant, varies
 from lossbook.operators.frames import COLUMN_NO, column_name, one_row_per_value, stacked
 from lossbook.operators.quantiles import exact_medians
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
@@ -92,9 +92,10 @@ def pairwise_correlation(applications: DataFrame, columns: Sequence[str]) -> Dat
     pairs = list(combinations(sorted(columns), 2))
     values = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
     names = constant(pairs, "array<array<string>>")[F.col("pair")]
-    spread = F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x"))
+    spread = F.when(varies("x") & varies("y"), F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x")))
     return (
         applications.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, x, y)")
+        .selectExpr("pair", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
         .groupBy("pair")
         .agg(F.regr_count("y", "x").alias("num_pairs"), F.try_divide(F.regr_sxy("y", "x"), spread).alias("correlation"))
         .select(names[0].alias("feature_a"), names[1].alias("feature_b"), "num_pairs", "correlation")

@@ -86,9 +86,8 @@ def top_clients(results: DataFrame, per_stage: int = 100) -> DataFrame:
     stage_total = F.sum(F.when(F.col("slice_rank") == 1, F.col("slice_ecl"))).over(in_stage.rowsBetween(*everything))
     return (
         results.withColumns({"rounded_ecl": F.round("ecl", 2), "slice": F.pmod(F.xxhash64(CLIENT), F.lit(slices))})
-        .withColumns(
-            {"slice_rank": F.row_number().over(in_slice), "slice_ecl": F.sum("ecl").over(in_slice.rowsBetween(*everything))}
-        )
+        .withColumn("slice_rank", F.row_number().over(in_slice))
+        .withColumn("slice_ecl", F.sum("ecl").over(in_slice.rowsBetween(*everything)))
         .where(F.col("slice_rank") <= per_stage)
         .select(
             F.col(STAGE).alias("stage"),

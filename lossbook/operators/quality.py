@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.numeric import varies
 from lossbook.operators.skew import clustered_unless_hot
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
-FINDINGS = ("repeated_months", "conflicting_months", "missing_months", "extra_clients", "unknown_clients", "bad_dpd_rows")
+FINDINGS = (
+    "repeated_months",
+    "conflicting_months",
+    "missing_months",
+    "extra_clients",
+    "unknown_clients",
+    "bad_dpd_rows",
+)
 
 
 class KeyViolationError(ValueError):
@@ -23,8 +31,8 @@ def require_unique(rows: DataFrame, key: str, table: str) -> None:
 def panel_findings(applications: DataFrame, panel: DataFrame) -> DataFrame:
     """Loans whose records are not one clean row per month under one known client, with a count per finding."""
 
-    def varies(column: str) -> Column:
-        return (F.min(column) < F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+    def conflicts(column: str) -> Column:
+        return varies(column) | F.count(column).between(1, F.count("*") - 1)
 
     months = (
         clustered_unless_hot(panel.select(CLIENT, LOAN, MONTH, DPD), LOAN)
@@ -32,7 +40,7 @@ def panel_findings(applications: DataFrame, panel: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("reports"),
             F.count_if(F.col(DPD) >= 0).alias("sound_reports"),
-            (varies(CLIENT) | varies(DPD)).alias("conflicting"),
+            (conflicts(CLIENT) | conflicts(DPD)).alias("conflicting"),
         )
         .groupBy(LOAN)
         .agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.numeric import constant
-from lossbook.operators.frames import COLUMN_NO, local_frame, one_row_per_value
+from lossbook.operators.frames import COLUMN_NO, one_row_per_value
 
 MAX_SORTED_VALUES = 1_000_000
 
@@ -111,10 +111,11 @@ def _locate(buckets: Sequence[_Range], rank: int) -> _Position:
 
 def _inside(values: DataFrame, ranges: Sequence[_Range]) -> DataFrame:
     """The values that lie in one of the ranges, with its place in the list as ``range_no``."""
-    schema = f"range_no int, {COLUMN_NO} int, low double, high double, size long"
-    # There is at most one range per wanted rank, whatever the size of the table.
-    table = F.broadcast(local_frame(values.sparkSession, [(no, *each) for no, each in enumerate(ranges)], schema))
-    return values.join(table, COLUMN_NO).where("value BETWEEN low AND high")
+    per_column = [[] for _ in range(1 + max(each.column_no for each in ranges))]
+    for number, each in enumerate(ranges):
+        per_column[each.column_no].append({"range_no": number, "low": each.low, "high": each.high})
+    listed = constant(per_column, "array<array<struct<range_no: int, low: double, high: double>>>")
+    return values.select("*", F.inline(F.get(listed, COLUMN_NO))).where("value BETWEEN low AND high")
 
 
 def _pick(values: DataFrame, positions: Sequence[_Position]) -> dict[_Position, float]:

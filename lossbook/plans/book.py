@@ -31,4 +31,5 @@ class Book(Inputs):
 
     def results(self) -> DataFrame:
         """Exposures with their stage by payment history, expected loss and score."""
-        return with_provisions(*concurrently(self.spark, self.exposures, lambda: raised_client_stages(self.loan_months())))
+        exposures, stages = concurrently(self.spark, self.exposures, lambda: raised_client_stages(self.loan_months()))
+        return with_provisions(exposures, stages)

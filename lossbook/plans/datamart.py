@@ -1,6 +1,7 @@
 """The datamart: a loan book's stored tables, and the names under which SQL users find them."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from lossbook.operators.quality import require_unique
 from lossbook.operators.staging import client_stages, current_loan_stages, stage_loan_months
 from lossbook.operators.vintage import vintage_analysis
 from lossbook.session import concurrently
-from lossbook.sources import schemas
+from lossbook.sources import files, schemas
+from lossbook.sources.inputs import MissingInputError
 from lossbook.sources.tables import KeyedTable, PartitionedTable, Table, Version
 from lossbook.sources.workspace import new_folder
 
@@ -52,6 +54,14 @@ class Datamart:
         """An empty datamart in the session's shared folder."""
         return cls(spark, new_folder(spark, "datamart"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Self:
+        """A datamart that has been filled already. Fails for a mistyped location, which would read as empty."""
+        mart = cls(spark, location)
+        if not mart.applications.exists():
+            raise MissingInputError(f"No datamart found at {location}")
+        return mart
+
     @property
     def applications(self) -> KeyedTable:
         """One row per client."""
@@ -100,7 +110,7 @@ class Datamart:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a further output table, such as chart data or rejected lines, and return its stored rows."""
-        table = Table(self.spark, self.path(name), rows.schema)
+        table = Table(self.spark, self.path(f"outputs/{name}"), rows.schema)
         table.replace(rows)
         return table.read()
 
@@ -134,8 +144,17 @@ class Datamart:
             return
         panel = self.loan_months.read()
         panel.createOrReplaceTempView("pos_cash_balance")
-        for name, view in PANEL_VIEWS.items():
-            view(panel).createOrReplaceTempView(name)
+        views = concurrently(self.spark, *[partial(view, panel) for view in PANEL_VIEWS.values()])
+        for name, view in zip(PANEL_VIEWS, views):
+            view.createOrReplaceTempView(name)
+
+    def publish_all(self) -> None:
+        """Name the tables, views, reports and further outputs in this session, for a reader who comes after a job."""
+        self.publish_views(with_panel=self.loan_months.exists())
+        self.publish_reports()
+        for name in files.list_names(self.spark, self.path("outputs")):
+            if table := Table.find(self.spark, self.path(f"outputs/{name}")):
+                table.read().createOrReplaceTempView(name)
 
     def control_totals(self) -> DataFrame:
         """A row count and a column total for each published view, by which a build can be signed off."""

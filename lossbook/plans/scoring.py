@@ -17,4 +17,5 @@ def score_feed(mart: Datamart, feed: DataFrame) -> DataFrame:
     model = PdModel.load(mart.spark, mart.model_location)
     applications = latest_versions(feed.select(CLIENT, *VERSION_ORDER, *NUMERIC_INPUTS, *CATEGORY_INPUTS), [CLIENT])
     unknown_levels = model.preparation.categories.unknown_levels().alias("unknown_levels")
-    return mart.store("application_scores", model.score(applications).select(CLIENT, "message_id", unknown_levels, "pd", "score"))
+    scores = model.score(applications).select(CLIENT, "message_id", unknown_levels, "pd", "score")
+    return mart.store("application_scores", scores)

@@ -96,7 +96,8 @@ def share(count: str, size: str) -> str:
     return f"CASE WHEN {size} > 0 THEN if({count} = 0, 0.0001, {count} / {size}) END"
 
 
-PSI_STATUS = "CASE WHEN psi < 0.10 THEN 'STABLE' WHEN psi < 0.25 THEN 'MONITOR' WHEN psi >= 0.25 THEN 'REVIEW NEEDED' END"
+PSI_STATUS = """CASE WHEN psi < 0.10 THEN 'STABLE' WHEN psi < 0.25 THEN 'MONITOR'
+    WHEN psi >= 0.25 THEN 'REVIEW NEEDED' END"""
 DEFAULT_RATE_PCT = "((20000 * default_count + total_loans) // (2 * total_loans)) / 100"
 RESULT_COLUMNS = "sk_id_curr, pd, lgd, ead, ecl, score, ifrs9_stage"
 SPLIT_NAME = "if(row_number() OVER (PARTITION BY target ORDER BY sk_id_curr) % 5 = 0, 'test', 'train')"

@@ -45,8 +45,9 @@ FROM bins
 """
 
 FEATURE_DRIFT = f"""
-WITH ordered AS (SELECT feature, list(value ORDER BY value) FILTER (value IS NOT NULL) AS v FROM {_VALUES} GROUP BY ALL),
-edges AS (SELECT feature, [v[(k * len(v) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM ordered),
+WITH ordered AS (
+    SELECT feature, list(value ORDER BY value) FILTER (value IS NOT NULL) AS v FROM {_VALUES} GROUP BY ALL
+), edges AS (SELECT feature, [v[(k * len(v) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM ordered),
 both_sets AS (
     SELECT feature, value, false AS is_recent FROM {_VALUES}
     UNION ALL SELECT feature, value, true FROM {input_values(APPLICATION_WINNERS)}

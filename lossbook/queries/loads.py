@@ -59,8 +59,8 @@ def build_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up both base tables as they are stored: rows, columns, clients and the observed default rate."""
     inputs = Inputs(spark, data_dir)
-    applications, panel = (spark.read.parquet(inputs.location(name)) for name in ("application_train", "pos_cash_balance"))
-    return profiling.source_profile(applications, panel)
+    stored = [spark.read.parquet(inputs.location(name)) for name in ("application_train", "pos_cash_balance")]
+    return profiling.source_profile(*stored)
 
 
 def panel_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

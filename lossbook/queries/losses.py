@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lossbook.operators import exposure, provisions
 from lossbook.operators.scorecards import LEGACY
 from lossbook.operators.staging import STAGE, opening_and_closing_stages
+from lossbook.plans.book import Book
 from lossbook.plans.datamart import Datamart
 from lossbook.plans.provisioning import stored_stages
-from lossbook.queries.book import Book
 from lossbook.session import concurrently
 from lossbook.sources.schemas import CLIENT, ECL_RESULTS
 
@@ -52,10 +52,11 @@ def ecl_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Datamart(spark, mart.location)
     if set(restarted.ecl_results.read().inputFiles()) != set(first.inputFiles()):
         raise RuntimeError("A run that never committed has changed the published results")
-    return (
-        restarted.publish_results(provisions.with_provisions(champion, stages))
-        .groupBy(STAGE)
-        .agg(F.count("*").alias("row_count"), F.count_distinct(CLIENT).alias("distinct_clients"), F.sum("ecl").alias("total_ecl"))
+    published = restarted.publish_results(provisions.with_provisions(champion, stages))
+    return published.groupBy(STAGE).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(CLIENT).alias("distinct_clients"),
+        F.sum("ecl").alias("total_ecl"),
     )
 
 
@@ -102,7 +103,9 @@ def staging_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def ecl_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the year's change in provisions by clients moving between stages."""
     book = Book(spark, data_dir)
-    exposures, stages = concurrently(spark, book.exposures, lambda: opening_and_closing_stages(book.loan_months(), YEAR_AGO_MONTH))
+    exposures, stages = concurrently(
+        spark, book.exposures, lambda: opening_and_closing_stages(book.loan_months(), YEAR_AGO_MONTH)
+    )
     return provisions.ecl_movement(exposures, stages)
 
 

@@ -35,7 +35,8 @@ def pd_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pd_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model and give every client a default probability and points."""
     sample = _sample(spark, data_dir)
-    scored = materialize(PdModel.train(sample).score(sample.clients).select(CLIENT, "target", SPLIT, "pd", "score"), "scores")
+    scored = PdModel.train(sample).score(sample.clients)
+    scored = materialize(scored.select(CLIENT, "target", SPLIT, "pd", "score"), "scores")
     ranges = scored.agg(F.min("pd"), F.max("pd"), F.min("score"), F.max("score")).first()
     logger.info("pd runs from %.4f to %.4f, and the score from %.0f to %.0f", *ranges)
     return scored
@@ -85,7 +86,9 @@ def key_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model and give the headline figures: discrimination, accuracy, stability and provisions."""
     inputs = Inputs(spark, data_dir)
     (_, exposures), stages = concurrently(
-        spark, lambda: provisioning.train_and_score(inputs.applications()), lambda: provisioning.stored_stages(inputs.loan_months())
+        spark,
+        lambda: provisioning.train_and_score(inputs.applications()),
+        lambda: provisioning.stored_stages(inputs.loan_months()),
     )
     figures = provisioning.key_results(provisioning.provisioned_book(exposures, stages))
     return figures.select("auc", "gini", "brier", "psi", "psi_status", "total_ead", "total_ecl", "coverage")
@@ -94,13 +97,15 @@ def key_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ecl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job, from raw CSV lines to model, provisions, validation and reports, and give the results."""
     inputs, mart = Inputs(spark, data_dir), Datamart.in_new_folder(spark)
-    return provisioning.run_provisioning(mart, inputs.location("application_csv"), inputs.location("pos_cash_csv")).results
+    run = provisioning.run_provisioning(mart, inputs.location("application_csv"), inputs.location("pos_cash_csv"))
+    return run.results
 
 
 def ecl_full_run_without_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the applications while no loan months have been delivered, and give the results."""
     inputs, mart = Inputs(spark, data_dir), Datamart.in_new_folder(spark)
-    return provisioning.run_provisioning(mart, inputs.location("application_train"), mart.path("loan_month_inbox")).results
+    run = provisioning.run_provisioning(mart, inputs.location("application_train"), mart.path("loan_month_inbox"))
+    return run.results
 
 
 def _sample(spark: SparkSession, data_dir: str) -> DevelopmentSample:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.operators import stress
-from lossbook.queries.book import Book
+from lossbook.plans.book import Book
 
 
 def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from lossbook.functions.credit import score_points, segment_label
 from lossbook.operators import calibration, discrimination, stability, strategy
 from lossbook.operators.scorecards import CHALLENGER, CHAMPION
 from lossbook.operators.splits import systematic_split
-from lossbook.queries.book import Book
+from lossbook.plans.book import Book
 from lossbook.sources.schemas import CATEGORY_INPUTS, CLIENT
 
 
 def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every client under each scorecard, as a default probability and as points from 300 to 850."""
-    return Book(spark, data_dir).scored_by_all().select(CLIENT, "model_name", "pd", score_points(F.col("pd")).alias("score"))
+    scored = Book(spark, data_dir).scored_by_all()
+    return scored.select(CLIENT, "model_name", "pd", score_points(F.col("pd")).alias("score"))
 
 
 def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how clients would move between score bands if the challenger replaced the champion."""
     book = Book(spark, data_dir)
     applications, scorecards = book.applications(), book.scorecards()
-    return strategy.band_migration(applications, scorecards.pd(applications, CHAMPION), scorecards.pd(applications, CHALLENGER))
+    champion_pd, challenger_pd = (scorecards.pd(applications, name) for name in (CHAMPION, CHALLENGER))
+    return strategy.band_migration(applications, champion_pd, challenger_pd)
 
 
 def cutoff_strategy(spark: SparkSession, data_dir: str) -> DataFrame:

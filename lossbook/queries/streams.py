@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.operators.exposure import median_credit
-from lossbook.operators.stability import pd_bin_counts
-from lossbook.queries.book import Book
+from lossbook.plans.book import Book
+from lossbook.sources.schemas import LOAN_FEED
 from lossbook.sources.workspace import new_folder
 from lossbook.streaming.alerts import DefaultAlerts, EarlyArrears
 from lossbook.streaming.applications import DecisionLog, DriftMonitor
 from lossbook.streaming.arrears import ArrearsWindows
+from lossbook.streaming.job import StreamJob
 from lossbook.streaming.panel import PanelIngest, VintageTable
 from lossbook.streaming.replay import replay
 from lossbook.streaming.stages import ClientStages, StageProvisions
@@ -16,52 +16,49 @@ from lossbook.streaming.stages import ClientStages, StageProvisions
 
 def stream_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a loan-month table current from the loan feed, applying each correction exactly once."""
-    return replay(PanelIngest(spark, new_folder(spark, "panel-ingest")), Book(spark, data_dir).loan_feed())
+    return _replayed(PanelIngest, Book(spark, data_dir))
 
 
 def stream_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the vintage table from the loan feed, moving a loan when its first month arrives late."""
-    return replay(VintageTable(spark, new_folder(spark, "vintage")), Book(spark, data_dir).loan_feed())
+    return _replayed(VintageTable, Book(spark, data_dir))
 
 
 def stream_client_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each borrower's current stage up to date as monthly reports and corrections arrive."""
-    return replay(ClientStages(spark, new_folder(spark, "client-stages")), Book(spark, data_dir).loan_feed())
+    return _replayed(ClientStages, Book(spark, data_dir))
 
 
 def stream_ecl_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the book's provision per stage current as loan reports arrive."""
-    book = Book(spark, data_dir)
-    return replay(StageProvisions(spark, new_folder(spark, "stage-provisions"), book.exposures()), book.loan_feed())
+    return _replayed(StageProvisions, Book(spark, data_dir))
 
 
 def stream_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per loan when it is first reported in default, and mark alerts that a correction withdraws."""
-    return replay(DefaultAlerts(spark, new_folder(spark, "default-alerts")), Book(spark, data_dir).loan_feed())
+    return _replayed(DefaultAlerts, Book(spark, data_dir))
 
 
 def stream_arrears_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track arrears and late reporting in the loan feed over seven-day windows that advance daily."""
-    return replay(ArrearsWindows(spark, new_folder(spark, "arrears-windows")), Book(spark, data_dir).loan_feed())
+    return _replayed(ArrearsWindows, Book(spark, data_dir))
 
 
 def stream_early_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match both feeds to flag clients who fall behind within 180 days of applying."""
-    book = Book(spark, data_dir)
-    job = EarlyArrears(spark, new_folder(spark, "early-arrears"), book.scorecards())
-    return replay(job, book.application_feed(), book.loan_feed())
+    return _replayed(EarlyArrears, Book(spark, data_dir))
 
 
 def stream_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each application message as it arrives and append the outcome to a decision log."""
-    book = Book(spark, data_dir)
-    job = DecisionLog(spark, new_folder(spark, "decision-log"), book.scorecards(), median_credit(book.applications()))
-    return replay(job, book.application_feed())
+    return _replayed(DecisionLog, Book(spark, data_dir))
 
 
 def stream_psi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch incoming applications for score drift, month by month, against the development book."""
-    book = Book(spark, data_dir)
-    scorecards = book.scorecards()
-    baseline = pd_bin_counts(scorecards.score(book.applications()))
-    return replay(DriftMonitor(spark, new_folder(spark, "drift-monitor"), scorecards, baseline), book.application_feed())
+    return _replayed(DriftMonitor, Book(spark, data_dir))
+
+
+def _replayed(job_type: type[StreamJob], book: Book) -> DataFrame:
+    job = job_type.for_book(book, new_folder(book.spark, job_type.__name__))
+    return replay(job, *[book.loan_feed() if feed == LOAN_FEED else book.application_feed() for feed in job.feeds])

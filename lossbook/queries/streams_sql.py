@@ -12,7 +12,8 @@ from lossbook.queries.book_sql import (
     share,
 )
 
-_SCORED_MESSAGES = exposures("(SELECT DISTINCT *, NULL AS target FROM application_feed)", "message_id", "application_train")
+_MESSAGES = "(SELECT DISTINCT *, NULL AS target FROM application_feed)"
+_SCORED_MESSAGES = exposures(_MESSAGES, "message_id", "application_train")
 _SENT_ON = "make_timestamp(epoch_us(sent_at))::DATE"
 
 STREAM_PANEL_INGEST = f"""

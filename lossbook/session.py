@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # One account can hold a large part of the book, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Micro-batches and model passes repeat their plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,9 @@
 """Small operations on whichever Hadoop file system a path belongs to."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,14 +15,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 def count_entries(spark: SparkSession, folder: str) -> int:
     """How many entries a folder has; 0 if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+    return len(_entries(spark, folder))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries."""
-    file_system, path = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    """The names of a folder's entries; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -47,6 +47,11 @@ def create_text(spark: SparkSession, location: str, text: str, draft_folder: str
         raise FileExistsError(f"{location} was written by another job")
 
 
-def _locate(spark: SparkSession, location: str):
+def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    file_system, path = _locate(spark, folder)
+    return file_system.listStatus(path) if file_system.exists(path) else ()
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

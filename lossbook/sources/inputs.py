@@ -18,6 +18,12 @@ def require_input(spark: SparkSession, location: str) -> None:
         raise MissingInputError(f"No input found at {location}")
 
 
+def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder under a declared schema."""
+    require_input(spark, location)
+    return spark.read.schema(schema).parquet(location)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Reads the tables of one data folder under their declared schemas."""
@@ -62,5 +68,4 @@ class Inputs:
         return self._read("stress_scenarios", schemas.STRESS_SCENARIOS)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        require_input(self.spark, self.location(table))
-        return self.spark.read.schema(schema).parquet(self.location(table))
+        return read_input(self.spark, self.location(table), schema)

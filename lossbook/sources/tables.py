@@ -44,6 +44,12 @@ class Table:
     schema: StructType
     batch_id: int | None = dataclasses.field(default=None, kw_only=True)
 
+    @staticmethod
+    def find(spark: SparkSession, location: str) -> "Table | None":
+        """The plain table published at a location, with the columns that it was written with; None if there is none."""
+        folders = Table(spark, location, StructType())._latest().folders
+        return Table(spark, location, spark.read.parquet(f"{location}/{folders[0]}").schema) if folders else None
+
     def for_batch(self, batch_id: int) -> Self:
         """The table as one micro-batch sees it, which makes a replay of that batch harmless.
 

@@ -1,5 +1,7 @@
 """Early warnings for collections: loans that default, and clients who fall behind soon after applying."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +12,7 @@ from lossbook.operators.feeds import VERSION_ORDER, versioned
 from lossbook.operators.frames import stacked
 from lossbook.operators.scorecards import Scorecards
 from lossbook.operators.skew import aggregate_for_join
+from lossbook.plans.book import Book
 from lossbook.sources.schemas import APPLICATION_FEED, CLIENT, DPD, LOAN, LOAN_FEED, MONTH
 from lossbook.streaming.job import StreamJob
 
@@ -69,6 +72,10 @@ class EarlyArrears(StreamJob):
             [CLIENT],
         )
 
+    @classmethod
+    def for_book(cls, book: Book, location: str) -> Self:
+        return cls(book.spark, location, book.scorecards())
+
     def writer(self, applications: DataFrame, reports: DataFrame) -> DataStreamWriter:
         applied = self.scorecards.score(applications).selectExpr(CLIENT, *VERSION_ORDER, "pd", "true AS is_application")
         late = reports.where(in_arrears(F.col(DPD)))

@@ -1,6 +1,7 @@
 """Scoring applications as they arrive, and watching their scores for drift."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from lossbook.functions.instants import utc_date
 from lossbook.functions.metrics import bin_counts, pd_bin, psi, psi_status
-from lossbook.operators.exposure import with_exposure
+from lossbook.operators.exposure import median_credit, with_exposure
 from lossbook.operators.provisions import with_provisions
 from lossbook.operators.scorecards import Scorecards
+from lossbook.operators.stability import pd_bin_counts
+from lossbook.plans.book import Book
 from lossbook.sources.schemas import APPLICATION_FEED, CLIENT
 from lossbook.streaming.job import StreamJob, publishing, without_copies
 
@@ -24,7 +27,9 @@ class DecisionLog(StreamJob):
 
     feeds = (APPLICATION_FEED,)
 
-    def __init__(self, spark: SparkSession, location: str, scorecards: Scorecards, fallback_credit: float | None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, scorecards: Scorecards, fallback_credit: float | None
+    ) -> None:
         super().__init__(spark, location)
         self.scorecards, self.fallback_credit = scorecards, fallback_credit
         self.log_location = f"{location}/decisions"
@@ -33,6 +38,10 @@ class DecisionLog(StreamJob):
             "lgd double, ead double, ecl double"
         )
 
+    @classmethod
+    def for_book(cls, book: Book, location: str) -> Self:
+        return cls(book.spark, location, book.scorecards(), median_credit(book.applications()))
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         decisions = with_provisions(with_exposure(self.scorecards.score(messages), self.fallback_credit), None)
         distinct = without_copies(decisions.select(*self.log_schema.names), ["message_id"])
@@ -54,6 +63,11 @@ class DriftMonitor(StreamJob):
             "monthly_drift", "month_start date, num_messages long, avg_pd double, psi double, psi_status string"
         )
 
+    @classmethod
+    def for_book(cls, book: Book, location: str) -> Self:
+        scorecards = book.scorecards()
+        return cls(book.spark, location, scorecards, pd_bin_counts(scorecards.score(book.applications())))
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         month = F.trunc(utc_date(F.col("sent_at")), "month")
         scored = self.scorecards.score(messages).select("message_id", month.alias("month_start"), "pd")
@@ -62,7 +76,11 @@ class DriftMonitor(StreamJob):
             without_copies(scored, ["message_id"])
             .withColumn("bin", pd_bin("pd", bins))
             .groupBy("month_start")
-            .agg(F.count("*").alias("num_messages"), F.avg("pd").alias("avg_pd"), bin_counts(F.col("bin"), bins).alias("counts"))
+            .agg(
+                F.count("*").alias("num_messages"),
+                F.avg("pd").alias("avg_pd"),
+                bin_counts(F.col("bin"), bins).alias("counts"),
+            )
             .withColumn("psi", psi(F.lit(self.baseline), F.col("counts")))
             .withColumn("psi_status", psi_status(F.col("psi")))
         )

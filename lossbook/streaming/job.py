@@ -2,13 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lossbook.plans.book import Book
 from lossbook.session import session_settings
 from lossbook.sources.tables import KeyedTable, LogTable, Table
 
@@ -30,6 +31,11 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self.location = spark, location
 
+    @classmethod
+    def for_book(cls, book: Book, location: str) -> Self:
+        """The job with whatever it needs of a book, such as its scorecards."""
+        return cls(book.spark, location)
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's processing of one stream per feed."""

@@ -1,6 +1,7 @@
 """Client stages and the provision per stage, kept current from the loan feed."""
 
 from abc import abstractmethod
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lossbook.functions.numeric import EXACT_AMOUNT, exact
 from lossbook.operators.feeds import VERSION_ORDER, latest_versions
 from lossbook.operators.skew import aggregate_for_join
 from lossbook.operators.staging import restaged_clients
+from lossbook.plans.book import Book
 from lossbook.sources.schemas import CLIENT, CLIENT_STAGES, DPD, LOAN, LOAN_FEED, LOAN_MONTH_KEY, MONTH
 from lossbook.streaming.job import StreamJob
 
@@ -40,12 +42,12 @@ class _StagingJob(StreamJob):
         table = self.latest_months.for_batch(batch_id)
         known = table.lookup(aggregate_for_join(messages, [LOAN])).select(*messages.columns)
         newest_first = Window.partitionBy(LOAN).orderBy(F.desc(MONTH))
-        stage = stage_from_arrears(F.col(DPD), F.col("days_before"))
+        stage = stage_from_arrears(F.col(DPD), F.lead(DPD, default=0).over(newest_first))
         latest = (
             latest_versions(known.union(messages), LOAN_MONTH_KEY)
-            .withColumns({"age": F.row_number().over(newest_first), "days_before": F.lead(DPD, default=0).over(newest_first)})
+            .withColumns({"age": F.row_number().over(newest_first), "stage": stage})
             .where(F.col("age") <= 2)
-            .select(*messages.columns, F.when(F.col("age") == 1, stage).alias("current_stage"))
+            .select(*messages.columns, F.when(F.col("age") == 1, F.col("stage")).alias("current_stage"))
         )
         self._publish(restaged_clients(_loan_stages(table.read()), _loan_stages(table.upsert(latest))), batch_id)
 
@@ -75,7 +77,12 @@ class StageProvisions(_StagingJob):
         super().__init__(spark, location)
         self.exposures = exposures
         self.book = self._table("book", f"{CLIENT} long, pd double, lgd double, ead double")
-        self.totals = self._table("totals", f"stage int, num_clients long, total_ead {EXACT_AMOUNT}, total_ecl {EXACT_AMOUNT}")
+        amounts = f"total_ead {EXACT_AMOUNT}, total_ecl {EXACT_AMOUNT}"
+        self.totals = self._table("totals", f"stage int, num_clients long, {amounts}")
+
+    @classmethod
+    def for_book(cls, book: Book, location: str) -> Self:
+        return cls(book.spark, location, book.exposures())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         if not self.totals.exists():

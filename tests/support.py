@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lossbook.operators.skew import HOT_KEY_ROWS_SETTING
+from lossbook.session import build_session
 from lossbook.sources import schemas
 
 TABLES = {
@@ -26,6 +28,35 @@ TABLES = {
 }
 
 
+def start_session(scratch: Path) -> SparkSession:
+    """A local session for many tiny jobs, which end long before the JVM's optimising compiler would pay off."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[4]", settings)
+
+
+def large_book_session(spark: SparkSession) -> SparkSession:
+    """A session that treats small tables like huge ones, in a time zone that has daylight saving."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan by which Spark computes a frame."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def day(number: float) -> datetime:
     """The instant that many days into 2025."""
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number)
@@ -56,10 +87,13 @@ def loan_message(message_id: int, sent: float, loan: int, client: int, month: in
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Make a data folder with the given records; the other tables are empty."""
+    """Make a data folder with the given records, in two files per table; the other tables are empty."""
     for name, schema in TABLES.items():
         rows = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
-        pq.write_table(rows, folder / f"{name}.parquet")
+        location, cut = folder / f"{name}.parquet", len(rows) // 3
+        location.mkdir()
+        pq.write_table(rows[:cut], location / "first.parquet")
+        pq.write_table(rows[cut:], location / "second.parquet")
     return str(folder)
 
 

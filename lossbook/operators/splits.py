@@ -1,6 +1,6 @@
 """Reproducible 80/20 splits of the clients, with exact quotas in each outcome class."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.frames import share_of_total
@@ -18,13 +18,17 @@ def systematic_split(clients: DataFrame) -> DataFrame:
 
     Models use this split, as anyone can reproduce it from the table alone.
     """
-    return _dealt_into_folds(clients, CLIENT)
+    return _dealt_into_folds(clients, F.lit(0))
 
 
 def random_split(clients: DataFrame, seed: int = SEED) -> DataFrame:
-    """Like ``systematic_split``, in a pseudo-random order that depends on nothing but the seed and the ids."""
-    # This hash maps 64-bit ids one to one, so the order has no ties.
-    return _dealt_into_folds(clients.withColumn("lot", F.xxhash64(F.lit(seed), CLIENT)), "lot").drop("lot")
+    """Like ``systematic_split``, but a seeded lot decides which client of every five is held out.
+
+    Drawing within each five spreads the test clients evenly over old and new ids, where a free draw only tends to.
+    """
+    five = F.expr(f"(position - 1) div {FOLDS}")
+    lot = F.pmod(F.xxhash64(F.lit(seed), "target", five), F.lit(FOLDS))
+    return _dealt_into_folds(clients, F.when((five + 1) * FOLDS <= F.col("group_size"), lot).otherwise(0))
 
 
 def class_weights(clients: DataFrame) -> DataFrame:
@@ -39,8 +43,8 @@ def class_weights(clients: DataFrame) -> DataFrame:
     )
 
 
-def _dealt_into_folds(clients: DataFrame, order: str) -> DataFrame:
-    fold = (F.col("position") % FOLDS).cast("int")
-    return with_positions(clients, order, groups=["target"]).select(
+def _dealt_into_folds(clients: DataFrame, shift: Column) -> DataFrame:
+    fold = ((F.col("position") + shift) % FOLDS).cast("int")
+    return with_positions(clients, CLIENT, groups=["target"]).select(
         *clients.columns, fold.alias("fold"), F.when(fold == TEST_FOLD, TEST).otherwise(TRAIN).alias(SPLIT)
     )

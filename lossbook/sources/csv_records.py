@@ -131,7 +131,7 @@ def _ordinary_field(name: str, layout: CsvLayout) -> str:
     elif layout.type_of(name) in _ORDINARY_NUMBERS:
         values = [_ORDINARY_NUMBERS[layout.type_of(name)]]
     else:
-        return r'[^",N][^",]*+' if name in layout.required else _FIELD
+        return rf'(?!(?:{"|".join(MISSING_MARKS)})(?:,|\z))[^",]++' if name in layout.required else _FIELD
     return "|".join(values if name in layout.required else [*values, *MISSING_MARKS])
 
 

@@ -53,7 +53,7 @@ class Table:
     def for_batch(self, batch_id: int) -> Self:
         """The table as one micro-batch sees it, which makes a replay of that batch harmless.
 
-        Reads show the table as it was before the batch, and the batch's single write is skipped if it has
+        Reads show the table as it was before the batch, and the batch's single write is discarded if it has
         been made already. So a batch that stopped between two tables picks up exactly where it was.
         """
         return dataclasses.replace(self, batch_id=batch_id)
@@ -72,8 +72,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of everything that the table holds."""
-        if not self._is_own(self._latest()):
-            self.commit(self.stage(rows))
+        self._publish_once(rows, lambda _: self.stage(rows))
 
     def stage(self, rows: DataFrame) -> Version:
         """Write the table's next content without showing it to readers, so that it can be checked first."""
@@ -85,15 +84,25 @@ class Table:
         text = json.dumps(dataclasses.asdict(version))
         files.create_text(self.spark, self._version_file(version.number), text, f"{self.location}/drafts")
 
-    def _add_increment(self, rows: DataFrame) -> DataFrame:
+    def _publish_once(self, rows: DataFrame, successor: Callable[[Version], Version]) -> Version:
+        """Commit the version that follows from the latest one, unless an earlier attempt at this batch has."""
         version = self._latest()
-        if not self._is_own(version):
+        if self._is_own(version):
+            # The rows are computed all the same, as that is what advances the state of the stream they come from.
+            rows.write.format("noop").mode("append").save()
+            return version
+        version = successor(version)
+        self.commit(version)
+        return version
+
+    def _add_increment(self, rows: DataFrame) -> DataFrame:
+        def extended(version: Version) -> Version:
             folders, increments = version.folders, version.increments
             if len(increments) >= MAX_INCREMENTS:
                 folders, increments = self._write(self.read_version(version)), ()
-            version = Version(version.number + 1, folders, [*increments, *self._write(rows)], self.batch_id)
-            self.commit(version)
-        return self._scan(version.increments[-1:], rows.schema)
+            return Version(version.number + 1, folders, [*increments, *self._write(rows)], self.batch_id)
+
+        return self._scan(self._publish_once(rows, extended).increments[-1:], rows.schema)
 
     def _latest(self) -> Version:
         return self._version(files.count_entries(self.spark, f"{self.location}/versions"))
@@ -187,12 +196,13 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of the given partitions, and return them as stored, with all their columns."""
-        version = self._latest()
-        if not self._is_own(version):
+
+        def rewritten(version: Version) -> Version:
             _, untouched = self._split(version, partitions)
-            version = Version(version.number + 1, [*untouched, *self._write(rows)], batch_id=self.batch_id)
-            self.commit(version)
-        return self._scan(self._split(version, partitions)[0], rows.schema)
+            return Version(version.number + 1, [*untouched, *self._write(rows)], batch_id=self.batch_id)
+
+        written, _ = self._split(self._publish_once(rows, rewritten), partitions)
+        return self._scan(written, rows.schema)
 
     @staticmethod
     def _split(version: Version, partitions: Collection[int]) -> tuple[list[str], list[str]]:

@@ -106,20 +106,18 @@ def model_matrix(applications: pandas.DataFrame, book: pandas.DataFrame) -> pand
 
 
 class Logistic:
-    """The balanced, regularised logistic regression, minimised one coefficient at a time."""
+    """The balanced, regularised logistic regression, by many cautious steps under a fixed bound on its curvature."""
 
     def __init__(self, matrix: pandas.DataFrame, target: pandas.Series, loss_factor: float = 0.1) -> None:
         self.means, self.scales = matrix.mean(), matrix.std(ddof=0).where(matrix.nunique() > 1, 1.0)
         x, y = self._design(matrix), target.to_numpy()
         weight = loss_factor * len(y) / (2 * np.bincount(y))[y]
         penalty = np.append(np.ones(matrix.shape[1]), 0)
-        point, z, largest = np.zeros(x.shape[1]), np.zeros(len(y)), math.inf
-        while largest > 1e-8:
-            largest = 0
-            for place, column in enumerate(x.T):
-                slope = (weight * (1 / (1 + np.exp(-z)) - y)) @ column + penalty[place] * point[place]
-                step = -slope / (weight @ column**2 / 4 + penalty[place])
-                point[place], z, largest = point[place] + step, z + step * column, max(largest, abs(step))
+        inverse_bound = np.linalg.inv(x.T * weight @ x / 4 + np.diag(penalty))
+        point, gradient = np.zeros(x.shape[1]), np.ones(x.shape[1])
+        while np.abs(gradient).max() > 1e-8:
+            gradient = (weight * (1 / (1 + np.exp(-x @ point)) - y)) @ x + penalty * point
+            point -= inverse_bound @ gradient
         self.coefficients = pandas.Series(point, [*matrix.columns, "intercept"])
 
     def pd(self, matrix: pandas.DataFrame) -> pandas.Series:

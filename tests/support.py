@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from lossbook.operators.skew import HOT_KEY_ROWS_SETTING
 from lossbook.session import build_session
 from lossbook.sources import schemas
+from lossbook.sources.tables import Table, Version
 
 TABLES = {
     "application_train": schemas.APPLICATIONS,
@@ -57,6 +60,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Stop(Exception):
+    """Stands in for whatever ends a job midway."""
+
+
+@contextmanager
+def stopping_before(table: Table) -> Iterator[None]:
+    """Make a job stop when it has written a table's files and is about to publish them."""
+    commit = Table.commit
+
+    def commit_others(self: Table, version: Version) -> None:
+        if self.location == table.location:
+            raise Stop
+        commit(self, version)
+
+    with patch.object(Table, "commit", commit_others):
+        yield
+
+
 def day(number: float) -> datetime:
     """The instant that many days into 2025."""
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number)

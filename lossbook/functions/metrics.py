@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import bin_number
+from lossbook.functions.numeric import array_total, bin_number
 
 # Acceptance limits: the AUC that each grade must exceed, and the values that Brier score and PSI must stay below.
 AUC_GRADES = ((0.80, "excellent"), (0.75, "good"), (0.70, "acceptable"))
@@ -51,11 +51,6 @@ def bin_counts(number: Column, bins: int) -> Column:
     return F.array(*[F.count_if(number == position) for position in range(bins)])
 
 
-def array_total(values: Column) -> Column:
-    """The sum of an array as a double, or null if any element is null."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def psi_terms(expected_counts: Column, actual_counts: Column) -> Column:
     """Each bin's part in the population stability index; all null if either population is empty."""
     return F.zip_with(_shares(expected_counts), _shares(actual_counts), lambda e, a: (a - e) * F.log(a / e))

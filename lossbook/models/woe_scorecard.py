@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import bin_number, constant, sigmoid
+from lossbook.functions.numeric import array_total, bin_number, constant, sigmoid
 from lossbook.models.logistic import FitRequest, fit_logistic
 from lossbook.operators.evidence import NULL_BIN, SMOOTHING, class_counts_by_bin
 from lossbook.operators.features import MAX_LEVELS
@@ -142,18 +142,16 @@ class WoeScorecard:
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add ``points``, the ``pd`` that they stand for, and as ``main_reason`` the input that cost most points."""
-        earned = {f"points_{each.name}": each.look_up(each.points).cast("int") for each in self.characteristics}
-        shortfalls = [
-            F.struct((max(each.points) - F.col(column)).alias("lost"), F.lit(each.name).alias("name"))
-            for each, column in zip(self.characteristics, earned)
-        ]
-        largest = F.array_max(F.array(*shortfalls))
+        top_score = self.base_points + sum(max(each.points) for each in self.characteristics)
+        losses = [each.look_up([max(each.points) - points for points in each.points]) for each in self.characteristics]
+        names = constant([each.name for each in self.characteristics], "array<string>")
+        lost, most = F.col("points_lost"), F.array_max("points_lost")
         return (
-            applications.withColumns(earned)
-            .withColumn("points", sum(map(F.col, earned), F.lit(self.base_points)))
+            applications.withColumn("points_lost", F.array(*losses))
+            .withColumn("points", (top_score - array_total(lost)).cast("int"))
             .withColumn("pd", sigmoid((_POINTS_AT_EVEN_ODDS - F.col("points")) / _POINTS_PER_LOG_ODDS))
-            .withColumn("main_reason", F.when(largest["lost"] > 0, largest["name"]))
-            .drop(*earned)
+            .withColumn("main_reason", F.when(most > 0, names[F.array_position(lost, most) - 1]))
+            .drop("points_lost")
         )
 
     def points_table(self, spark: SparkSession) -> DataFrame:

@@ -25,14 +25,18 @@ def worst_days_per_month(panel: DataFrame) -> DataFrame:
     return reports.groupBy(LOAN, MONTH).agg(F.max(DPD).alias(DPD))
 
 
+def worst_stage_per_month(panel: DataFrame) -> DataFrame:
+    """One row per loan and reported month, with the highest ``stage``."""
+    return stage_loan_months(panel).groupBy(LOAN, MONTH).agg(F.max(STAGE).alias("stage"))
+
+
 def stage_transitions(panel: DataFrame) -> DataFrame:
     """The one-month transition matrix of loans between stages. Months on both sides of a gap form no move."""
     history = Window.partitionBy(LOAN).orderBy(MONTH)
     reported_next = F.lead(MONTH).over(history) == F.col(MONTH) + 1
     moves = (
-        stage_loan_months(panel)
-        .groupBy(LOAN, MONTH)
-        .agg(F.max(STAGE).alias("from_stage"))
+        worst_stage_per_month(panel)
+        .withColumnRenamed("stage", "from_stage")
         .select("from_stage", F.when(reported_next, F.lead("from_stage").over(history)).alias("to_stage"))
         .where(F.col("to_stage").isNotNull())
         .withColumn("transitions", F.lit(1))
@@ -71,6 +75,25 @@ def pd_term_structure(transitions: DataFrame, months: int = 60) -> DataFrame:
     )
 
 
+def stage_backtest(panel: DataFrame, months: int = 12) -> DataFrame:
+    """Per month, the share of the loans in stages 1 and 2 that were reported in default within the next ``months``.
+
+    Months whose outcome period has not yet passed are left out, as their rates would be too low.
+    """
+    newest_first = Window.partitionBy(LOAN).orderBy(F.desc(MONTH))
+    next_default = F.min(F.when(F.col("stage") == IMPAIRED, F.col(MONTH))).over(newest_first)
+    return (
+        worst_stage_per_month(panel)
+        .withColumn("defaults_soon", next_default <= F.col(MONTH) + months)
+        .groupBy(MONTH, "stage")
+        .agg(F.count("*").alias("num_loans"), F.count_if("defaults_soon").alias("num_defaults"))
+        .withColumn("last_month", F.max(MONTH).over(Window.partitionBy()))
+        .where((F.col("stage") < IMPAIRED) & (F.col(MONTH) + months <= F.col("last_month")))
+        .drop("last_month")
+        .withColumn("default_rate", F.col("num_defaults") / F.col("num_loans"))
+    )
+
+
 def roll_rates(panel: DataFrame) -> DataFrame:
     """Per month, the share of each arrears bucket's loans that rolls into each other bucket.
 
@@ -117,6 +140,23 @@ def default_spells(panel: DataFrame) -> DataFrame:
     )
 
 
+def cure_rates(spells: DataFrame) -> DataFrame:
+    """For each length of default: the spells that reached it, those that cured there, and the cures that relapsed."""
+    relapsed = F.col("spell_no") < F.max("spell_no").over(Window.partitionBy(LOAN))
+    return (
+        spells.withColumn("relapsed", relapsed)
+        .groupBy("months_in_default")
+        .agg(
+            F.count("*").alias("ended"),
+            F.count("cure_month").alias("cures"),
+            F.count_if("relapsed").alias("relapses"),
+        )
+        .withColumn("at_risk", F.sum("ended").over(Window.orderBy(F.desc("months_in_default"))))
+        .select("months_in_default", "at_risk", "cures", "relapses")
+        .withColumn("cure_rate", F.col("cures") / F.col("at_risk"))
+    )
+
+
 def default_survival_curve(panel: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate of default by months on book. Loans that end without default are censored."""
     exits = panel.groupBy(LOAN).agg(

@@ -112,17 +112,19 @@ def staging_method_agreement(results: DataFrame) -> DataFrame:
     )
 
 
-def ecl_movement(exposures: DataFrame, stages: DataFrame) -> DataFrame:
-    """Provisions under clients' ``opening_stage`` and ``closing_stage``, with all else held equal."""
-    opening, closing = (stage_or_performing(F.col(name)) for name in ("opening_stage", "closing_stage"))
+def compare_stagings(exposures: DataFrame, stages: DataFrame, *names: str) -> DataFrame:
+    """Provisions under several stagings of the same clients, with all else held equal.
+
+    For each name, ``stages`` has a column ``<name>_stage``, in which null or no row means stage 1.
+    """
+    stagings = {name: stage_or_performing(F.col(f"{name}_stage")) for name in names}
     return (
         exposures.join(stages, CLIENT, "left")
-        .groupBy(opening.alias("opening_stage"), closing.alias("closing_stage"))
+        .groupBy(*[stage.alias(f"{name}_stage") for name, stage in stagings.items()])
         .agg(
             F.count("*").alias("num_clients"),
             F.sum("ead").alias("total_ead"),
-            F.sum(expected_loss(F.col("pd"), opening)).alias("opening_ecl"),
-            F.sum(expected_loss(F.col("pd"), closing)).alias("closing_ecl"),
+            *[F.sum(expected_loss(F.col("pd"), stage)).alias(f"{name}_ecl") for name, stage in stagings.items()],
         )
     )
 

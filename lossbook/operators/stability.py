@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.metrics import PD_BINS, array_total, bin_counts, pd_bin, psi, psi_status, psi_terms
+from lossbook.functions.metrics import PD_BINS, bin_counts, pd_bin, psi, psi_status, psi_terms
+from lossbook.functions.numeric import array_total
 from lossbook.operators.frames import COLUMN_NO, column_name
 from lossbook.operators.quantiles import binned_values, quantile_edges
 from lossbook.operators.splits import SPLIT, TEST, TRAIN

@@ -101,6 +101,13 @@ def opening_and_closing_stages(panel: DataFrame, opening_month: int) -> DataFram
     )
 
 
+def strict_and_tolerant_stages(panel: DataFrame) -> DataFrame:
+    """Borrowers' current stages with small overdue amounts counted and ignored. Null or no row means stage 1."""
+    strict = raised_client_stages(panel).withColumnRenamed("current_stage", "strict_stage")
+    tolerant = raised_client_stages(panel.withColumn(DPD, F.col("sk_dpd_def")))
+    return strict.join(tolerant.withColumnRenamed("current_stage", "tolerant_stage"), CLIENT, "full")
+
+
 def stage_distribution(applications: DataFrame, panel: DataFrame) -> DataFrame:
     """Applicants per stage, and how many of them have no payment history at all."""
     stage = stage_or_performing(F.max(F.when(_is_current(), F.col(STAGE))))

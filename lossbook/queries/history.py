@@ -47,6 +47,11 @@ def lifetime_pd_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return delinquency.pd_term_structure(stage_transitions(spark, data_dir))
 
 
+def stage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that stage 2 gives warning: the twelve-month default rate that followed each stage, month by month."""
+    return delinquency.stage_backtest(Inputs(spark, data_dir).loan_months())
+
+
 def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, month by month, the share of loans rolling from each arrears bucket into each other."""
     return delinquency.roll_rates(Inputs(spark, data_dir).loan_months())
@@ -57,6 +62,11 @@ def default_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return delinquency.default_spells(Inputs(spark, data_dir).loan_months())
 
 
+def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the chance of a cure changes with the time spent in default, and how many cures did not last."""
+    return delinquency.cure_rates(default_spells(spark, data_dir))
+
+
 def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cumulative default probability by months on book, allowing for loans that leave early."""
     return delinquency.default_survival_curve(Inputs(spark, data_dir).loan_months())

@@ -72,6 +72,21 @@ WITH RECURSIVE matrix AS MATERIALIZED (
 SELECT start_stage, horizon_months, mass AS cumulative_pd FROM walk WHERE stage = 3
 """
 
+STAGE_BACKTEST = f"""
+WITH months AS (SELECT sk_id_prev, months_balance, max(ifrs9_stage) AS stage FROM {STAGED} GROUP BY ALL),
+outcomes AS (
+    SELECT *, EXISTS (
+        FROM pos_cash_balance later
+        WHERE later.sk_id_prev = m.sk_id_prev AND later.months_balance - m.months_balance BETWEEN 1 AND 12
+          AND later.sk_dpd > 90
+    ) AS defaulted
+    FROM months m WHERE stage < 3 AND months_balance + 12 <= (SELECT max(months_balance) FROM pos_cash_balance)
+)
+SELECT months_balance, stage, count(*) AS num_loans, count(*) FILTER (defaulted) AS num_defaults,
+       num_defaults / num_loans AS default_rate
+FROM outcomes GROUP BY months_balance, stage
+"""
+
 ROLL_RATES = f"""
 WITH months AS (
     SELECT *, max(months_balance) OVER (PARTITION BY sk_id_prev) AS last_month,
@@ -104,6 +119,18 @@ SELECT sk_id_prev, (rank() OVER (PARTITION BY sk_id_prev ORDER BY start_month)):
 FROM spells s
 """
 
+CURE_RATES = f"""
+WITH spells AS ({DEFAULT_SPELLS}),
+lengths AS (
+    SELECT s.months_in_default,
+           (SELECT count(*) FROM spells longer WHERE longer.months_in_default >= s.months_in_default) AS at_risk,
+           count(s.cure_month) AS cures, count(again.spell_no) AS relapses
+    FROM spells s LEFT JOIN spells again ON again.sk_id_prev = s.sk_id_prev AND again.spell_no = s.spell_no + 1
+    GROUP BY s.months_in_default
+)
+SELECT *, cures / at_risk AS cure_rate FROM lengths
+"""
+
 DEFAULT_SURVIVAL_CURVE = f"""
 WITH exits AS (SELECT coalesce(default_month, last_month) - cohort AS mob, default_month FROM {_LOANS}),
 steps AS (

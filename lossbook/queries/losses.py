@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators import exposure, provisions
 from lossbook.operators.scorecards import LEGACY
-from lossbook.operators.staging import STAGE, opening_and_closing_stages
+from lossbook.operators.staging import STAGE, opening_and_closing_stages, strict_and_tolerant_stages
 from lossbook.plans.book import Book
 from lossbook.plans.datamart import Datamart
 from lossbook.plans.provisioning import stored_stages
@@ -106,7 +106,14 @@ def ecl_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     exposures, stages = concurrently(
         spark, book.exposures, lambda: opening_and_closing_stages(book.loan_months(), YEAR_AGO_MONTH)
     )
-    return provisions.ecl_movement(exposures, stages)
+    return provisions.compare_stagings(exposures, stages, "opening", "closing")
+
+
+def arrears_tolerance_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how stages and provisions would change if small overdue amounts did not count as arrears."""
+    book = Book(spark, data_dir)
+    exposures, stages = concurrently(spark, book.exposures, lambda: strict_and_tolerant_stages(book.loan_months()))
+    return provisions.compare_stagings(exposures, stages, "strict", "tolerant")
 
 
 def _published_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -94,3 +94,14 @@ SELECT opening_stage, ifrs9_stage AS closing_stage, count(*) AS num_clients, sum
        sum({loss(stage="opening_stage")}) AS opening_ecl, sum(ecl) AS closing_ecl
 FROM clients GROUP BY ALL
 """
+
+ARREARS_TOLERANCE_IMPACT = f"""
+WITH tolerant_panel AS (SELECT * REPLACE (sk_dpd_def AS sk_dpd) FROM pos_cash_balance),
+clients AS (
+    SELECT r.*, coalesce(tolerant.current_stage, 1) AS tolerant_stage
+    FROM {RESULTS} r LEFT JOIN {client_stages("tolerant_panel")} tolerant USING (sk_id_curr)
+)
+SELECT ifrs9_stage AS strict_stage, tolerant_stage, count(*) AS num_clients, sum(ead) AS total_ead,
+       sum(ecl) AS strict_ecl, sum({loss(stage="tolerant_stage")}) AS tolerant_ecl
+FROM clients GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ PLACEHOLDER_LOAN = 0
 DAYS_PAST_DUE = [None, -45, -30, -1, 0, 0, 0, 0, 0, 0, 1, 29, 30, 30, 31, 60, 61, 90, 91, 400]
 
 # Two Unicode forms of one word, and two characters whose UTF-16 order differs from their code-point order.
-EDUCATION = [None, "", "School", "school", "School ", "Café", "Café", "Ａ", "\U0001f393"]
+EDUCATION = [None, "", "School", "school", "School ", "Caf\u00e9", "Cafe\u0301", "\uff21", "\U0001f393"]
 FAMILY = [None, "Single", 'It\'s "complicated", really', "a.b`c\\"]
 INCOME = [None, "(missing)", "Pension", "Trade", "Trade", "Trade", "Wage", "Wage"]
 
@@ -70,7 +70,7 @@ def _application(random: Random) -> dict:
         "days_birth": -random.randrange(7000, 25000),
         "days_employed": random.choice([365243, 0, *[-random.randrange(9000)] * 5]),
         "days_registration": -float(random.randrange(9000)),
-        "occupation_type": random.choice([" padded ", "#1", "tab\there", "nul\0\r￿", 'long, "quoted" ' * 400]),
+        "occupation_type": random.choice([" padded ", "#1", "tab\there", "nul\0\r\uffff", 'long, "quoted" ' * 400]),
         "region_rating_client": random.randint(1, 3),
         "ext_source_1": random.choice([None, random.random()]),
         "ext_source_2": random.random(),
@@ -104,7 +104,7 @@ def _loan_months(random: Random, loans: range, first: int, last: int) -> list[di
     reports += [(PLACEHOLDER_LOAN, random.choice(borrowers), random.randint(first, last)) for _ in reports[::2]]
     statuses = [None, "Active", " Active", "Done, at last"]
     records = [
-        dict(zip(schemas.LOAN_MONTHS.names, (*report, 6.0, None, random.choice(statuses), days, days)))
+        dict(zip(schemas.LOAN_MONTHS.names, (*report, 6.0, None, random.choice(statuses), days, days and days // 2)))
         for report, days in zip(reports, random.choices(DAYS_PAST_DUE, k=len(reports)))
     ]
     records += random.choices(records, k=80)
@@ -124,7 +124,7 @@ def _messages(random: Random, records: list[dict]) -> list[dict]:
 def _csv_lines(random: Random, names: list[str], records: list[dict]) -> list[dict]:
     """Every record as a line, and some of them once more with a field, or the whole line, tampered with."""
     fields = ["", "NA", "NaN", '""', '"NA"', "nan", "null", "1", '"1"', "01", "-0", "2", "+1", " 1", "1 ", "1.0", "1."]
-    fields += [".5", "-.5e-3", "1E+2", "1e999", "1e", "-", ".", "1d", "0x1", "Infinity", '"1,000"', "1,000", "١"]
+    fields += [".5", "-.5e-3", "1E+2", "1e999", "1e", "-", ".", "1d", "0x1", "Infinity", '"1,000"', "1,000", "\u0661"]
     fields += ["2147483647", "2147483648", "-2147483648", str(2**63 - 1), str(2**63), "9" * 400, "0" * 30 + "1"]
     fields += ['"', 'a"b', '"a"b', '"a""b"', '""""', '"a" ', '"a\\"', "2025-01-31"]
 

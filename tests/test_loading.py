@@ -84,7 +84,7 @@ def test_columns_are_found_by_header_and_a_load_replaces_the_last(mart, tmp_path
     loading.load_loan_months(mart, str(delivery))
     # The last line is corrupted on purpose for this test.
     reordered = ",".join(reversed(HEADER.split(",")))
-    delivery.write_text(f"﻿{reordered},BRANCH\n0,35,Active,2,6,-1,7,1,North\n0,late,Active,2,6,-1,7,2,North\n")
+    delivery.write_text(f"\ufeff{reordered},BRANCH\n0,35,Active,2,6,-1,7,1,North\n0,late,Active,2,6,-1,7,2,North\n")
     load = loading.load_loan_months(mart, str(delivery))
     assert rows_of(mart.loan_months.read()) == [(1, 7, -1, 6.0, 2.0, "Active", 35, 0)]
     assert rows_of(load.quarantine, "file_name", "line_no", "bad_column") == [(f"file:{delivery}", 3, "sk_dpd")]

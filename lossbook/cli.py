@@ -142,8 +142,9 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="as given by the list command")
     query.add_argument("--output", metavar="PATH", help=output_help)
     command("list", _list)
-    stream = command("stream", _stream, "--data", "--location")
+    stream = command("stream", _stream, "--location")
     stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--data", default=".", metavar="PATH", help="input tables, for the jobs that score clients")
     stream.add_argument("--inbox", required=True, nargs="+", help="folder of each feed's messages, applications first")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch this often, e.g. '1 hour'")
     return parser

@@ -3,7 +3,7 @@
 A fit minimises half the squared coefficients of the standardised features, intercept exempt, plus
 ``loss_factor`` times the weighted logistic loss. A scorecard has a few dozen features, so Newton's method is
 affordable: tasks add up gradients and Hessians, and about five passes reach the minimum for which MLlib's
-L-BFGS needs some sixty. The fits of a cross-validation, or of all segments, share those passes too.
+L-BFGS needs some 25. The fits of a cross-validation, or of all segments, share those passes too.
 
 The clients are divided into numbered cells, such as folds or segments, and each fit names the cells it learns from.
 """

@@ -72,10 +72,10 @@ class Characteristic:
         return max(candidates, key=cls.information_value)
 
     def weights(self) -> list[float]:
-        """Each bin's weight of evidence. Missing values count as neutral unless there are enough to judge by."""
+        """Each bin's weight of evidence. A bin with too few clients to judge by counts as neutral."""
         goods, bads = self._class_sizes()
-        weights = [math.log(each.odds * bads / goods) for each in self.bins]
-        return [weights[0] if self.bins[0].size >= MIN_BIN_SHARE * (goods + bads) else 0.0, *weights[1:]]
+        min_size = MIN_BIN_SHARE * (goods + bads)
+        return [math.log(each.odds * bads / goods) if each.size >= min_size else 0.0 for each in self.bins]
 
     def information_value(self) -> float:
         """How well the bins separate goods from bads."""

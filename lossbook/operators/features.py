@@ -95,11 +95,15 @@ class CategoryEncoding:
 
     def long_form(self, applications: DataFrame) -> DataFrame:
         """One row per client and indicator. Levels may differ only in case, so they make poor column names."""
-        indicators = self.indicators()
-        names = F.lit(list(indicators)).cast("array<string>")
-        values = F.posexplode(F.array(*indicators.values()).cast("array<int>")).alias("feature_index", "indicator")
-        return applications.select(CLIENT, values).select(
-            CLIENT, names[F.col("feature_index")].alias("feature"), "feature_index", "indicator"
+        features = [
+            {"feature": f"{column}_{level}", "place": place, "level": level}
+            for place, (column, levels) in enumerate(self.levels.items())
+            for level in levels[1:]
+        ]
+        listed = F.posexplode(constant(features, "array<struct<feature: string, place: int, level: string>>"))
+        clients = applications.select(CLIENT, F.array(*self.levels).alias("own_levels"))
+        return clients.select("*", listed.alias("feature_index", "listed")).selectExpr(
+            CLIENT, "listed.feature", "feature_index", "int(own_levels[listed.place] <=> listed.level) AS indicator"
         )
 
 

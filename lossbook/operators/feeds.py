@@ -31,7 +31,7 @@ def merge_loan_months(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winner replace all stored rows of its loan and month, and say what happened to every row."""
     key = list(LOAN_MONTH_KEY)
     kept = stored.join(winners, key, "anti").withColumn(ACTION, F.lit(KEPT))
-    replaced = stored.join(winners, key, "semi").select(*key).distinct().withColumn(ACTION, F.lit(UPDATED))
+    replaced = stored.select(*key).distinct().withColumn(ACTION, F.lit(UPDATED))
     changed = winners.select(*stored.columns).join(replaced, key, "left").fillna({ACTION: INSERTED})
     return kept.unionByName(changed).select(*stored.columns, ACTION)
 

@@ -125,7 +125,11 @@ def _pick(values: DataFrame, positions: Sequence[_Position]) -> dict[_Position,
     wanted = [[rank for within, rank in positions if within == each] for each in ranges]
     picked = (
         _inside(values, ranges)
-        .select("range_no", F.row_number().over(Window.partitionBy("range_no").orderBy("value")).alias("rank"), "value")
-        .where(F.array_contains(constant(wanted, "array<array<int>>")[F.col("range_no")], F.col("rank")))
+        .groupBy("range_no", "value")
+        .count()
+        .withColumn("reached", F.sum("count").over(Window.partitionBy("range_no").orderBy("value")))
+        .withColumn("rank", F.explode(constant(wanted, "array<array<bigint>>")[F.col("range_no")]))
+        .where("rank > reached - count AND rank <= reached")
+        .select("range_no", "rank", "value")
     )
     return {_Position(ranges[range_no], rank): value for range_no, rank, value in picked.collect()}

@@ -36,11 +36,11 @@ def clustered_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key) if hot_key_condition(rows, key) is None else rows
 
 
-def aggregate_for_join(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, with any aggregates, fit to be joined to a skewed table.
+def aggregate_beside_join(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key, with any aggregates, right before or after a join on that key which may be skewed.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, and a plain grouping on the
-    join key needs none. Grouping on the key as a struct makes the join shuffle this side again.
+    Spark splits a skewed join only if no grouping shares its partitioning. Grouping on the key as a struct
+    keeps the two apart.
     """
     packed = F.struct(*key).alias("packed_key")
     grouped = rows.groupBy(packed).agg(*aggregates) if aggregates else rows.select(packed).distinct()

@@ -46,7 +46,7 @@ def stress_test(results: DataFrame, scenarios: Mapping[str, float] = STANDARD_SC
 
     def total(multiplier: float) -> Column:
         stressed = F.least(F.col("pd") * multiplier, F.lit(1.0))
-        return F.coalesce(F.sum(expected_loss(stressed, F.col(STAGE))), F.lit(0.0))
+        return F.sum(expected_loss(stressed, F.col(STAGE)))
 
     outcomes = [
         F.struct(
@@ -114,7 +114,7 @@ def reverse_stress_test(results: DataFrame, rises_pct: Sequence[int] = REVERSE_S
         # The slack lets a target that is exactly the highest possible provision count as reached.
         high_enough = capped_loss + slope / pd >= target * (1 - 1e-12)
         multiplier = F.max_by(F.try_divide(target - capped_loss, slope), F.when(high_enough, pd))
-        smallest = F.when(F.max("ecl_total") > 0, multiplier).otherwise(1.0)
+        smallest = F.when(F.max("ecl_total") <= 0, 1.0).otherwise(multiplier)
         return F.struct(F.lit(rise_pct).alias("ecl_rise_pct"), smallest.alias("pd_multiplier"))
 
     return corners.agg(F.array(*map(solution, rises_pct)).alias("solutions")).select(F.inline("solutions"))

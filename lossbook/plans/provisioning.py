@@ -114,4 +114,4 @@ def _report(run: ProvisioningRun) -> None:
     for name, value in run.summaries["key_results"].first().asDict().items():
         logger.info("%s: %s", name, value)
     for row in collect_bounded(run.summaries["chart_stress_test"], len(STANDARD_SCENARIOS), "scenarios"):
-        logger.info("%s (pd x %s): total ECL %.0f", row.scenario, row.pd_multiplier, row.total_ecl)
+        logger.info("%s (pd x %s): total ECL %s", row.scenario, row.pd_multiplier, row.total_ecl)

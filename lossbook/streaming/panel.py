@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lossbook.functions.credit import in_default
 from lossbook.operators.feeds import latest_versions, versioned
 from lossbook.operators.frames import stacked
-from lossbook.operators.skew import aggregate_for_join
+from lossbook.operators.skew import aggregate_beside_join
 from lossbook.operators.vintage import with_default_rate
 from lossbook.session import cached
 from lossbook.sources.schemas import DPD, LOAN, LOAN_FEED, LOAN_MONTH_KEY, LOAN_MONTHS, MONTH
@@ -50,8 +50,8 @@ class VintageTable(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.winners = self._keyed_table(
-            "winners", f"{LOAN} long, {MONTH} int, sent_at timestamp, message_id long, {DPD} int", LOAN_MONTH_KEY
+        self.winners = self._log_table(
+            "winners", f"{LOAN} long, {MONTH} int, sent_at timestamp, message_id long, {DPD} int"
         )
         self.vintage = self._table(
             "vintage", "cohort int, mob int, total_loans long, default_count long, default_rate_pct double"
@@ -65,10 +65,10 @@ class VintageTable(StreamJob):
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
         winners, vintage = self.winners.for_batch(batch_id), self.vintage.for_batch(batch_id)
-        known = winners.lookup(aggregate_for_join(messages, [LOAN])).withColumn("old", versioned(DPD))
-        versions = stacked([known, messages]).groupBy(LOAN, MONTH)
+        known = winners.read().join(aggregate_beside_join(messages, [LOAN]), LOAN, "semi")
+        versions = stacked([known.withColumn("old", versioned(DPD)), messages]).groupBy(LOAN, MONTH)
         with cached(versions.agg(F.max("old").alias("old"), F.max(versioned(DPD)).alias("new"))) as months:
-            winners.upsert(months.where(~F.col("old").eqNullSafe(F.col("new"))).select(LOAN, MONTH, "new.*"))
+            winners.append(months.where(~F.col("old").eqNullSafe(F.col("new"))).select(LOAN, MONTH, "new.*"))
             cells = (
                 stacked([vintage.read(), _cell_changes(months)])
                 .groupBy("cohort", "mob")

@@ -39,7 +39,7 @@ def test_query_shows_its_result(sample_dir, capsys):
 
 def test_stream_catches_up_with_a_folder_of_messages(awkward_dir, tmp_path, capsys):
     inbox = f"{awkward_dir}/pos_cash_feed.parquet"
-    main(["stream", "vintage", f"--data={awkward_dir}", f"--location={tmp_path}", f"--inbox={inbox}"])
+    main(["stream", "vintage", f"--location={tmp_path}", f"--inbox={inbox}"])
     assert "only showing top 50 rows" in capsys.readouterr().out
 
 

@@ -5,7 +5,6 @@ holds either the lines of CSV files, one per row, or rows that are typed already
 """
 
 import logging
-from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,13 +13,15 @@ from pyspark.sql import functions as F
 from lossbook.operators.quality import require_unique
 from lossbook.plans.datamart import Datamart
 from lossbook.session import cached, concurrently
-from lossbook.sources.csv_files import read_csv_lines
+from lossbook.sources.csv_files import header_of, numbered_lines, read_lines
 from lossbook.sources.csv_records import (
     APPLICATION_LAYOUT,
     LOAN_MONTH_LAYOUT,
     CsvLayout,
+    is_ordinary,
     judge_lines,
     loaded_rows,
+    ordinary_rows,
     set_aside,
 )
 from lossbook.sources.inputs import MissingInputError, require_input
@@ -63,25 +64,36 @@ def _load(mart: Datamart, location: str, layout: CsvLayout, table: Table, quaran
     require_input(mart.spark, location)
     if location.rstrip("/").endswith(".parquet"):
         delivered = mart.spark.read.parquet(location)
+        if "line_text" not in delivered.columns:
+            return _load_typed_rows(delivered, layout, table)
+        lines = delivered.to(CSV_LINES).where(F.col("line_no") != 1)
     else:
-        delivered, header = read_csv_lines(mart.spark, location)
-        if header is None:
+        lines = read_lines(mart.spark, location)
+        if (header := header_of(lines)) is None:
             raise MissingInputError(f"The input at {location} is empty")
         layout = layout.for_header(header)
 
-    if "line_text" not in delivered.columns:
-        if layout.unique:
-            require_unique(delivered, layout.unique, location)
-        table.replace(delivered.select(*layout.schema.names).to(layout.schema))
-        return Load(table.read(), None)
-
-    # Verdicts that took a shuffle are kept for both outputs. Others are cheaper to reach twice than to store.
-    keep = cached if layout.unique else nullcontext
-    with keep(judge_lines(delivered.to(CSV_LINES), layout)) as judged:
+    with cached(judge_lines(_lines_in_doubt(lines, layout), layout)) as judged:
+        rows = loaded_rows(judged, layout)
         staged, quarantine = concurrently(
             mart.spark,
-            lambda: table.stage(loaded_rows(judged, layout)),
+            lambda: table.stage(rows if layout.unique else rows.union(ordinary_rows(lines, layout))),
             lambda: mart.store(quarantine_name, set_aside(judged, layout)),
         )
     table.commit(staged)
     return Load(table.read(), quarantine)
+
+
+def _lines_in_doubt(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The lines that need a verdict, with their numbers: all if any may repeat a key, else just the unusual ones."""
+    only = None if layout.unique else ~is_ordinary(layout)
+    if "line_no" not in lines.columns:
+        return numbered_lines(lines, only)
+    return lines if only is None else lines.where(only)
+
+
+def _load_typed_rows(delivered: DataFrame, layout: CsvLayout, table: Table) -> Load:
+    if layout.unique:
+        require_unique(delivered, layout.unique, "The delivery")
+    table.replace(delivered.select(*layout.schema.names).to(layout.schema))
+    return Load(table.read(), None)

@@ -1,49 +1,69 @@
-"""CSV files as numbered lines, so that a rejected line can be found again in the file that it came from."""
+"""CSV files as lines, and their line numbers, so that a rejected line can be found again in its file."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossbook.sources.workspace import materialize
 
+_BLOCK = ["file_name", "block_start"]
 
-def read_csv_lines(spark: SparkSession, location: str) -> tuple[DataFrame, str | None]:
-    """The lines of a CSV file, folder or glob pattern, and the header that the files share, if any has a line.
 
-    Large files are read in parallel blocks. Lines are counted off within their block, and a table with one row
-    per block supplies each block's starting number. ``line_id`` runs through the files in name order.
-    """
-    block = ["file_name", "block_start"]
-    lines = spark.read.text(location).select(
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The ``line_text`` of a CSV file, folder or glob pattern. Large files are read in parallel blocks."""
+    return spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line_text"),
     )
-    # The counter depends on how blocks are packed into tasks, so it is fixed once for both of its uses.
-    lines = materialize(lines, "csv-lines")
-    earlier_blocks = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
 
-    def offset(window: WindowSpec) -> Column:
-        return F.coalesce(F.sum("length").over(window), F.lit(0)) + 1 - F.col("first_counter")
 
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("length"), F.min("counter").alias("first_counter"))
-        .select(
-            *block,
-            offset(earlier_blocks).alias("id_offset"),
-            offset(earlier_blocks.partitionBy("file_name")).alias("number_offset"),
+def header_of(lines: DataFrame) -> str | None:
+    """The first line of one of the files; None if all are empty."""
+    first = lines.where(F.col("block_start") == 0).first()
+    return first.line_text if first else None
+
+
+def numbered_lines(lines: DataFrame, only: Column | None = None) -> DataFrame:
+    """All of ``read_lines``, or ``only`` some, with ``line_no`` and ``line_id``. Fails if the files' headers differ.
+
+    Lines are counted off within their block, and a table with one row per block supplies each block's starting
+    number. ``line_id`` runs through the files in name order.
+    """
+    counted = lines.withColumns({"counter": F.monotonically_increasing_id(), "length": F.lit(1)})
+    if only is not None:
+        # The unwanted lines of a block shrink to one row without text, which stands for all of them.
+        counted = (
+            counted.groupBy(*_BLOCK, F.when(only, F.struct("counter", "line_text")).alias("wanted"))
+            .agg(F.min("counter").alias("counter"), F.count("*").alias("length"))
+            .select(*_BLOCK, "wanted.line_text", "counter", "length")
         )
-    )
-    numbered = lines.join(materialize(blocks, "csv-blocks"), block).select(
+    # The counter depends on how blocks are packed into tasks, so it is fixed once for both of its uses.
+    counted = materialize(counted, "csv-lines")
+    numbered = counted.join(materialize(_block_offsets(counted), "csv-blocks"), _BLOCK).select(
         (F.col("counter") + F.col("id_offset")).alias("line_id"),
         "file_name",
         (F.col("counter") + F.col("number_offset")).cast("int").alias("line_no"),
         "line_text",
         "block_start",
     )
-    first_lines = numbered.where((F.col("block_start") == 0) & (F.col("line_no") == 1))
-    headers = [row.line_text for row in first_lines.select("line_text").distinct().take(2)]
+    headers = numbered.where("block_start = 0 AND line_no = 1").groupBy("line_text").agg(F.min("file_name")).take(2)
     if len(headers) > 1:
-        raise ValueError(f"The files at {location} have different headers: {headers[0]!r} and {headers[1]!r}")
-    return numbered.drop("block_start"), headers[0] if headers else None
+        raise ValueError(f"{' and '.join(name for _, name in headers)} have different headers")
+    return numbered.where(F.isnotnull("line_text")).drop("block_start")
+
+
+def _block_offsets(counted: DataFrame) -> DataFrame:
+    earlier_blocks = Window.orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+
+    def offset(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("length").over(window), F.lit(0)) + 1 - F.col("first_counter")
+
+    return (
+        counted.groupBy(*_BLOCK)
+        .agg(F.sum("length").alias("length"), F.min("counter").alias("first_counter"))
+        .select(
+            *_BLOCK,
+            offset(earlier_blocks).alias("id_offset"),
+            offset(earlier_blocks.partitionBy("file_name")).alias("number_offset"),
+        )
+    )

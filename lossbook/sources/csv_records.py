@@ -1,8 +1,8 @@
 """Strict reading of CSV lines under a declared schema.
 
 Spark's own CSV reader repairs stray quotes, skips blank lines and accepts padded or grouped numbers. A load
-that is signed off must account for every line instead, so each gets a verdict here, from built-in string
-functions. One pattern over the whole line clears the ordinary ones; only the rest are checked field by field.
+that is signed off must account for every line instead, so each gets a verdict here. One pattern over the whole
+line clears the ordinary ones, which Spark's parser reads faithfully. The rest are taken apart field by field.
 """
 
 import csv
@@ -25,8 +25,13 @@ MISSING_MARKS = ("NaN", "NA", "")
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-# Numbers that are too short to overflow their type.
-_ORDINARY_NUMBERS = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,99}+(?:\.[0-9]++)?+"}
+# Numbers too short to overflow their type, and text without the characters that Spark's parser would drop.
+_ORDINARY_VALUES = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,99}+(?:\.[0-9]++)?+",
+    "string": r'(?!"?(?:NaN|NA)\b)(?:[^",\x{FFFF}]++|"(?:[^"\x00\x{FFFF}]++|"")++")',
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class CsvLayout:
     """What a delivery's lines must look like.
 
     ``fields`` names every field of a line in order; those outside ``schema`` are dropped. ``allowed`` lists the
-    values of integer columns. Of valid lines that share the ``unique`` column, only the first is loaded.
+    values of integer columns. Of valid lines that share the ``unique`` id column, only the first is loaded.
     """
 
     schema: StructType
@@ -68,13 +73,29 @@ LOAN_MONTH_LAYOUT = CsvLayout(
 )
 
 
+def is_ordinary(layout: CsvLayout) -> Column:
+    """Whether a line writes valid values in the usual way. Most valid lines do, and no invalid one."""
+    return F.col("line_text").rlike(_line_pattern([_ordinary_field(name, layout) for name in layout.fields]))
+
+
+def ordinary_rows(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The typed rows of the ordinary lines."""
+    fields = ", ".join(f"field_{place} {layout.type_of(name)}" for place, name in enumerate(layout.fields))
+    record = F.from_csv("line_text", fields, {"escape": '"', "nullValue": "NA", "emptyValue": "NA"})
+
+    def value(name: str) -> Column:
+        parsed = F.col(f"record.field_{layout.fields.index(name)}")
+        return F.nullif(parsed, F.lit("NaN").try_cast(layout.type_of(name))).alias(name)
+
+    return lines.where(is_ordinary(layout)).select(record.alias("record")).select(*map(value, layout.schema.names))
+
+
 def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add each line's ``verdict``. Only a layout with a unique column needs a shuffle for that."""
-    line = F.col("line_text")
+    """Add each numbered line's ``verdict``. Only a layout with a unique column needs a shuffle for that."""
     verdict = (
         F.when(F.col("line_no") == 1, HEADER)
-        .when(line.rlike(_line_pattern([_ordinary_field(name, layout) for name in layout.fields])), LOADED)
-        .when(~line.rlike(_line_pattern([_FIELD] * len(layout.fields))), MALFORMED)
+        .when(is_ordinary(layout), LOADED)
+        .when(~F.col("line_text").rlike(_line_pattern([_FIELD] * len(layout.fields))), MALFORMED)
         .when(_bad_column(layout).isNotNull(), INVALID)
         .otherwise(LOADED)
     )
@@ -83,7 +104,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def loaded_rows(judged: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The typed rows of the lines that are to be loaded."""
+    """The typed rows of the lines that are to be loaded, ordinary or not."""
     fields = judged.where(F.col("verdict") == LOADED).select(_fields().alias("fields"))
     return fields.selectExpr(
         *[f"{layout.type_of(name)}(get(fields, {layout.fields.index(name)})) AS {name}" for name in layout.schema.names]
@@ -109,7 +130,9 @@ def _mark_surplus(judged: DataFrame, layout: CsvLayout) -> DataFrame:
     fills much of a delivery burdens no single task.
     """
     valid = F.col("verdict") == LOADED
-    key = F.get(_fields(), layout.fields.index(layout.unique)).try_cast(layout.type_of(layout.unique))
+    # Only the key is cut out of the line. It is a whole number, so it has no quote or comma inside.
+    key_pattern = rf'\A(?:(?:{_FIELD}),){{{layout.fields.index(layout.unique)}}}"?([^",]*+)'
+    key = F.regexp_extract("line_text", key_pattern, 1).try_cast("bigint")
     first_lines = (
         judged.select("line_id", F.when(valid, key).alias("key"))
         .groupBy("key")
@@ -125,13 +148,7 @@ def _line_pattern(fields: Sequence[str]) -> str:
 
 
 def _ordinary_field(name: str, layout: CsvLayout) -> str:
-    """A pattern for the usual ways of writing a valid value of the field. It never matches an invalid one."""
-    if name in layout.allowed:
-        values = [str(value) for value in layout.allowed[name]]
-    elif layout.type_of(name) in _ORDINARY_NUMBERS:
-        values = [_ORDINARY_NUMBERS[layout.type_of(name)]]
-    else:
-        return rf'(?!(?:{"|".join(MISSING_MARKS)})(?:,|\z))[^",]++' if name in layout.required else _FIELD
+    values = [str(value) for value in layout.allowed.get(name, [_ORDINARY_VALUES[layout.type_of(name)]])]
     return "|".join(values if name in layout.required else [*values, *MISSING_MARKS])
 
 

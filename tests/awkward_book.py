@@ -126,7 +126,8 @@ def _csv_lines(random: Random, names: list[str], records: list[dict]) -> list[di
     fields = ["", "NA", "NaN", '""', '"NA"', "nan", "null", "1", '"1"', "01", "-0", "2", "+1", " 1", "1 ", "1.0", "1."]
     fields += [".5", "-.5e-3", "1E+2", "1e999", "1e", "-", ".", "1d", "0x1", "Infinity", '"1,000"', "1,000", "\u0661"]
     fields += ["2147483647", "2147483648", "-2147483648", str(2**63 - 1), str(2**63), "9" * 400, "0" * 30 + "1"]
-    fields += ['"', 'a"b', '"a"b', '"a""b"', '""""', '"a" ', '"a\\"', "2025-01-31"]
+    fields += ['"', 'a"b', '"a"b', '"a""b"', '""""', '"a" ', '"a\\"', "2025-01-31", "NA!", '"NaN"']
+    fields += [f"a{chr(0xFFFF)}b", f'"a{chr(0xFFFF)}b"', "a\0b", '"a\0""b"', "a\rb", '" a "']
 
     def line(values: list) -> str:
         text = io.StringIO()

@@ -5,13 +5,14 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossbook.operators.frames import local_frame
 from lossbook.operators.quality import KeyViolationError
 from lossbook.plans import loading
 from lossbook.queries import loads
-from lossbook.sources.csv_files import read_csv_lines
+from lossbook.sources.csv_files import header_of, numbered_lines, read_lines
 from lossbook.sources.csv_records import APPLICATION_LAYOUT, LOAN_MONTH_LAYOUT, VERDICTS, CsvLayout, judge_lines
 from lossbook.sources.inputs import MissingInputError
 from lossbook.sources.schemas import CSV_LINES, LOAN_MONTHS
@@ -71,10 +72,13 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(large_spark, tmp
     texts = {name: ["header", "", *[f"{name} {number}" for number in range(300)]] for name in ("a", "b")}
     (tmp_path / "a.csv").write_text("\r\n".join(texts["a"]))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(texts["b"]).encode()))
-    lines, header = read_csv_lines(large_spark, str(tmp_path))
+    lines, columns = read_lines(large_spark, str(tmp_path)), ("line_id", "line_no", "line_text")
     places = [place for own in texts.values() for place in enumerate(own, start=1)]
-    assert header == "header"
-    assert rows_of(lines, "line_id", "line_no", "line_text") == [(n, *place) for n, place in enumerate(places, start=1)]
+    expected = [(line_id, *place) for line_id, place in enumerate(places, start=1)]
+    assert header_of(lines) == "header"
+    assert rows_of(numbered_lines(lines), *columns) == expected
+    with_seven = numbered_lines(lines, F.col("line_text").contains("7"))
+    assert rows_of(with_seven, *columns) == [line for line in expected if "7" in line[2]]
 
 
 def test_columns_are_found_by_header_and_a_load_replaces_the_last(mart, tmp_path, caplog):
@@ -94,10 +98,12 @@ def test_columns_are_found_by_header_and_a_load_replaces_the_last(mart, tmp_path
 def test_unusable_headers_stop_the_load(mart, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER.replace("SK_ID_CURR", "CLIENT"))
     (tmp_path / "b.csv").write_text(HEADER)
+    (tmp_path / "c.csv").write_text("9,9,-50,,,,0,0")
     with pytest.raises(ValueError, match="lacks these columns: sk_id_curr"):
         loading.load_loan_months(mart, str(tmp_path / "a.csv"))
-    with pytest.raises(ValueError, match="different headers"):
-        loading.load_loan_months(mart, str(tmp_path / "*.csv"))
+    for pattern in ("[ab].csv", "[bc].csv"):
+        with pytest.raises(ValueError, match="different headers"):
+            loading.load_loan_months(mart, str(tmp_path / pattern))
 
 
 def test_missing_applications_are_an_error(spark, tmp_path):

@@ -26,7 +26,7 @@ _SKETCH_ACCURACY = 20_000
 def score_table(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct ``tick`` of pd: ``goods`` and ``bads``, with running totals from the lowest pd."""
     counts = scored.groupBy(*groups, pd_ticks(F.col("pd")).alias("tick")).agg(
-        F.count_if(F.col("target") == 0).alias("goods"), F.count_if(F.col("target") == 1).alias("bads")
+        F.sum(1 - F.col("target")).alias("goods"), F.sum("target").alias("bads")
     )
     sharded = counts.withColumn(SHARD, F.expr(f"coalesce(tick div {_TICKS_PER_SHARD}, -1)"))
     return with_running_totals(sharded, ["tick"], ["goods", "bads"], groups)

@@ -64,7 +64,9 @@ def with_running_totals(
         totals[before] = F.coalesce(F.lag(amount).over(within), F.col(before))
 
     offsets = sharded.groupBy(*keys).agg(*per_shard).select(*keys, *carried)
-    return sharded.join(offsets, keys).withColumns(totals).drop(SHARD, *[f"{amount}_start" for amount in amounts])
+    # Left to its size estimates, the planner cannot tell which side is the small one.
+    continued = sharded.join(offsets.hint("shuffle_hash"), keys)
+    return continued.withColumns(totals).drop(SHARD, *[f"{amount}_start" for amount in amounts])
 
 
 def with_positions(

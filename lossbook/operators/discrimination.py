@@ -151,4 +151,6 @@ def _outranked(kind: str) -> Column:
 
 
 def _auc() -> Column:
-    return F.try_divide(F.sum(F.col("bads") * _outranked("goods")), F.sum("bads").cast("double") * F.sum("goods"))
+    # Taking both class sizes from the running totals lets their two branches share one scan and shuffle.
+    pairs = F.max("bads_total").cast("double") * F.max("goods_total")
+    return F.try_divide(F.sum(F.col("bads") * _outranked("goods")), pairs)

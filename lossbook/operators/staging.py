@@ -22,6 +22,11 @@ def stage_loan_months(panel: DataFrame) -> DataFrame:
     return _staged(panel).select(CLIENT, LOAN, MONTH, DPD, DPD_BEFORE, STAGE, "latest_month")
 
 
+def current_client_stages(staged: DataFrame) -> DataFrame:
+    """``client_stages`` from the rows of ``stage_loan_months``."""
+    return client_stages(_loan_stages(staged))
+
+
 def current_loan_stages(panel: DataFrame) -> DataFrame:
     """The worst stage and days of each loan in its latest month, once per client named in that month.
 
@@ -30,12 +35,8 @@ def current_loan_stages(panel: DataFrame) -> DataFrame:
     """
     before = F.struct(F.col("month_before").alias(MONTH), F.col(DPD_BEFORE).alias(DPD))
     earlier = F.collect_set(F.when(F.col("month_before") < F.col(MONTH), before))
-    current = _staged(panel).where(_is_current())
-    return current.groupBy(LOAN, CLIENT).agg(
-        F.max(STAGE).alias("current_stage"),
-        F.max(DPD).alias("max_dpd"),
-        F.concat(earlier, F.collect_set(F.struct(MONTH, DPD))).alias("deciding_reports"),
-    )
+    deciding = F.concat(earlier, F.collect_set(F.struct(MONTH, DPD)))
+    return _loan_stages(_staged(panel), deciding.alias("deciding_reports"))
 
 
 def restaged_loans(loan_stages: DataFrame, winners: DataFrame) -> DataFrame:
@@ -158,6 +159,11 @@ def _client_stage_moves(staged: DataFrame) -> DataFrame:
     return client_months.withColumn("stage", worst).withColumn("stage_before", F.lag("stage").over(history))
 
 
+def _loan_stages(staged: DataFrame, *further: Column) -> DataFrame:
+    current = staged.where(_is_current()).groupBy(LOAN, CLIENT)
+    return current.agg(F.max(STAGE).alias("current_stage"), F.max(DPD).alias("max_dpd"), *further)
+
+
 def _is_current() -> Column:
     return F.col(MONTH) == F.col("latest_month")
 

@@ -1,7 +1,6 @@
 """The datamart: a loan book's stored tables, and the names under which SQL users find them."""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from lossbook.operators import reports
 from lossbook.operators.exposure import exposure_view
 from lossbook.operators.frames import stacked
 from lossbook.operators.quality import require_unique
-from lossbook.operators.staging import client_stages, current_loan_stages, stage_loan_months
+from lossbook.operators.staging import client_stages, current_client_stages, current_loan_stages, stage_loan_months
 from lossbook.operators.vintage import vintage_analysis
 from lossbook.session import concurrently
 from lossbook.sources import files, schemas
@@ -19,11 +18,7 @@ from lossbook.sources.inputs import MissingInputError
 from lossbook.sources.tables import KeyedTable, PartitionedTable, Table, Version
 from lossbook.sources.workspace import new_folder
 
-PANEL_VIEWS = {
-    "v_ifrs9_staging": stage_loan_months,
-    "v_client_current_stage": lambda panel: client_stages(current_loan_stages(panel)),
-    "v_vintage_analysis": vintage_analysis,
-}
+PANEL_VIEWS = ("pos_cash_balance", "v_ifrs9_staging", "v_client_current_stage", "v_vintage_analysis")
 REPORTS = {
     "report_portfolio_risk": reports.portfolio_risk,
     "report_scorecard_performance": reports.scorecard_performance,
@@ -139,13 +134,12 @@ class Datamart:
         applications.createOrReplaceTempView("application_train")
         exposure_view(applications).createOrReplaceTempView("v_exposure")
         if not with_panel:
-            for name in ("pos_cash_balance", *PANEL_VIEWS):
+            for name in PANEL_VIEWS:
                 self.spark.catalog.dropTempView(name)
             return
         panel = self.loan_months.read()
-        panel.createOrReplaceTempView("pos_cash_balance")
-        views = concurrently(self.spark, *[partial(view, panel) for view in PANEL_VIEWS.values()])
-        for name, view in zip(PANEL_VIEWS, views):
+        staged, vintage = concurrently(self.spark, lambda: stage_loan_months(panel), lambda: vintage_analysis(panel))
+        for name, view in zip(PANEL_VIEWS, (panel, staged, current_client_stages(staged), vintage), strict=True):
             view.createOrReplaceTempView(name)
 
     def publish_all(self) -> None:

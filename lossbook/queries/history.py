@@ -13,7 +13,7 @@ def loan_month_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each borrower the worst current stage over their loans, the worst days past due and the loan count."""
-    return staging.client_stages(staging.current_loan_stages(Inputs(spark, data_dir).loan_months()))
+    return staging.current_client_stages(loan_month_staging(spark, data_dir))
 
 
 def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossbook.models.pd_model import PdModel
 from lossbook.operators.quality import KeyViolationError
@@ -100,8 +101,13 @@ def _stream(arguments: Namespace) -> None:
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
-    else:
-        rows.show(PREVIEW_ROWS, truncate=False)
+        return
+    # Spark would print large amounts with an exponent.
+    columns = [
+        F.call_function("format_number", rows[place], F.lit("#,##0.######")) if kind == "double" else rows[place]
+        for place, (_, kind) in enumerate(rows.dtypes)
+    ]
+    rows.select(*columns).toDF(*rows.columns).show(PREVIEW_ROWS, truncate=False)
 
 
 def _show_reports(spark: SparkSession) -> None:

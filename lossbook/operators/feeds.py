@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.sources.schemas import APPLICATIONS, CLIENT, LOAN_MONTH_KEY
+from lossbook.operators.skew import hot_keys, join_around_hot_keys
+from lossbook.sources.schemas import APPLICATIONS, CLIENT, LOAN, LOAN_MONTH_KEY
 
 ACTION, KEPT, UPDATED, INSERTED = "merge_action", "kept", "updated", "inserted"
 VERSION_ORDER = ("sent_at", "message_id")
@@ -30,7 +31,7 @@ def latest_versions(messages: DataFrame, key: Sequence[str], *aggregates: Column
 def merge_loan_months(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winner replace all stored rows of its loan and month, and say what happened to every row."""
     key = list(LOAN_MONTH_KEY)
-    kept = stored.join(winners, key, "anti").withColumn(ACTION, F.lit(KEPT))
+    kept = join_around_hot_keys(stored, winners, key, "anti", hot_keys(stored, LOAN)).withColumn(ACTION, F.lit(KEPT))
     replaced = stored.select(*key).distinct().withColumn(ACTION, F.lit(UPDATED))
     changed = winners.select(*stored.columns).join(replaced, key, "left").fillna({ACTION: INSERTED})
     return kept.unionByName(changed).select(*stored.columns, ACTION)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.numeric import varies
-from lossbook.operators.skew import clustered_unless_hot
+from lossbook.operators.skew import clustered_unless_hot, hot_keys, join_around_hot_keys
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
 FINDINGS = (
@@ -51,10 +51,9 @@ def panel_findings(applications: DataFrame, panel: DataFrame) -> DataFrame:
             F.sum(F.col("reports") - F.col("sound_reports")).alias("bad_dpd_rows"),
         )
     )
+    known = applications.select(CLIENT, F.lit(True).alias("known"))
     clients = (
-        panel.select(LOAN, CLIENT)
-        .distinct()
-        .join(applications.select(CLIENT, F.lit(True).alias("known")), CLIENT, "left")
+        join_around_hot_keys(panel.select(LOAN, CLIENT).distinct(), known, [CLIENT], "left", hot_keys(panel, CLIENT))
         .groupBy(LOAN)
         .agg((F.count("*") - 1).alias("extra_clients"), F.count_if(F.isnull("known")).alias("unknown_clients"))
     )

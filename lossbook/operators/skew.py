@@ -1,30 +1,40 @@
-"""Ways to keep a key that holds a large part of a table away from any single task."""
+"""Ways to keep a key that holds a large part of a table away from any single task.
+
+Hot keys are spotted in a thin sample of the key column. That only decides which of two exact plans a row takes,
+never what the result is.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.sources.workspace import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.lossbook.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_KEYS_SETTING = "spark.lossbook.maxBroadcastKeys"
+DEFAULT_SETTINGS = {HOT_KEY_ROWS_SETTING: 50_000, BROADCAST_KEYS_SETTING: 1_000_000}
 MAX_LISTED_HOT_KEYS = 1_000
 
+# The sample is just large enough to show a hot key about this often.
 _SIGHTINGS = 25
 
 
-def hot_key_condition(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the rows of every very frequent key, or None if there is no such key.
-
-    Frequencies are estimated from a thin sample of the one column. The estimate only decides which of two
-    exact plans a row takes, never what the result is. With too many hot keys to list, all rows count as hot.
-    """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The very frequent values of an id column. If there are too many to list, the most frequent of them."""
+    hot_rows = _setting(rows, HOT_KEY_ROWS_SETTING)
     sightings = min(_SIGHTINGS, hot_rows)
-    counts = rows.select(key).sample(sightings / hot_rows, seed=0).groupBy(key).count()
-    hot_keys = [row[key] for row in counts.where(F.col("count") >= sightings).take(MAX_LISTED_HOT_KEYS + 1)]
-    if len(hot_keys) > MAX_LISTED_HOT_KEYS:
+    counts = rows.select(key).dropna().sample(sightings / hot_rows, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= sightings).orderBy(F.desc("count"))
+    return [row[key] for row in frequent.take(MAX_LISTED_HOT_KEYS)]
+
+
+def hot_key_condition(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for the rows of every hot key; None if there is none. With too many, it always holds."""
+    hot = hot_keys(rows, key)
+    if len(hot) == MAX_LISTED_HOT_KEYS:
         return F.lit(True)
-    return F.col(key).isin(hot_keys).eqNullSafe(True) if hot_keys else None
+    return _is_among(key, hot) if hot else None
 
 
 def clustered_unless_hot(rows: DataFrame, key: str) -> DataFrame:
@@ -33,15 +43,48 @@ def clustered_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     If a key is hot the rows stay as they are. The first grouping then shuffles on its own, finer key and
     shrinks the hot key's rows before they meet.
     """
-    return rows.repartition(key) if hot_key_condition(rows, key) is None else rows
+    return rows if hot_keys(rows, key) else rows.repartition(key)
+
+
+def join_around_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
+) -> DataFrame:
+    """An inner, left, semi or anti join in which rows with a ``hot`` value of the first join column are not shuffled.
+
+    Their part of ``table`` is broadcast to them. It is small, as ``table`` must be unique in the join columns,
+    and any but the first must have few values.
+    """
+    if not hot:
+        return rows.join(table, list(on), how)
+    is_hot = _is_among(on[0], hot)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(on), how)
+    return rows.where(~is_hot).join(table, list(on), how).union(in_place)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match ``wanted`` if it has few enough keys to broadcast, and otherwise all of them.
+
+    This is for a grouping to which the other rows do no harm. It shrinks a hot key before the shuffle, which
+    a join without broadcast would not.
+    """
+    keys = materialize(wanted.distinct(), "wanted-keys")
+    if keys.count() > _setting(rows, BROADCAST_KEYS_SETTING):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi")
 
 
-def aggregate_beside_join(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, with any aggregates, right before or after a join on that key which may be skewed.
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of one column, fit to be joined to a skewed table.
 
-    Spark splits a skewed join only if no grouping shares its partitioning. Grouping on the key as a struct
-    keeps the two apart.
+    Spark splits a skewed join only if both sides come straight from a shuffle, and a plain ``distinct`` on
+    the join key needs none. Going through a struct makes the join shuffle this side again.
     """
-    packed = F.struct(*key).alias("packed_key")
-    grouped = rows.groupBy(packed).agg(*aggregates) if aggregates else rows.select(packed).distinct()
-    return grouped.select("packed_key.*", *grouped.columns[1:])
+    return rows.select(F.struct(key).alias("packed")).distinct().select("packed.*")
+
+
+def _is_among(key: str, values: Sequence[int]) -> Column:
+    return F.isnotnull(key) & F.col(key).isin(list(values))
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(DEFAULT_SETTINGS[name])))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import PERFORMING, STAGES, stage_from_arrears, stage_or_performing
 from lossbook.operators.frames import share_of_total, stacked
-from lossbook.operators.skew import aggregate_beside_join, hot_key_condition
+from lossbook.operators.skew import distinct_keys, hot_key_condition, narrowed
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, LOAN_MONTH_KEY, MONTH
 from lossbook.sources.workspace import materialize
 
@@ -44,7 +44,7 @@ def restaged_loans(loan_stages: DataFrame, winners: DataFrame) -> DataFrame:
 
     ``winners`` has one row per loan and month, which replaces whatever was reported for them.
     """
-    reported = loan_stages.join(aggregate_beside_join(winners, [LOAN]), LOAN, "semi")
+    reported = loan_stages.join(distinct_keys(winners, LOAN), LOAN, "semi")
     standing = reported.select(LOAN, CLIENT, F.inline("deciding_reports")).join(winners, list(LOAN_MONTH_KEY), "anti")
     return current_loan_stages(materialize(standing.union(winners.select(*standing.columns)), "deciding-reports"))
 
@@ -64,10 +64,13 @@ def restaged_clients(loan_stages: DataFrame, restaged: DataFrame) -> DataFrame:
     Each has the columns of ``client_stages`` and its ``old_stage``. A client whose last loan has passed to
     someone else comes back in stage 1 with ``num_loans`` 0.
     """
-    replaced = aggregate_beside_join(restaged, [LOAN]).withColumn("is_replaced", F.lit(True))
-    earlier = loan_stages.join(replaced, LOAN, "left")
-    holders = earlier.where("is_replaced").select(CLIENT).union(restaged.select(CLIENT))
-    held = earlier.join(aggregate_beside_join(holders, [CLIENT]), CLIENT, "semi").withColumn("was_held", F.lit(True))
+    loans = distinct_keys(restaged, LOAN)
+    holders = loan_stages.join(loans, LOAN, "semi").select(CLIENT).union(restaged.select(CLIENT))
+    held = (
+        narrowed(loan_stages, holders)
+        .join(loans.withColumn("is_replaced", F.lit(True)), LOAN, "left")
+        .withColumn("was_held", F.lit(True))
+    )
 
     def figures(counts: Column) -> Column:
         return F.struct(

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One account can hold a large part of the book, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark keeps only average block sizes, which would hide that skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Micro-batches and model passes repeat their plans, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,7 +11,7 @@ from lossbook.functions.instants import days_later
 from lossbook.operators.feeds import VERSION_ORDER, versioned
 from lossbook.operators.frames import stacked
 from lossbook.operators.scorecards import Scorecards
-from lossbook.operators.skew import aggregate_beside_join
+from lossbook.operators.skew import distinct_keys, hot_keys, join_around_hot_keys
 from lossbook.plans.book import Book
 from lossbook.sources.schemas import APPLICATION_FEED, CLIENT, DPD, LOAN, LOAN_FEED, MONTH
 from lossbook.streaming.job import StreamJob
@@ -87,21 +87,31 @@ class EarlyArrears(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         events = self.events.for_batch(batch_id)
-        arrived = events.append(batch)
-        history = events.read().join(aggregate_beside_join(arrived, [CLIENT]), CLIENT, "semi").unionByName(arrived)
-        self.flags.for_batch(batch_id).upsert(_early_hits(history), removed=F.col("hit_loans") == 0)
+        arrived = events.append(_without_repeats(batch))
+        history = events.read().union(arrived)
+        mentioned = history.where("is_application").join(distinct_keys(arrived, CLIENT), CLIENT, "semi")
+        applicants = mentioned.groupBy(CLIENT).agg(F.min(versioned("pd")).alias("first"))
+        flags = _early_hits(applicants, history.where("NOT is_application"))
+        self.flags.for_batch(batch_id).upsert(flags, removed=F.col("hit_loans") == 0)
 
 
-def _early_hits(events: DataFrame) -> DataFrame:
-    """One row per applicant, with the arrears reports soon after the first application. Copies change nothing."""
-    first = F.min(versioned("pd")).alias("first")
-    applications = aggregate_beside_join(events.where("is_application"), [CLIENT], first)
+def _without_repeats(events: DataFrame) -> DataFrame:
+    """Each arrears report once, and of each client's applications only the first."""
+    alike = events.groupBy(CLIENT, "is_application", F.when(~F.col("is_application"), F.col("message_id")))
+    return alike.agg(F.min(versioned("pd", LOAN, DPD)).alias("event")).select(CLIENT, "is_application", "event.*")
+
+
+def _early_hits(applicants: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per applicant, with the arrears reports that fall soon after the ``first`` application."""
     applied_at = F.col("first.sent_at")
-    is_hit = ~F.col("is_application") & F.col("sent_at").between(applied_at, days_later(applied_at, EARLY_ARREARS_DAYS))
-    return aggregate_beside_join(
-        events.join(applications, CLIENT),
-        [CLIENT, "first"],
-        F.min(F.when(is_hit, F.col("sent_at"))).alias("first_hit_at"),
-        F.count_distinct(F.when(is_hit, F.col(LOAN))).alias("hit_loans"),
-        F.max(F.when(is_hit, F.col(DPD))).alias("max_dpd"),
-    ).select(CLIENT, applied_at.alias("applied_at"), "first.pd", "first_hit_at", "hit_loans", "max_dpd")
+    matched = join_around_hot_keys(reports, applicants, [CLIENT], "inner", hot_keys(reports, CLIENT))
+    hits = matched.where(F.col("sent_at").between(applied_at, days_later(applied_at, EARLY_ARREARS_DAYS)))
+    return (
+        stacked([hits, applicants])
+        .groupBy(CLIENT, applied_at.alias("applied_at"), F.col("first.pd").alias("pd"))
+        .agg(
+            F.min("sent_at").alias("first_hit_at"),
+            F.count_distinct(LOAN).alias("hit_loans"),
+            F.max(DPD).alias("max_dpd"),
+        )
+    )

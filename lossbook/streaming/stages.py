@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lossbook.functions.credit import PERFORMING, expected_loss, stage_from_arrears
 from lossbook.functions.numeric import EXACT_AMOUNT, exact
 from lossbook.operators.feeds import VERSION_ORDER, latest_versions
-from lossbook.operators.skew import aggregate_beside_join
+from lossbook.operators.skew import distinct_keys
 from lossbook.operators.staging import restaged_clients
 from lossbook.plans.book import Book
 from lossbook.sources.schemas import CLIENT, CLIENT_STAGES, DPD, LOAN, LOAN_FEED, LOAN_MONTH_KEY, MONTH
@@ -40,7 +40,7 @@ class _StagingJob(StreamJob):
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
         table = self.latest_months.for_batch(batch_id)
-        known = table.lookup(aggregate_beside_join(messages, [LOAN])).select(*messages.columns)
+        known = table.lookup(distinct_keys(messages, LOAN)).select(*messages.columns)
         newest_first = Window.partitionBy(LOAN).orderBy(F.desc(MONTH))
         stage = stage_from_arrears(F.col(DPD), F.lead(DPD, default=0).over(newest_first))
         latest = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lossbook.operators.skew import HOT_KEY_ROWS_SETTING
+from lossbook.operators.skew import BROADCAST_KEYS_SETTING, HOT_KEY_ROWS_SETTING
 from lossbook.session import build_session
 from lossbook.sources import schemas
 from lossbook.sources.tables import Table, Version
@@ -49,6 +49,7 @@ def large_book_session(spark: SparkSession) -> SparkSession:
     """A session that treats small tables like huge ones, in a time zone that has daylight saving."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    session.conf.set(BROADCAST_KEYS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

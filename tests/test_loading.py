@@ -60,6 +60,14 @@ def test_rejected_lines_say_where_they_stand_and_what_is_wrong(spark, data_dir,
     assert rows_of(loads.rejected_lines(spark, data_dir)) == expected
 
 
+def test_field_of_a_million_characters_is_loaded_whole(spark, tmp_path):
+    status, escaped = 'x,"' * 333_334, 'x,""' * 333_334
+    texts = [f'{loan},7,-1,,,"{escaped}",0,0' for loan in ("1", '"2"')]
+    lines = [dict(zip(CSV_LINES.names, (n, "a.csv", n + 2, text))) for n, text in enumerate(texts)]
+    loaded = loads.load_loan_months(spark, write_tables(tmp_path, pos_cash_csv=lines))
+    assert rows_of(loaded, "sk_id_prev", "name_contract_status") == [(1, status), (2, status)]
+
+
 def test_a_text_column_can_be_required(spark):
     layout = CsvLayout(StructType.fromDDL("name string"), ["name"], required=["name"])
     verdicts = {"Ann": "loaded", "NAomi": "loaded", "NA": "invalid", "NaN": "invalid", '""': "invalid", "": "invalid"}

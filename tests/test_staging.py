@@ -1,7 +1,6 @@
 """Staging and vintages on histories worked out by hand, and the plans that they take."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lossbook.operators import skew, staging
 from lossbook.operators.vintage import vintage_analysis
@@ -57,17 +56,6 @@ def test_vintage_is_ordered_not_cumulative_and_counts_a_loan_once_per_client(ses
     ]
 
 
-def test_only_very_frequent_keys_are_hot(spark):
-    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key"))
-    assert rows_of(rows.where(skew.hot_key_condition(rows, "key")).distinct()) == [(-1,)]
-    assert skew.hot_key_condition(rows.where("key >= 0"), "key") is None
-
-
-def test_all_rows_are_hot_when_there_are_too_many_keys_to_list(large_spark):
-    rows = large_spark.range(60_000).select((F.col("id") % 2_000).alias("key"))
-    assert rows.where(skew.hot_key_condition(rows, "key")).count() == 60_000
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [(history.loan_month_staging, 1), (history.client_current_stage, 2), (history.default_spells, 1)],

@@ -153,11 +153,18 @@ class KeyedTable(Table):
     key: Sequence[str]
 
     def read_version(self, version: Version) -> DataFrame:
-        return self._current_rows(version, lambda rows: rows)
+        marked = StructType([*self.schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())])
+        rows = self._scan([*version.folders, *version.increments], marked)
+        overriding = version.increments if version.folders else version.increments[1:]
+        if overriding:
+            newer = self._scan(overriding, marked).select(*self.key, _VERSION).distinct()
+            same_key = [rows[column] == newer[column] for column in self.key]
+            rows = rows.join(newer, [*same_key, F.coalesce(rows[_VERSION], F.lit(0)) < newer[_VERSION]], "anti")
+        return rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.schema.names)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The published rows that match ``wanted``, whose columns are some or all of the key."""
-        return self._current_rows(self._visible(), lambda rows: rows.join(wanted, wanted.columns, "semi"))
+    def read_with_superseded(self) -> DataFrame:
+        """The published rows among some that they have replaced. It spares a join if the reader picks the latest."""
+        return super().read_version(self._visible())
 
     def upsert(self, changes: DataFrame, removed: Column | None = None) -> DataFrame:
         """Replace all rows of each key in ``changes``; a change that satisfies ``removed`` only deletes.
@@ -167,18 +174,6 @@ class KeyedTable(Table):
         marks = {_VERSION: F.lit(self._latest().number + 1), _REMOVED: F.lit(False) if removed is None else removed}
         return self._add_increment(changes.withColumns(marks)).drop(*marks)
 
-    def _current_rows(self, version: Version, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        marked = StructType(
-            [*self.schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())]
-        )
-        rows = narrow(self._scan([*version.folders, *version.increments], marked))
-        overriding = version.increments if version.folders else version.increments[1:]
-        if overriding:
-            newer = self._scan(overriding, marked).select(*self.key, _VERSION).distinct()
-            same_key = [rows[column] == newer[column] for column in self.key]
-            rows = rows.join(newer, [*same_key, F.coalesce(rows[_VERSION], F.lit(0)) < newer[_VERSION]], "anti")
-        return rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.schema.names)
-
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):

@@ -11,7 +11,7 @@ from lossbook.functions.instants import days_later
 from lossbook.operators.feeds import VERSION_ORDER, versioned
 from lossbook.operators.frames import stacked
 from lossbook.operators.scorecards import Scorecards
-from lossbook.operators.skew import distinct_keys, hot_keys, join_around_hot_keys
+from lossbook.operators.skew import hot_keys, join_around_hot_keys
 from lossbook.plans.book import Book
 from lossbook.sources.schemas import APPLICATION_FEED, CLIENT, DPD, LOAN, LOAN_FEED, MONTH
 from lossbook.streaming.job import StreamJob
@@ -89,7 +89,7 @@ class EarlyArrears(StreamJob):
         events = self.events.for_batch(batch_id)
         arrived = events.append(_without_repeats(batch))
         history = events.read().union(arrived)
-        mentioned = history.where("is_application").join(distinct_keys(arrived, CLIENT), CLIENT, "semi")
+        mentioned = history.where("is_application").join(arrived.select(CLIENT).distinct(), CLIENT, "semi")
         applicants = mentioned.groupBy(CLIENT).agg(F.min(versioned("pd")).alias("first"))
         flags = _early_hits(applicants, history.where("NOT is_application"))
         self.flags.for_batch(batch_id).upsert(flags, removed=F.col("hit_loans") == 0)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from lossbook.functions.credit import in_default
 from lossbook.operators.feeds import latest_versions, versioned
 from lossbook.operators.frames import stacked
-from lossbook.operators.skew import distinct_keys
 from lossbook.operators.vintage import with_default_rate
 from lossbook.session import cached
 from lossbook.sources.schemas import DPD, LOAN, LOAN_FEED, LOAN_MONTH_KEY, LOAN_MONTHS, MONTH
@@ -65,7 +64,7 @@ class VintageTable(StreamJob):
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
         winners, vintage = self.winners.for_batch(batch_id), self.vintage.for_batch(batch_id)
-        known = winners.read().join(distinct_keys(messages, LOAN), LOAN, "semi")
+        known = winners.read().join(messages.select(LOAN).distinct(), LOAN, "semi")
         versions = stacked([known.withColumn("old", versioned(DPD)), messages]).groupBy(LOAN, MONTH)
         with cached(versions.agg(F.max("old").alias("old"), F.max(versioned(DPD)).alias("new"))) as months:
             winners.append(months.where(~F.col("old").eqNullSafe(F.col("new"))).select(LOAN, MONTH, "new.*"))

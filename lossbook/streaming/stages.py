@@ -7,49 +7,49 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lossbook.functions.credit import PERFORMING, expected_loss, stage_from_arrears
+from lossbook.functions.credit import PERFORMING, expected_loss, stage_from_arrears, stage_or_performing
 from lossbook.functions.numeric import EXACT_AMOUNT, exact
-from lossbook.operators.feeds import VERSION_ORDER, latest_versions
-from lossbook.operators.skew import distinct_keys
-from lossbook.operators.staging import restaged_clients
+from lossbook.operators.feeds import VERSION_ORDER, versioned
+from lossbook.operators.frames import stacked
 from lossbook.plans.book import Book
-from lossbook.sources.schemas import CLIENT, CLIENT_STAGES, DPD, LOAN, LOAN_FEED, LOAN_MONTH_KEY, MONTH
+from lossbook.sources.schemas import CLIENT, CLIENT_STAGES, DPD, LOAN, LOAN_FEED, MONTH
 from lossbook.streaming.job import StreamJob
 
+_REPORT = (LOAN, MONTH, *VERSION_ORDER, CLIENT, DPD)
+_STANDING = (CLIENT, "stage", DPD)
+
 
 class _StagingJob(StreamJob):
     """Works out which clients each batch restages, and leaves it to a subclass what to do with them.
 
-    A loan's current stage depends on its two latest months only, and a month never disappears. So two rows per
-    loan are all that is remembered, however long its history and however often it is corrected.
+    A loan's standing, that is its client, stage and days past due, depends on its two latest months only, so just
+    those are kept. A ledger counts loans into and out of each standing. A client's figures follow from its entries,
+    which are few even for a dealer with millions of loans.
     """
 
     feeds = (LOAN_FEED,)
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        columns = f"{LOAN} long, {MONTH} int, sent_at timestamp, message_id long, {CLIENT} long, {DPD} int"
-        self.latest_months = self._keyed_table("latest_months", f"{columns}, current_stage int", [LOAN])
+        standing = f"{CLIENT} long, stage int, {DPD} int"
+        version = f"{LOAN} long, {MONTH} int, sent_at timestamp, message_id long, batch_id long"
+        self.latest_months = self._keyed_table("latest_months", f"{version}, {standing}", [LOAN])
+        self.ledger = self._log_table("ledger", f"{standing}, loans long")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.select(LOAN, MONTH, *VERSION_ORDER, CLIENT, DPD).writeStream.foreachBatch(self._apply)
+        return messages.select(*_REPORT).writeStream.foreachBatch(self._apply)
 
     @abstractmethod
     def _publish(self, clients: DataFrame, batch_id: int) -> None:
-        """Act on the result of ``restaged_clients`` for one batch."""
+        """Act on the client rows that a batch has touched, each with its ``old_stage``."""
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        table = self.latest_months.for_batch(batch_id)
-        known = table.lookup(distinct_keys(messages, LOAN)).select(*messages.columns)
-        newest_first = Window.partitionBy(LOAN).orderBy(F.desc(MONTH))
-        stage = stage_from_arrears(F.col(DPD), F.lead(DPD, default=0).over(newest_first))
-        latest = (
-            latest_versions(known.union(messages), LOAN_MONTH_KEY)
-            .withColumns({"age": F.row_number().over(newest_first), "stage": stage})
-            .where(F.col("age") <= 2)
-            .select(*messages.columns, F.when(F.col("age") == 1, F.col("stage")).alias("current_stage"))
-        )
-        self._publish(restaged_clients(_loan_stages(table.read()), _loan_stages(table.upsert(latest))), batch_id)
+        months, ledger = self.latest_months.for_batch(batch_id), self.ledger.for_batch(batch_id)
+        known = months.read_with_superseded().join(messages.select(LOAN).distinct(), LOAN, "semi")
+        latest = months.upsert(_latest_months(stacked([known, messages]), batch_id))
+        entries = ledger.append(_ledger_entries(latest))
+        earlier = ledger.read().join(entries.select(CLIENT).distinct(), CLIENT, "semi")
+        self._publish(_client_rows(earlier, entries), batch_id)
 
 
 class ClientStages(_StagingJob):
@@ -87,7 +87,8 @@ class StageProvisions(_StagingJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         if not self.totals.exists():
             self.book.replace(self.exposures)
-            self.totals.replace(_stage_totals(self.book.read().select(F.inline(F.array(_entry(F.lit(PERFORMING), 1))))))
+            everyone = self.book.read().select(F.inline(F.array(_contribution(F.lit(PERFORMING), 1))))
+            self.totals.replace(_stage_totals(everyone))
         return super().writer(messages)
 
     def result(self) -> DataFrame:
@@ -96,16 +97,56 @@ class StageProvisions(_StagingJob):
     def _publish(self, clients: DataFrame, batch_id: int) -> None:
         old, new, totals = F.col("old_stage"), F.col("current_stage"), self.totals.for_batch(batch_id)
         movers = self.book.read().join(clients.where(old != new), CLIENT)
-        entries = movers.select(F.inline(F.array(_entry(old, -1), _entry(new, 1))))
-        totals.replace(_stage_totals(totals.read().unionByName(entries)))
+        moves = movers.select(F.inline(F.array(_contribution(old, -1), _contribution(new, 1))))
+        totals.replace(_stage_totals(totals.read().unionByName(moves)))
+
+
+def _latest_months(reports: DataFrame, batch_id: int) -> DataFrame:
+    """The winners of each loan's two latest months. The later one has the ``stage``, and the standing that ``was``."""
+    newest_first = Window.partitionBy(LOAN).orderBy(F.desc(MONTH))
+    all_months = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    age = F.row_number().over(newest_first)
+    stage = stage_from_arrears(F.col(DPD), F.lead(DPD, default=0).over(newest_first))
+    stored_standing = F.when(F.isnotnull("stage"), F.struct("batch_id", *_STANDING))
+    return (
+        reports.groupBy(LOAN, MONTH)
+        .agg(F.max(versioned(CLIENT, DPD)).alias("winner"), F.max(stored_standing).alias("was"))
+        .select(LOAN, MONTH, "winner.*", "was")
+        .withColumns({"age": age, "stage": F.when(age == 1, stage), "was": F.max("was").over(all_months)})
+        .where(F.col("age") <= 2)
+        .select(*_REPORT, F.lit(batch_id).cast("long").alias("batch_id"), "stage", "was")
+    )
+
+
+def _ledger_entries(latest_months: DataFrame) -> DataFrame:
+    """The net number of loans that have entered each standing."""
+    current = latest_months.where(F.isnotnull("stage"))
+    entered = current.select(*_STANDING, F.lit(1).alias("loans"))
+    left = current.where(F.isnotnull("was")).select(*[f"was.{name}" for name in _STANDING], F.lit(-1))
+    return entered.union(left).groupBy(*_STANDING).agg(F.sum("loans").alias("loans")).where(F.col("loans") != 0)
 
 
-def _loan_stages(latest_months: DataFrame) -> DataFrame:
-    current = latest_months.where(F.isnotnull("current_stage"))
-    return current.select(LOAN, CLIENT, "current_stage", F.col(DPD).alias("max_dpd"))
+def _client_rows(earlier: DataFrame, entries: DataFrame) -> DataFrame:
+    """Clients' figures after the new ledger entries, and their stage before. Without loans they are in stage 1."""
+
+    def worst(column: str, loans: str) -> Column:
+        return F.max(F.when(F.col(loans) > 0, F.col(column)))
+
+    return (
+        stacked([earlier.withColumn("old_loans", F.col("loans")), entries])
+        .groupBy(*_STANDING)
+        .agg(F.sum("loans").alias("loans"), F.sum("old_loans").alias("old_loans"))
+        .groupBy(CLIENT)
+        .agg(
+            stage_or_performing(worst("stage", "loans")).alias("current_stage"),
+            worst(DPD, "loans").alias("max_dpd"),
+            F.sum("loans").alias("num_loans"),
+            stage_or_performing(worst("stage", "old_loans")).alias("old_stage"),
+        )
+    )
 
 
-def _entry(stage: Column, sign: int) -> Column:
+def _contribution(stage: Column, sign: int) -> Column:
     """What a client adds to a stage's totals, or with a negative sign takes out of them."""
     return F.struct(
         stage.alias("stage"),
@@ -115,6 +156,6 @@ def _entry(stage: Column, sign: int) -> Column:
     )
 
 
-def _stage_totals(entries: DataFrame) -> DataFrame:
-    totals = entries.groupBy("stage").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
+def _stage_totals(amounts: DataFrame) -> DataFrame:
+    totals = amounts.groupBy("stage").agg(*[F.sum(name).alias(name) for name in amounts.columns[1:]])
     return totals.where(F.col("num_clients") > 0)

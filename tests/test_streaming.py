@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from lossbook.plans.book import Book
 from lossbook.queries import streams_sql
+from lossbook.sources import tables
 from lossbook.sources.schemas import APPLICATION_FEED, LOAN_FEED
 from lossbook.streaming.alerts import DefaultAlerts, EarlyArrears
 from lossbook.streaming.applications import DecisionLog, DriftMonitor
@@ -109,5 +110,11 @@ def test_published_batch_whose_progress_was_lost_changes_nothing(spark, awkward_
     assert_same_table(job.result(), run_sql(statement, awkward_dir))
 
 
+def test_client_stages_survive_many_batches_and_folds(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
+    stages = replay(ClientStages(spark, str(tmp_path)), Book(spark, awkward_dir).loan_feed(), deliveries=6)
+    assert_same_table(stages, run_sql(streams_sql.STREAM_CLIENT_STAGE, awkward_dir))
+
+
 def test_empty_feed_gives_an_empty_table(spark, tmp_path):
     assert rows_of(replay(ArrearsWindows(spark, str(tmp_path)), frame(spark, LOAN_FEED, []))) == []

@@ -65,7 +65,8 @@ def test_upserts_replace_and_remove_keys_across_a_fold(place, rows, monkeypatch)
         table.upsert(rows(*changes), removed=F.isnull("value"))
         content = [row for row in content if row[0] not in dict(changes)] + [row for row in changes if row[1]]
         assert rows_of(table.read()) == sorted(content)
-    assert rows_of(table.lookup(rows((1, None), (3, None)).select("key"))) == [(1, "c")]
+        assert set(rows_of(table.read_with_superseded())) >= set(content)
+    assert rows_of(table.read_with_superseded()) == [(1, "c"), (2, "d")]
 
 
 def test_untouched_partitions_keep_their_files(place, rows):

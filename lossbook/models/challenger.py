@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lossbook.models.pd_model import DevelopmentSample, PdModel
 from lossbook.models.validation import report_comparison
 from lossbook.operators.splits import SEED, SPLIT, TRAIN
-from lossbook.session import concurrently
 from lossbook.sources.schemas import CLIENT
 from lossbook.sources.workspace import materialize
 
@@ -16,12 +15,17 @@ from lossbook.sources.workspace import materialize
 def score_with_challenger(sample: DevelopmentSample, trees: int = 60, depth: int = 6, min_leaf: int = 20) -> DataFrame:
     """Fit the forest on training clients and give every client its ``pd``. Logs both models' test figures.
 
-    Regression trees on the 0/1 outcome predict their leaves' default rates, so the probabilities need no
-    further calibration. All trees grow a level in the same pass, where boosting would need passes per tree.
+    Beside the features, the trees see the logistic model's probability, which frees their splits for what that
+    model cannot express. They regress on the 0/1 outcome and so predict default rates without further calibration.
+    All trees grow a level in the same pass, where boosting would need passes per tree.
     """
     features = sample.preparation.features()
-    clients = sample.prepared().withColumn("vector", array_to_vector(F.array(*features.values())))
-    learner = RandomForestRegressor(
+    clients = (
+        sample.prepared()
+        .withColumn("logistic_pd", PdModel.train(sample).fit.pd(features))
+        .withColumn("vector", array_to_vector(F.array("logistic_pd", *features.values())))
+    )
+    forest = RandomForestRegressor(
         featuresCol="vector",
         labelCol="target",
         predictionCol="pd",
@@ -29,11 +33,7 @@ def score_with_challenger(sample: DevelopmentSample, trees: int = 60, depth: int
         maxDepth=depth,
         minInstancesPerNode=min_leaf,
         seed=SEED,
-    )
-    forest, logistic = concurrently(
-        clients.sparkSession, lambda: learner.fit(clients.where(F.col(SPLIT) == TRAIN)), lambda: PdModel.train(sample)
-    )
-    both = forest.transform(clients).withColumn("logistic_pd", logistic.fit.pd(features))
-    scored = materialize(both.select(CLIENT, "target", SPLIT, "pd", "logistic_pd"), "challenger-scores")
+    ).fit(clients.where(F.col(SPLIT) == TRAIN))
+    scored = materialize(forest.transform(clients).select(CLIENT, "target", SPLIT, "pd", "logistic_pd"), "challenger")
     report_comparison(scored, {"random forest": F.col("pd"), "logistic model": F.col("logistic_pd")})
     return scored.drop("logistic_pd")

@@ -81,6 +81,8 @@ def _load(mart: Datamart, location: str, layout: CsvLayout, table: Table, quaran
             lambda: mart.store(quarantine_name, set_aside(judged, layout)),
         )
     table.commit(staged)
+    if rejected := quarantine.count():
+        logger.warning("Set %d lines of %s aside in %s", rejected, location, quarantine_name)
     return Load(table.read(), quarantine)
 
 

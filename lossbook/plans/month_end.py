@@ -1,7 +1,8 @@
 """Bringing a stored book up to date from the application and loan feeds.
 
 Every step writes only what the feeds touch and gives the same tables when it is repeated, so a month end that
-stopped anywhere is simply run again with the same feeds.
+stopped anywhere is simply run again with the same feeds. A feed's winner always replaces the stored record. If
+messages can arrive a month end after the ones that supersede them, let the feeds overlap by that delay.
 """
 
 from collections.abc import Callable

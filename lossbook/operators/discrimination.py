@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import score_points, segment_label
 from lossbook.functions.metrics import TICKS_PER_UNIT, auc_grade, gini, pd_ticks
-from lossbook.operators.frames import one_row_each
+from lossbook.functions.numeric import constant
+from lossbook.operators.frames import MAX_MERGED_PARTS, one_row_each
 from lossbook.operators.ranking import SHARD, with_running_totals
 
 NORMAL_QUANTILE_95 = 1.96
@@ -117,14 +118,15 @@ def approx_roc_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame
     One pass sketches each class as 2,000 equally weighted quantiles, and the curve is drawn through those.
     A class's distribution is then off by at most 0.0003 anywhere, and the AUC by at most twice that.
     """
-    fractions = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
-    sketch = F.percentile_approx(pd_ticks(F.col("pd")), F.expr(f"array({fractions})"), _SKETCH_ACCURACY)
+    fractions = constant([(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)], "array<double>")
+    sketch = F.percentile_approx(pd_ticks(F.col("pd")), fractions, _SKETCH_ACCURACY)
     riskiest_first = Window.partitionBy(*groups).orderBy(F.desc("tick"))
     whole_curve = riskiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     goods, bads, x, y = F.col("goods"), F.col("bads"), F.col("x"), F.col("y")
     area = F.try_divide(F.sum(goods * (y - bads / 2)).over(whole_curve), F.max(x * y).over(whole_curve))
     steps = (
-        scored.groupBy(*groups, "target")
+        scored.coalesce(MAX_MERGED_PARTS)
+        .groupBy(*groups, "target")
         .agg(sketch.alias("ticks"))
         .select(*groups, "target", F.explode("ticks").alias("tick"))
         .groupBy(*groups, "tick")

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from lossbook.functions.numeric import constant
 
 COLUMN_NO = "column_no"
+# The most partial summaries, such as sketches or top lists, that one task is asked to merge.
+MAX_MERGED_PARTS = 10_000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import in_default
 from lossbook.functions.numeric import constant, varies
-from lossbook.operators.frames import COLUMN_NO, column_name, one_row_per_value, stacked
+from lossbook.operators.frames import COLUMN_NO, MAX_MERGED_PARTS, column_name, one_row_per_value, stacked
 from lossbook.operators.quantiles import exact_medians
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
@@ -76,7 +76,7 @@ def approx_quantiles(
     """Percentiles of each feature from one pass. Each is a value of the column, at most 0.01% off in rank."""
     sketch = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _SKETCH_ACCURACY)
     return (
-        one_row_per_value(applications, features)
+        one_row_per_value(applications.coalesce(MAX_MERGED_PARTS), features)
         .groupBy(COLUMN_NO)
         .agg(column_name(features).alias("feature"), F.count("value").alias("num_values"), sketch.alias("quantiles"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
@@ -107,7 +107,8 @@ def approx_active_book(panel: DataFrame, trailing_months: int = 12) -> DataFrame
 
     One pass builds a HyperLogLog sketch per month. Trailing figures merge those sketches, not the rows.
     """
-    monthly = panel.groupBy(F.col(MONTH).alias("reported")).agg(
+    by_month = panel.coalesce(MAX_MERGED_PARTS).groupBy(F.col(MONTH).alias("reported"))
+    monthly = by_month.agg(
         F.count("*").alias("reports"),
         F.hll_sketch_agg(LOAN, _SKETCH_BITS).alias("loans"),
         F.hll_sketch_agg(CLIENT, _SKETCH_BITS).alias("clients"),

@@ -16,6 +16,7 @@ from lossbook.functions.credit import (
     stage_from_pd,
     stage_or_performing,
 )
+from lossbook.operators.frames import MAX_MERGED_PARTS
 from lossbook.operators.staging import STAGE
 from lossbook.sources.schemas import CLIENT
 
@@ -78,7 +79,7 @@ def top_clients(results: DataFrame, per_stage: int = 100) -> DataFrame:
     Each stage is cut into slices by client. A slice passes on only its own leaders and its total, so the
     book is read once and the final ranking sees ``per_stage`` rows per slice.
     """
-    slices = 4 * int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(4 * int(results.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_MERGED_PARTS)
     largest_first = [F.desc("rounded_ecl"), F.col(CLIENT)]
     in_slice = Window.partitionBy("slice", STAGE).orderBy(*largest_first)
     in_stage = Window.partitionBy(STAGE).orderBy(*largest_first)

@@ -6,34 +6,37 @@ shards before it. A shard follows from a row's values alone, so a retried task g
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import sql_double
+from lossbook.functions.numeric import constant
 
 SHARD = "shard"
 MAX_SHARDS = 20_000
 
 _SHARDS_PER_TASK = 8
+_SAMPLE_ROWS_PER_SHARD = 100
 
 
 def with_shards(rows: DataFrame, column: str, tie_breaker: str | None = None) -> DataFrame:
     """Number ranges of about equal size along a non-null numeric column, as ``shard``.
 
-    A value frequent enough to fill a range is given one of its own. With a ``tie_breaker``, that range is
-    cut further along the second column; ``column`` must then be exact as a double.
+    With a ``tie_breaker``, a value frequent enough to fill several ranges is cut into as many along that second
+    column; ``column`` must then be exact as a double.
     """
-    columns = [column, tie_breaker] if tie_breaker else [column]
-    edges, *tie_edges = _range_edges(rows, columns)
     if not tie_breaker:
-        return _with_range(rows, column, edges, SHARD)
-    own_ranges = [*edges, *[math.nextafter(edge, math.inf) for edge in edges]]
-    ranged = _with_range(_with_range(rows, column, own_ranges, "major"), tie_breaker, tie_edges[0], "minor")
-    minor = F.when(F.col(column).cast("double").isin(edges), F.col("minor")).otherwise(0)
-    return ranged.withColumn(SHARD, F.col("major") * (MAX_SHARDS + 1) + minor).drop("major", "minor")
+        return _with_range(rows, column, *_range_edges(rows, [column]), SHARD)
+    edges, tie_edges = _range_edges(rows, [column, tie_breaker])
+    ranges_filled = Counter(edges)
+    starts = sorted({*edges, *[math.nextafter(edge, math.inf) for edge in edges]})
+    parts = F.get(constant([0, *[ranges_filled[start] for start in starts]], "array<int>"), F.col("major").cast("int"))
+    part = F.floor(F.col("minor") * parts / (len(tie_edges) + 1))
+    ranged = _with_range(_with_range(rows, column, starts, "major"), tie_breaker, tie_edges, "minor")
+    return ranged.withColumn(SHARD, F.col("major") * MAX_SHARDS + F.coalesce(part, F.lit(0))).drop("major", "minor")
 
 
 def with_running_totals(
@@ -80,12 +83,15 @@ def with_positions(
 
 
 def _range_edges(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
+    """Each column's rough quantiles, from a sample of bounded size. They balance the shards and bear on no result."""
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     shards = min(tasks * _SHARDS_PER_TASK, MAX_SHARDS)
-    fractions = ", ".join(sql_double(number / shards) for number in range(1, shards))
-    sketches = [f"percentile_approx(double(`{column}`), array({fractions}), {4 * shards})" for column in columns]
-    return [sorted(set(edges or ())) for edges in rows.selectExpr(*sketches).first()]
+    sample_size = shards * _SAMPLE_ROWS_PER_SHARD
+    sample = rows.select(*columns).sample(sample_size / max(rows.count(), sample_size), seed=0)
+    fractions = constant([number / shards for number in range(1, shards)], "array<double>")
+    sketches = [F.percentile_approx(F.col(column).cast("double"), fractions, 4 * shards) for column in columns]
+    return [edges or [] for edges in sample.agg(*sketches).first()]
 
 
 def _with_range(rows: DataFrame, column: str, edges: Sequence[float], name: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Mapping
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,10 +46,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(whole, F.to_json(whole)).alias("row")).select("row.*")
 
 
-def broadcast_if_small(rows: DataFrame, size: Column) -> DataFrame:
-    """Mark stored rows for broadcast if their measured ``size``, in bytes per row, is within the session's limit."""
+def fits_broadcast(rows: DataFrame, size: Column) -> bool:
+    """Whether stored rows, whose ``size`` is given in bytes per row, are within the session's broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= limit else rows
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame, size: Column) -> DataFrame:
+    """Mark stored rows for broadcast if they fit the limit. Beyond it, a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows, size) else rows
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -66,23 +69,15 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return salted.join(partners, [key, "salt"], "left").drop("salt")
 
 
-def bounded_sample(rows: DataFrame, key: str, size: Column, max_rows: int, max_size: int) -> DataFrame:
-    """The ids of a repeatable sample with at most ``max_rows`` rows, whose ``size`` adds up to at most ``max_size``."""
-    lots = rows.select(F.xxhash64(key, F.lit("sample")).alias("lot"), key, F.coalesce(size, F.lit(0)).alias("size"))
-    drawn = lots.where(F.col("size") <= max_size).orderBy("lot", key).limit(max_rows).collect()
-    ids = [row[key] for row, total in zip(drawn, accumulate(row.size for row in drawn)) if total <= max_size]
-    return rows.sparkSession.createDataFrame(pa.table({key: pa.array(ids, pa.int64())}))
-
-
 def computed(compute: Callable[..., Mapping], schema: str, *inputs: Column | str) -> Column:
     """A struct column whose fields ``compute`` derives from Arrow batches of the inputs."""
     fields = arrow_schema(schema)
 
-    def as_struct(*columns):
+    def as_struct(*columns: pa.Array) -> pa.Array:
         return pa.record_batch(dict(compute(*columns)), schema=fields).to_struct_array()
 
     # The mark keeps the optimiser from evaluating the function once more for a filter on its result.
-    return F.arrow_udf(as_struct, schema, ArrowUDFType.SCALAR).asNondeterministic()(*inputs)
+    return F.arrow_udf(as_struct, schema).asNondeterministic()(*inputs)
 
 
 def with_computed(rows: DataFrame, compute: Callable[..., Mapping], schema: str, *inputs: Column | str) -> DataFrame:

@@ -134,9 +134,9 @@ def reply(asked: pa.Table, **fields: np.ndarray) -> pa.Table:
     return pa.table({"shard": asked["shard"], "bucket": asked["bucket"], **arrays})
 
 
-def flat(table: pa.Table, name: str) -> np.ndarray:
+def flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """The elements of all arrays in a column."""
-    return pc.list_flatten(table[name]).to_numpy()
+    return pc.list_flatten(table[name]).to_numpy(zero_copy_only=False)
 
 
 def lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -138,19 +137,20 @@ class VectorIndex:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors in each query's leaves.
 
         Queries have the columns of the vectors and follow the same rules. None finds the row with its own id. Scores
-        are exact, and ties go to the smaller id. A cell, and a block of queries, has about ``cell_values`` components.
+        are exact, and ties go to the smaller id. A query whose leaves hold too few vectors visits further ones. A
+        cell, and a block of queries, has about ``cell_values`` components.
         """
         tree, queries = self.tree, _usable(queries)
         cell_rows = max(cell_values // tree.width, 1)
         sizes = np.zeros(tree.leaf_count, np.int64)
         for leaf, size in self.vectors.groupBy("leaf").count().collect():
             sizes[leaf] = size
-        first_cell, cell_counts = _cell_layout(sizes, cell_rows)
+        layout = _cell_layout(sizes, cell_rows)
         blocks = max(math.ceil(queries.count() / cell_rows), 1)
 
         def cell_of(leaves, ids):
-            leaves = leaves.to_numpy()
-            return {"cell": first_cell[leaves] + scramble(ids.to_numpy()).view(np.int64) % cell_counts[leaves]}
+            leaves, lots = leaves.to_numpy(), scramble(ids.to_numpy()).view(np.int64)
+            return {"cell": layout.first_cell[leaves] + lots % layout.cell_counts[leaves]}
 
         def search_cell(members, visitors):
             ids, points = visitors["vec_id"].to_numpy(), _matrix(visitors["embedding"], tree.width)
@@ -160,7 +160,7 @@ class VectorIndex:
         fields = arrow_schema(_FOUND)
         members = self.vectors.withColumn("cell", computed(cell_of, "cell int", "leaf", "vec_id")["cell"])
         members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        route = partial(_visits, tree=tree, leaf_visits=leaf_visits, first_cell=first_cell, cell_counts=cell_counts)
+        route = partial(_visits, tree=tree, layout=layout, leaf_visits=leaf_visits, k=k)
         visitors = queries.mapInArrow(route, _VISITS).withColumn("block", _lot("block", blocks))
         grouped = members.groupBy("cell", "block").cogroup(visitors.groupBy("cell", "block"))
         return _ranked(grouped.applyInArrow(search_cell, _FOUND), k).select("query_id", "rank", "vec_id", "score")
@@ -242,37 +242,46 @@ def _fit_tree(sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
     return KMeansTree(np.array(centres), first_child, child_counts, [leaves.get(node, -1) for node in nodes], scale)
 
 
-def _cell_layout(sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first cell and number of cells. Small neighbouring leaves share a cell."""
-    cell_counts = np.maximum(-(-sizes // cell_rows), 1)
+class _Layout(NamedTuple):
+    """Each leaf's number of vectors, its first cell and its number of cells."""
+
+    sizes: np.ndarray
+    first_cell: np.ndarray
+    cell_counts: np.ndarray
+
+
+def _cell_layout(sizes: np.ndarray, cell_rows: int) -> _Layout:
+    """Small neighbouring leaves share a cell."""
     first_cell, cell, filled = np.zeros(len(sizes), np.int64), 0, 0
     for leaf, size in enumerate(sizes):
         if filled and filled + size > cell_rows:
             cell, filled = cell + math.ceil(filled / cell_rows), 0
         first_cell[leaf], filled = cell, filled + size
-    return first_cell, cell_counts
+    return _Layout(sizes, first_cell, np.maximum(-(-sizes // cell_rows), 1))
 
 
 def _visits(
-    batches: Iterator[pa.RecordBatch],
-    tree: KMeansTree,
-    leaf_visits: int,
-    first_cell: np.ndarray,
-    cell_counts: np.ndarray,
+    batches: Iterator[pa.RecordBatch], tree: KMeansTree, layout: _Layout, leaf_visits: int, k: int
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and each cell that holds some of its leaves."""
-    for batch in batches:
-        for start in range(0, len(batch), 256):
-            queries = batch.slice(start, 256)
-            points = _matrix(queries["embedding"], tree.width)
-            chosen = np.sort([list(islice(tree.best_bins(point), leaf_visits)) for point in points], axis=1)
-            copies = cell_counts[chosen.ravel()]
-            rows = np.repeat(np.arange(chosen.size) // chosen.shape[1], copies)
-            cells = ranges(first_cell[chosen.ravel()], copies)
-            starts, lengths = runs(rows, cells)
-            leaves = lists(lengths, np.repeat(chosen.ravel(), copies).astype(np.int32))
-            visitors = queries.take(rows[starts]).add_column(0, "cell", pa.array(cells[starts], pa.int32()))
-            yield visitors.append_column("leaves", leaves)
+
+    def itinerary(point: np.ndarray) -> Iterator[int]:
+        candidates = 0
+        for visit, leaf in enumerate(tree.best_bins(point)):
+            if visit >= leaf_visits and candidates > k:
+                return
+            candidates += layout.sizes[leaf]
+            yield leaf
+
+    for queries in (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256)):
+        chosen = [sorted(itinerary(point)) for point in _matrix(queries["embedding"], tree.width)]
+        leaves = np.concatenate(chosen, dtype=np.int32)
+        copies = layout.cell_counts[leaves]
+        rows = np.repeat(np.repeat(np.arange(len(chosen)), [len(own) for own in chosen]), copies)
+        cells = ranges(layout.first_cell[leaves], copies)
+        starts, lengths = runs(rows, cells)
+        visitors = queries.take(rows[starts]).add_column(0, "cell", pa.array(cells[starts], pa.int32()))
+        yield visitors.append_column("leaves", lists(lengths, np.repeat(leaves, copies)))
 
 
 def _best_in_cell(

@@ -43,13 +43,16 @@ class Shards:
 
     def __init__(self, docs: DataFrame):
         shard_bytes = int(docs.sparkSession.conf.get(SHARD_BYTES_SETTING, str(DEFAULT_SHARD_BYTES)))
+        names = docs.columns
 
         def pack(batches):
-            for batch in batches:
+            for batch in (batch.rename_columns(names) for batch in batches):
                 for part in text_slices(batch["text"], shard_bytes):
                     yield pa.record_batch({"rows": [_compressed(batch[part].sort_by("doc_id"))]})
 
-        packed = docs.mapInArrow(pack, "rows binary").withColumn("shard", F.monotonically_increasing_id())
+        # Spark would take a dot in a column's name for a path into a struct.
+        numbered = docs.toDF(*[f"column_{number}" for number in range(len(names))])
+        packed = numbered.mapInArrow(pack, "rows binary").withColumn("shard", F.monotonically_increasing_id())
         self.table = stored(packed, "shards")
         self.buckets = max(self.table.count(), 1)
 

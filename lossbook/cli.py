@@ -62,7 +62,8 @@ def _month_end(arguments: Namespace) -> None:
     else:
         assess = partial(model_exposures, model=PdModel.load(spark, mart.model_location))
     application_feed = read_input(spark, arguments.application_feed, APPLICATION_FEED)
-    run_month_end(mart, application_feed, read_input(spark, arguments.loan_feed, LOAN_FEED), assess)
+    loan_feed = read_input(spark, arguments.loan_feed, LOAN_FEED) if arguments.loan_feed else None
+    run_month_end(mart, application_feed, loan_feed, assess)
     _show_reports(spark)
 
 
@@ -93,8 +94,7 @@ def _list(_: Namespace) -> None:
 def _stream(arguments: Namespace) -> None:
     """Start or resume a streaming job. Without --every, it ends when it has caught up."""
     job = STREAM_JOBS[arguments.job].for_book(Book(build_session(), arguments.data), arguments.location)
-    trigger = {"processingTime": arguments.every} if arguments.every else {}
-    job.watch(*arguments.inbox, **trigger).awaitTermination()
+    job.watch(*arguments.inbox, every=arguments.every)
     _deliver(job.result())
 
 
@@ -122,7 +122,6 @@ def _parser() -> ArgumentParser:
         "--applications": "CSV file, folder or glob pattern, or a location ending in .parquet",
         "--loan-months": "likewise; if nothing is there, clients are staged by default probability",
         "--application-feed": "Parquet messages with new and amended applications",
-        "--loan-feed": "Parquet messages with new and corrected loan months",
         "--data": "folder with the book's input tables",
         "--location": "folder for the job's tables and saved progress",
     }
@@ -138,7 +137,8 @@ def _parser() -> ArgumentParser:
         return own
 
     command("run", _run, "--datamart", "--applications", "--loan-months")
-    month_end = command("month-end", _month_end, "--datamart", "--application-feed", "--loan-feed")
+    month_end = command("month-end", _month_end, "--datamart", "--application-feed")
+    month_end.add_argument("--loan-feed", metavar="PATH", help="Parquet messages with new and corrected loan months")
     month_end.add_argument("--scorecards", metavar="PATH", help="use this table's champion, not the trained model")
     command("score", _score, "--datamart", "--application-feed")
     sql = command("sql", _sql, "--datamart")

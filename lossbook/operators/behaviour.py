@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.operators.skew import clustered_unless_hot
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
 RECENT_FROM_MONTH = -12
@@ -32,8 +31,7 @@ def _payment_summary(panel: DataFrame) -> DataFrame:
     """Rolls reports up to loan months, loans and clients in turn. Unknown and negative days count as 0."""
     days, month = F.col("days"), F.col(MONTH)
     loans = (
-        clustered_unless_hot(panel.select(CLIENT, LOAN, MONTH, DPD), LOAN)
-        .groupBy(CLIENT, LOAN, MONTH)
+        panel.groupBy(CLIENT, LOAN, MONTH)
         .agg(F.greatest(F.max(DPD), F.lit(0)).alias("days"))
         .groupBy(CLIENT, LOAN)
         .agg(

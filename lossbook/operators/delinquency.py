@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import IMPAIRED, PERFORMING, STAGES, UNDERPERFORMING, in_default
 from lossbook.operators.frames import local_frame, share_of_total
-from lossbook.operators.skew import clustered_unless_hot
 from lossbook.operators.staging import STAGE, stage_loan_months
 from lossbook.sources.schemas import DPD, LOAN, MONTH
 
@@ -21,8 +20,7 @@ UNKNOWN_BUCKET = "unknown"
 
 def worst_days_per_month(panel: DataFrame) -> DataFrame:
     """One row per loan and reported month, with the highest days past due."""
-    reports = clustered_unless_hot(panel.select(LOAN, MONTH, DPD), LOAN)
-    return reports.groupBy(LOAN, MONTH).agg(F.max(DPD).alias(DPD))
+    return panel.groupBy(LOAN, MONTH).agg(F.max(DPD).alias(DPD))
 
 
 def worst_stage_per_month(panel: DataFrame) -> DataFrame:
@@ -78,15 +76,22 @@ def pd_term_structure(transitions: DataFrame, months: int = 60) -> DataFrame:
 def stage_backtest(panel: DataFrame, months: int = 12) -> DataFrame:
     """Per month, the share of the loans in stages 1 and 2 that were reported in default within the next ``months``.
 
-    Months whose outcome period has not yet passed are left out, as their rates would be too low.
+    Months whose outcome period has not yet passed are left out, as their rates would be too low. ``num_exits``
+    counts the loans whose reports end within the period without a default. They count as not defaulted, although
+    they were at risk for less time.
     """
     newest_first = Window.partitionBy(LOAN).orderBy(F.desc(MONTH))
     next_default = F.min(F.when(F.col("stage") == IMPAIRED, F.col(MONTH))).over(newest_first)
     return (
         worst_stage_per_month(panel)
         .withColumn("defaults_soon", next_default <= F.col(MONTH) + months)
+        .withColumn("ends_soon", F.max(MONTH).over(newest_first) < F.col(MONTH) + months)
         .groupBy(MONTH, "stage")
-        .agg(F.count("*").alias("num_loans"), F.count_if("defaults_soon").alias("num_defaults"))
+        .agg(
+            F.count("*").alias("num_loans"),
+            F.count_if("defaults_soon").alias("num_defaults"),
+            F.count_if(F.col("ends_soon") & F.isnull("defaults_soon")).alias("num_exits"),
+        )
         .withColumn("last_month", F.max(MONTH).over(Window.partitionBy()))
         .where((F.col("stage") < IMPAIRED) & (F.col(MONTH) + months <= F.col("last_month")))
         .drop("last_month")
@@ -140,8 +145,12 @@ def default_spells(panel: DataFrame) -> DataFrame:
     )
 
 
-def cure_rates(spells: DataFrame) -> DataFrame:
-    """For each length of default: the spells that reached it, those that cured there, and the cures that relapsed."""
+def cure_rates(panel: DataFrame) -> DataFrame:
+    """For each length of default: the spells that reached it, those that cured there, and the cures that relapsed.
+
+    A month with unknown days past due is no cure, so it is passed over like one without a report.
+    """
+    spells = default_spells(panel.where(F.isnotnull(DPD)))
     relapsed = F.col("spell_no") < F.max("spell_no").over(Window.partitionBy(LOAN))
     return (
         spells.withColumn("relapsed", relapsed)

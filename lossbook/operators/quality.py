@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.numeric import varies
-from lossbook.operators.skew import clustered_unless_hot, hot_keys, join_around_hot_keys
+from lossbook.operators.skew import hot_keys, join_around_hot_keys
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
 FINDINGS = (
@@ -35,8 +35,7 @@ def panel_findings(applications: DataFrame, panel: DataFrame) -> DataFrame:
         return varies(column) | F.count(column).between(1, F.count("*") - 1)
 
     months = (
-        clustered_unless_hot(panel.select(CLIENT, LOAN, MONTH, DPD), LOAN)
-        .groupBy(LOAN, MONTH)
+        panel.groupBy(LOAN, MONTH)
         .agg(
             F.count("*").alias("reports"),
             F.count_if(F.col(DPD) >= 0).alias("sound_reports"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.numeric import constant
+from lossbook.operators.skew import task_count
 
 SHARD = "shard"
 MAX_SHARDS = 20_000
@@ -84,9 +85,7 @@ def with_positions(
 
 def _range_edges(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
     """Each column's rough quantiles, from a sample of bounded size. They balance the shards and bear on no result."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    shards = min(tasks * _SHARDS_PER_TASK, MAX_SHARDS)
+    shards = min(task_count(rows.sparkSession) * _SHARDS_PER_TASK, MAX_SHARDS)
     sample_size = shards * _SAMPLE_ROWS_PER_SHARD
     sample = rows.select(*columns).sample(sample_size / max(rows.count(), sample_size), seed=0)
     fractions = constant([number / shards for number in range(1, shards)], "array<double>")

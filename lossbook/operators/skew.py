@@ -4,87 +4,115 @@ Hot keys are spotted in a thin sample of the key column. That only decides which
 never what the result is.
 """
 
+import hashlib
 from collections.abc import Sequence
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from lossbook.sources.workspace import materialize
+from lossbook.sources import files
+from lossbook.sources.tables import Table
+from lossbook.sources.workspace import materialize, new_folder, shared_folder
 
 HOT_KEY_ROWS_SETTING = "spark.lossbook.hotKeyRows"
-BROADCAST_KEYS_SETTING = "spark.lossbook.maxBroadcastKeys"
-DEFAULT_SETTINGS = {HOT_KEY_ROWS_SETTING: 50_000, BROADCAST_KEYS_SETTING: 1_000_000}
-MAX_LISTED_HOT_KEYS = 1_000
+DEFAULT_HOT_KEY_ROWS = 50_000
+# A hot key also holds this share of the rows with frequent keys. So there are few enough of them to broadcast.
+MIN_HOT_SHARE = 1e-6
+HOT_KEYS = StructType([StructField("hot_key", LongType()), StructField("hot_parts", IntegerType())])
 
 # The sample is just large enough to show a hot key about this often.
 _SIGHTINGS = 25
+_SALTS_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The very frequent values of an id column. If there are too many to list, the most frequent of them."""
-    hot_rows = _setting(rows, HOT_KEY_ROWS_SETTING)
-    sightings = min(_SIGHTINGS, hot_rows)
-    counts = rows.select(key).dropna().sample(sightings / hot_rows, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= sightings).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(MAX_LISTED_HOT_KEYS)]
+def task_count(spark: SparkSession) -> int:
+    """Into how many parts the session divides work."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def hot_key_condition(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the rows of every hot key; None if there is none. With too many, it always holds."""
-    hot = hot_keys(rows, key)
-    if len(hot) == MAX_LISTED_HOT_KEYS:
-        return F.lit(True)
-    return _is_among(key, hot) if hot else None
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """Each very frequent value of an id column, with the number of parts to cut it into; None if there is none.
 
+    Stored rows are sampled once: the answer is kept in the shared folder for as long as their files stay the same.
+    """
+    spark, keys = rows.sparkSession, rows.select(key)
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if origin := files.describe_origin(keys):
+        location = f"{shared_folder(spark)}/lossbook/hot-keys/{hashlib.sha256(origin.encode()).hexdigest()}-{hot_rows}"
+    else:
+        location = new_folder(spark, "hot-keys")
+    table = Table(spark, location, HOT_KEYS)
+    if not table.exists():
+        # Another job may be storing the same answer.
+        with suppress(FileExistsError):
+            store_hot_keys(table, _sampled_hot_keys(keys, hot_rows))
+    return stored_hot_keys(table)
 
-def clustered_unless_hot(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle rows by ``key`` once, for a chain of groupings and windows that all include it.
 
-    If a key is hot the rows stay as they are. The first grouping then shuffles on its own, finer key and
-    shrinks the hot key's rows before they meet.
-    """
-    return rows if hot_keys(rows, key) else rows.repartition(key)
+def store_hot_keys(table: Table, hot: DataFrame | None) -> None:
+    """Keep an answer of ``hot_keys`` in a table."""
+    if hot is None:
+        table.clear()
+    else:
+        table.replace(hot, any_hot=True)
+
+
+def stored_hot_keys(table: Table) -> DataFrame | None:
+    """The answer that a table keeps. Reading it starts no Spark job."""
+    return table.read() if table.notes().get("any_hot") else None
+
+
+def split_by_hot_keys(rows: DataFrame, key: str, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with ordinary keys, and those with hot ones, if there are any."""
+    if hot is None:
+        return rows, None
+    listed, is_listed = F.broadcast(hot), F.col(key) == F.col("hot_key")
+    return rows.join(listed, is_listed, "anti"), rows.join(listed, is_listed, "semi")
 
 
 def join_around_hot_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which rows with a ``hot`` value of the first join column are not shuffled.
+    """An inner, left, semi or anti join in which the ``hot`` values of the first join column are cut into parts.
 
-    Their part of ``table`` is broadcast to them. It is small, as ``table`` must be unique in the join columns,
-    and any but the first must have few values.
+    Each part gets a copy of their partners in ``table``. Even identical rows are spread, by where they lie.
     """
-    if not hot:
+    if hot is None:
         return rows.join(table, list(on), how)
-    is_hot = _is_among(on[0], hot)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(on), how)
-    return rows.where(~is_hot).join(table, list(on), how).union(in_place)
-
 
-def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match ``wanted`` if it has few enough keys to broadcast, and otherwise all of them.
+    def with_parts(side: DataFrame) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.col(on[0]) == F.col("hot_key"), "left")
+        return marked.fillna({"hot_parts": 1})
 
-    This is for a grouping to which the other rows do no harm. It shrinks a hot key before the shuffle, which
-    a join without broadcast would not.
-    """
-    keys = materialize(wanted.distinct(), "wanted-keys")
-    if keys.count() > _setting(rows, BROADCAST_KEYS_SETTING):
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "semi")
+    own_part = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("hot_parts"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("hot_parts") - 1))
+    cut = with_parts(rows).select(*rows.columns, own_part.alias("hot_part"))
+    copied = with_parts(table).select(*table.columns, every_part.alias("hot_part"))
+    return cut.join(copied, [*on, "hot_part"], how).drop("hot_part")
 
 
-def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of one column, fit to be joined to a skewed table.
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a table with one row per key, without knowing which keys hold most of ``rows``.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, and a plain ``distinct`` on
-    the join key needs none. Going through a struct makes the join shuffle this side again.
+    Each key's rows are spread by their ``spread_by`` value, and its partner is copied only to the parts in use.
+    ``rows`` is read twice.
     """
-    return rows.select(F.struct(key).alias("packed")).distinct().select("packed.*")
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    partners = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(partners, [key, "salt"], "left").drop("salt")
 
 
-def _is_among(key: str, values: Sequence[int]) -> Column:
-    return F.isnotnull(key) & F.col(key).isin(list(values))
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(DEFAULT_SETTINGS[name])))
+def _sampled_hot_keys(keys: DataFrame, hot_rows: int) -> DataFrame | None:
+    sightings = min(_SIGHTINGS, hot_rows)
+    sample = keys.toDF("hot_key").dropna().sample(sightings / hot_rows, seed=0)
+    frequent = sample.groupBy("hot_key").count().where(F.col("count") >= sightings)
+    if frequent.isEmpty():
+        return None
+    frequent = materialize(frequent, "frequent-keys")
+    (total,) = frequent.agg(F.sum("count")).first()
+    parts = F.least(F.ceil(F.col("count") / sightings), F.lit(_SALTS_PER_TASK * task_count(keys.sparkSession)))
+    hot = frequent.where(F.col("count") >= F.lit(total) * MIN_HOT_SHARE)
+    return hot.select(F.col("hot_key").cast("long"), parts.cast("int").alias("hot_parts"))

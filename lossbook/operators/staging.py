@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import PERFORMING, STAGES, stage_from_arrears, stage_or_performing
 from lossbook.operators.frames import share_of_total, stacked
-from lossbook.operators.skew import distinct_keys, hot_key_condition, narrowed
+from lossbook.operators.skew import hot_keys, join_around_hot_keys, split_by_hot_keys, task_count
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, LOAN_MONTH_KEY, MONTH
 from lossbook.sources.workspace import materialize
 
 STAGE = "ifrs9_stage"
 DPD_BEFORE = "sk_dpd_prev_month"
 
+_COPIES_PER_ROW = 10_000
+
 
 def stage_loan_months(panel: DataFrame) -> DataFrame:
     """Every report with the days past due before it, its stage and its loan's latest month."""
-    return _staged(panel).select(CLIENT, LOAN, MONTH, DPD, DPD_BEFORE, STAGE, "latest_month")
+    return staging_view(panel, hot_keys(panel, LOAN))
+
+
+def staging_view(panel: DataFrame, hot_loans: DataFrame | None) -> DataFrame:
+    """``stage_loan_months`` for a panel whose ``hot_keys`` are known. Defining it starts no Spark job."""
+    return _staged_around(panel, hot_loans).select(CLIENT, LOAN, MONTH, DPD, DPD_BEFORE, STAGE, "latest_month")
 
 
 def current_client_stages(staged: DataFrame) -> DataFrame:
@@ -44,8 +51,10 @@ def restaged_loans(loan_stages: DataFrame, winners: DataFrame) -> DataFrame:
 
     ``winners`` has one row per loan and month, which replaces whatever was reported for them.
     """
-    reported = loan_stages.join(distinct_keys(winners, LOAN), LOAN, "semi")
-    standing = reported.select(LOAN, CLIENT, F.inline("deciding_reports")).join(winners, list(LOAN_MONTH_KEY), "anti")
+    hot = hot_keys(loan_stages, LOAN)
+    reported = join_around_hot_keys(loan_stages, winners.select(LOAN).distinct(), [LOAN], "semi", hot)
+    deciding = reported.select(LOAN, CLIENT, F.inline("deciding_reports"))
+    standing = join_around_hot_keys(deciding, winners.select(*LOAN_MONTH_KEY), LOAN_MONTH_KEY, "anti", hot)
     return current_loan_stages(materialize(standing.union(winners.select(*standing.columns)), "deciding-reports"))
 
 
@@ -64,13 +73,12 @@ def restaged_clients(loan_stages: DataFrame, restaged: DataFrame) -> DataFrame:
     Each has the columns of ``client_stages`` and its ``old_stage``. A client whose last loan has passed to
     someone else comes back in stage 1 with ``num_loans`` 0.
     """
-    loans = distinct_keys(restaged, LOAN)
-    holders = loan_stages.join(loans, LOAN, "semi").select(CLIENT).union(restaged.select(CLIENT))
-    held = (
-        narrowed(loan_stages, holders)
-        .join(loans.withColumn("is_replaced", F.lit(True)), LOAN, "left")
-        .withColumn("was_held", F.lit(True))
-    )
+    hot_loans, replaced = hot_keys(loan_stages, LOAN), restaged.select(LOAN, F.lit(True).alias("is_replaced")).distinct()
+    losing = join_around_hot_keys(loan_stages.select(LOAN, CLIENT), replaced, [LOAN], "semi", hot_loans)
+    holders = losing.select(CLIENT).union(restaged.select(CLIENT)).distinct()
+    held = loan_stages.drop("deciding_reports").withColumn("was_held", F.lit(True))
+    held = join_around_hot_keys(held, holders, [CLIENT], "semi", hot_keys(loan_stages, CLIENT))
+    held = join_around_hot_keys(held, replaced, [LOAN], "left", hot_loans)
 
     def figures(counts: Column) -> Column:
         return F.struct(
@@ -107,9 +115,21 @@ def opening_and_closing_stages(panel: DataFrame, opening_month: int) -> DataFram
 
 def strict_and_tolerant_stages(panel: DataFrame) -> DataFrame:
     """Borrowers' current stages with small overdue amounts counted and ignored. Null or no row means stage 1."""
-    strict = raised_client_stages(panel).withColumnRenamed("current_stage", "strict_stage")
-    tolerant = raised_client_stages(panel.withColumn(DPD, F.col("sk_dpd_def")))
-    return strict.join(tolerant.withColumnRenamed("current_stage", "tolerant_stage"), CLIENT, "full")
+    measures = {"strict_stage": DPD, "tolerant_stage": "sk_dpd_def"}
+    hot = hot_keys(panel, LOAN)
+    ordinary, crowded = split_by_hot_keys(panel, LOAN, hot)
+
+    def stage(days: str) -> Column:
+        history = Window.partitionBy(LOAN).orderBy(MONTH, days, CLIENT)
+        return stage_from_arrears(F.col(days), F.lag(days, default=0).over(history))
+
+    stages = {name: stage(days) for name, days in measures.items()}
+    parts = [ordinary.withColumns(stages | {"latest_month": F.max(MONTH).over(Window.partitionBy(LOAN))})]
+    for name, days in measures.items() if hot is not None else ():
+        placed = _place_hot_loans(crowded.withColumn(DPD, F.col(days)), hot)
+        parts.append(placed.withColumn(name, stage_from_arrears(F.col(DPD), F.col(DPD_BEFORE))))
+    raised = stacked(parts).where(_is_current() & (F.greatest(*measures) > PERFORMING))
+    return raised.groupBy(CLIENT).agg(*[F.max(name).alias(name) for name in measures])
 
 
 def stage_distribution(applications: DataFrame, panel: DataFrame) -> DataFrame:
@@ -173,13 +193,14 @@ def _is_current() -> Column:
 
 def _staged(panel: DataFrame) -> DataFrame:
     """Every report with its stage and its place in the loan's history. Ordinary loans take one shuffle."""
-    reports = panel.select(CLIENT, LOAN, MONTH, DPD)
-    hot = hot_key_condition(reports, LOAN)
-    if hot is None:
-        placed = _with_neighbours(reports, MONTH, DPD, CLIENT)
-    else:
-        ordinary = _with_neighbours(reports.where(~hot), MONTH, DPD, CLIENT)
-        placed = ordinary.unionByName(_place_hot_loans(reports.where(hot)))
+    return _staged_around(panel, hot_keys(panel, LOAN))
+
+
+def _staged_around(panel: DataFrame, hot_loans: DataFrame | None) -> DataFrame:
+    ordinary, crowded = split_by_hot_keys(panel.select(CLIENT, LOAN, MONTH, DPD), LOAN, hot_loans)
+    placed = _with_neighbours(ordinary, MONTH, DPD, CLIENT)
+    if hot_loans is not None:
+        placed = placed.unionByName(_place_hot_loans(crowded, hot_loans))
     return placed.withColumn(STAGE, stage_from_arrears(F.col(DPD), F.col(DPD_BEFORE)))
 
 
@@ -200,21 +221,25 @@ def _with_neighbours(rows: DataFrame, *order: str) -> DataFrame:
     return rows.withColumn("next_month", F.when(furthest > F.col(MONTH), furthest))
 
 
-def _place_hot_loans(reports: DataFrame) -> DataFrame:
+def _place_hot_loans(reports: DataFrame, hot_loans: DataFrame) -> DataFrame:
     """``_with_neighbours`` for loans too large for one task, such as a placeholder id or a runaway export.
 
     The window runs over a loan's distinct pairs of month and days, which are few. The first report of such a
     step follows the step before it, and every other one follows a report with its own days.
     """
-    numbered = materialize(reports.withColumn("row_id", F.monotonically_increasing_id()), "hot-loans")
-    steps = numbered.groupBy(LOAN, MONTH, DPD).agg(F.min_by("row_id", CLIENT).alias("first_row_id"))
-    steps = materialize(_with_neighbours(steps, MONTH, DPD), "hot-loan-steps")
-    same_step = [numbered[column].eqNullSafe(steps[column]) for column in (LOAN, MONTH, DPD)]
-    opens_step = F.col("row_id") == F.col("first_row_id")
-    return numbered.join(steps, same_step).select(
-        *[numbered[column] for column in reports.columns],
-        F.when(opens_step, F.col("month_before")).otherwise(numbered[MONTH]).alias("month_before"),
-        F.when(opens_step, F.col(DPD_BEFORE)).otherwise(numbered[DPD]).alias(DPD_BEFORE),
+    alike = reports.groupBy(LOAN, MONTH, F.struct(DPD).alias("days"), CLIENT).agg(F.count("*").alias("copies"))
+    steps = alike.groupBy(LOAN, MONTH, "days").agg(F.min(CLIENT).alias("first_client")).select("*", "days.*")
+    placed = join_around_hot_keys(alike, _with_neighbours(steps, MONTH, DPD), [LOAN, MONTH, "days"], "inner", hot_loans)
+
+    # Identical reports have travelled as one row. They are dealt out in lots before they multiply again.
+    lots = placed.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_ROW))))
+    dealt = lots.repartition(task_count(reports.sparkSession), LOAN, MONTH, DPD, CLIENT, "first_copy")
+    last_copy = F.least(F.col("first_copy") + _COPIES_PER_ROW - 1, "copies")
+    opens_step = (F.col("copy") == 1) & (F.col(CLIENT) == F.col("first_client"))
+    return dealt.withColumn("copy", F.explode(F.sequence("first_copy", last_copy))).select(
+        *[CLIENT, LOAN, MONTH, DPD],
+        F.when(opens_step, F.col("month_before")).otherwise(F.col(MONTH)).alias("month_before"),
+        F.when(opens_step, F.col(DPD_BEFORE)).otherwise(F.col(DPD)).alias(DPD_BEFORE),
         "latest_month",
         "next_month",
     )

@@ -6,32 +6,28 @@ from pyspark.sql import functions as F
 from lossbook.functions.credit import in_default
 from lossbook.functions.numeric import percentage
 from lossbook.operators.delinquency import worst_days_per_month
-from lossbook.operators.skew import clustered_unless_hot
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
+_MONTHS_PER_MASK = 64
+
 
 def vintage_analysis(panel: DataFrame) -> DataFrame:
     """The reports in default at each mob, against the loans observed at it. The rate is not cumulative.
 
     A loan is disbursed once to each client that it names, and all its reports count for each disbursement.
-    Both sides of that join are reduced to one row per loan and month first, with counts standing in for
-    repeats, so neither many clients nor many copies can multiply rows.
     """
-    disbursements = (
-        panel.groupBy(LOAN, CLIENT)
-        .agg(F.min(MONTH).alias("cohort"))
-        .groupBy(LOAN, "cohort")
-        .agg(F.count("*").alias("clients"))
-    )
-    loan_months = (
-        clustered_unless_hot(panel.select(LOAN, MONTH, DPD), LOAN)
-        .groupBy(LOAN, MONTH)
-        .agg(F.count_if(in_default(F.col(DPD))).alias("defaults"))
-    )
+    disbursements = F.collect_list(F.when(F.isnotnull("cohort"), F.struct("cohort", "clients")))
+    reported = F.bit_get("mask", F.pmod(MONTH, F.lit(_MONTHS_PER_MASK))) == 1
     cells = (
-        loan_months.join(disbursements, LOAN)
+        _loan_outlines(panel)
+        .withColumn("disbursements", disbursements.over(Window.partitionBy(LOAN)))
+        .select(LOAN, "mask", "first_month", "last_month", "defaults", F.inline("disbursements"))
+        .withColumn(MONTH, F.explode(F.sequence("first_month", "last_month")))
+        .where(reported)
+        .groupBy(LOAN, "cohort", MONTH)
+        .agg(F.sum(F.col("clients") * F.col("defaults")).alias("defaults"))
         .groupBy("cohort", (F.col(MONTH) - F.col("cohort")).alias("mob"))
-        .agg(F.count("*").alias("total_loans"), F.sum(F.col("clients") * F.col("defaults")).alias("default_count"))
+        .agg(F.count("*").alias("total_loans"), F.sum("defaults").alias("default_count"))
     )
     return with_default_rate(cells).orderBy("cohort", "mob")
 
@@ -61,3 +57,32 @@ def cumulative_vintage(panel: DataFrame) -> DataFrame:
         )
         .withColumn("cumulative_default_rate", F.col("cumulative_defaults") / F.col("cohort_loans"))
     )
+
+
+def _loan_outlines(panel: DataFrame) -> DataFrame:
+    """A few rows per loan, however many clients or copies it has, from one pass over the panel.
+
+    Reported months are bits of a ``mask``, and only a month with ``defaults`` needs rows of its own. A row with a
+    ``cohort`` also stands for as many ``clients`` whose first month that is.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(MONTH, F.lit(_MONTHS_PER_MASK)))
+    defaulted = in_default(F.col(DPD))
+    reports = panel.select(
+        LOAN,
+        CLIENT,
+        F.floor(F.col(MONTH) / _MONTHS_PER_MASK).alias("period"),
+        F.when(defaulted, F.col(MONTH)).alias("default_month"),
+        bit.alias("mask"),
+        *[F.col(MONTH).alias(end) for end in ("first_month", "last_month")],
+        F.when(defaulted, 1).otherwise(0).alias("defaults"),
+    )
+    merges = {"mask": F.bit_or, "first_month": F.min, "last_month": F.max, "defaults": F.sum}
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    opens = F.row_number().over(Window.partitionBy(LOAN, CLIENT).orderBy("first_month")) == 1
+    return (
+        reports.groupBy(LOAN, CLIENT, "period", "default_month")
+        .agg(*merged)
+        .withColumn("cohort", F.when(opens, F.col("first_month")))
+        .groupBy(LOAN, "period", "default_month", "cohort")
+        .agg(*merged, F.count("*").alias("clients"))
+    )

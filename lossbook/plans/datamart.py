@@ -10,7 +10,8 @@ from lossbook.operators import reports
 from lossbook.operators.exposure import exposure_view
 from lossbook.operators.frames import stacked
 from lossbook.operators.quality import require_unique
-from lossbook.operators.staging import client_stages, current_client_stages, current_loan_stages, stage_loan_months
+from lossbook.operators.skew import HOT_KEYS, hot_keys, store_hot_keys, stored_hot_keys
+from lossbook.operators.staging import client_stages, current_client_stages, current_loan_stages, staging_view
 from lossbook.operators.vintage import vintage_analysis
 from lossbook.session import concurrently
 from lossbook.sources import files, schemas
@@ -18,6 +19,8 @@ from lossbook.sources.inputs import MissingInputError
 from lossbook.sources.tables import KeyedTable, PartitionedTable, Table, Version
 from lossbook.sources.workspace import new_folder
 
+APPLICATION_QUARANTINE = "application_quarantine"
+LOAN_MONTH_QUARANTINE = "pos_cash_quarantine"
 PANEL_VIEWS = ("pos_cash_balance", "v_ifrs9_staging", "v_client_current_stage", "v_vintage_analysis")
 REPORTS = {
     "report_portfolio_risk": reports.portfolio_risk,
@@ -67,6 +70,11 @@ class Datamart:
         """The monthly records. Corrections concern recent months, so older years are seldom rewritten."""
         return PartitionedTable(self.spark, self.path("pos_cash_balance"), schemas.LOAN_MONTHS, reporting_year())
 
+    @property
+    def hot_loans(self) -> Table:
+        """The loans too large for one task, noted with the monthly records. No feed can make a loan that large."""
+        return Table(self.spark, self.path("hot_loans"), HOT_KEYS)
+
     @property
     def loan_stages(self) -> KeyedTable:
         """Each loan's current stage, with the few reports that are needed to stage it again."""
@@ -94,9 +102,20 @@ class Datamart:
     def store_base_tables(self, applications: DataFrame, panel: DataFrame) -> None:
         """Replace the client table and the monthly records."""
         concurrently(
-            self.spark, lambda: self.applications.replace(applications), lambda: self.loan_months.replace(panel)
+            self.spark,
+            lambda: self.applications.replace(applications),
+            lambda: self.loan_months.replace(panel),
+            lambda: self.note_hot_loans(panel),
         )
 
+    def note_hot_loans(self, panel: DataFrame) -> None:
+        """Store what the views need to know about newly stored monthly records."""
+        store_hot_keys(self.hot_loans, hot_keys(panel, schemas.LOAN))
+
+    def has_payment_history(self) -> bool:
+        """Whether the published results were staged from the monthly records, and not by default probability."""
+        return self.ecl_results.notes().get("payment_history", True)
+
     def store_stages(self, panel: DataFrame) -> DataFrame:
         """Stage every loan and client from scratch, so that feeds can update them. Returns the client stages."""
         self.loan_stages.replace(current_loan_stages(panel))
@@ -109,15 +128,18 @@ class Datamart:
         table.replace(rows)
         return table.read()
 
-    def stage_results(self, results: DataFrame) -> Version:
+    def stage_results(self, results: DataFrame, payment_history: bool = True) -> Version:
         """Write and check the next result table. Readers keep seeing the published one."""
-        staged = self.ecl_results.stage(results)
+        staged = self.ecl_results.stage(results, payment_history=payment_history)
         require_unique(self.ecl_results.read_version(staged), schemas.CLIENT, "ecl_results")
         return staged
 
-    def publish_results(self, results: DataFrame) -> DataFrame:
-        """Replace the result table if it has one row per client, refresh the reports, and return the stored rows."""
-        self.ecl_results.commit(self.stage_results(results))
+    def publish_results(self, results: DataFrame, payment_history: bool = True) -> DataFrame:
+        """Replace the result table if it has one row per client, refresh the reports, and return the stored rows.
+
+        Whether its stages come from ``payment_history`` is published with it, and month ends keep to that.
+        """
+        self.ecl_results.commit(self.stage_results(results, payment_history))
         return self.publish_reports()
 
     def publish_reports(self) -> DataFrame:
@@ -134,21 +156,21 @@ class Datamart:
         applications.createOrReplaceTempView("application_train")
         exposure_view(applications).createOrReplaceTempView("v_exposure")
         if not with_panel:
-            for name in PANEL_VIEWS:
+            for name in (*PANEL_VIEWS, LOAN_MONTH_QUARANTINE):
                 self.spark.catalog.dropTempView(name)
             return
         panel = self.loan_months.read()
-        staged, vintage = concurrently(self.spark, lambda: stage_loan_months(panel), lambda: vintage_analysis(panel))
+        staged, vintage = staging_view(panel, stored_hot_keys(self.hot_loans)), vintage_analysis(panel)
         for name, view in zip(PANEL_VIEWS, (panel, staged, current_client_stages(staged), vintage), strict=True):
             view.createOrReplaceTempView(name)
 
     def publish_all(self) -> None:
         """Name the tables, views, reports and further outputs in this session, for a reader who comes after a job."""
-        self.publish_views(with_panel=self.loan_months.exists())
-        self.publish_reports()
         for name in files.list_names(self.spark, self.path("outputs")):
             if table := Table.find(self.spark, self.path(f"outputs/{name}")):
                 table.read().createOrReplaceTempView(name)
+        self.publish_views(with_panel=self.has_payment_history() and self.loan_months.exists())
+        self.publish_reports()
 
     def control_totals(self) -> DataFrame:
         """A row count and a column total for each published view, by which a build can be signed off."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.quality import require_unique
-from lossbook.plans.datamart import Datamart
+from lossbook.plans.datamart import APPLICATION_QUARANTINE, LOAN_MONTH_QUARANTINE, Datamart
 from lossbook.session import cached, concurrently
 from lossbook.sources.csv_files import header_of, numbered_lines, read_lines
 from lossbook.sources.csv_records import (
@@ -30,9 +30,6 @@ from lossbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-APPLICATION_QUARANTINE = "application_quarantine"
-LOAN_MONTH_QUARANTINE = "pos_cash_quarantine"
-
 
 class Load(NamedTuple):
     """The stored rows of a load, and the lines that it set aside; None for a delivery of typed rows."""

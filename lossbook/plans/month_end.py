@@ -5,6 +5,7 @@ stopped anywhere is simply run again with the same feeds. A feed's winner always
 messages can arrive a month end after the ones that supersede them, let the feeds overlap by that delay.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.feeds import ACTION, KEPT, application_changes, latest_versions, merge_loan_months
-from lossbook.operators.frames import collect_bounded
 from lossbook.operators.provisions import with_provisions
 from lossbook.operators.quality import require_unique
 from lossbook.operators.staging import restaged_clients, restaged_loans
@@ -21,7 +21,7 @@ from lossbook.session import concurrently
 from lossbook.sources.schemas import CLIENT, ECL_RESULTS, LOAN_MONTH_KEY, LOAN_MONTHS
 from lossbook.sources.workspace import materialize
 
-MAX_REPORTING_YEARS = 10_000
+logger = logging.getLogger(__name__)
 
 # Adds ``pd``, ``lgd`` and ``ead`` to applications, by a scorecard or a trained model.
 Assessment = Callable[[DataFrame], DataFrame]
@@ -47,8 +47,7 @@ def merge_loan_feed(mart: Datamart, winners: DataFrame) -> DataFrame:
     Only the reporting years that the feed mentions are read and rewritten.
     """
     table = mart.loan_months
-    mentioned = collect_bounded(winners.select(table.partition).distinct(), MAX_REPORTING_YEARS, "reporting years")
-    years = [year for (year,) in mentioned]
+    years = [year for (year,) in winners.select(table.partition).distinct().collect()]
     touched, untouched = table.read_split(years)
     rewritten = table.replace_partitions(years, merge_loan_months(touched, winners))
     return rewritten.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)))
@@ -79,23 +78,35 @@ def open_book(mart: Datamart, applications: DataFrame, panel: DataFrame, assess:
     mart.publish_results(with_provisions(exposures, stages))
 
 
-def run_month_end(mart: Datamart, application_feed: DataFrame, loan_feed: DataFrame, assess: Assessment) -> DataFrame:
+def run_month_end(
+    mart: Datamart, application_feed: DataFrame, loan_feed: DataFrame | None, assess: Assessment
+) -> DataFrame:
     """Merge both feeds, restage the reported loans, upsert the results that changed, and refresh the reports.
 
     All clients are assessed again, as new applications move the median exposure. That is one pass over the
     client table; of the much larger panel, only the years that the feed mentions are touched.
+
+    A book without payment history stays staged by default probability. Its loan feed is left aside with a
+    warning, since a few recent months would pass every older loan off as sound.
     """
+    payment_history = mart.has_payment_history()
 
     def client_branch() -> DataFrame:
         merge_application_feed(mart, application_feed)
         return assess(mart.applications.read())
 
     def loan_branch() -> None:
+        if loan_feed is None:
+            return
+        if not payment_history:
+            logger.warning("The book has no payment history; leaving the loan feed aside until a run loads one")
+            return
         winners = resolve_loan_feed(loan_feed)
         concurrently(mart.spark, partial(merge_loan_feed, mart, winners), partial(restage_loans, mart, winners))
 
     exposures, _ = concurrently(mart.spark, client_branch, loan_branch)
-    results = with_provisions(exposures, mart.client_stages.read()).select(*ECL_RESULTS.names)
+    stages = mart.client_stages.read() if payment_history else None
+    results = with_provisions(exposures, stages).select(*ECL_RESULTS.names)
     published = mart.ecl_results.read().select(F.col(CLIENT).alias("client"), F.struct("*").alias("figures"))
     compared = results.join(published, F.col(CLIENT) == F.col("client"), "left")
     changed = compared.where(~F.col("figures").eqNullSafe(F.struct(*ECL_RESULTS.names)))

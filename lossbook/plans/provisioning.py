@@ -51,8 +51,10 @@ def run_provisioning(mart: Datamart, applications_location: str, loan_months_loc
         return train_and_score(load_applications(mart, applications_location).rows)
 
     def staging_branch() -> DataFrame | None:
-        load = load_loan_months(mart, loan_months_location)
-        return None if load is None else mart.store_stages(load.rows)
+        if (load := load_loan_months(mart, loan_months_location)) is None:
+            return None
+        mart.note_hot_loans(load.rows)
+        return mart.store_stages(load.rows)
 
     (model, exposures), stages = concurrently(spark, model_branch, staging_branch)
     book = provisioned_book(exposures, stages)
@@ -65,7 +67,7 @@ def run_provisioning(mart: Datamart, applications_location: str, loan_months_loc
     }
     results, _, _, *stored = concurrently(
         spark,
-        partial(mart.publish_results, book),
+        partial(mart.publish_results, book, payment_history=stages is not None),
         partial(mart.publish_views, with_panel=stages is not None),
         partial(model.save, spark, mart.model_location),
         *[partial(mart.store, name, rows) for name, rows in summaries.items()],
@@ -79,12 +81,12 @@ def train_and_score(applications: DataFrame) -> tuple[PdModel, DataFrame]:
     """The trained model, and the clients with their split, ``pd``, ``lgd`` and ``ead``."""
     sample = DevelopmentSample.draw(applications)
     model = PdModel.train(sample)
-    return model, model_exposures(sample.clients, model)
+    return model, with_exposure(model.score(sample.clients), model.preparation.numeric.medians["amt_credit"])
 
 
 def model_exposures(applications: DataFrame, model: PdModel) -> DataFrame:
-    """Applications with ``pd`` under a trained model, ``lgd`` and ``ead``. The model's median fills the amount."""
-    return with_exposure(model.score(applications), model.preparation.numeric.medians["amt_credit"])
+    """Applications with ``pd`` under a trained model, ``lgd`` and ``ead``. Their own median fills the exposure."""
+    return model.score(with_exposure(applications, median_credit(applications)))
 
 
 def stored_stages(panel: DataFrame) -> DataFrame:

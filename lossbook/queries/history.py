@@ -64,7 +64,7 @@ def default_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the chance of a cure changes with the time spent in default, and how many cures did not last."""
-    return delinquency.cure_rates(default_spells(spark, data_dir))
+    return delinquency.cure_rates(Inputs(spark, data_dir).loan_months())
 
 
 def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,11 +79,14 @@ outcomes AS (
         FROM pos_cash_balance later
         WHERE later.sk_id_prev = m.sk_id_prev AND later.months_balance - m.months_balance BETWEEN 1 AND 12
           AND later.sk_dpd > 90
-    ) AS defaulted
+    ) AS defaulted, NOT EXISTS (
+        FROM pos_cash_balance later
+        WHERE later.sk_id_prev = m.sk_id_prev AND later.months_balance - m.months_balance >= 12
+    ) AS ended
     FROM months m WHERE stage < 3 AND months_balance + 12 <= (SELECT max(months_balance) FROM pos_cash_balance)
 )
 SELECT months_balance, stage, count(*) AS num_loans, count(*) FILTER (defaulted) AS num_defaults,
-       num_defaults / num_loans AS default_rate
+       count(*) FILTER (ended AND NOT defaulted) AS num_exits, num_defaults / num_loans AS default_rate
 FROM outcomes GROUP BY months_balance, stage
 """
 
@@ -120,7 +123,8 @@ FROM spells s
 """
 
 CURE_RATES = f"""
-WITH spells AS ({DEFAULT_SPELLS}),
+WITH known AS (FROM pos_cash_balance WHERE sk_dpd IS NOT NULL),
+spells AS ({DEFAULT_SPELLS.replace("pos_cash_balance", "known")}),
 lengths AS (
     SELECT s.months_in_default,
            (SELECT count(*) FROM spells longer WHERE longer.months_in_default >= s.months_in_default) AS at_risk,

@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.models.pd_model import PdModel
 from lossbook.plans import month_end
 from lossbook.plans.datamart import Datamart
-from lossbook.plans.provisioning import scorecard_exposures
+from lossbook.plans.provisioning import model_exposures, run_provisioning, scorecard_exposures
 from lossbook.session import concurrently
 from lossbook.sources.inputs import Inputs
 
@@ -46,3 +47,11 @@ def ecl_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     assess = partial(scorecard_exposures, scorecard_terms=inputs.scorecard_terms())
     month_end.open_book(mart, inputs.applications(), inputs.loan_months(), assess)
     return month_end.run_month_end(mart, inputs.application_feed(), inputs.loan_feed(), assess)
+
+
+def ecl_run_then_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job without loan months, then take in the application feed with what that run has stored."""
+    inputs, mart = Inputs(spark, data_dir), Datamart.in_new_folder(spark)
+    run_provisioning(mart, inputs.location("application_train"), mart.path("loan_month_inbox"))
+    assess = partial(model_exposures, model=PdModel.load(spark, mart.model_location))
+    return month_end.run_month_end(mart, inputs.application_feed(), None, assess)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -13,16 +13,18 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(path) or ())
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many entries a folder has; 0 if it does not exist."""
-    return len(_entries(spark, folder))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
 
 
+def describe_origin(rows: DataFrame) -> str | None:
+    """A text that is the same for frames that read the same files in the same way; None if they read no files."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    names = sorted(rows.inputFiles())
+    return f"{plan.canonicalized().toString()}{plan.stats().sizeInBytes()}{names}" if names else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)

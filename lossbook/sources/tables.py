@@ -8,9 +8,10 @@ writer at a time.
 
 import dataclasses
 import json
-from collections.abc import Callable, Collection, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,20 +20,17 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lossbook.sources import files
 
-# Increments are folded into the main content once there are this many, so that reads stay quick.
-MAX_INCREMENTS = 24
-
 _VERSION, _REMOVED, _PART = "_version", "_removed", "part"
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table at one time: its main content, and increments written since."""
+    """The folders that make up a table at one time, and what the writer of the whole table has noted about it."""
 
     number: int = 0
     folders: Sequence[str] = ()
-    increments: Sequence[str] = ()
     batch_id: int | None = None
+    notes: Mapping[str, Any] = dataclasses.field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -47,84 +45,77 @@ class Table:
     @staticmethod
     def find(spark: SparkSession, location: str) -> "Table | None":
         """The plain table published at a location, with the columns that it was written with; None if there is none."""
-        folders = Table(spark, location, StructType())._latest().folders
-        return Table(spark, location, spark.read.parquet(f"{location}/{folders[0]}").schema) if folders else None
+        columns = Table(spark, location, StructType()).notes().get("columns")
+        return Table(spark, location, StructType.fromJson(columns)) if columns else None
 
     def for_batch(self, batch_id: int) -> Self:
-        """The table as one micro-batch sees it, which makes a replay of that batch harmless.
-
-        Reads show the table as it was before the batch, and the batch's single write is discarded if it has
-        been made already. So a batch that stopped between two tables picks up exactly where it was.
-        """
+        """The table as the sink of one micro-batch, whose write is discarded if it has been made already."""
         return dataclasses.replace(self, batch_id=batch_id)
 
     def exists(self) -> bool:
         """Whether anything has been published here."""
         return self._latest().number > 0
 
+    def notes(self) -> Mapping[str, Any]:
+        """What was noted when the table was last replaced."""
+        return self._latest().notes
+
     def read(self) -> DataFrame:
         """The published rows."""
-        return self.read_version(self._visible())
+        return self.read_version(self._latest())
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of a version, which may be staged only."""
-        return self._scan([*version.folders, *version.increments], self.schema)
+        return self._scan(version.folders, self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
+    def read_as_stream(self) -> DataFrame:
+        """The rows of a table that was written in one piece, as a stream that delivers them once."""
+        (folder,) = self._latest().folders
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.location}/{folder}")
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Publish ``rows`` in place of everything that the table holds."""
-        self._publish_once(rows, lambda _: self.stage(rows))
+        self._publish_once(rows, lambda _: self.stage(rows, **notes))
+
+    def clear(self) -> None:
+        """Publish the table without rows."""
+        self.commit(Version(self._latest().number + 1))
 
-    def stage(self, rows: DataFrame) -> Version:
+    def stage(self, rows: DataFrame, **notes: Any) -> Version:
         """Write the table's next content without showing it to readers, so that it can be checked first."""
-        number = self._latest().number + 1
-        return Version(number, self._write(rows.select(*self.schema.names)), batch_id=self.batch_id)
+        number, notes = self._latest().number + 1, {**notes, "columns": self.schema.jsonValue()}
+        return Version(number, self._write(rows.select(*self.schema.names)), self.batch_id, notes)
 
     def commit(self, version: Version) -> None:
         """Publish a staged version. Fails if another one was published since it was staged."""
         text = json.dumps(dataclasses.asdict(version))
-        files.create_text(self.spark, self._version_file(version.number), text, f"{self.location}/drafts")
+        files.create_text(self.spark, f"{self._versions}/{version.number:010d}.json", text, f"{self.location}/drafts")
+
+    @property
+    def _versions(self) -> str:
+        return f"{self.location}/versions"
+
+    def _latest(self) -> Version:
+        names = [name for name in files.list_names(self.spark, self._versions) if re.fullmatch(r"\d{10}\.json", name)]
+        if not names:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, f"{self._versions}/{max(names)}")))
 
     def _publish_once(self, rows: DataFrame, successor: Callable[[Version], Version]) -> Version:
         """Commit the version that follows from the latest one, unless an earlier attempt at this batch has."""
         version = self._latest()
-        if self._is_own(version):
+        if None in (self.batch_id, version.batch_id) or version.batch_id < self.batch_id:
+            version = successor(version)
+            self.commit(version)
+        elif version.batch_id == self.batch_id:
             # The rows are computed all the same, as that is what advances the state of the stream they come from.
             rows.write.format("noop").mode("append").save()
-            return version
-        version = successor(version)
-        self.commit(version)
-        return version
-
-    def _add_increment(self, rows: DataFrame) -> DataFrame:
-        def extended(version: Version) -> Version:
-            folders, increments = version.folders, version.increments
-            if len(increments) >= MAX_INCREMENTS:
-                folders, increments = self._write(self.read_version(version)), ()
-            return Version(version.number + 1, folders, [*increments, *self._write(rows)], self.batch_id)
-
-        return self._scan(self._publish_once(rows, extended).increments[-1:], rows.schema)
-
-    def _latest(self) -> Version:
-        return self._version(files.count_entries(self.spark, f"{self.location}/versions"))
-
-    def _visible(self) -> Version:
-        latest = self._latest()
-        return self._version(latest.number - 1) if self._is_own(latest) else latest
-
-    def _is_own(self, version: Version) -> bool:
-        if self.batch_id is None or version.batch_id is None:
-            return False
-        if version.batch_id > self.batch_id:
+        else:
             raise RuntimeError(f"{self.location} is ahead of the stream's saved progress; they belong together")
-        return version.batch_id == self.batch_id
-
-    def _version(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+        return version
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.location}/versions/{number:010d}.json"
+    def _extended(self, version: Version, kept: Sequence[str], rows: DataFrame) -> Version:
+        return Version(version.number + 1, [*kept, *self._write(rows)], self.batch_id, version.notes)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{uuid4().hex}"
@@ -138,41 +129,30 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[f"{self.location}/{folder}" for folder in folders])
 
 
-class LogTable(Table):
-    """A table that only grows."""
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored for the steps that follow."""
-        return self._add_increment(rows.select(*self.schema.names))
-
-
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """A table with scattered changes. An upsert writes only the changed keys, and reads apply them."""
+    """A table with scattered changes. An upsert writes only the changed keys, and a key's latest rows count."""
 
     key: Sequence[str]
 
     def read_version(self, version: Version) -> DataFrame:
         marked = StructType([*self.schema, StructField(_VERSION, IntegerType()), StructField(_REMOVED, BooleanType())])
-        rows = self._scan([*version.folders, *version.increments], marked)
-        overriding = version.increments if version.folders else version.increments[1:]
-        if overriding:
-            newer = self._scan(overriding, marked).select(*self.key, _VERSION).distinct()
+        rows = self._scan(version.folders, marked)
+        if upserts := version.folders[1:]:
+            newer = self._scan(upserts, marked).select(*self.key, _VERSION).distinct()
             same_key = [rows[column] == newer[column] for column in self.key]
             rows = rows.join(newer, [*same_key, F.coalesce(rows[_VERSION], F.lit(0)) < newer[_VERSION]], "anti")
         return rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(*self.schema.names)
 
-    def read_with_superseded(self) -> DataFrame:
-        """The published rows among some that they have replaced. It spares a join if the reader picks the latest."""
-        return super().read_version(self._visible())
-
     def upsert(self, changes: DataFrame, removed: Column | None = None) -> DataFrame:
         """Replace all rows of each key in ``changes``; a change that satisfies ``removed`` only deletes.
 
         Returns the changes as stored, with any columns beyond the table's, for the steps that follow.
         """
         marks = {_VERSION: F.lit(self._latest().number + 1), _REMOVED: F.lit(False) if removed is None else removed}
-        return self._add_increment(changes.withColumns(marks)).drop(*marks)
+        rows = changes.withColumns(marks)
+        published = self._publish_once(rows, lambda version: self._extended(version, version.folders, rows))
+        return self._scan(published.folders[-1:], changes.schema)
 
 
 @dataclass(frozen=True)
@@ -186,18 +166,13 @@ class PartitionedTable(Table):
 
     def read_split(self, partitions: Collection[int]) -> tuple[DataFrame, DataFrame]:
         """The published rows inside and outside the given partitions; each side reads only its own files."""
-        inside, outside = self._split(self._visible(), partitions)
+        inside, outside = self._split(self._latest(), partitions)
         return self._scan(inside, self.schema), self._scan(outside, self.schema)
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of the given partitions, and return them as stored, with all their columns."""
-
-        def rewritten(version: Version) -> Version:
-            _, untouched = self._split(version, partitions)
-            return Version(version.number + 1, [*untouched, *self._write(rows)], batch_id=self.batch_id)
-
-        written, _ = self._split(self._publish_once(rows, rewritten), partitions)
-        return self._scan(written, rows.schema)
+        published = self._publish_once(rows, lambda old: self._extended(old, self._split(old, partitions)[1], rows))
+        return self._scan(self._split(published, partitions)[0], rows.schema)
 
     @staticmethod
     def _split(version: Version, partitions: Collection[int]) -> tuple[list[str], list[str]]:

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lossbook.functions.credit import in_arrears, in_default
+from lossbook.functions.credit import in_arrears
 from lossbook.functions.instants import days_later
-from lossbook.operators.feeds import VERSION_ORDER, versioned
 from lossbook.operators.frames import stacked
 from lossbook.operators.scorecards import Scorecards
-from lossbook.operators.skew import hot_keys, join_around_hot_keys
 from lossbook.plans.book import Book
 from lossbook.sources.schemas import APPLICATION_FEED, CLIENT, DPD, LOAN, LOAN_FEED, MONTH
-from lossbook.streaming.job import StreamJob
+from lossbook.streaming.job import StreamJob, upserting
+from lossbook.streaming.state import loan_reports, thinned, with_state
+from lossbook.streaming.transitions import application_notices, default_alert, early_hits
 
 EARLY_ARREARS_DAYS = 180
+# A client's loans are spread over this many slices. Saved state depends on the number.
+LOAN_SLICES = 4096
 
 
 class DefaultAlerts(StreamJob):
@@ -30,33 +32,21 @@ class DefaultAlerts(StreamJob):
         self.alerts = self._keyed_table("alerts", f"{columns}, withdrawn boolean", [LOAN])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        # Sound months are remembered too, as a correction can arrive before the default that it withdraws.
-        months = messages.groupBy(LOAN, MONTH).agg(
-            F.min(F.when(in_default(F.col(DPD)), versioned(CLIENT, DPD))).alias("alert"),
-            F.max(versioned(DPD)).alias("final"),
-        )
-        withdrawn = ~in_default(F.col("final")[DPD]).eqNullSafe(True)
-        candidates = months.where(F.isnotnull("alert")).select(LOAN, MONTH, "alert.*", withdrawn.alias("withdrawn"))
-        return candidates.writeStream.outputMode("update").foreachBatch(self._apply)
+        columns = "loan long, message_id long, sent long, client long, month int, days int, withdrawn boolean"
+        alerts = with_state(loan_reports(messages), ["loan"], default_alert, columns)
+        alerts = alerts.withColumn("sent", F.timestamp_micros("sent")).toDF(*self.alerts.schema.names)
+        return upserting(alerts, self.alerts)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _apply(self, candidates: DataFrame, batch_id: int) -> None:
-        """Keep each loan's earliest candidate. One that equals the stored alert brings its newer state."""
-        alerts = self.alerts.for_batch(batch_id)
-        rivals = stacked([alerts.read().withColumn("is_stored", F.lit(True)), candidates])
-        earliest = F.min(versioned("is_stored", CLIENT, MONTH, DPD, "withdrawn")).alias("alert")
-        winners = rivals.groupBy(LOAN).agg(earliest).select(LOAN, "alert.*")
-        alerts.upsert(winners.where(F.isnull("is_stored")).drop("is_stored"))
-
 
 class EarlyArrears(StreamJob):
     """Clients reported more than 30 days past due within 180 days of their first application.
 
     A stream-to-stream join would pair every version of an application with every report, and could not take a
-    match back when an earlier application arrives late. So the job keeps applications and arrears reports as
-    events, and decides afresh for just the clients that a batch mentions.
+    match back when an earlier application arrives late. Here the reports are kept by slice of a client's loans, so
+    that a dealer's are spread over all tasks. The first step tells each slice in use the client's first application.
     """
 
     feeds = (APPLICATION_FEED, LOAN_FEED)
@@ -64,54 +54,43 @@ class EarlyArrears(StreamJob):
     def __init__(self, spark: SparkSession, location: str, scorecards: Scorecards) -> None:
         super().__init__(spark, location)
         self.scorecards = scorecards
-        envelope = f"{CLIENT} long, is_application boolean, sent_at timestamp, message_id long"
-        self.events = self._log_table("events", f"{envelope}, pd double, {LOAN} long, {DPD} int")
-        self.flags = self._keyed_table(
-            "early_arrears",
-            f"{CLIENT} long, applied_at timestamp, pd double, first_hit_at timestamp, hit_loans long, max_dpd int",
-            [CLIENT],
-        )
+        figures = "applied_at timestamp, pd double, first_hit_at timestamp, hit_loans long, max_dpd int"
+        self.hits = self._keyed_table("early_hits", f"{CLIENT} long, slice int, {figures}", [CLIENT, "slice"])
 
     @classmethod
     def for_book(cls, book: Book, location: str) -> Self:
         return cls(book.spark, location, book.scorecards())
 
-    def writer(self, applications: DataFrame, reports: DataFrame) -> DataStreamWriter:
-        applied = self.scorecards.score(applications).selectExpr(CLIENT, *VERSION_ORDER, "pd", "true AS is_application")
-        late = reports.where(in_arrears(F.col(DPD)))
-        reported = late.selectExpr(CLIENT, *VERSION_ORDER, LOAN, DPD, "false AS is_application")
-        return stacked([applied, reported]).writeStream.foreachBatch(self._apply)
+    def first_step(self, applications: DataFrame, reports: DataFrame) -> DataFrame:
+        applied = self.scorecards.score(applications).select(
+            F.col(CLIENT).alias("client"),
+            F.unix_micros("sent_at").alias("sent"),
+            F.unix_micros(days_later(F.col("sent_at"), EARLY_ARREARS_DAYS)).alias("deadline"),
+            "message_id",
+            "pd",
+        )
+        events = thinned(stacked([applied, _arrears_reports(reports).select("client", "slice")]))
+        columns = "client long, slice int, sent long, deadline long, message_id long, pd double"
+        return with_state(events, ["client"], application_notices, columns)
+
+    def writer(self, _: DataFrame, reports: DataFrame, notices: DataFrame) -> DataStreamWriter:
+        events = thinned(stacked([_arrears_reports(reports), notices]))
+        columns = "client long, slice int, applied long, pd double, first_hit long, hit_loans long, max_dpd int"
+        hits = with_state(events, ["client", "slice"], early_hits, columns)
+        hits = hits.withColumns({name: F.timestamp_micros(name) for name in ("applied", "first_hit")})
+        return upserting(hits.toDF(*self.hits.schema.names), self.hits, removed=F.col("hit_loans") == 0)
 
     def result(self) -> DataFrame:
-        return self.flags.read()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.events.for_batch(batch_id)
-        arrived = events.append(_without_repeats(batch))
-        history = events.read().union(arrived)
-        mentioned = history.where("is_application").join(arrived.select(CLIENT).distinct(), CLIENT, "semi")
-        applicants = mentioned.groupBy(CLIENT).agg(F.min(versioned("pd")).alias("first"))
-        flags = _early_hits(applicants, history.where("NOT is_application"))
-        self.flags.for_batch(batch_id).upsert(flags, removed=F.col("hit_loans") == 0)
-
-
-def _without_repeats(events: DataFrame) -> DataFrame:
-    """Each arrears report once, and of each client's applications only the first."""
-    alike = events.groupBy(CLIENT, "is_application", F.when(~F.col("is_application"), F.col("message_id")))
-    return alike.agg(F.min(versioned("pd", LOAN, DPD)).alias("event")).select(CLIENT, "is_application", "event.*")
-
-
-def _early_hits(applicants: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per applicant, with the arrears reports that fall soon after the ``first`` application."""
-    applied_at = F.col("first.sent_at")
-    matched = join_around_hot_keys(reports, applicants, [CLIENT], "inner", hot_keys(reports, CLIENT))
-    hits = matched.where(F.col("sent_at").between(applied_at, days_later(applied_at, EARLY_ARREARS_DAYS)))
-    return (
-        stacked([hits, applicants])
-        .groupBy(CLIENT, applied_at.alias("applied_at"), F.col("first.pd").alias("pd"))
-        .agg(
-            F.min("sent_at").alias("first_hit_at"),
-            F.count_distinct(LOAN).alias("hit_loans"),
-            F.max(DPD).alias("max_dpd"),
-        )
+        slices = self.hits.read().groupBy(CLIENT, "applied_at", "pd")
+        figures = {"first_hit_at": F.min, "hit_loans": F.sum, "max_dpd": F.max}
+        return slices.agg(*[merge(name).alias(name) for name, merge in figures.items()])
+
+
+def _arrears_reports(reports: DataFrame) -> DataFrame:
+    return reports.where(in_arrears(F.col(DPD))).select(
+        F.col(CLIENT).alias("client"),
+        F.pmod(F.hash(LOAN), F.lit(LOAN_SLICES)).alias("slice"),
+        F.col(LOAN).alias("loan"),
+        F.unix_micros("sent_at").alias("sent"),
+        F.col(DPD).alias("days"),
     )

@@ -16,7 +16,8 @@ from lossbook.operators.scorecards import Scorecards
 from lossbook.operators.stability import pd_bin_counts
 from lossbook.plans.book import Book
 from lossbook.sources.schemas import APPLICATION_FEED, CLIENT
-from lossbook.streaming.job import StreamJob, publishing, without_copies
+from lossbook.streaming.job import StreamJob, publishing
+from lossbook.streaming.state import without_copies
 
 
 class DecisionLog(StreamJob):

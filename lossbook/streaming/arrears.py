@@ -1,90 +1,62 @@
 """Arrears and late reporting in the loan feed, over sliding windows of days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lossbook.functions.credit import in_arrears, in_default
 from lossbook.functions.instants import days_later, utc_date
-from lossbook.operators.frames import stacked
 from lossbook.sources.schemas import DPD, LOAN, LOAN_FEED
-from lossbook.streaming.job import StreamJob
+from lossbook.streaming.job import StreamJob, publishing
+from lossbook.streaming.state import without_copies
 
 WINDOW_DAYS = 7
 FIGURES = ("num_messages", "late_messages", "num_loans", "loans_over_30", "loans_over_90")
 
-_BLOCK_DAYS = 64
-_SUBJECT_KEY = ("figure", "subject", "block")
-
 
 class ArrearsWindows(StreamJob):
     """Messages, late messages and exact distinct loans, in seven-day windows that start at every UTC midnight.
 
-    Every figure counts distinct subjects, be they messages or loans, which a streaming aggregate cannot do. So
-    the job logs the windows in which a subject has been counted, and a batch adds only to the others. The windows
-    of 64 days share one bit mask, so a message costs about two rows instead of one per figure and window.
+    Every figure counts distinct subjects, be they messages or loans, which a streaming aggregate cannot do by
+    itself. So Spark's streaming deduplication lets each subject through once per figure and window.
     """
 
     feeds = (LOAN_FEED,)
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.counted = self._log_table("counted", "figure int, subject long, block long, windows long")
         counts = ", ".join(f"{figure} long" for figure in FIGURES)
         self.windows = self._table("arrears_windows", f"window_start date, {counts}")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _sightings(messages).writeStream.foreachBatch(self._apply)
+        fresh = without_copies(_sightings(messages), ["figure", "subject", "last_start"])
+        starts = F.sequence(F.date_sub("last_start", F.col("windows") - 1), F.col("last_start"))
+        counts = [F.count_if(F.col("figure") == number).alias(figure) for number, figure in enumerate(FIGURES)]
+        by_window = fresh.withColumn("window_start", F.explode(starts)).groupBy("window_start")
+        return publishing(by_window.agg(*counts), self.windows)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _apply(self, sightings: DataFrame, batch_id: int) -> None:
-        counted, windows = self.counted.for_batch(batch_id), self.windows.for_batch(batch_id)
-        # The log is read only as far back as the batch's oldest message reaches.
-        (first_block,) = sightings.agg(F.min("block")).first()
-        known = counted.read().where(F.col("block") >= F.lit(first_block)).withColumnRenamed("windows", "known")
-        uncounted = F.expr("bit_or(windows) & ~coalesce(bit_or(known), 0)").alias("windows")
-        news = counted.append(stacked([sightings, known]).groupBy(*_SUBJECT_KEY).agg(uncounted).where("windows != 0"))
-        totals = windows.read().unionByName(_additions(news)).groupBy("window_start")
-        windows.replace(totals.agg(*[F.sum(figure).alias(figure) for figure in FIGURES]))
-
 
 def _sightings(messages: DataFrame) -> DataFrame:
-    """The subject that each message offers to each figure. Bit k of ``windows`` starts on day k of the block."""
+    """The subject that each message offers to each figure, for as many ``windows`` up to the one at ``last_start``.
+
+    A message is always in the same seven windows and takes one row for them. A loan takes a row for each.
+    """
     message, loan, days = F.col("message_id"), F.col(LOAN), F.col(DPD)
-    subjects = {
-        "num_messages": message,
-        "late_messages": F.when(F.col("received_at") > days_later(F.col("sent_at"), 1), message),
-        "num_loans": loan,
-        "loans_over_30": F.when(in_arrears(days), loan),
-        "loans_over_90": F.when(in_default(days), loan),
+    offers: dict[str, tuple[Column, int]] = {
+        "num_messages": (message, WINDOW_DAYS),
+        "late_messages": (F.when(F.col("received_at") > days_later(F.col("sent_at"), 1), message), WINDOW_DAYS),
+        "num_loans": (loan, 1),
+        "loans_over_30": (F.when(in_arrears(days), loan), 1),
+        "loans_over_90": (F.when(in_default(days), loan), 1),
     }
-    last_start = F.unix_date(utc_date(F.col("sent_at")))
-    first_start = last_start - (WINDOW_DAYS - 1)
-    blocks = F.sequence(F.floor(first_start / _BLOCK_DAYS), F.floor(last_start / _BLOCK_DAYS))
-    bits = f"{2**WINDOW_DAYS - 1}L"
+    listed = [F.struct(offers[name][0].alias("subject"), F.lit(offers[name][1]).alias("windows")) for name in FIGURES]
     return (
-        messages.withColumn("block", F.explode(blocks))
-        .withColumn("shift", (first_start - F.col("block") * _BLOCK_DAYS).cast("int"))
-        .select(
-            F.posexplode(F.array(*[subjects[figure] for figure in FIGURES])).alias("figure", "subject"),
-            "block",
-            F.expr(f"if(shift >= 0, shiftleft({bits}, shift), shiftright({bits}, -shift))").alias("windows"),
-        )
+        messages.select(utc_date(F.col("sent_at")).alias("day"), F.posexplode(F.array(*listed)).alias("figure", "offer"))
+        .select("day", "figure", "offer.*")
         .where(F.isnotnull("subject"))
-    )
-
-
-def _additions(news: DataFrame) -> DataFrame:
-    """What newly counted subjects add to each window's figures. Equal masks are counted before they are unpacked."""
-    return (
-        news.groupBy("figure", "block", "windows")
-        .count()
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
-        .where(F.bit_get("windows", "day") == 1)
-        .selectExpr(
-            f"date_from_unix_date(int(block * {_BLOCK_DAYS} + day)) AS window_start",
-            *[f"if(figure = {number}, count, 0) AS {figure}" for number, figure in enumerate(FIGURES)],
-        )
+        .withColumn("back", F.explode(F.sequence(F.lit(0), WINDOW_DAYS - F.col("windows"))))
+        .select("figure", "subject", F.date_sub("day", F.col("back")).alias("last_start"), "windows")
     )

@@ -1,17 +1,19 @@
-"""What the streaming jobs have in common: how they start, where they keep progress, and how copies are dropped."""
+"""What the streaming jobs have in common: how they start, where they keep progress, and how they publish."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Any, ClassVar, Self
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lossbook.plans.book import Book
 from lossbook.session import session_settings
-from lossbook.sources.tables import KeyedTable, LogTable, Table
+from lossbook.sources.tables import KeyedTable, Table
+from lossbook.sources.workspace import is_single_machine
 
 # State grows with the feed, so it is kept off the heap, and a batch checkpoints only what it has changed.
 STATE_SETTINGS = {
@@ -22,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_WATCH_SECONDS = 1
+
 
 class StreamJob(ABC):
     """A job whose tables and saved progress lie together under ``location``."""
@@ -36,55 +40,87 @@ class StreamJob(ABC):
         """The job with whatever it needs of a book, such as its scorecards."""
         return cls(book.spark, location)
 
+    def first_step(self, *streams: DataFrame) -> DataFrame | None:
+        """Rows that a query of their own derives for ``writer``, as Spark allows a query only one custom state."""
+        return None
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's processing of one stream per feed."""
+        """The job's processing of one stream per feed, which are followed by that of its first step, if any."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's published table as it is now."""
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume the job on streams from any source. By default it ends when it has caught up.
+    def run(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start or resume the job on streams from any source, and return its queries when they have ended.
 
-        State settings that the session does not make itself are filled in; Spark fixes them at the first start.
+        The job ends when it has caught up. With ``every``, such as '1 hour', it runs until one of its queries stops.
         """
-        defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.location}/progress")
-        with session_settings(self.spark, unset):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-    def watch(self, *inboxes: str, **trigger: Any) -> StreamingQuery:
-        """Start or resume the job on one folder per feed, in which the messages arrive as Parquet files."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        queries = []
+        with ExitStack() as running:
+
+            def start(writer: DataStreamWriter, progress: str) -> None:
+                queries.append(self._start(writer, progress, trigger))
+                running.callback(queries[-1].stop)
+                if not every:
+                    queries[-1].awaitTermination()
+
+            if (derived := self.first_step(*streams)) is not None:
+                handover = f"{self.location}/handover"
+                start(derived.writeStream.format("parquet").option("path", handover), "first-step-progress")
+                streams = (*streams, self.spark.readStream.schema(derived.schema).parquet(handover))
+            start(self.writer(*streams), "progress")
+            while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+                pass
+        return queries
+
+    def watch(self, *inboxes: str, every: str | None = None) -> list[StreamingQuery]:
+        """``run`` the job on one folder per feed, in which the messages arrive as Parquet files."""
         sources = zip(self.feeds, inboxes, strict=True)
-        return self.start(*[self.spark.readStream.schema(feed).parquet(inbox) for feed, inbox in sources], **trigger)
+        return self.run(*[self.spark.readStream.schema(feed).parquet(inbox) for feed, inbox in sources], every=every)
+
+    def _start(self, writer: DataStreamWriter, progress: str, trigger: dict[str, Any]) -> StreamingQuery:
+        """State settings that the session does not make itself are filled in; Spark fixes them at the first start."""
+        unset = {name: value for name, value in state_settings(self.spark).items() if not self.spark.conf.get(name, None)}
+        with session_settings(self.spark, unset):
+            return writer.option("checkpointLocation", f"{self.location}/{progress}").trigger(**trigger).start()
 
     def _table(self, name: str, columns: str) -> Table:
         return Table(self.spark, f"{self.location}/{name}", StructType.fromDDL(columns))
 
-    def _log_table(self, name: str, columns: str) -> LogTable:
-        return LogTable(self.spark, f"{self.location}/{name}", StructType.fromDDL(columns))
-
     def _keyed_table(self, name: str, columns: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/{name}", StructType.fromDDL(columns), key)
 
 
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """One machine gets a state partition per core. A cluster keeps Spark's default, as executors may be yet to join."""
+    if not is_single_machine(spark):
+        return STATE_SETTINGS
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def publishing(summary: DataFrame, table: Table) -> DataStreamWriter:
     """A writer that replaces ``table`` with the whole of a small streaming aggregate after each batch."""
     complete = summary.writeStream.outputMode("complete")
     return complete.foreachBatch(lambda rows, batch_id: table.for_batch(batch_id).replace(rows))
 
 
-def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each key of a stream through once. Rows that share the key must be identical.
+def upserting(changes: DataFrame, table: KeyedTable, removed: Column | None = None) -> DataStreamWriter:
+    """A writer that upserts each batch into ``table``, without reading it."""
+    return changes.writeStream.foreachBatch(lambda rows, batch_id: table.for_batch(batch_id).upsert(rows, removed))
+
 
-    Spark's streaming deduplication shuffles every row by its key. Thinning each Arrow batch beforehand keeps a
-    flood of copies from arriving at one task.
-    """
+def accumulating(
+    changes: DataFrame, table: Table, key: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataStreamWriter:
+    """A writer that adds signed amounts to a small table of totals. A row goes when its first amount is back at 0."""
+    amounts = [name for name in changes.columns if name not in key]
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def add(rows: DataFrame, batch_id: int) -> None:
+        grouped = table.read().select(*rows.columns).union(rows).groupBy(*key)
+        totals = grouped.agg(*[F.sum(name).alias(name) for name in amounts]).where(F.col(amounts[0]) != 0)
+        table.for_batch(batch_id).replace(finish(totals))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+    return changes.writeStream.foreachBatch(add)

@@ -1,16 +1,17 @@
 """The loan-month table and the vintage table, kept current from the loan feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lossbook.functions.credit import in_default
-from lossbook.operators.feeds import latest_versions, versioned
-from lossbook.operators.frames import stacked
+from lossbook.operators.feeds import latest_versions
 from lossbook.operators.vintage import with_default_rate
-from lossbook.session import cached
-from lossbook.sources.schemas import DPD, LOAN, LOAN_FEED, LOAN_MONTH_KEY, LOAN_MONTHS, MONTH
-from lossbook.streaming.job import StreamJob, without_copies
+from lossbook.sources.schemas import LOAN_FEED, LOAN_MONTH_KEY, LOAN_MONTHS
+from lossbook.streaming.job import StreamJob, accumulating, upserting
+from lossbook.streaming.state import loan_reports, with_state, without_copies
+from lossbook.streaming.transitions import vintage_changes
+
+_CELLS = "cohort int, mob int, total_loans long, default_count long"
 
 
 class PanelIngest(StreamJob):
@@ -29,68 +30,28 @@ class PanelIngest(StreamJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         distinct = without_copies(messages.drop("received_at"), ["message_id"])
         winners = latest_versions(distinct, LOAN_MONTH_KEY, F.count("*").alias("versions"))
-        return winners.writeStream.outputMode("update").foreachBatch(self._apply)
+        return upserting(winners, self.loan_months).outputMode("update")
 
     def result(self) -> DataFrame:
         return self.loan_months.read()
 
-    def _apply(self, winners: DataFrame, batch_id: int) -> None:
-        self.loan_months.for_batch(batch_id).upsert(winners)
-
 
 class VintageTable(StreamJob):
     """Loans and defaults by cohort and months on book.
 
-    A batch takes out what its loans contributed before and puts in what they contribute now. That also moves a
-    loan to an earlier cohort when its first month arrives late.
+    Each loan's winners live in Spark's state. A batch takes out what its loans contributed before and puts in what
+    they contribute now. That also moves a loan to an earlier cohort when its first month arrives late.
     """
 
     feeds = (LOAN_FEED,)
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.winners = self._log_table(
-            "winners", f"{LOAN} long, {MONTH} int, sent_at timestamp, message_id long, {DPD} int"
-        )
-        self.vintage = self._table(
-            "vintage", "cohort int, mob int, total_loans long, default_count long, default_rate_pct double"
-        )
+        self.vintage = self._table("vintage", f"{_CELLS}, default_rate_pct double")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.select(*self.winners.schema.names).writeStream.foreachBatch(self._apply)
+        changes = with_state(loan_reports(messages), ["loan"], vintage_changes, _CELLS)
+        return accumulating(changes, self.vintage, ["cohort", "mob"], with_default_rate)
 
     def result(self) -> DataFrame:
         return self.vintage.read()
-
-    def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        winners, vintage = self.winners.for_batch(batch_id), self.vintage.for_batch(batch_id)
-        known = winners.read().join(messages.select(LOAN).distinct(), LOAN, "semi")
-        versions = stacked([known.withColumn("old", versioned(DPD)), messages]).groupBy(LOAN, MONTH)
-        with cached(versions.agg(F.max("old").alias("old"), F.max(versioned(DPD)).alias("new"))) as months:
-            winners.append(months.where(~F.col("old").eqNullSafe(F.col("new"))).select(LOAN, MONTH, "new.*"))
-            cells = (
-                stacked([vintage.read(), _cell_changes(months)])
-                .groupBy("cohort", "mob")
-                .agg(F.sum("total_loans").alias("total_loans"), F.sum("default_count").alias("default_count"))
-            )
-            vintage.replace(with_default_rate(cells.where(F.col("total_loans") > 0)))
-
-
-def _cell_changes(months: DataFrame) -> DataFrame:
-    """Signed counts for the vintage table, from the ``old`` and ``new`` version of all months of some loans."""
-
-    def contribution(version: str, sign: int) -> Column:
-        cohort = F.col(f"{version}_cohort")
-        return F.struct(
-            cohort.alias("cohort"),
-            (F.col(MONTH) - cohort).alias("mob"),
-            F.when(F.isnotnull(version), sign).otherwise(0).alias("total_loans"),
-            F.when(in_default(F.col(version)[DPD]), sign).otherwise(0).alias("default_count"),
-        )
-
-    cohorts = {
-        f"{version}_cohort": F.min(F.when(F.isnotnull(version), F.col(MONTH))).over(Window.partitionBy(LOAN))
-        for version in ("old", "new")
-    }
-    changes = months.withColumns(cohorts).select(F.inline(F.array(contribution("old", -1), contribution("new", 1))))
-    return changes.where(F.col("total_loans") != 0)

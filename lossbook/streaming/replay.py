@@ -20,7 +20,7 @@ def replay(job: StreamJob, *archives: DataFrame, deliveries: int = 3) -> DataFra
     for period in _arrival_periods(archives, deliveries):
         for archive, inbox in zip(archives, inboxes):
             archive.where(period).write.mode("append").parquet(inbox)
-        job.watch(*inboxes).awaitTermination()
+        job.watch(*inboxes)
     return job.result()
 
 

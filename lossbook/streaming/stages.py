@@ -1,55 +1,35 @@
 """Client stages and the provision per stage, kept current from the loan feed."""
 
-from abc import abstractmethod
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lossbook.functions.credit import PERFORMING, expected_loss, stage_from_arrears, stage_or_performing
+from lossbook.functions.credit import expected_loss, stage_from_arrears, stage_or_performing
 from lossbook.functions.numeric import EXACT_AMOUNT, exact
-from lossbook.operators.feeds import VERSION_ORDER, versioned
 from lossbook.operators.frames import stacked
 from lossbook.plans.book import Book
-from lossbook.sources.schemas import CLIENT, CLIENT_STAGES, DPD, LOAN, LOAN_FEED, MONTH
-from lossbook.streaming.job import StreamJob
-
-_REPORT = (LOAN, MONTH, *VERSION_ORDER, CLIENT, DPD)
-_STANDING = (CLIENT, "stage", DPD)
+from lossbook.sources.schemas import CLIENT, CLIENT_STAGES, LOAN_FEED
+from lossbook.streaming.job import StreamJob, accumulating, upserting
+from lossbook.streaming.state import loan_reports, thinned, with_state
+from lossbook.streaming.transitions import client_figures, provision_moves, standing_changes
 
 
 class _StagingJob(StreamJob):
-    """Works out which clients each batch restages, and leaves it to a subclass what to do with them.
+    """Counts loans into and out of their standings, and leaves it to a subclass what to make of that per client.
 
     A loan's standing, that is its client, stage and days past due, depends on its two latest months only, so just
-    those are kept. A ledger counts loans into and out of each standing. A client's figures follow from its entries,
-    which are few even for a dealer with millions of loans.
+    those are kept. A client's state is a count per standing, which is small even for a dealer with millions of loans.
     """
 
     feeds = (LOAN_FEED,)
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
-        standing = f"{CLIENT} long, stage int, {DPD} int"
-        version = f"{LOAN} long, {MONTH} int, sent_at timestamp, message_id long, batch_id long"
-        self.latest_months = self._keyed_table("latest_months", f"{version}, {standing}", [LOAN])
-        self.ledger = self._log_table("ledger", f"{standing}, loans long")
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.select(*_REPORT).writeStream.foreachBatch(self._apply)
-
-    @abstractmethod
-    def _publish(self, clients: DataFrame, batch_id: int) -> None:
-        """Act on the client rows that a batch has touched, each with its ``old_stage``."""
-
-    def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        months, ledger = self.latest_months.for_batch(batch_id), self.ledger.for_batch(batch_id)
-        known = months.read_with_superseded().join(messages.select(LOAN).distinct(), LOAN, "semi")
-        latest = months.upsert(_latest_months(stacked([known, messages]), batch_id))
-        entries = ledger.append(_ledger_entries(latest))
-        earlier = ledger.read().join(entries.select(CLIENT).distinct(), CLIENT, "semi")
-        self._publish(_client_rows(earlier, entries), batch_id)
+    def first_step(self, messages: DataFrame) -> DataFrame:
+        columns = "client long, days int, days_before int, loans long"
+        changes = with_state(loan_reports(messages), ["loan"], standing_changes, columns)
+        stage = stage_from_arrears(F.col("days"), F.col("days_before"))
+        return changes.select("client", stage.alias("stage"), "days", "loans")
 
 
 class ClientStages(_StagingJob):
@@ -59,24 +39,26 @@ class ClientStages(_StagingJob):
         super().__init__(spark, location)
         self.client_stages = self._keyed_table("client_stages", CLIENT_STAGES.toDDL(), [CLIENT])
 
+    def writer(self, _: DataFrame, changes: DataFrame) -> DataStreamWriter:
+        columns = "client long, current_stage int, max_dpd int, num_loans long"
+        clients = with_state(thinned(changes, summed="loans"), ["client"], client_figures, columns)
+        return upserting(clients.toDF(*CLIENT_STAGES.names), self.client_stages, removed=F.col("num_loans") == 0)
+
     def result(self) -> DataFrame:
         return self.client_stages.read()
 
-    def _publish(self, clients: DataFrame, batch_id: int) -> None:
-        self.client_stages.for_batch(batch_id).upsert(clients, removed=F.col("num_loans") == 0)
-
 
 class StageProvisions(_StagingJob):
     """Clients, exposure and provision per stage, for a book given as clients with ``pd``, ``lgd`` and ``ead``.
 
-    The book is stored at the first start, with everyone in stage 1. From then on a batch only moves the amounts
-    of restaged clients from one stage to another. They are decimals, so the totals never drift.
+    The book is stored at the first start and streams into the clients' state once. From then on a batch only moves
+    the amounts of restaged clients from one stage to another. They are decimals, so the totals never drift.
     """
 
     def __init__(self, spark: SparkSession, location: str, exposures: DataFrame) -> None:
         super().__init__(spark, location)
         self.exposures = exposures
-        self.book = self._table("book", f"{CLIENT} long, pd double, lgd double, ead double")
+        self.book = self._table("book", "client long, exposure struct<pd: double, lgd: double, ead: double>")
         amounts = f"total_ead {EXACT_AMOUNT}, total_ecl {EXACT_AMOUNT}"
         self.totals = self._table("totals", f"stage int, num_clients long, {amounts}")
 
@@ -84,78 +66,24 @@ class StageProvisions(_StagingJob):
     def for_book(cls, book: Book, location: str) -> Self:
         return cls(book.spark, location, book.exposures())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        if not self.totals.exists():
-            self.book.replace(self.exposures)
-            everyone = self.book.read().select(F.inline(F.array(_contribution(F.lit(PERFORMING), 1))))
-            self.totals.replace(_stage_totals(everyone))
-        return super().writer(messages)
+    def writer(self, _: DataFrame, changes: DataFrame) -> DataStreamWriter:
+        if not self.book.exists():
+            self.book.replace(self.exposures.selectExpr(f"{CLIENT} AS client", "struct(pd, lgd, ead) AS exposure"))
+        events = stacked([thinned(changes, summed="loans"), self.book.read_as_stream()])
+        columns = "stage int, sign int, pd double, lgd double, ead double"
+        moves = with_state(events, ["client"], provision_moves, columns)
+        return accumulating(moves.select(*_contribution()), self.totals, ["stage"])
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumns({name: F.col(name).cast("double") for name in ("total_ead", "total_ecl")})
 
-    def _publish(self, clients: DataFrame, batch_id: int) -> None:
-        old, new, totals = F.col("old_stage"), F.col("current_stage"), self.totals.for_batch(batch_id)
-        movers = self.book.read().join(clients.where(old != new), CLIENT)
-        moves = movers.select(F.inline(F.array(_contribution(old, -1), _contribution(new, 1))))
-        totals.replace(_stage_totals(totals.read().unionByName(moves)))
-
-
-def _latest_months(reports: DataFrame, batch_id: int) -> DataFrame:
-    """The winners of each loan's two latest months. The later one has the ``stage``, and the standing that ``was``."""
-    newest_first = Window.partitionBy(LOAN).orderBy(F.desc(MONTH))
-    all_months = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    age = F.row_number().over(newest_first)
-    stage = stage_from_arrears(F.col(DPD), F.lead(DPD, default=0).over(newest_first))
-    stored_standing = F.when(F.isnotnull("stage"), F.struct("batch_id", *_STANDING))
-    return (
-        reports.groupBy(LOAN, MONTH)
-        .agg(F.max(versioned(CLIENT, DPD)).alias("winner"), F.max(stored_standing).alias("was"))
-        .select(LOAN, MONTH, "winner.*", "was")
-        .withColumns({"age": age, "stage": F.when(age == 1, stage), "was": F.max("was").over(all_months)})
-        .where(F.col("age") <= 2)
-        .select(*_REPORT, F.lit(batch_id).cast("long").alias("batch_id"), "stage", "was")
-    )
-
-
-def _ledger_entries(latest_months: DataFrame) -> DataFrame:
-    """The net number of loans that have entered each standing."""
-    current = latest_months.where(F.isnotnull("stage"))
-    entered = current.select(*_STANDING, F.lit(1).alias("loans"))
-    left = current.where(F.isnotnull("was")).select(*[f"was.{name}" for name in _STANDING], F.lit(-1))
-    return entered.union(left).groupBy(*_STANDING).agg(F.sum("loans").alias("loans")).where(F.col("loans") != 0)
-
-
-def _client_rows(earlier: DataFrame, entries: DataFrame) -> DataFrame:
-    """Clients' figures after the new ledger entries, and their stage before. Without loans they are in stage 1."""
-
-    def worst(column: str, loans: str) -> Column:
-        return F.max(F.when(F.col(loans) > 0, F.col(column)))
-
-    return (
-        stacked([earlier.withColumn("old_loans", F.col("loans")), entries])
-        .groupBy(*_STANDING)
-        .agg(F.sum("loans").alias("loans"), F.sum("old_loans").alias("old_loans"))
-        .groupBy(CLIENT)
-        .agg(
-            stage_or_performing(worst("stage", "loans")).alias("current_stage"),
-            worst(DPD, "loans").alias("max_dpd"),
-            F.sum("loans").alias("num_loans"),
-            stage_or_performing(worst("stage", "old_loans")).alias("old_stage"),
-        )
-    )
-
-
-def _contribution(stage: Column, sign: int) -> Column:
+
+def _contribution() -> list[Column]:
     """What a client adds to a stage's totals, or with a negative sign takes out of them."""
-    return F.struct(
+    stage, sign = stage_or_performing(F.col("stage")), F.col("sign")
+    return [
         stage.alias("stage"),
-        F.lit(sign).alias("num_clients"),
+        sign.alias("num_clients"),
         exact(sign * F.col("ead")).alias("total_ead"),
         exact(sign * expected_loss(F.col("pd"), stage)).alias("total_ecl"),
-    )
-
-
-def _stage_totals(amounts: DataFrame) -> DataFrame:
-    totals = amounts.groupBy("stage").agg(*[F.sum(name).alias(name) for name in amounts.columns[1:]])
-    return totals.where(F.col("num_clients") > 0)
+    ]

@@ -22,14 +22,21 @@ def large_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> str:
     """A book with enough defaults to judge a model on held-out clients."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

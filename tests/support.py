@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lossbook.operators.skew import BROADCAST_KEYS_SETTING, HOT_KEY_ROWS_SETTING
+from lossbook.operators.skew import HOT_KEY_ROWS_SETTING
 from lossbook.session import build_session
 from lossbook.sources import schemas
 from lossbook.sources.tables import Table, Version
@@ -49,7 +50,6 @@ def large_book_session(spark: SparkSession) -> SparkSession:
     """A session that treats small tables like huge ones, in a time zone that has daylight saving."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "25")
-    session.conf.set(BROADCAST_KEYS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -61,6 +61,23 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``stages`` that Spark runs within a block, the rows they ``read`` and ``shuffled``, and ``collected`` bytes."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    work, first_job = Counter(), next_job()
+    yield work
+    tracker = spark.sparkContext.statusTracker()
+    for number in {stage for job in range(first_job, next_job()) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(stages=1, read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), collected=stage.resultSize())
+
+
 class Stop(Exception):
     """Stands in for whatever ends a job midway."""
 

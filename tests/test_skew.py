@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators import skew
 from lossbook.operators.staging import stage_loan_months
-from tests.support import rows_of
+from tests.support import counting_work, rows_of
 
 
 def tasks_holding(rows: DataFrame, column: str, value: int) -> int:
@@ -15,32 +15,54 @@ def tasks_holding(rows: DataFrame, column: str, value: int) -> int:
 
 def test_only_very_frequent_keys_are_hot(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key"))
-    assert rows_of(rows.where(skew.hot_key_condition(rows, "key")).distinct()) == [(-1,)]
-    assert skew.hot_key_condition(rows.where("key >= 0"), "key") is None
+    assert rows_of(skew.hot_keys(rows, "key"), "hot_key") == [(-1,)]
+    assert skew.hot_keys(rows.where("key >= 0"), "key") is None
 
 
-def test_all_rows_are_hot_when_there_are_too_many_keys_to_list(large_spark):
-    rows = large_spark.range(60_000).select((F.col("id") % 2_000).alias("key"))
-    assert rows.where(skew.hot_key_condition(rows, "key")).count() == 60_000
+def test_ordinary_keys_stay_ordinary_beside_thousands_of_hot_ones(large_spark):
+    rows = large_spark.range(70_000).selectExpr("if(id < 60000, id % 2000, id) AS key")
+    ordinary, crowded = skew.split_by_hot_keys(rows, "key", skew.hot_keys(rows, "key"))
+    assert (ordinary.count(), crowded.count()) == (10_000, 60_000)
+
+
+def test_stored_rows_are_sampled_once_until_their_files_change(large_spark, tmp_path):
+    def hot(condition: str = "true") -> DataFrame | None:
+        return skew.hot_keys(large_spark.read.schema("key long").parquet(str(tmp_path)).where(condition), "key")
+
+    large_spark.range(100).selectExpr("id AS key").write.mode("append").parquet(str(tmp_path))
+    assert hot() is None
+    with counting_work(large_spark) as work:
+        assert hot() is None
+    assert not work
+    large_spark.range(100).selectExpr("7L AS key").write.mode("append").parquet(str(tmp_path))
+    assert hot("key > 7") is None
+    assert rows_of(hot(), "hot_key") == [(7,)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_join_around_hot_keys_equals_the_plain_join_but_keeps_them_spread(large_spark, how):
-    rows = large_spark.range(0, 300, 1, 4).selectExpr("if(id % 3 < 2, id % 3, nullif(id, 5)) AS key", "id")
-    table = large_spark.range(0, 300, 2).selectExpr("id AS key", "-id AS value")
-    hot = skew.hot_keys(rows, "key")
-    joined = skew.join_around_hot_keys(rows, table, ["key"], how, hot)
-    assert sorted(hot) == [0, 1]
+def test_join_around_hot_keys_equals_the_plain_join_but_spreads_them(large_spark, how):
+    rows = large_spark.range(0, 900, 1, 4).selectExpr("if(id % 3 < 2, id % 3, nullif(id, 5)) AS key", "id")
+    table = large_spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
+    joined = skew.join_around_hot_keys(rows, table, ["key"], how, skew.hot_keys(rows, "key"))
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
-    assert tasks_holding(joined, "key", int(how == "anti")) == 4
+    assert tasks_holding(joined, "key", int(how == "anti")) == 3
+
+
+def test_salted_lookup_is_a_left_join_that_spreads_any_key(large_spark):
+    rows = large_spark.range(300).withColumn("key", F.expr("if(id < 200, 0, nullif(id % 4, 3))"))
+    table = large_spark.range(-1, 2).selectExpr("id AS key", "id + 5 AS value")
+    joined = skew.salted_lookup(rows, table, "key", "id")
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert tasks_holding(joined, "key", 0) == 3
 
 
-def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(large_spark):
-    large_spark.conf.set(skew.BROADCAST_KEYS_SETTING, "3")
-    rows = large_spark.range(10)
-    assert [skew.narrowed(rows, large_spark.range(keys)).count() for keys in (3, 4)] == [3, 10]
+def test_flood_of_one_report_is_staged_in_several_tasks(large_spark):
+    columns = ("7L AS sk_id_curr", "1L AS sk_id_prev", "-1 AS months_balance", "30 AS sk_dpd")
+    staged = stage_loan_months(large_spark.range(95_001).selectExpr(*columns))
+    assert rows_of(staged.groupBy("ifrs9_stage").count()) == [(1, 95_000), (2, 1)]
+    assert tasks_holding(staged, "sk_id_prev", 1) == 4
 
 
 def test_hot_loan_is_staged_in_several_tasks(large_spark):
     columns = ("id AS sk_id_curr", "1L AS sk_id_prev", "int(-id % 40) AS months_balance", "int(id % 7) AS sk_dpd")
-    assert tasks_holding(stage_loan_months(large_spark.range(900).selectExpr(*columns)), "sk_id_prev", 1) == 3
+    assert tasks_holding(stage_loan_months(large_spark.range(900).selectExpr(*columns)), "sk_id_prev", 1) == 4

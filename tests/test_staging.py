@@ -5,8 +5,9 @@ import pytest
 from lossbook.operators import skew, staging
 from lossbook.operators.vintage import vintage_analysis
 from lossbook.queries import history
+from lossbook.sources.inputs import Inputs
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
-from tests.support import panel, physical_plan, rows_of
+from tests.support import counting_work, panel, physical_plan, rows_of
 
 
 @pytest.fixture(params=["ordinary loans", "hot loans"])
@@ -58,9 +59,20 @@ def test_vintage_is_ordered_not_cumulative_and_counts_a_loan_once_per_client(ses
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(history.loan_month_staging, 1), (history.client_current_stage, 2), (history.default_spells, 1)],
+    [(history.loan_month_staging, 1), (history.client_current_stage, 2), (history.default_spells, 2)],
 )
-def test_panel_is_scanned_narrowly_and_shuffled_by_loan_once(spark, sample_dir, query, shuffles):
+def test_panel_is_scanned_once_and_narrowly(spark, sample_dir, query, shuffles):
     plan = physical_plan(query(spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
     assert "name_contract_status" not in plan and "collect_set" not in plan
+
+
+@pytest.mark.parametrize(("analysis", "probes"), [(vintage_analysis, 0), (staging.strict_and_tolerant_stages, 1)])
+def test_panel_is_read_and_shuffled_once_and_probed_at_most_on_first_use(spark, sample_dir, tmp_path, analysis, probes):
+    Inputs(spark, sample_dir).loan_months().write.parquet(f"{tmp_path}/pos_cash_balance.parquet")
+    size = Inputs(spark, sample_dir).loan_months().count()
+    for reads in (1 + probes, 1):
+        with counting_work(spark) as work:
+            result = analysis(Inputs(spark, str(tmp_path)).loan_months()).collect()
+        assert work["read"] == reads * size
+        assert work["shuffled"] <= size + 2 * len(result)

@@ -1,31 +1,33 @@
 """What the streaming jobs publish between batches, and how they recover. Their final tables are checked in SQL."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from lossbook.plans.book import Book
 from lossbook.queries import streams_sql
-from lossbook.sources import tables
 from lossbook.sources.schemas import APPLICATION_FEED, LOAN_FEED
 from lossbook.streaming.alerts import DefaultAlerts, EarlyArrears
 from lossbook.streaming.applications import DecisionLog, DriftMonitor
 from lossbook.streaming.arrears import ArrearsWindows
-from lossbook.streaming.job import StreamJob
+from lossbook.streaming.job import StreamJob, state_settings
 from lossbook.streaming.panel import PanelIngest, VintageTable
 from lossbook.streaming.replay import replay
 from lossbook.streaming.stages import ClientStages, StageProvisions
-from tests.support import assert_same_table, day, frame, loan_message, rows_of, run_sql, stopping_before
+from tests.support import assert_same_table, counting_work, day, frame, loan_message, rows_of, run_sql, stopping_before
 
 
-def deliver(job: StreamJob, *batches) -> None:
+def deliver(job: StreamJob, *batches) -> list[StreamingQuery]:
     """Hand the job a frame or a list of messages per feed, and let it catch up."""
     inboxes = [f"{job.location}/inbox-{number}" for number in range(len(batches))]
     for batch, feed, inbox in zip(batches, job.feeds, inboxes):
         messages = frame(job.spark, feed, batch) if isinstance(batch, list) else batch
         messages.coalesce(1).write.mode("append").parquet(inbox)
-    job.watch(*inboxes).awaitTermination()
+    return job.watch(*inboxes)
 
 
 def deliver_half(job: StreamJob, book: Book, half: int) -> None:
@@ -75,7 +77,7 @@ def test_earlier_application_takes_back_an_early_arrears_flag(spark, awkward_dir
         (VintageTable, "vintage", streams_sql.STREAM_VINTAGE),
         (StageProvisions, "totals", streams_sql.STREAM_ECL_BY_STAGE),
         (ArrearsWindows, "windows", streams_sql.STREAM_ARREARS_WINDOWS),
-        (EarlyArrears, "flags", streams_sql.STREAM_EARLY_ARREARS),
+        (EarlyArrears, "hits", streams_sql.STREAM_EARLY_ARREARS),
         (DriftMonitor, "months", streams_sql.STREAM_PSI_MONITOR),
     ],
     ids=["vintage", "provisions", "arrears windows", "early arrears", "drift"],
@@ -105,16 +107,47 @@ def test_published_batch_whose_progress_was_lost_changes_nothing(spark, awkward_
     commits = Path(job.location, "progress", "commits")
     for record in [*commits.glob("1*"), *commits.glob(".1*")]:
         record.unlink()
-    job.watch(f"{job.location}/inbox-0").awaitTermination()
+    job.watch(f"{job.location}/inbox-0")
     assert (commits / "1").exists()
     assert_same_table(job.result(), run_sql(statement, awkward_dir))
 
 
-def test_client_stages_survive_many_batches_and_folds(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
+def test_client_stages_survive_many_batches(spark, awkward_dir, tmp_path):
     stages = replay(ClientStages(spark, str(tmp_path)), Book(spark, awkward_dir).loan_feed(), deliveries=6)
     assert_same_table(stages, run_sql(streams_sql.STREAM_CLIENT_STAGE, awkward_dir))
 
 
 def test_empty_feed_gives_an_empty_table(spark, tmp_path):
     assert rows_of(replay(ArrearsWindows(spark, str(tmp_path)), frame(spark, LOAN_FEED, []))) == []
+
+
+@pytest.mark.parametrize(
+    "job_type", [VintageTable, ClientStages, StageProvisions, DefaultAlerts, EarlyArrears, ArrearsWindows]
+)
+def test_batch_of_one_message_neither_reads_nor_shuffles_the_history(spark, awkward_dir, tmp_path, job_type):
+    job = job_type.for_book(Book(spark, awkward_dir), str(tmp_path))
+    history = [loan_message(number, 9, number, number // 2, 0, 95) for number in range(600)]
+    deliver(job, *[history for _ in job.feeds])
+    with counting_work(spark) as work:
+        queries = deliver(job, *[[loan_message(600, 10, 7, 3, 0, 40)] for _ in job.feeds])
+    assert 0 < work["read"] < 20 and work["shuffled"] < 40
+    assert 0 < sum(state.numRowsUpdated for query in queries for state in query.lastProgress.stateOperators) < 20
+
+
+def test_job_with_two_steps_keeps_running_until_one_of_them_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    job, inbox = ClientStages(session, str(tmp_path)), f"{tmp_path}/inbox"
+    frame(session, LOAN_FEED, [loan_message(1, 9, 1, 7, 0, 95)]).write.parquet(inbox)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.watch, inbox, every="200 milliseconds")
+        while not running.done() and not rows_of(job.result()):
+            time.sleep(0.2)
+        session.streams.active[0].stop()
+        assert not any(query.isActive for query in running.result())
+    assert rows_of(job.result()) == [(7, 3, 95, 1)]
+
+
+def test_cluster_keeps_its_own_number_of_state_partitions(spark, monkeypatch):
+    assert state_settings(spark)["spark.sql.shuffle.partitions"] == "4"
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert "spark.sql.shuffle.partitions" not in state_settings(spark)

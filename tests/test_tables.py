@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lossbook.operators.frames import local_frame
-from lossbook.sources import tables
-from lossbook.sources.tables import KeyedTable, LogTable, PartitionedTable, Table
+from lossbook.sources.tables import KeyedTable, PartitionedTable, Table
 from lossbook.sources.workspace import SHARED_FOLDER_SETTING, materialize
 from tests.support import rows_of
 
@@ -58,15 +57,27 @@ def test_second_of_two_writers_fails(place, rows):
     assert rows_of(table.read()) == [(1, "quick")]
 
 
-def test_upserts_replace_and_remove_keys_across_a_fold(place, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
+def test_upserts_replace_and_remove_keys(place, rows):
     table, content = KeyedTable(*place, ["key"]), []
     for changes in ([(1, "a"), (1, "b"), (2, "a"), (3, "a")], [(1, "c"), (2, None)], [(3, None)], [(2, "d")], []):
         table.upsert(rows(*changes), removed=F.isnull("value"))
         content = [row for row in content if row[0] not in dict(changes)] + [row for row in changes if row[1]]
         assert rows_of(table.read()) == sorted(content)
-        assert set(rows_of(table.read_with_superseded())) >= set(content)
-    assert rows_of(table.read_with_superseded()) == [(1, "c"), (2, "d")]
+    table.replace(table.read())
+    assert rows_of(table.read()) == [(1, "c"), (2, "d")]
+
+
+def test_stray_and_missing_version_files_change_neither_reads_nor_writes(place, rows, tmp_path):
+    table = Table(*place)
+    for value in ("first", "second", "third"):
+        table.replace(rows((1, value)))
+    (tmp_path / "versions" / "0000000001.json").unlink()
+    assert rows_of(table.read()) == [(1, "third")]
+    for stray in ("_SUCCESS", "0000000009.json.bak", "notes.json"):
+        (tmp_path / "versions" / stray).touch()
+    assert rows_of(table.read()) == [(1, "third")]
+    table.replace(rows((1, "fourth")))
+    assert rows_of(table.read()) == [(1, "fourth")]
 
 
 def test_untouched_partitions_keep_their_files(place, rows):
@@ -78,15 +89,14 @@ def test_untouched_partitions_keep_their_files(place, rows):
     assert sorted(table.read_split([1, 2])[1].inputFiles()) == sorted(before.inputFiles())
 
 
-def test_replayed_batch_sees_the_earlier_table_and_writes_nothing(place, rows):
-    log = LogTable(*place)
-    log.for_batch(0).append(rows((1, "first")))
-    for _ in range(2):
-        assert rows_of(log.for_batch(1).append(rows((2, "second")))) == [(2, "second")]
-        assert rows_of(log.for_batch(1).read()) == [(1, "first")]
-    assert rows_of(log.read()) == [(1, "first"), (2, "second")]
+def test_replayed_batch_writes_nothing(place, rows):
+    table = KeyedTable(*place, ["key"])
+    table.for_batch(0).upsert(rows((1, "first")))
+    for value in ("second", "replayed"):
+        assert rows_of(table.for_batch(1).upsert(rows((2, value)))) == [(2, "second")]
+    assert rows_of(table.read()) == [(1, "first"), (2, "second")]
     with pytest.raises(RuntimeError, match="ahead of the stream"):
-        log.for_batch(0).read()
+        table.for_batch(0).upsert(rows())
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark, rows):

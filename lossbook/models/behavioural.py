@@ -14,7 +14,7 @@ from lossbook.sources.workspace import materialize
 def score_with_history(sample: DevelopmentSample, panel: DataFrame) -> DataFrame:
     """Fit the behavioural model and score every client. Logs how much the history adds on test clients."""
     clients = materialize(with_model_features(sample.clients, panel), "behavioural-sample")
-    prepared, features = sample.preparation.numeric.apply(clients), sample.preparation.features(MODEL_FEATURES)
+    prepared, features = sample.preparation.apply(clients), sample.preparation.features(MODEL_FEATURES)
     application_only = dataclasses.replace(ON_TRAINING_CLIENTS, without=MODEL_FEATURES)
     full, plain = fit_logistic(prepared, features, training_cell(), [ON_TRAINING_CLIENTS, application_only])
     rivals = {"with payment history": full.pd(features), "without payment history": plain.pd(features)}

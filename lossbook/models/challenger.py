@@ -17,14 +17,13 @@ def score_with_challenger(sample: DevelopmentSample, trees: int = 60, depth: int
 
     Beside the features, the trees see the logistic model's probability, which frees their splits for what that
     model cannot express. They regress on the 0/1 outcome and so predict default rates without further calibration.
-    All trees grow a level in the same pass, where boosting would need passes per tree.
+    All trees grow a level in the same pass, where boosting would need passes per tree. A category is one input,
+    however many levels it has: the effect of the client's level in the logistic model.
     """
-    features = sample.preparation.features()
-    clients = (
-        sample.prepared()
-        .withColumn("logistic_pd", PdModel.train(sample).fit.pd(features))
-        .withColumn("vector", array_to_vector(F.array("logistic_pd", *features.values())))
-    )
+    features, logistic = sample.preparation.features(), PdModel.train(sample).fit
+    inputs = F.array("logistic_pd", *features.numeric.values(), *logistic.level_effects(features))
+    clients = sample.prepared().withColumn("logistic_pd", logistic.pd(features))
+    clients = clients.withColumn("vector", array_to_vector(inputs))
     forest = RandomForestRegressor(
         featuresCol="vector",
         labelCol="target",

@@ -5,10 +5,15 @@ A fit minimises half the squared coefficients of the standardised features, inte
 affordable: tasks add up gradients and Hessians, and about five passes reach the minimum for which MLlib's
 L-BFGS needs some 25. The fits of a cross-validation, or of all segments, share those passes too.
 
+Indicators are sparse, so that dirty category text can bring any number of them. The Hessian is full only for the
+core: the numeric features, the commonest indicators and the intercept. Of the others it has the diagonal, and
+L-BFGS updates make up for what that leaves out. A pass costs as much per client however many levels there are.
+
 The clients are divided into numbered cells, such as folds or segments, and each fit names the cells it learns from.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -17,16 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import sigmoid
+from lossbook.functions.numeric import constant, sigmoid
 from lossbook.models.scaling import CellMoments
+from lossbook.operators.features import Features
 from lossbook.operators.frames import local_frame
 from lossbook.session import cached
 
 LOSS_FACTOR = 0.1
-MAX_PASSES = 100
+MAX_PASSES = 300
+CORE_INDICATORS = 64
 
 # Newton steps shrink quadratically, so the error left after a step this small is about its square.
 _LAST_STEP = 1e-3
+_LAST_STEP_WITHOUT_FULL_HESSIAN = 1e-5
+# A rare indicator's small step is a large one in its clients' log-odds. Below this scale, steps are measured so.
+_RARE_SCALE = 1 / 30
+_REMEMBERED_STEPS = 30
 # The most numbers that one pass may return; further fits wait for a pass of their own.
 _MAX_SUMS = 4_000_000
 
@@ -57,111 +68,148 @@ class LogisticFit:
         slopes = np.divide(self.coefficients, self.scales)
         return float(self.intercept - slopes @ self.means), slopes.tolist()
 
-    def pd(self, features: Mapping[str, Column]) -> Column:
+    def level_effects(self, features: Features) -> list[Column]:
+        """What a client's level in each category column adds to the log-odds."""
+        return _level_effects(features, constant(self.unscaled()[1], "array<double>"))
+
+    def pd(self, features: Features) -> Column:
         """The probability of default, from features that are not standardised."""
         offset, slopes = self.unscaled()
-        terms = [features[name] * slope for name, slope in zip(self.features, slopes) if slope]
-        return sigmoid(_balanced_sum([F.lit(offset), *terms]))
+        terms = [value * slope for value, slope in zip(features.numeric.values(), slopes) if slope]
+        return sigmoid(sum([*terms, *self.level_effects(features)], F.lit(offset)))
 
 
-def fit_logistic(
-    clients: DataFrame, features: Mapping[str, Column], cell: Column, requests: Sequence[FitRequest]
-) -> list[LogisticFit]:
+def fit_logistic(clients: DataFrame, features: Features, cell: Column, requests: Sequence[FitRequest]) -> list[LogisticFit]:
     """Fit every request against ``target``. Features must not be null; clients with a null cell are left out."""
     design = clients.select(
-        cell.cast("int").alias("cell"), "target", F.array(*features.values()).cast("array<double>").alias("features")
+        cell.cast("int").alias("cell"),
+        "target",
+        F.array(*features.numeric.values()).cast("array<double>").alias("features"),
+        F.array(*[F.coalesce(index, F.lit(-1)) for index in features.active]).cast("array<int>").alias("active"),
     ).where(F.col("cell").isNotNull())
     with cached(design):
-        moments = CellMoments.measure(design)
-        searches = [_NewtonSearch(request, list(features), moments) for request in requests]
+        moments = CellMoments.measure(design, len(features.indicators))
+        searches = [_NewtonSearch(request, features, moments) for request in requests]
         for _ in range(MAX_PASSES):
             unfinished = [search for search in searches if not search.finished]
             if not unfinished:
                 return [search.fit() for search in searches]
-            for group in batched(unfinished, max(1, _MAX_SUMS // (len(features) + 2) ** 2)):
+            for group in batched(unfinished, max(1, _MAX_SUMS // searches[0].sum_count)):
                 for search, sums in zip(group, _loss_sums(design, group)):
                     search.advance(sums)
     raise RuntimeError(f"The logistic regression has not converged after {MAX_PASSES} passes")
 
 
-def pd_under_chosen_fit(
-    clients: DataFrame, features: Mapping[str, Column], fits: Sequence[LogisticFit], choice: Column
-) -> DataFrame:
+def pd_under_chosen_fit(clients: DataFrame, features: Features, fits: Sequence[LogisticFit], choice: Column) -> DataFrame:
     """Add each client's ``pd`` under the fit whose place in ``fits`` is ``choice``.
 
     The coefficients are joined as a table with one row per fit, so the plan does not grow with their number.
     """
     rows = [(number, *fit.unscaled()) for number, fit in enumerate(fits)]
     table = local_frame(clients.sparkSession, rows, "fit_number int, fit_offset double, slopes array<double>")
-    terms = [features[name] * F.expr(f"slopes[{place}]") for place, name in enumerate(fits[0].features)]
-    pd = sigmoid(_balanced_sum([F.col("fit_offset"), *terms]))
+    terms = [value * F.expr(f"slopes[{place}]") for place, value in enumerate(features.numeric.values())]
+    pd = sigmoid(sum([*terms, *_level_effects(features, F.col("slopes"))], F.col("fit_offset")))
     return clients.join(F.broadcast(table), choice == F.col("fit_number")).withColumn("pd", pd).drop(*table.columns)
 
 
+def _level_effects(features: Features, slopes: Column) -> list[Column]:
+    return [F.coalesce(F.get(slopes, index + len(features.numeric)), F.lit(0.0)) for index in features.active]
+
+
 class _NewtonSearch:
     """One fit on its way to the minimum. ``point`` holds the coefficients and, last, the intercept."""
 
-    def __init__(self, request: FitRequest, features: list[str], moments: CellMoments) -> None:
-        self.features, self.cells = features, list(request.cells)
+    def __init__(self, request: FitRequest, features: Features, moments: CellMoments) -> None:
+        self.features, self.cells = features.names, list(request.cells)
         self.class_sizes = moments.class_sizes(self.cells)
         if not all(self.class_sizes):
             raise ValueError(f"Cannot fit a default model: no training client has target {self.class_sizes.index(0)}")
         self.means, self.scales = moments.scaling(self.cells)
-        self.factors = np.array([name not in request.without for name in features]) / self.scales
+        self.factors = np.array([name not in request.without for name in self.features]) / self.scales
         balance = sum(self.class_sizes) / (2 * np.array(self.class_sizes)) if request.balanced else np.ones(2)
         self.class_weights = request.loss_factor * balance
+
+        numeric, size = len(features.numeric), len(self.features)
+        commonest_first = numeric + np.argsort(-self.means[numeric:], kind="stable")
+        self.core = np.concatenate([np.arange(numeric), commonest_first[:CORE_INDICATORS], [size]])
+        self.rest = commonest_first[CORE_INDICATORS:]
+        self.sum_count = 1 + (size + 1) + len(self.rest) + len(self.core) ** 2
+
         goods, bads = self.class_weights * self.class_sizes
-        self.point = np.append(np.zeros(len(features)), np.log(bads / goods))
-        self.step, self.objective, self.finished = np.zeros_like(self.point), np.inf, False
+        self.point = np.append(np.zeros(size), np.log(bads / goods))
+        self.step, self.gradient, self.objective, self.finished = None, None, np.inf, False
+        self.history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS if len(self.rest) else 0)
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step from the loss, gradient and Hessian at ``point``, or halve one that went too far."""
-        size = len(self.point)
-        penalised = np.append(np.ones(size - 1), 0.0)
-        objective = sums[0] + penalised @ self.point**2 / 2
+        penalised = np.append(np.ones(len(self.features)), 0.0)
+        (loss,), gradient, diagonal, hessian = np.split(sums, np.cumsum([1, len(self.point), len(self.rest)]))
+        objective = loss + penalised @ self.point**2 / 2
         if objective > self.objective * (1 + 1e-12):
             self.step = self.step / 2
             self.point = self.point + self.step
             return
-        gradient = sums[1 : size + 1] + penalised * self.point
-        hessian = sums[size + 1 :].reshape(size, size) + np.diag(penalised)
-        self.step, self.objective = np.linalg.solve(hessian, gradient), objective
+        gradient = gradient + penalised * self.point
+        if self.step is not None:
+            self.history.append((self.step, self.gradient - gradient))
+        hessian = hessian.reshape(len(self.core), -1) + np.diag(penalised[self.core])
+        self.step, self.gradient, self.objective = self._solve(gradient, hessian, diagonal + 1), gradient, objective
         self.point = self.point - self.step
-        self.finished = np.abs(self.step).max() < _LAST_STEP
+        length = np.abs(self.step * np.append(np.maximum(_RARE_SCALE / self.scales, 1), 1)).max()
+        self.finished = length < (_LAST_STEP_WITHOUT_FULL_HESSIAN if len(self.rest) else _LAST_STEP)
 
     def fit(self) -> LogisticFit:
         *coefficients, intercept = self.point.tolist()
         means, scales = self.means.tolist(), self.scales.tolist()
         return LogisticFit(self.features, means, scales, coefficients, intercept, self.class_sizes)
 
+    def _solve(self, gradient: np.ndarray, hessian: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """The two-loop recursion of L-BFGS around the known part of the Hessian; without history, Newton's step."""
+        direction, shares = gradient.copy(), []
+        for step, change in reversed(self.history):
+            shares.append(step @ direction / (step @ change))
+            direction -= shares[-1] * change
+        direction[self.core] = np.linalg.solve(hessian, direction[self.core])
+        direction[self.rest] /= diagonal
+        for step, change in self.history:
+            direction += (shares.pop() - change @ direction / (step @ change)) * step
+        return direction
+
 
 def _loss_sums(design: DataFrame, searches: Sequence[_NewtonSearch]) -> np.ndarray:
-    """One pass: per search, a row with the weighted loss, its gradient and its flattened Hessian."""
-    settings = [(s.cells, s.means, s.factors, s.class_weights, s.point) for s in searches]
-    size = len(searches[0].point)
+    """One pass: per search, a row with the weighted loss, its gradient, the rest's diagonal and the core's Hessian."""
+    settings = [(s.cells, s.means, s.factors, s.class_weights, s.point, s.core[:-1], s.rest) for s in searches]
+    size, sum_count = len(searches[0].features), searches[0].sum_count
 
     # A closure over plain arrays is shipped by value, so executors need numpy and Arrow but not this package.
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(settings), 1 + size + size * size))
+        sums = np.zeros((len(settings), sum_count))
         for batch in batches:
             cell, target = batch["cell"].to_numpy(), batch["target"].to_numpy()
-            raw = batch["features"].flatten().to_numpy().reshape(len(batch), size - 1)
-            for total, (cells, means, factors, class_weights, point) in zip(sums, settings):
+            numeric, active = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("features", "active"))
+            places = np.where(active < 0, size, numeric.shape[1] + active)
+            for total, (cells, *model) in zip(sums, settings):
                 own = np.isin(cell, cells)
-                x, y = np.column_stack([(raw[own] - means) * factors, np.ones(own.sum())]), target[own]
-                z, weight = x @ point, class_weights[y]
-                softplus = np.logaddexp(0, z)
-                pd = np.exp(z - softplus)
-                root = x * np.sqrt(weight * pd * (1 - pd))[:, None]
-                loss, gradient, hessian = weight @ (softplus - y * z), (weight * (pd - y)) @ x, root.T @ root
-                total += np.concatenate([[loss], gradient, hessian.ravel()])
+                total += terms(numeric[own], places[own], target[own], *model)
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
-    totals = design.mapInArrow(add_up, "slot long, value double").groupBy("slot").agg(F.sum("value").alias("value"))
-    return totals.toArrow().sort_by("slot")["value"].to_numpy().reshape(len(searches), -1)
+    def terms(numeric, places, y, means, factors, class_weights, point, core, rest) -> np.ndarray:
+        """``places`` are the set indicators' places among the features; one past the last stands for none."""
 
+        def per_feature(amounts: np.ndarray) -> np.ndarray:
+            by_level = np.bincount(places.ravel(), np.repeat(amounts, places.shape[1]), size + 1)
+            return np.append(amounts @ numeric, by_level[numeric.shape[1] : size])
 
-def _balanced_sum(terms: Sequence[Column]) -> Column:
-    """The sum as a shallow tree; a chain of hundreds of additions would be too deep to analyse."""
-    middle = len(terms) // 2
-    return _balanced_sum(terms[:middle]) + _balanced_sum(terms[middle:]) if middle else terms[0]
+        slopes = point[:-1] * factors
+        z = point[-1] - slopes @ means + numeric @ slopes[: numeric.shape[1]] + np.append(slopes, 0)[places].sum(axis=1)
+        weight, softplus = class_weights[y], np.logaddexp(0, z)
+        pd = np.exp(z - softplus)
+        error, curvature = weight * (pd - y), weight * pd * (1 - pd)
+        gradient = np.append((per_feature(error) - means * error.sum()) * factors, error.sum())
+        diagonal = ((1 - 2 * means) * per_feature(curvature) + means**2 * curvature.sum()) * factors**2
+        raw = np.column_stack([numeric, (places[:, :, None] == core[numeric.shape[1] :]).any(axis=1)])
+        root = np.column_stack([(raw - means[core]) * factors[core], np.ones(len(y))]) * np.sqrt(curvature)[:, None]
+        return np.concatenate([[weight @ (softplus - y * z)], gradient, diagonal[rest], (root.T @ root).ravel()])
+
+    totals = design.mapInArrow(add_up, "slot long, value double").groupBy("slot").agg(F.sum("value").alias("value"))
+    return totals.toArrow().sort_by("slot")["value"].to_numpy().reshape(len(searches), -1)

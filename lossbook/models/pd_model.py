@@ -58,8 +58,8 @@ class DevelopmentSample:
         )
 
     def prepared(self) -> DataFrame:
-        """The clients with gaps filled and derived features added."""
-        return self.preparation.numeric.apply(self.clients)
+        """The clients with gaps filled, derived features added and levels looked up."""
+        return self.preparation.apply(self.clients)
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,9 @@ class PdModel:
         return cls(sample.preparation, fit)
 
     def score(self, applications: DataFrame) -> DataFrame:
-        """Prepare applications and add ``pd`` and ``score``. This is a projection, so it works on streams too."""
+        """Prepare applications and add ``pd`` and ``score``. It needs no shuffle and works on streams too."""
         pd = self.fit.pd(self.preparation.features(self.extra_features))
-        prepared = self.preparation.numeric.apply(applications)
+        prepared = self.preparation.apply(applications)
         return prepared.withColumn("pd", pd).withColumn("score", score_points(F.col("pd")))
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:

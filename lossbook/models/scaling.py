@@ -25,13 +25,17 @@ class CellMoments:
     """Moments of each feature in each cell of clients, from which those of any set of cells follow."""
 
     table: pandas.DataFrame
+    indicators: pandas.DataFrame
+    indicator_count: int
 
     @classmethod
-    def measure(cls, design: DataFrame) -> Self:
-        """One pass over rows with ``cell``, ``target`` and an array of ``features``."""
+    def measure(cls, design: DataFrame, indicator_count: int) -> Self:
+        """One pass over rows with ``cell``, ``target``, numeric ``features`` and their ``active`` indicators, or -1."""
+        values = F.posexplode(F.concat("features", F.col("active").cast("array<double>"))).alias("feature", "value")
+        indicator = F.when(F.col("feature") >= F.col("numeric"), F.col("value")).alias("indicator")
         moments = (
-            design.select("cell", "target", F.posexplode("features").alias("feature", "value"))
-            .groupBy("cell", "feature")
+            design.select("cell", "target", F.size("features").alias("numeric"), values)
+            .groupBy("cell", "feature", indicator)
             .agg(
                 F.count("*").alias("clients"),
                 F.sum("target").alias("bads"),
@@ -41,7 +45,8 @@ class CellMoments:
                 F.max("value").alias("highest"),
             )
         )
-        return cls(moments.toArrow().to_pandas())
+        table = moments.toArrow().to_pandas()
+        return cls(table[table["indicator"].isna()], table[table["indicator"] >= 0], indicator_count)
 
     def class_sizes(self, cells: Collection[int]) -> list[int]:
         """The clients with target 0 and with target 1."""
@@ -57,4 +62,8 @@ class CellMoments:
         means = np.average(averages, axis=0, weights=clients)
         deviations = np.sqrt(np.average(variances + (averages - means) ** 2, axis=0, weights=clients))
         constant = lowest.min(axis=0) == highest.max(axis=0)
-        return np.where(constant, lowest[0], means), np.where(constant, 1.0, deviations)
+        counts = self.indicators[self.indicators["cell"].isin(cells)]
+        shares = np.bincount(counts["indicator"].astype(int), counts["clients"], self.indicator_count) / clients[:, 0].sum()
+        means, deviations = np.where(constant, lowest[0], means), np.where(constant, 0.0, deviations)
+        deviations = np.append(deviations, np.sqrt(shares * (1 - shares)))
+        return np.append(means, shares), np.where(deviations > 0, deviations, 1.0)

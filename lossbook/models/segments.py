@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from lossbook.models.logistic import FitRequest, fit_logistic, pd_under_chosen_fit
 from lossbook.models.pd_model import DevelopmentSample
-from lossbook.operators.features import MAX_LEVELS
-from lossbook.operators.frames import collect_bounded
 from lossbook.operators.splits import SPLIT, TRAIN
 
 MIN_CLASS_SIZE = 30
@@ -25,8 +23,7 @@ def score_by_segment(
     clients, features, is_training = sample.prepared(), sample.preparation.features(), F.col(SPLIT) == TRAIN
     smaller_class = F.least(F.count_if(F.col("target") == 0), F.count_if(F.col("target") == 1))
     sizes = clients.where(is_training & F.isnotnull(column)).groupBy(column).agg(smaller_class.alias("size"))
-    large = collect_bounded(sizes.where(F.col("size") >= min_class_size), MAX_LEVELS, "segments")
-    segments = sorted(row[column] for row in large)
+    segments = sorted(row[column] for row in sizes.where(F.col("size") >= min_class_size).collect())
 
     number = F.coalesce(F.array_position(F.lit(segments).cast("array<string>"), F.col(column)), F.lit(_POOLED))
     every_number = range(len(segments) + 1)

@@ -2,11 +2,11 @@
 
 Each input is cut into bins along which risk only rises or only falls. A logistic regression on the bins' weights
 of evidence then gives every bin whole points, and a client's score is their sum. Spark counts the classes in
-fine bins; only those counts, a few hundred rows, are collected to be merged.
+fine bins; only those counts, a few thousand rows at most, are collected to be merged.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lossbook.functions.numeric import array_total, bin_number, constant, sigmoid
 from lossbook.models.logistic import FitRequest, fit_logistic
 from lossbook.operators.evidence import NULL_BIN, SMOOTHING, class_counts_by_bin
-from lossbook.operators.features import MAX_LEVELS
-from lossbook.operators.frames import collect_bounded, local_frame
+from lossbook.operators.features import Features
+from lossbook.operators.frames import local_frame
 from lossbook.operators.quantiles import quantile_edges
 from lossbook.session import concurrently
 from lossbook.sources.schemas import CATEGORY_INPUTS, NUMERIC_INPUTS
@@ -25,6 +25,11 @@ from lossbook.sources.schemas import CATEGORY_INPUTS, NUMERIC_INPUTS
 FINE_BINS = 20
 MIN_BIN_SHARE = 0.05
 MIN_INFORMATION_VALUE = 0.02
+# The default rate of a rarer level says nothing, so it is binned like an unknown one.
+MIN_LEVEL_SHARE = 0.001
+
+# A positive number of days employed is no tenure, but marks a client without a job.
+TENURE, NO_JOB = "days_employed", "no job"
 
 # The scale: 600 points stand for 50 goods per bad, and every 40 points double those odds.
 ANCHOR_POINTS = 600
@@ -57,7 +62,10 @@ class Bin(NamedTuple):
 
 @dataclass(frozen=True)
 class Characteristic:
-    """One input of the scorecard. The first bin takes nulls and unknown levels; the others are in order."""
+    """One input of the scorecard. The first bin takes nulls and rare or unknown levels; the others are in order.
+
+    Job tenure has one more bin at the end, outside that order, for clients without a job.
+    """
 
     name: str
     is_numeric: bool
@@ -65,10 +73,10 @@ class Characteristic:
     points: Sequence[int] = ()
 
     @classmethod
-    def from_fine_bins(cls, name: str, is_numeric: bool, missing: Bin, fine: Sequence[Bin]) -> Self:
+    def from_fine_bins(cls, name: str, is_numeric: bool, missing: Bin, fine: Sequence[Bin], *apart: Bin) -> Self:
         """Merge fine bins into monotone ones, in the direction that keeps more information."""
-        min_size = MIN_BIN_SHARE * sum(each.size for each in (missing, *fine))
-        candidates = [cls(name, is_numeric, [missing, *_monotone(fine, sign, min_size)]) for sign in (1, -1)]
+        min_size = MIN_BIN_SHARE * sum(each.size for each in (missing, *fine, *apart))
+        candidates = [cls(name, is_numeric, [missing, *_monotone(fine, sign, min_size), *apart]) for sign in (1, -1)]
         return max(candidates, key=cls.information_value)
 
     def weights(self) -> list[float]:
@@ -85,20 +93,23 @@ class Characteristic:
     def labels(self) -> list[str]:
         """What each bin holds, in words."""
         if not self.is_numeric:
-            return ["missing or unknown", *[" | ".join(each.members) for each in self.bins[1:]]]
-        ends = [-math.inf, *self._edges(), math.inf]
-        return ["missing", *[f"over {low} up to {high}" for low, high in zip(ends, ends[1:])]]
+            return ["missing, rare or unknown", *[" | ".join(each.members) for each in self.bins[1:]]]
+        ends = [-math.inf, *self._edges(), 0.0 if self.name == TENURE else math.inf]
+        ranges = [f"over {low} up to {high}" for low, high in zip(ends, ends[1:])]
+        return ["missing", *ranges, NO_JOB] if self.name == TENURE else ["missing", *ranges]
 
     def look_up(self, per_bin: Sequence[float]) -> Column:
         """The entry of ``per_bin`` that belongs to a row's bin."""
-        if self.is_numeric:
+        if self.name == TENURE:
+            numbers = [F.when(_has_no_job(), len(self.bins) - 1), bin_number(self.name, self._edges()) + 1]
+        elif self.is_numeric:
             numbers = [bin_number(self.name, self._edges()) + 1]
         else:
             numbers = [F.when(F.col(self.name).isin(*each.members), n) for n, each in enumerate(self.bins) if n]
         return F.get(constant(per_bin, "array<double>"), F.coalesce(*numbers, F.lit(NULL_BIN)))
 
     def _edges(self) -> list[float]:
-        return [each.members[-1] for each in self.bins[1:-1]]
+        return [each.members[-1] for each in self.bins[1 : -2 if self.name == TENURE else -1]]
 
     def _class_sizes(self) -> tuple[int, int]:
         goods, bads = sum(each.goods for each in self.bins), sum(each.bads for each in self.bins)
@@ -128,7 +139,7 @@ class WoeScorecard:
         )
         kept = [each for each in (*numeric, *categorical) if each.information_value() >= MIN_INFORMATION_VALUE]
         while kept:
-            evidence = {each.name: each.look_up(each.weights()) for each in kept}
+            evidence = Features({each.name: each.look_up(each.weights()) for each in kept})
             (fit,) = fit_logistic(training, evidence, F.lit(0), [FitRequest([0], balanced=False)])
             offset, slopes = fit.unscaled()
             if max(slopes) < 0:
@@ -178,27 +189,39 @@ def _monotone(fine: Sequence[Bin], sign: int, min_size: float) -> list[Bin]:
     return pooled
 
 
+def _has_no_job() -> Column:
+    return F.col(TENURE) > 0
+
+
 def _numeric_characteristics(training: DataFrame) -> list[Characteristic]:
-    counts = class_counts_by_bin(training, quantile_edges(training, NUMERIC_INPUTS, FINE_BINS))
-    fine = _collect_bins(counts.withColumnRenamed("max_value", "member"), len(NUMERIC_INPUTS) * (FINE_BINS + 1))
-    return [Characteristic.from_fine_bins(name, True, missing, bins) for name, (missing, bins) in fine.items()]
+    clients = training.withColumns({TENURE: F.when(~_has_no_job(), F.col(TENURE)), NO_JOB: F.when(_has_no_job(), 1)})
+    counts = class_counts_by_bin(clients, quantile_edges(clients, NUMERIC_INPUTS, FINE_BINS) | {NO_JOB: []})
+    fine = _collect_bins(counts.withColumnRenamed("max_value", "member"))
+    _, (jobless,) = fine.pop(NO_JOB, (None, [Bin((), 0, 0)]))
+    if TENURE in fine:
+        no_tenure, ranges = fine[TENURE]
+        fine[TENURE] = Bin((), no_tenure.goods - jobless.goods, no_tenure.bads - jobless.bads), ranges, jobless
+    return [Characteristic.from_fine_bins(name, True, *bins) for name, bins in fine.items()]
 
 
 def _category_characteristics(training: DataFrame) -> list[Characteristic]:
+    is_common = F.col("goods") + F.col("bads") >= MIN_LEVEL_SHARE * training.count()
     counts = (
-        training.unpivot("target", list(CATEGORY_INPUTS), "feature", "member")
-        .groupBy("feature", "member")
+        training.unpivot("target", list(CATEGORY_INPUTS), "feature", "level")
+        .groupBy("feature", "level")
         .agg(F.count_if(F.col("target") == 0).alias("goods"), F.count_if(F.col("target") == 1).alias("bads"))
+        .groupBy("feature", F.when(is_common, F.col("level")).alias("member"))
+        .agg(F.sum("goods").alias("goods"), F.sum("bads").alias("bads"))
     )
     return [
         Characteristic.from_fine_bins(name, False, missing, sorted(bins, key=lambda each: each.odds))
-        for name, (missing, bins) in _collect_bins(counts, MAX_LEVELS).items()
+        for name, (missing, bins) in _collect_bins(counts).items()
     ]
 
 
-def _collect_bins(counts: DataFrame, limit: int) -> Mapping[str, tuple[Bin, list[Bin]]]:
+def _collect_bins(counts: DataFrame) -> dict[str, tuple]:
     """Per feature that has values: the bin of its nulls, and its other bins in order of their member."""
-    rows = collect_bounded(counts, limit, "bins")
+    rows = counts.collect()
     missing = {row.feature: Bin((), row.goods, row.bads) for row in rows if row.member is None}
     features: dict[str, tuple[Bin, list[Bin]]] = {}
     for row in sorted((row for row in rows if row.member is not None), key=lambda row: (row.feature, row.member)):

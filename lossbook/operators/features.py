@@ -1,22 +1,24 @@
 """Turning application columns into model features: filling gaps, deriving ratios and encoding categories.
 
 What is learned from a table (medians and levels) is kept as plain values, so that it can be stored with a model
-and applied to new applications as column expressions.
+and applied to new applications.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import years_since
-from lossbook.functions.numeric import constant
-from lossbook.operators.frames import collect_bounded
+from lossbook.operators.frames import local_frame
 from lossbook.operators.quantiles import exact_medians
+from lossbook.operators.ranking import SHARD, with_running_totals
 from lossbook.session import concurrently
 from lossbook.sources.schemas import CATEGORY_INPUTS, CLIENT, NUMERIC_INPUTS
+from lossbook.sources.workspace import materialize
 
 DERIVED_FEATURES = ("credit_income_ratio", "age_years", "years_employed")
 DERIVED_FROM = ("amt_credit", "amt_income_total", "days_birth", "days_employed")
@@ -24,8 +26,6 @@ DERIVED_FROM = ("amt_credit", "amt_income_total", "days_birth", "days_employed")
 REPLACED_INPUTS = ("amt_credit", "days_birth", "days_employed")
 NUMERIC_FEATURES = (*[name for name in NUMERIC_INPUTS if name not in REPLACED_INPUTS], *DERIVED_FEATURES)
 
-MAX_LEVELS = 1_000
-
 Medians = Mapping[str, float | None]
 Levels = Mapping[str, Sequence[str]]
 
@@ -68,6 +68,50 @@ class NumericPreparation:
         )
 
 
+def category_levels(applications: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each exact, non-null ``level`` with the ``place`` of its column, from one pass."""
+    return applications.select(F.posexplode(F.array(*columns)).alias("place", "level")).dropna().distinct()
+
+
+def one_hot(applications: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS) -> DataFrame:
+    """One row per client and indicator. Levels may differ only in case, so they would make poor column names.
+
+    Each column's first level in code-point order is dropped. The levels stay in a table, however many there are.
+    """
+    ordered = category_levels(applications, columns).repartitionByRange("place", "level")
+    sharded = materialize(ordered.withColumns({SHARD: F.spark_partition_id(), "one": F.lit(1)}), "category-levels")
+    counts = sharded.agg(*[F.count_if(F.col("place") == place) for place in range(len(columns))]).first()
+    *offsets, total = accumulate((max(count - 1, 0) for count in counts), initial=0)
+    ranked = with_running_totals(sharded, ["level"], ["one"], ["place"]).where("one_through > 1")
+    features = ranked.select(
+        (F.get(F.lit(offsets), "place") + F.col("one_through") - 2).cast("int").alias("feature_index"),
+        F.concat_ws("_", F.get(F.lit(list(columns)), "place"), "level").alias("feature"),
+        "place",
+        "level",
+    )
+    every_index = F.posexplode(F.array_repeat(F.lit(0), total)).alias("feature_index", "zero")
+    clients = applications.select(CLIENT, F.array(*columns).alias("own_levels"), every_index)
+    return clients.join(features, "feature_index").selectExpr(
+        CLIENT, "feature", "feature_index", "int(own_levels[place] <=> level) AS indicator"
+    )
+
+
+@dataclass(frozen=True)
+class Features:
+    """A model's inputs: ``numeric`` expressions by name, followed by any number of named 0/1 ``indicators``.
+
+    Each category column sets at most one indicator. ``active`` has its index for each column, or null.
+    """
+
+    numeric: Mapping[str, Column]
+    indicators: Sequence[str] = ()
+    active: Sequence[Column] = ()
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.numeric, *self.indicators]
+
+
 @dataclass(frozen=True)
 class CategoryEncoding:
     """Each category column's exact levels in code-point order. The first is the baseline and gets no indicator."""
@@ -76,37 +120,32 @@ class CategoryEncoding:
 
     @classmethod
     def learn(cls, applications: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS) -> Self:
-        """Find the levels of all columns in one pass. Fails for free text, which indicators do not suit."""
-        present = applications.unpivot([], list(columns), "column", "level").dropna().distinct()
-        found = collect_bounded(present, MAX_LEVELS, "category levels")
-        return cls({column: sorted(row.level for row in found if row.column == column) for column in columns})
-
-    def indicators(self) -> dict[str, Column]:
-        """A 0/1 expression for each feature, named <column>_<level>. Nulls and unknown levels give all zeros."""
-        return {
-            f"{column}_{level}": F.col(column).eqNullSafe(level).cast("int")
-            for column, levels in self.levels.items()
-            for level in levels[1:]
-        }
+        """Collect the levels for a model, which has a coefficient for each of them."""
+        levels = {column: [] for column in columns}
+        for place, level in sorted(zip(*category_levels(applications, columns).toArrow().to_pydict().values())):
+            levels[columns[place]].append(level)
+        return cls(levels)
+
+    def apply(self, applications: DataFrame) -> DataFrame:
+        """Add ``<column>_index``: the index of the level's indicator, -1 for the baseline, and else null."""
+        indices = count()
+        for column, levels in self.levels.items():
+            rows = [(level, next(indices) if place else -1) for place, level in enumerate(levels)]
+            known = local_frame(applications.sparkSession, rows, f"known_level string, {column}_index int")
+            applications = applications.join(F.broadcast(known), F.col(column) == known.known_level, "left")
+            applications = applications.drop("known_level")
+        return applications
+
+    def features(self, numeric: Mapping[str, Column]) -> Features:
+        """Numeric features with the indicators, named <column>_<level>. Nulls and unknown levels set none."""
+        names = [f"{column}_{level}" for column, levels in self.levels.items() for level in levels[1:]]
+        return Features(numeric, names, [F.nullif(F.col(f"{column}_index"), F.lit(-1)) for column in self.levels])
 
     def unknown_levels(self) -> Column:
         """How many of a row's categories have a value that was not there to be learned."""
-        unknown = [F.isnotnull(column) & ~F.col(column).isin(list(levels)) for column, levels in self.levels.items()]
+        unknown = [F.isnotnull(column) & F.isnull(f"{column}_index") for column in self.levels]
         return sum((flag.cast("int") for flag in unknown), F.lit(0))
 
-    def long_form(self, applications: DataFrame) -> DataFrame:
-        """One row per client and indicator. Levels may differ only in case, so they make poor column names."""
-        features = [
-            {"feature": f"{column}_{level}", "place": place, "level": level}
-            for place, (column, levels) in enumerate(self.levels.items())
-            for level in levels[1:]
-        ]
-        listed = F.posexplode(constant(features, "array<struct<feature: string, place: int, level: string>>"))
-        clients = applications.select(CLIENT, F.array(*self.levels).alias("own_levels"))
-        return clients.select("*", listed.alias("feature_index", "listed")).selectExpr(
-            CLIENT, "listed.feature", "feature_index", "int(own_levels[listed.place] <=> listed.level) AS indicator"
-        )
-
 
 @dataclass(frozen=True)
 class Preparation:
@@ -126,13 +165,17 @@ class Preparation:
             )
         )
 
-    def features(self, extra: Sequence[str] = ()) -> dict[str, Column]:
-        """The features by name, as expressions over rows that went through ``numeric.apply``.
+    def apply(self, applications: DataFrame) -> DataFrame:
+        """Fill the gaps, derive the further features and look up the levels."""
+        return self.categories.apply(self.numeric.apply(applications))
+
+    def features(self, extra: Sequence[str] = ()) -> Features:
+        """The features of rows that went through ``apply``.
 
         An input that had no value to learn from is constant 0, and so gets no weight in a model.
         """
         numeric = {name: F.expr(f"coalesce({name}, 0D)") for name in (*NUMERIC_FEATURES, *extra)}
-        return numeric | self.categories.indicators()
+        return self.categories.features(numeric)
 
 
 def _credit_income_ratio() -> Column:

@@ -1,7 +1,7 @@
 """Scoring with the hand-set scorecards.
 
-The terms are few, so each scorecard becomes one column expression. Scoring then needs no join or shuffle and
-reads only the columns that carry a weight.
+The terms are a list that people maintain. Those on the same column add up, so each scorecard becomes one short
+column expression. Scoring then needs no join or shuffle and reads only the columns that carry a weight.
 """
 
 from collections import defaultdict
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lossbook.functions.numeric import sigmoid, sql_double
-from lossbook.operators.frames import collect_bounded, one_row_each
+from lossbook.operators.frames import one_row_each
 from lossbook.sources.schemas import APPLICATIONS
 
 CHAMPION, CHALLENGER, LEGACY = "champion", "challenger", "legacy"
-MAX_TERMS = 10_000
 
 _NUMERIC_COLUMNS = frozenset(field.name for field in APPLICATIONS if isinstance(field.dataType, NumericType))
 
@@ -41,7 +40,7 @@ class Scorecards:
     def read(cls, scorecard_terms: DataFrame) -> Self:
         """Load the term table. Terms are summed in ``term_id`` order, so scores are reproducible to the last bit."""
         terms = defaultdict(list)
-        for row in sorted(collect_bounded(scorecard_terms, MAX_TERMS, "scorecard terms"), key=lambda row: row.term_id):
+        for row in sorted(scorecard_terms.collect(), key=lambda row: row.term_id):
             terms[row.model_name].append(Term(row.feature, row.weight, row.fill_value))
         return cls(dict(terms))
 
@@ -50,13 +49,13 @@ class Scorecards:
         if name not in self.terms:
             raise ValueError(f"There is no scorecard named {name!r}; found {sorted(self.terms)}")
         available = _NUMERIC_COLUMNS.intersection(applications.columns)
-
-        def weighted(term: Term) -> str:
-            fill = sql_double(term.fill_value)
-            value = f"coalesce(double({term.feature}), {fill})" if term.feature in available else fill
-            return f"{sql_double(term.weight)} * {value}"
-
-        return F.expr(" + ".join(map(weighted, self.terms[name])))
+        weights, fills = defaultdict(float), defaultdict(float)
+        for term in self.terms[name]:
+            column = term.feature if term.feature in available else "NULL"
+            weights[column] += term.weight
+            fills[column] += term.weight * term.fill_value
+        weighted = [f"coalesce({sql_double(weights[c])} * double({c}), {sql_double(fills[c])})" for c in weights]
+        return F.expr(" + ".join(weighted))
 
     def pd(self, applications: DataFrame, name: str = CHAMPION) -> Column:
         """The default probability of each row of ``applications`` under one scorecard."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.models.pd_model import DevelopmentSample
 from lossbook.models.scaling import standardize
 from lossbook.operators import profiling, splits, stability
 from lossbook.operators.evidence import information_values
@@ -10,15 +9,17 @@ from lossbook.operators.features import (
     DERIVED_FEATURES,
     DERIVED_FROM,
     NUMERIC_FEATURES,
-    CategoryEncoding,
     NumericPreparation,
     fill_gaps,
     model_inputs,
+    one_hot,
 )
 from lossbook.operators.feeds import VERSION_ORDER, latest_versions
 from lossbook.operators.quantiles import exact_medians
+from lossbook.session import concurrently
 from lossbook.sources.inputs import Inputs
 from lossbook.sources.schemas import CLIENT, NUMERIC_INPUTS
+from lossbook.sources.workspace import materialize
 
 
 def model_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +63,7 @@ def feature_engineering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn education, family status and income type into 0/1 indicators, dropping each column's first level."""
-    applications = Inputs(spark, data_dir).applications()
-    return CategoryEncoding.learn(applications).long_form(applications)
+    return one_hot(Inputs(spark, data_dir).applications())
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +79,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the numeric model matrix, standardised with the statistics of the training clients only."""
-    clients = DevelopmentSample.draw(Inputs(spark, data_dir).applications()).prepared()
-    return standardize(clients, NUMERIC_FEATURES).select(CLIENT, splits.SPLIT, *NUMERIC_FEATURES)
+    inputs = Inputs(spark, data_dir).applications().select(CLIENT, "target", *NUMERIC_INPUTS)
+    clients, preparation = concurrently(
+        spark, lambda: materialize(splits.systematic_split(inputs), "split"), lambda: NumericPreparation.learn(inputs)
+    )
+    return standardize(preparation.apply(clients), NUMERIC_FEATURES).select(CLIENT, splits.SPLIT, *NUMERIC_FEATURES)

@@ -99,10 +99,12 @@ def model_matrix(applications: pandas.DataFrame, book: pandas.DataFrame) -> pand
     matrix = filled(applications).fillna({"credit_income_ratio": filled(book).credit_income_ratio.median()})
     matrix["age_years"] = -matrix.pop("days_birth") / 365
     matrix["years_employed"] = (-matrix.pop("days_employed")).clip(lower=0) / 365
-    for column in CATEGORY_INPUTS:
-        for level in sorted(book[column].dropna().unique())[1:]:
-            matrix[f"{column}_{level}"] = (applications[column] == level).astype(float)
-    return matrix.drop(columns="amt_credit")
+    indicators = {
+        f"{column}_{level}": (applications[column] == level).astype(float)
+        for column in CATEGORY_INPUTS
+        for level in sorted(book[column].dropna().unique())[1:]
+    }
+    return matrix.drop(columns="amt_credit").join(pandas.DataFrame(indicators))
 
 
 class Logistic:

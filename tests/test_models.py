@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from lossbook.models.logistic import FitRequest, fit_logistic
 from lossbook.models.pd_model import PdModel
+from lossbook.models.woe_scorecard import WoeScorecard
+from lossbook.operators.features import Features
 from lossbook.queries import modelling
 from lossbook.queries.history_sql import BEHAVIOURAL_FEATURES
 from lossbook.sources.inputs import MissingInputError
-from lossbook.sources.schemas import CATEGORY_INPUTS, CLIENT
+from lossbook.sources.schemas import APPLICATIONS, CATEGORY_INPUTS, CLIENT
 from tests import awkward_book
 from tests.brute_force import Logistic, auc, model_matrix, read_table, trained_pd, with_folds
-from tests.support import run_sql, write_tables
+from tests.support import frame, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -138,13 +140,34 @@ def test_points_card_is_monotone_and_covers_every_training_client(spark, awkward
     assert "ext_source_2" in set(card.feature)
     for _, bins in card.sort_values("bin").groupby("feature"):
         assert bins.goods.sum() + bins.bads.sum() == (clients.fold != 0).sum()
-        assert bins.woe[1:].is_monotonic_increasing or bins.woe[1:].is_monotonic_decreasing
+        ordered = bins.query("bin > 0 and bin_label != 'no job'").woe
+        assert ordered.is_monotonic_increasing or ordered.is_monotonic_decreasing
         assert bins.sort_values("woe").points.is_monotonic_increasing
 
 
+def test_clients_without_a_job_have_a_bin_and_points_of_their_own(spark):
+    bads_among_100 = {-3_000: 5, -1_000: 15, -100: 40, 365_243: 8, None: 20}
+    clients = [{"days_employed": days, "target": int(n < bads)} for days, bads in bads_among_100.items() for n in range(100)]
+    training = frame(spark, APPLICATIONS, clients)
+    scorecard = WoeScorecard.train(training)
+    card = {row.bin_label: row for row in scorecard.points_table(spark).collect()}
+    assert [(label, row.bads) for label, row in card.items()][1:] == [
+        ("missing", 20),
+        ("over -inf up to -3000.0", 5),
+        ("over -3000.0 up to -1000.0", 15),
+        ("over -1000.0 up to 0.0", 40),
+        ("no job", 8),
+    ]
+    assert card["no job"].woe == pytest.approx(np.log(92.5 / 8.5 * 88 / 412))
+    points = dict(scorecard.score(training).select("days_employed", "points").collect())
+    assert points[365_243] == scorecard.base_points + card["no job"].points
+    assert points[-3_000] > points[365_243] > points[-1_000] > points[None] > points[-100]
+
+
 def test_solver_agrees_with_mllib_on_separable_classes_with_an_outlier(spark):
     rows = spark.range(200).selectExpr("int(id >= 170) AS target", "id AS a", "if(id = 3, 1e9, sin(id)) AS b")
-    (fit,) = fit_logistic(rows, {name: F.col(name) for name in "ab"}, F.lit(0), [FitRequest([0], loss_factor=10.0)])
+    features = Features({name: F.col(name) for name in "ab"})
+    (fit,) = fit_logistic(rows, features, F.lit(0), [FitRequest([0], loss_factor=10.0)])
     scaled = [(F.col(name) - mean) / scale for name, mean, scale in zip("ab", fit.means, fit.scales)]
     weighted = rows.withColumns({"x": array_to_vector(F.array(*scaled)), "w": F.expr("100D / if(target = 1, 30, 170)")})
     learner = LogisticRegression(featuresCol="x", labelCol="target", weightCol="w", standardization=False, tol=1e-12)

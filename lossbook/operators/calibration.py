@@ -1,22 +1,27 @@
 """Whether default probabilities match observed default rates, and how to correct them where they do not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas
-from pyspark.ml.regression import IsotonicRegression
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.metrics import BRIER_LIMIT, TICKS_PER_UNIT, pd_ticks
 from lossbook.functions.numeric import sigmoid
 from lossbook.operators.ranking import with_positions
+from lossbook.operators.skew import salted_lookup
 from lossbook.sources.schemas import CLIENT
+from lossbook.sources.workspace import materialize
 
 # Log-odds are summarised in bins this narrow. Beyond the limit a probability is exactly 0 or 1 as a double.
 _BINS_PER_LOG_ODDS = 1024
 _LOG_ODDS_LIMIT = 1_000.0
 
+# The widths, in ticks of pd, of the shards that are pooled on their own at each level. The last covers all ticks.
+_SHARD_TICKS = (10**7, 32 * 10**7, 1024 * 10**7)
+
 
 def brier_score(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The mean squared error of the probabilities, beside their mean and the observed default rate."""
@@ -120,8 +125,40 @@ def level_calibration(clients: DataFrame) -> DataFrame:
 
 
 def monotone_calibration(scored: DataFrame) -> DataFrame:
-    """Add ``calibrated_pd``: the order-preserving map of ``pd`` that is closest to the outcomes."""
-    clients = scored.withColumn("pd", pd_ticks(F.col("pd")) / TICKS_PER_UNIT)
-    rates = clients.groupBy("pd").agg(F.avg("target").alias("rate"), F.count("*").alias("clients"))
-    regression = IsotonicRegression(featuresCol="pd", labelCol="rate", weightCol="clients")
-    return regression.fit(rates).setPredictionCol("calibrated_pd").transform(clients)
+    """Add ``calibrated_pd``: the order-preserving map of ``pd`` that is closest to the outcomes.
+
+    Neighbouring scores whose default rates do not rise are pooled, and the order of pooling does not matter. So
+    narrow shards are pooled first, and their blocks in ever wider ones. A shard's blocks have different rates, and
+    n clients cannot form more than about n ** (2/3) different fractions, so every level shrinks its input. The
+    blocks go back to the clients by joins; nothing is collected.
+    """
+    clients = scored.withColumn("tick", pd_ticks(F.col("pd"))).withColumn("pd", F.col("tick") / TICKS_PER_UNIT)
+    ticks = clients.groupBy("tick").agg(F.count("*").alias("clients"), F.sum("target").alias("defaults"))
+    blocks = ticks = materialize(ticks.dropna(), "score-counts")
+    for width in _SHARD_TICKS:
+        blocks = blocks.groupBy(F.expr(f"tick div {width}").alias("shard")).applyInArrow(_pooling(), ticks.schema)
+
+    # Each block is noted at its first tick and at the start of every further shard that it reaches into.
+    width = _SHARD_TICKS[0]
+    end = F.lead("tick", default=TICKS_PER_UNIT + 1).over(Window.orderBy("tick"))
+    reach = F.explode(F.expr(f"sequence(tick div {width}, (block_end - 1) div {width})")).alias("shard")
+    marks = blocks.withColumn("block_end", end).select("tick", reach, (F.col("defaults") / F.col("clients")).alias("rate"))
+    wanted = ticks.selectExpr("tick", f"tick div {width} AS shard", "double(NULL) AS rate")
+    latest_mark = F.last("rate", ignorenulls=True).over(Window.partitionBy("shard").orderBy("tick", F.isnull("rate")))
+    rates = marks.union(wanted).withColumn("calibrated_pd", latest_mark).where(F.isnull("rate"))
+    return salted_lookup(clients, rates.select("tick", "calibrated_pd"), "tick", CLIENT).drop("tick")
+
+
+def _pooling() -> Callable[[pa.Table], pa.Table]:
+    """Pool-adjacent-violators over one shard. As a closure it is shipped to the executors by value."""
+
+    def pool(shard: pa.Table) -> pa.Table:
+        shard, blocks = shard.select(["tick", "clients", "defaults"]).sort_by("tick"), []
+        for tick, clients, defaults in zip(*shard.to_pydict().values()):
+            while blocks and blocks[-1][2] * clients >= defaults * blocks[-1][1]:
+                tick, earlier_clients, earlier_defaults = blocks.pop()
+                clients, defaults = clients + earlier_clients, defaults + earlier_defaults
+            blocks.append((tick, clients, defaults))
+        return pa.table(list(zip(*blocks)), shard.schema)
+
+    return pool

@@ -16,7 +16,6 @@ from lossbook.functions.credit import (
     stage_from_pd,
     stage_or_performing,
 )
-from lossbook.operators.frames import MAX_MERGED_PARTS
 from lossbook.operators.staging import STAGE
 from lossbook.sources.schemas import CLIENT
 
@@ -76,29 +75,14 @@ def segment_subtotals(results: DataFrame) -> DataFrame:
 def top_clients(results: DataFrame, per_stage: int = 100) -> DataFrame:
     """The largest provisions of each stage, compared in whole cents, and their running share of the stage's.
 
-    Each stage is cut into slices by client. A slice passes on only its own leaders and its total, so the
-    book is read once and the final ranking sees ``per_stage`` rows per slice.
+    Ranking comes first and alone, so that each task passes on only its own ``per_stage`` leaders of a stage.
     """
-    slices = min(4 * int(results.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_MERGED_PARTS)
-    largest_first = [F.desc("rounded_ecl"), F.col(CLIENT)]
-    in_slice = Window.partitionBy("slice", STAGE).orderBy(*largest_first)
-    in_stage = Window.partitionBy(STAGE).orderBy(*largest_first)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    stage_total = F.sum(F.when(F.col("slice_rank") == 1, F.col("slice_ecl"))).over(in_stage.rowsBetween(*everything))
-    return (
-        results.withColumns({"rounded_ecl": F.round("ecl", 2), "slice": F.pmod(F.xxhash64(CLIENT), F.lit(slices))})
-        .withColumn("slice_rank", F.row_number().over(in_slice))
-        .withColumn("slice_ecl", F.sum("ecl").over(in_slice.rowsBetween(*everything)))
-        .where(F.col("slice_rank") <= per_stage)
-        .select(
-            F.col(STAGE).alias("stage"),
-            F.row_number().over(in_stage).alias("ecl_rank"),
-            CLIENT,
-            "ead",
-            "ecl",
-            F.try_divide(F.sum("ecl").over(in_stage), stage_total).alias("cumulative_share"),
-        )
-        .where(F.col("ecl_rank") <= per_stage)
+    largest_first = Window.partitionBy(STAGE).orderBy(F.round("ecl", 2).desc(), CLIENT)
+    leaders = results.withColumn("ecl_rank", F.row_number().over(largest_first)).where(F.col("ecl_rank") <= per_stage)
+    totals = results.groupBy(STAGE).agg(F.sum("ecl").alias("stage_ecl"))
+    share = F.try_divide(F.sum("ecl").over(Window.partitionBy(STAGE).orderBy("ecl_rank")), F.col("stage_ecl"))
+    return leaders.join(F.broadcast(totals), STAGE).select(
+        F.col(STAGE).alias("stage"), "ecl_rank", CLIENT, "ead", "ecl", share.alias("cumulative_share")
     )
 
 

@@ -1,6 +1,6 @@
 """Reproducible 80/20 splits of the clients, with exact quotas in each outcome class."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.frames import share_of_total
@@ -12,23 +12,21 @@ FOLDS = 5
 TEST_FOLD = 0
 SEED = 42
 
+_BITS_BEYOND_A_DOUBLE = 11
+
 
 def systematic_split(clients: DataFrame) -> DataFrame:
     """Deal each class into five folds in order of client id. Every fifth client, fold 0, is held out as test.
 
     Models use this split, as anyone can reproduce it from the table alone.
     """
-    return _dealt_into_folds(clients, F.lit(0))
+    return _dealt_into_folds(clients, with_positions(clients, CLIENT, groups=["target"]))
 
 
 def random_split(clients: DataFrame, seed: int = SEED) -> DataFrame:
-    """Like ``systematic_split``, but a seeded lot decides which client of every five is held out.
-
-    Drawing within each five spreads the test clients evenly over old and new ids, where a free draw only tends to.
-    """
-    five = F.expr(f"(position - 1) div {FOLDS}")
-    lot = F.pmod(F.xxhash64(F.lit(seed), "target", five), F.lit(FOLDS))
-    return _dealt_into_folds(clients, F.when((five + 1) * FOLDS <= F.col("group_size"), lot).otherwise(0))
+    """Like ``systematic_split``, but each class is dealt in the order of a seeded hash of the client id."""
+    lots = clients.withColumn("lot", F.shiftright(F.xxhash64(F.lit(seed), CLIENT), _BITS_BEYOND_A_DOUBLE))
+    return _dealt_into_folds(clients, with_positions(lots, "lot", CLIENT, groups=["target"]))
 
 
 def class_weights(clients: DataFrame) -> DataFrame:
@@ -43,8 +41,7 @@ def class_weights(clients: DataFrame) -> DataFrame:
     )
 
 
-def _dealt_into_folds(clients: DataFrame, shift: Column) -> DataFrame:
-    fold = ((F.col("position") + shift) % FOLDS).cast("int")
-    return with_positions(clients, CLIENT, groups=["target"]).select(
-        *clients.columns, fold.alias("fold"), F.when(fold == TEST_FOLD, TEST).otherwise(TRAIN).alias(SPLIT)
-    )
+def _dealt_into_folds(clients: DataFrame, positioned: DataFrame) -> DataFrame:
+    fold = (F.col("position") % FOLDS).cast("int")
+    split = F.when(fold == TEST_FOLD, TEST).otherwise(TRAIN)
+    return positioned.select(*clients.columns, fold.alias("fold"), split.alias(SPLIT))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import expected_loss
 from lossbook.functions.numeric import constant, sql_double
-from lossbook.operators.frames import collect_bounded
 from lossbook.operators.ranking import SHARD, with_running_totals, with_shards
 from lossbook.operators.staging import STAGE
 from lossbook.sources.schemas import CLIENT
@@ -22,7 +21,6 @@ from lossbook.sources.workspace import materialize
 # The standard stress test: scenario names and their factors on the default probability.
 STANDARD_SCENARIOS = {"Baseline": 1.0, "Mild Stress": 1.5, "Moderate Stress": 2.0, "Severe Stress": 3.0}
 REVERSE_STRESS_RISES_PCT = (25, 50, 100, 200)
-MAX_SCENARIOS = 10_000
 
 
 class Scenario(NamedTuple):
@@ -34,8 +32,8 @@ class Scenario(NamedTuple):
 
 
 def read_scenarios(stress_scenarios: DataFrame) -> list[Scenario]:
-    """Load the scenario list."""
-    rows = collect_bounded(stress_scenarios.select(*Scenario._fields), MAX_SCENARIOS, "stress scenarios")
+    """Load the scenario list, which people maintain and which does not grow with the book."""
+    rows = stress_scenarios.select(*Scenario._fields).collect()
     if not rows:
         raise ValueError("The scenario list is empty")
     return [Scenario(*row) for row in rows]
@@ -114,7 +112,7 @@ def reverse_stress_test(results: DataFrame, rises_pct: Sequence[int] = REVERSE_S
         # The slack lets a target that is exactly the highest possible provision count as reached.
         high_enough = capped_loss + slope / pd >= target * (1 - 1e-12)
         multiplier = F.max_by(F.try_divide(target - capped_loss, slope), F.when(high_enough, pd))
-        smallest = F.when(F.max("ecl_total") <= 0, 1.0).otherwise(multiplier)
+        smallest = F.when(F.zeroifnull(F.max("ecl_total")) <= 0, 1.0).otherwise(multiplier)
         return F.struct(F.lit(rise_pct).alias("ecl_rise_pct"), smallest.alias("pd_multiplier"))
 
     return corners.agg(F.array(*map(solution, rises_pct)).alias("solutions")).select(F.inline("solutions"))

@@ -73,7 +73,7 @@ def test_random_split_meets_quotas_in_every_class_and_range_of_ids(spark, tmp_pa
     held_out = split[SPLIT] == TEST
     assert sorted(split.sk_id_curr) == [client["sk_id_curr"] for client in clients]
     assert held_out.groupby(split.target).sum().tolist() == (split.groupby("target").size() // 5).tolist()
-    assert held_out.groupby((split.sk_id_curr - 2**40) // 501).mean().between(0.15, 0.25).all()
+    assert held_out.groupby((split.sk_id_curr - 2**40) // 501).mean().between(0.13, 0.27).all()
 
 
 def test_random_split_depends_on_the_seed_but_not_on_partitioning(spark):
@@ -83,6 +83,11 @@ def test_random_split_depends_on_the_seed_but_not_on_partitioning(spark):
     assert rows_of(random_split(clients, seed=1)) != first
 
 
+def test_highest_id_of_a_class_can_be_held_out(spark):
+    clients = spark.range(7).select(F.col("id").alias("sk_id_curr"), F.lit(0).alias("target"))
+    assert any((6, TEST) in rows_of(random_split(clients, seed), "sk_id_curr", SPLIT) for seed in range(40))
+
+
 def test_bounded_collect_fails_instead_of_cutting_short(spark):
     assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):

@@ -1,5 +1,8 @@
 """Approximations against exact figures, and statistics on degenerate books."""
 
+import re
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from lossbook.queries import features, history, scorecards
 from lossbook.queries.book_sql import SCORED
 from lossbook.sources.schemas import CLIENT
 from tests.brute_force import auc, isotonic, read_table
-from tests.support import rows_of, run_sql
+from tests.support import counting_work, physical_plan, rows_of, run_sql
 
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
@@ -76,6 +79,17 @@ def test_monotone_calibration_is_the_least_squares_fit(large_spark, awkward_dir)
     assert calibrated.calibrated_pd.tolist() == pytest.approx(isotonic(clients.pd, clients.target)[clients.pd].tolist())
 
 
+def test_steadily_rising_rates_are_kept_and_stay_on_the_executors(spark):
+    rates = sorted({Fraction(bads, size) for size in range(1, 120) for bads in range(size + 1)})
+    points = [(place / (len(rates) - 1), *rate.as_integer_ratio()) for place, rate in enumerate(rates)]
+    clients = local_frame(spark, points, "pd double, bads int, size int").selectExpr("*", "explode(sequence(1, size)) n")
+    clients = clients.selectExpr("pd", "int(n <= bads) AS target", "bads / size AS rate", "n AS sk_id_curr")
+    with counting_work(spark) as work:
+        calibrated = calibration.monotone_calibration(clients)
+    assert work["collected"] < 8 * len(rates)
+    assert rows_of(calibrated.groupBy(F.col("calibrated_pd") == F.col("rate")).count()) == [(True, clients.count())]
+
+
 def test_ties_count_half_in_the_auc(spark):
     clients = scored(spark, (0.1, 0), (0.4, 0), (0.4 + 1e-14, 1), (0.9, 1))
     assert rows_of(discrimination.auc_gini(clients)) == [(4, 2, 0.875, 0.75, "excellent")]
@@ -124,6 +138,17 @@ def test_reverse_stress_knows_what_the_cap_puts_out_of_reach(spark):
     assert multipliers == {25: pytest.approx(1.25), 50: pytest.approx(2), 100: pytest.approx(4), 200: None}
 
 
+def test_book_without_risk_meets_every_reverse_stress_at_once(spark):
+    assert rows_of(stress.reverse_stress_test(results(spark, (0.0, 100.0), (0.0, 5.0))), "pd_multiplier") == [(1,)] * 4
+
+
+def test_watch_list_is_cut_short_before_the_shuffle(spark):
+    leaders = provisions.top_clients(results(spark, *[(0.6, 100.0 * size) for size in (1, 4, 4, 1)]), per_stage=3)
+    shares = [pytest.approx(share) for share in (0.4, 0.8, 0.9)]
+    assert rows_of(leaders, "ecl_rank", CLIENT, "cumulative_share") == list(zip((1, 2, 3), (1, 2, 0), shares))
+    assert re.search("WindowGroupLimit.*Partial", physical_plan(leaders))
+
+
 def test_book_without_exposure(spark):
     book = results(spark, (0.3, 0.0))
     assert rows_of(provisions.ecl_by_stage(book)) == [(1, 0.0), (2, 0.0), (3, 0.0)]

@@ -34,4 +34,4 @@ def report_comparison(clients: DataFrame, pds: Mapping[str, Column]) -> None:
     """Log the test AUC and Brier score of rival models, given as probability expressions by name."""
     scored = clients.where(F.col(SPLIT) == TEST).select("target", one_row_each(pds, "model", "pd"))
     for row in sorted(collect_bounded(auc_and_brier(scored, ["model"]), len(pds), "models")):
-        logger.info("Test clients, %s: AUC %s, Brier score %s", row.model, row.auc, row.brier)
+        logger.info("Test split, %s: AUC %s, Brier score %s", row.model, row.auc, row.brier)

@@ -4,6 +4,8 @@
 ``score``, as ``with_provisions`` adds them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ ALL_SEGMENTS = "(all)"
 ALL_STAGES = 0
 
 
-def with_provisions(exposures: DataFrame, client_stages: DataFrame | None) -> DataFrame:
-    """Add stage, expected loss and score.
+def with_provisions(exposures: DataFrame, client_stages: DataFrame | None, key: Sequence[str] = (CLIENT,)) -> DataFrame:
+    """Add stage, expected loss and score. Stages are matched by ``key``.
 
     Clients that ``client_stages`` lacks are performing. With None, for a book without payment history,
     every client is staged by default probability instead.
@@ -33,8 +35,8 @@ def with_provisions(exposures: DataFrame, client_stages: DataFrame | None) -> Da
     if client_stages is None:
         staged = exposures.withColumn(STAGE, stage_from_pd(pd))
     else:
-        stages = client_stages.select(CLIENT, F.col("current_stage").alias(STAGE)).where(F.col(STAGE) > PERFORMING)
-        staged = exposures.join(stages, CLIENT, "left").withColumn(STAGE, stage_or_performing(F.col(STAGE)))
+        stages = client_stages.select(*key, F.col("current_stage").alias(STAGE)).where(F.col(STAGE) > PERFORMING)
+        staged = exposures.join(stages, list(key), "left").withColumn(STAGE, stage_or_performing(F.col(STAGE)))
     return staged.withColumns({"ecl": expected_loss(pd, F.col(STAGE)), "score": score_points(pd)})
 
 

@@ -4,6 +4,8 @@ A loan's reports are read in order of month, days past due (unknown first) and c
 to exact repeats, so the stages do not depend on how the input is sorted or divided.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lossbook.sources.schemas import CLIENT, DPD, LOAN, LOAN_MONTH_KEY, MONTH
 from lossbook.sources.workspace import materialize
 
 STAGE = "ifrs9_stage"
+AS_OF = "as_of_month"
 DPD_BEFORE = "sk_dpd_prev_month"
 
 _COPIES_PER_ROW = 10_000
@@ -102,6 +105,29 @@ def raised_client_stages(panel: DataFrame) -> DataFrame:
     return raised.groupBy(CLIENT).agg(F.max(STAGE).alias("current_stage"))
 
 
+def raised_stages_as_known(panel: DataFrame, winners: DataFrame, months: Sequence[int]) -> DataFrame:
+    """``raised_client_stages`` for each ``as_of_month``, from the reports up to it and the ``winners`` known by then.
+
+    The panel is staged once. Only loans that a winner mentions are staged again, from their deciding reports.
+    """
+    hot, next_month = hot_keys(panel, LOAN), F.col("next_month")
+    holds = F.filter(F.lit(list(months)), lambda as_of: (F.col(MONTH) <= as_of) & ~(next_month <= as_of).eqNullSafe(True))
+    current = _staged_around(panel, hot).withColumn("holds", holds).where(F.size("holds") > 0)
+    mentioned = winners.select(LOAN, F.lit(True).alias("mentioned")).distinct()
+    marked = join_around_hot_keys(current, mentioned, [LOAN], "left", hot)
+    relevant = materialize(marked.where(F.col("mentioned") | (F.col(STAGE) > PERFORMING)), "current-reports")
+    relevant = relevant.withColumn(AS_OF, F.explode("holds"))
+
+    report = [AS_OF, CLIENT, LOAN, MONTH, DPD]
+    latest = relevant.where("mentioned")
+    earlier = latest.where(F.col("month_before") < F.col(MONTH)).select(*report[:3], "month_before", DPD_BEFORE)
+    key = [LOAN, MONTH, AS_OF]
+    standing = join_around_hot_keys(latest.select(*report).union(earlier), winners.select(*key), key, "anti", hot)
+    restaged = _staged_around(standing.select(*report).union(winners.select(*report)), hot, [LOAN, AS_OF])
+    staged = stacked([restaged.where(_is_current()), relevant.where(F.isnull("mentioned"))])
+    return staged.where(F.col(STAGE) > PERFORMING).groupBy(AS_OF, CLIENT).agg(F.max(STAGE).alias("current_stage"))
+
+
 def opening_and_closing_stages(panel: DataFrame, opening_month: int) -> DataFrame:
     """Borrowers' stages as of ``opening_month`` and now, from one pass. Null or no row means stage 1."""
     next_month = F.col("next_month")
@@ -196,17 +222,18 @@ def _staged(panel: DataFrame) -> DataFrame:
     return _staged_around(panel, hot_keys(panel, LOAN))
 
 
-def _staged_around(panel: DataFrame, hot_loans: DataFrame | None) -> DataFrame:
-    ordinary, crowded = split_by_hot_keys(panel.select(CLIENT, LOAN, MONTH, DPD), LOAN, hot_loans)
-    placed = _with_neighbours(ordinary, MONTH, DPD, CLIENT)
+def _staged_around(panel: DataFrame, hot_loans: DataFrame | None, loan: Sequence[str] = (LOAN,)) -> DataFrame:
+    """``loan`` names the columns that tell histories apart; the first is the loan's id."""
+    ordinary, crowded = split_by_hot_keys(panel.select(CLIENT, *loan, MONTH, DPD), LOAN, hot_loans)
+    placed = _with_neighbours(ordinary, loan, MONTH, DPD, CLIENT)
     if hot_loans is not None:
-        placed = placed.unionByName(_place_hot_loans(crowded, hot_loans))
+        placed = placed.unionByName(_place_hot_loans(crowded, hot_loans, loan))
     return placed.withColumn(STAGE, stage_from_arrears(F.col(DPD), F.col(DPD_BEFORE)))
 
 
-def _with_neighbours(rows: DataFrame, *order: str) -> DataFrame:
+def _with_neighbours(rows: DataFrame, loan: Sequence[str], *order: str) -> DataFrame:
     """Add the month and days of the loan's preceding row, the loan's latest month and its next reported month."""
-    history = Window.partitionBy(LOAN).orderBy(*order)
+    history = Window.partitionBy(*loan).orderBy(*order)
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns(
         {
@@ -217,19 +244,20 @@ def _with_neighbours(rows: DataFrame, *order: str) -> DataFrame:
         }
     )
     # Only the last row of a month sees the next month; the other rows of that month take it from there.
-    furthest = F.max("next_month").over(Window.partitionBy(LOAN).orderBy(MONTH))
+    furthest = F.max("next_month").over(Window.partitionBy(*loan).orderBy(MONTH))
     return rows.withColumn("next_month", F.when(furthest > F.col(MONTH), furthest))
 
 
-def _place_hot_loans(reports: DataFrame, hot_loans: DataFrame) -> DataFrame:
+def _place_hot_loans(reports: DataFrame, hot_loans: DataFrame, loan: Sequence[str] = (LOAN,)) -> DataFrame:
     """``_with_neighbours`` for loans too large for one task, such as a placeholder id or a runaway export.
 
     The window runs over a loan's distinct pairs of month and days, which are few. The first report of such a
     step follows the step before it, and every other one follows a report with its own days.
     """
-    alike = reports.groupBy(LOAN, MONTH, F.struct(DPD).alias("days"), CLIENT).agg(F.count("*").alias("copies"))
-    steps = alike.groupBy(LOAN, MONTH, "days").agg(F.min(CLIENT).alias("first_client")).select("*", "days.*")
-    placed = join_around_hot_keys(alike, _with_neighbours(steps, MONTH, DPD), [LOAN, MONTH, "days"], "inner", hot_loans)
+    alike = reports.groupBy(*loan, MONTH, F.struct(DPD).alias("days"), CLIENT).agg(F.count("*").alias("copies"))
+    steps = alike.groupBy(*loan, MONTH, "days").agg(F.min(CLIENT).alias("first_client")).select("*", "days.*")
+    steps = _with_neighbours(steps, loan, MONTH, DPD)
+    placed = join_around_hot_keys(alike, steps, [*loan, MONTH, "days"], "inner", hot_loans)
 
     # Identical reports have travelled as one row. They are dealt out in lots before they multiply again.
     lots = placed.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_ROW))))
@@ -237,7 +265,7 @@ def _place_hot_loans(reports: DataFrame, hot_loans: DataFrame) -> DataFrame:
     last_copy = F.least(F.col("first_copy") + _COPIES_PER_ROW - 1, "copies")
     opens_step = (F.col("copy") == 1) & (F.col(CLIENT) == F.col("first_client"))
     return dealt.withColumn("copy", F.explode(F.sequence("first_copy", last_copy))).select(
-        *[CLIENT, LOAN, MONTH, DPD],
+        *[CLIENT, *loan, MONTH, DPD],
         F.when(opens_step, F.col("month_before")).otherwise(F.col(MONTH)).alias("month_before"),
         F.when(opens_step, F.col(DPD_BEFORE)).otherwise(F.col(DPD)).alias(DPD_BEFORE),
         "latest_month",

@@ -90,6 +90,11 @@ class Datamart:
         """The published provisions."""
         return KeyedTable(self.spark, self.path("ecl_results"), schemas.ECL_RESULTS, [schemas.CLIENT])
 
+    @property
+    def ecl_history(self) -> PartitionedTable:
+        """The provisions of past month ends, by month."""
+        return PartitionedTable(self.spark, self.path("ecl_history"), schemas.ECL_HISTORY, F.col("as_of_month"))
+
     @property
     def model_location(self) -> str:
         """Where the trained default model is stored."""
@@ -169,6 +174,8 @@ class Datamart:
         for name in files.list_names(self.spark, self.path("outputs")):
             if table := Table.find(self.spark, self.path(f"outputs/{name}")):
                 table.read().createOrReplaceTempView(name)
+        if self.ecl_history.exists():
+            self.ecl_history.read().createOrReplaceTempView("ecl_history")
         self.publish_views(with_panel=self.has_payment_history() and self.loan_months.exists())
         self.publish_reports()
 

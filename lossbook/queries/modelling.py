@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lossbook.models.behavioural import score_with_history
 from lossbook.models.challenger import score_with_challenger
+from lossbook.models.early_warning import score_loan_months
 from lossbook.models.pd_model import DevelopmentSample, PdModel
 from lossbook.models.segments import score_by_segment
 from lossbook.models.tuning import cross_validate
@@ -70,6 +71,12 @@ def challenger_pd_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_challenger(_sample(spark, data_dir))
 
 
+def loan_early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn which loans default within twelve months, test that on a later period, and score every loan month."""
+    inputs = Inputs(spark, data_dir)
+    return score_loan_months(inputs.loan_months(), inputs.applications())
+
+
 def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a points scorecard from monotone weight-of-evidence bins, and give every client points and a reason."""
     clients, scorecard = _woe_scorecard(spark, data_dir)

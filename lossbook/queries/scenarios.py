@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.operators import stress
+from lossbook.operators.loss_distribution import loss_distribution
 from lossbook.plans.book import Book
 
 
@@ -26,3 +27,8 @@ def scenario_weighted_ecl(spark: SparkSession, data_dir: str) -> DataFrame:
 def reverse_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how far default probabilities must rise for expected loss to grow by 25, 50, 100 and 200 percent."""
     return stress.reverse_stress_test(Book(spark, data_dir).results())
+
+
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the loss beyond provisions: value at risk and expected shortfall when defaults move together."""
+    return loss_distribution(Book(spark, data_dir).results())

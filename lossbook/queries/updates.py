@@ -1,16 +1,22 @@
 """Applying the feeds to stored copies of the base tables, in batch."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.models.pd_model import PdModel
 from lossbook.plans import month_end
+from lossbook.plans.backfill import backfill
+from lossbook.plans.book import Book
 from lossbook.plans.datamart import Datamart
 from lossbook.plans.provisioning import model_exposures, run_provisioning, scorecard_exposures
 from lossbook.session import concurrently
 from lossbook.sources.inputs import Inputs
 
+# The calendar month that the loan tables call month 0.
+REPORTING_MONTH = date(2025, 12, 1)
+
 
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected loan months into the stored monthly table."""
@@ -55,3 +61,8 @@ def ecl_run_then_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     run_provisioning(mart, inputs.location("application_train"), mart.path("loan_month_inbox"))
     assess = partial(model_exposures, model=PdModel.load(spark, mart.model_location))
     return month_end.run_month_end(mart, inputs.application_feed(), None, assess)
+
+
+def ecl_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the last twelve month ends, each from only the data that had arrived by then."""
+    return backfill(Datamart.in_new_folder(spark), Book(spark, data_dir), range(-11, 1), REPORTING_MONTH)

@@ -27,3 +27,17 @@ ECL_MONTHLY_REFRESH = f"""
 WITH merged_applications AS ({APPLICATION_UPSERT}), merged_panel AS ({PANEL_UPSERT})
 SELECT {RESULT_COLUMNS} FROM {results("merged_applications", "merged_panel")}
 """
+
+
+def _month_end(month: int) -> str:
+    arrived = f"received_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' + INTERVAL ({month}) MONTH"
+    known = {
+        "application_feed": arrived,
+        "pos_cash_feed": f"{arrived} AND months_balance <= {month}",
+        "pos_cash_balance": f"months_balance <= {month}",
+    }
+    tables = ", ".join(f"{table} AS (FROM main.{table} WHERE {condition})" for table, condition in known.items())
+    return f"(WITH {tables} SELECT {month} AS as_of_month, * FROM ({ECL_MONTHLY_REFRESH}))"
+
+
+ECL_HISTORY_BACKFILL = " UNION ALL ".join(map(_month_end, range(-11, 1)))

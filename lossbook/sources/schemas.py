@@ -75,6 +75,7 @@ LOAN_MONTHS = _schema(
 ECL_RESULTS = _schema(
     sk_id_curr=_BIGINT, pd=_DOUBLE, lgd=_DOUBLE, ead=_DOUBLE, ecl=_DOUBLE, score=_DOUBLE, ifrs9_stage=_INT
 )
+ECL_HISTORY = StructType([*_schema(as_of_month=_INT), *ECL_RESULTS])
 
 LOAN_STAGES = _schema(
     sk_id_prev=_BIGINT,

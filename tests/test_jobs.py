@@ -11,13 +11,24 @@ from lossbook.operators.frames import local_frame
 from lossbook.operators.quality import KeyViolationError
 from lossbook.operators.staging import client_stages, current_loan_stages
 from lossbook.plans import month_end
+from lossbook.plans.backfill import backfill
 from lossbook.plans.book import Book
-from lossbook.plans.provisioning import scorecard_exposures
-from lossbook.queries import history_sql, losses_sql, modelling, updates_sql
+from lossbook.plans.datamart import PANEL_VIEWS, Datamart
+from lossbook.plans.provisioning import model_exposures, run_provisioning, scorecard_exposures
+from lossbook.queries import history_sql, losses_sql, modelling, updates, updates_sql
 from lossbook.sources.csv_records import APPLICATION_LAYOUT, LOAN_MONTH_LAYOUT, CsvLayout
 from lossbook.sources.schemas import CLIENT, ECL_RESULTS
-from tests.brute_force import auc, judge_lines, read_table, trained_pd, with_folds
-from tests.support import Stop, assert_same_table, rows_of, run_sql, stopping_before, write_tables
+from tests.brute_force import Logistic, auc, judge_lines, model_matrix, read_table, trained_pd, with_folds
+from tests.support import (
+    Stop,
+    assert_same_table,
+    counting_work,
+    physical_plan,
+    rows_of,
+    run_sql,
+    stopping_before,
+    write_tables,
+)
 
 
 def expected_results(data_dir: str, with_panel: bool = True) -> pandas.DataFrame:
@@ -64,6 +75,41 @@ def test_run_without_loan_months_stages_by_probability(spark, awkward_dir, caplo
     assert spark.catalog.tableExists("v_exposure") and not spark.catalog.tableExists("v_vintage_analysis")
 
 
+def test_book_without_payment_history_keeps_its_staging_and_shows_no_older_panel(spark, mart, awkward_dir):
+    book = Book(spark, awkward_dir)
+    by_scorecard = partial(scorecard_exposures, scorecard_terms=book.scorecard_terms())
+    month_end.open_book(mart, book.applications(), book.loan_months(), by_scorecard)
+    run = run_provisioning(mart, book.location("application_train"), mart.path("no_loan_months"))
+    assess, no_applications = partial(model_exposures, model=run.model), book.application_feed().limit(0)
+    for loan_feed in (book.loan_feed().limit(0), book.loan_feed()):
+        assert rows_of(month_end.run_month_end(mart, no_applications, loan_feed, assess)) == rows_of(run.results)
+    reader = Datamart.open(spark.newSession(), mart.location)
+    reader.publish_all()
+    assert not any(map(reader.spark.catalog.tableExists, PANEL_VIEWS))
+
+
+def test_month_end_scores_with_the_stored_model_and_the_merged_median(spark, awkward_dir):
+    clients = with_folds(read_table(awkward_dir, "application_train"))
+    model = Logistic(model_matrix(clients, clients)[clients.fold != 0], clients.target[clients.fold != 0])
+    merged = run_sql(updates_sql.APPLICATION_UPSERT, awkward_dir).to_pandas().sort_values(CLIENT, ignore_index=True)
+    pd, ead = model.pd(model_matrix(merged, clients)), merged.amt_credit.fillna(merged.amt_credit.median())
+    lgd, stage = np.where(merged.flag_own_realty == "Y", 0.45, 0.75), 1 + (pd > 0.2) + (pd > 0.5)
+    ecl = pd * lgd * ead / np.where(stage == 1, 3, 1)
+    expected = merged.assign(pd=pd, lgd=lgd, ead=ead, ecl=ecl, score=850 - 550 * pd, ifrs9_stage=stage)
+    assert merged.amt_credit.median() != clients.amt_credit.median()
+    assert_results(updates.ecl_run_then_month_end(spark, awkward_dir), expected)
+
+
+def test_publishing_the_views_starts_no_spark_job(large_spark, awkward_dir, tmp_path):
+    book, mart = Book(large_spark, awkward_dir), Datamart(large_spark, str(tmp_path))
+    mart.store_base_tables(book.applications(), book.loan_months())
+    mart.store("terms", book.scorecard_terms())
+    with counting_work(large_spark) as work:
+        mart.publish_all()
+    assert not work
+    assert "hot_key" in physical_plan(large_spark.table("v_ifrs9_staging"))
+
+
 def test_key_results_come_from_one_model(spark, awkward_dir):
     book = expected_results(awkward_dir)
     test, train = book[book.fold == 0], book[book.fold != 0]
@@ -134,3 +180,11 @@ def test_stages_after_several_feeds_equal_a_full_recomputation(spark, mart, awkw
         month_end.merge_loan_feed(mart, winners)
         month_end.restage_loans(mart, winners)
     assert rows_of(mart.client_stages.read()) == rows_of(client_stages(current_loan_stages(mart.loan_months.read())))
+
+
+def test_rebuilding_one_month_of_the_history_leaves_the_others(spark, mart, awkward_dir, sample_dir):
+    before = rows_of(backfill(mart, Book(spark, awkward_dir), [-6, 0], updates.REPORTING_MONTH))
+    after = rows_of(backfill(mart, Book(spark, sample_dir), [0], updates.REPORTING_MONTH))
+    assert [row for row in after if row[0] == -6] == [row for row in before if row[0] == -6]
+    clients = {*read_table(sample_dir, "application_train")[CLIENT], *read_table(sample_dir, "application_feed")[CLIENT]}
+    assert [client for month, client, *_ in after if month == 0] == sorted(clients)

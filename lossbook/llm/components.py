@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import scramble
-from lossbook.llm.frames import stored, task_count
+from lossbook.llm.frames import stored
+from lossbook.operators.skew import task_count
 
 LINKS = "a long, b long"
 
@@ -20,7 +21,7 @@ _REWIRED = f"{_STARS}, root long, at_home boolean, changed boolean"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between ``a`` and ``b``, each ``node`` and the smallest one it reaches, ``root``, if that is another."""
+    """Each ``node`` of links between ``a`` and ``b`` that reaches a smaller one, with the smallest as ``root``."""
     homes = task_count(links.sparkSession)
 
     def contract(batches):

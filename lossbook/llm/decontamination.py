@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import offsets_of, ranges, rolling_hashes, runs, slices_by_size
+from lossbook.llm.arrays import offsets_of, ranges, rolling_hashes, runs
 from lossbook.llm.frames import one_row_per_id, stored
 from lossbook.llm.words import text_slices
 

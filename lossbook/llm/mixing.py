@@ -14,8 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import one_row_per_id, salted_lookup, stored, task_count
+from lossbook.llm.frames import one_row_per_id, stored
 from lossbook.operators.ranking import SHARD, with_running_totals
+from lossbook.operators.skew import salted_lookup, task_count
 
 RESOLUTION = 1000
 SCHEDULE_COLUMNS = ("position", "slot", "lane", "target_weight", "block", "release", "deadline", "epoch")
@@ -95,13 +96,14 @@ def _sources(members: DataFrame, weights: DataFrame | Mapping[str | None, float]
 
 
 def _lanes(sources: DataFrame, block_size: int, repeat: bool) -> DataFrame:
-    """Each lane's ``quota`` of a ``cycle``, its ``slots`` in it, and how many documents the mix has ``wanted`` of it."""
+    """Each lane's ``quota`` of a ``cycle``, its ``slots`` in it, and how many of its documents are ``wanted``."""
     quota = F.greatest(F.round(F.round(F.sum("share"), 9) * RESOLUTION).cast("long"), F.lit(1))
     lanes = sources.groupBy("lane").agg(quota.alias("quota"), F.sum("documents").alias("documents"))
     cycle = lanes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lanes"), F.sum("quota").alias("cycle"))
     taken = cycle.select("lanes", "cycle", F.posexplode(_earliest_deadline_first()).alias("slot", "winner"))
     taken = taken.select("cycle", "slot", F.get("lanes", "winner").alias("own")).select("cycle", "slot", "own.*")
-    lanes = taken.groupBy("lane", "quota", "documents", "cycle").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    slots = F.sort_array(F.collect_list("slot")).alias("slots")
+    lanes = taken.groupBy("lane", "quota", "documents", "cycle").agg(slots)
 
     everywhere = Window.partitionBy()
     if repeat:

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import ranges, runs, scramble, slices_by_size
-from lossbook.llm.frames import arrow_schema, computed, one_row_per_id, stored
-from lossbook.llm.shards import flat, lists
+from lossbook.llm.frames import arrow_schema, broadcast_if_small, computed, one_row_per_id, stored
+from lossbook.llm.shards import lists
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 _VISITS = "cell int, vec_id long, embedding array<double>, leaves array<int>"
@@ -146,7 +146,6 @@ class VectorIndex:
         for leaf, size in self.vectors.groupBy("leaf").count().collect():
             sizes[leaf] = size
         layout = _cell_layout(sizes, cell_rows)
-        blocks = max(math.ceil(queries.count() / cell_rows), 1)
 
         def cell_of(leaves, ids):
             leaves, lots = leaves.to_numpy(), scramble(ids.to_numpy()).view(np.int64)
@@ -158,10 +157,14 @@ class VectorIndex:
             return pa.Table.from_batches(found, fields)
 
         fields = arrow_schema(_FOUND)
-        members = self.vectors.withColumn("cell", computed(cell_of, "cell int", "leaf", "vec_id")["cell"])
-        members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         route = partial(_visits, tree=tree, layout=layout, leaf_visits=leaf_visits, k=k)
-        visitors = queries.mapInArrow(route, _VISITS).withColumn("block", _lot("block", blocks))
+        visitors = stored(queries.mapInArrow(route, _VISITS), "cell-visitors")
+        demand = visitors.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("blocks"))
+        demand = broadcast_if_small(stored(demand, "cell-demand"), F.lit(16))
+        visitors = visitors.join(demand, "cell").withColumn("block", _lot("block", F.col("blocks")))
+        members = self.vectors.withColumn("cell", computed(cell_of, "cell int", "leaf", "vec_id")["cell"])
+        members = members.join(demand.toDF("cell", "copies"), "cell")
+        members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         grouped = members.groupBy("cell", "block").cogroup(visitors.groupBy("cell", "block"))
         return _ranked(grouped.applyInArrow(search_cell, _FOUND), k).select("query_id", "rank", "vec_id", "score")
 
@@ -185,7 +188,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(vectors, "vec_id").where(complete & (extent > 0) & (extent < math.inf))
 
 
-def _lot(purpose: str, among: int) -> Column:
+def _lot(purpose: str, among: int | Column) -> Column:
     return F.pmod(F.xxhash64("vec_id", F.lit(purpose)), F.lit(among)).cast("int")
 
 

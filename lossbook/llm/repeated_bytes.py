@@ -40,9 +40,10 @@ from lossbook.llm.arrays import (
 )
 from lossbook.llm.collection_bwt import build_index
 from lossbook.llm.files import folder_uri, locate
-from lossbook.llm.frames import arrow_schema, one_row_per_id, stored, task_count
+from lossbook.llm.frames import arrow_schema, one_row_per_id, stored
 from lossbook.llm.shards import ADDRESS, COUNTS, Route, Shard, Shards, census, flat, lists, reply
 from lossbook.llm.words import joined, utf8, without_spans
+from lossbook.operators.skew import task_count
 from lossbook.sources.workspace import new_folder
 
 COLLECTION_BYTES = 2 << 20

@@ -21,17 +21,10 @@ from pyspark.sql import functions as F
 from lossbook.llm import bk_trees
 from lossbook.llm.arrays import offsets_of, slices_by_size
 from lossbook.llm.components import LINKS, connected_components, local_roots
-from lossbook.llm.frames import (
-    broadcast_if_small,
-    fits_broadcast,
-    one_row_per_id,
-    salted_lookup,
-    stored,
-    task_count,
-    with_computed,
-)
+from lossbook.llm.frames import broadcast_if_small, fits_broadcast, one_row_per_id, stored, with_computed
 from lossbook.llm.shards import flat
 from lossbook.llm.words import utf8
+from lossbook.operators.skew import salted_lookup, task_count
 
 SHINGLE_SEED = 42
 

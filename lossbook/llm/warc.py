@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.files import folder_uri, locate
-from lossbook.llm.frames import arrow_schema, broadcast_if_small, one_row_per_id, salted_lookup, stored
+from lossbook.llm.frames import arrow_schema, broadcast_if_small, one_row_per_id, stored
+from lossbook.operators.skew import salted_lookup
 from lossbook.sources.files import list_names
 
 RECORDS = """

@@ -41,7 +41,8 @@ def brute_force(texts: dict, items: dict, tolerance: Tolerance) -> list[tuple]:
     matches = []
     for key, text in texts.items():
         for item, content in items.items():
-            edits = [(fewest_edits(part, normalised(text)), len(part)) for part in tolerance.passages(normalised(content))]
+            passages = tolerance.passages(normalised(content))
+            edits = [(fewest_edits(passage, normalised(text)), len(passage)) for passage in passages]
             if allowed := [count for count, length in edits if count <= tolerance.edits(length)]:
                 matches.append((key, item, min(allowed)))
     return sorted(matches)
@@ -71,7 +72,7 @@ def test_quotations_around_the_edit_budget(spark, tolerance):
     draw = random.Random(7)
     items = {item: prose(item, words) for item, words in enumerate([2, 5, 9, 16, 17, 40])}
     quoted = [edited(items[key % 6], draw.randint(0, len(items[key % 6]) // 6), draw) for key in range(150)]
-    texts = {key: f"{prose(100 + key, key % 4)} {quote} {prose(400 + key, key % 3)}" for key, quote in enumerate(quoted)}
+    texts = {n: f"{prose(100 + n, n % 4)} {quote} {prose(400 + n, n % 3)}" for n, quote in enumerate(quoted)}
     expected = brute_force(texts, items, tolerance)
     assert len(expected) > 40
     assert rows_of(benchmark_matches(documents(spark, texts), benchmark(spark, items), tolerance, 300)) == expected

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import merged_spans, rolling_minima
 from lossbook.llm.components import connected_components
-from lossbook.llm.frames import broadcast_if_small, one_row_per_id, salted_lookup
+from lossbook.llm.frames import broadcast_if_small, one_row_per_id
 from lossbook.llm.words import Words
 from lossbook.operators.frames import local_frame
 from tests.llm.corpus import by_id, documents, record
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan
 
 
 @settings(deadline=None, database=None)
@@ -41,12 +41,6 @@ def test_one_row_stands_for_a_repeated_id_and_rows_without_id_go(spark):
     assert by_id(one_row_per_id(documents(spark, rows)), "text") == {1: "b", 2: None}
 
 
-def test_salted_lookup_is_a_left_join(sharded_spark):
-    rows = sharded_spark.range(300).withColumn("key", F.expr("if(id < 200, 0, nullif(id % 4, 3))"))
-    table = local_frame(sharded_spark, [(0, "hot"), (1, "cold"), (9, "unused")], "key long, value string")
-    assert rows_of(salted_lookup(rows, table, "key", "id")) == rows_of(rows.join(table, "key", "left"))
-
-
 def test_rows_are_broadcast_only_within_the_limit(large_spark, sharded_spark):
     for session, broadcast in ((large_spark, True), (sharded_spark, False)):
         joined = session.range(9).join(broadcast_if_small(session.range(5), F.lit(8)), "id")

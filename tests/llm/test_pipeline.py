@@ -28,11 +28,13 @@ def test_every_kind_of_unwanted_text_goes_and_the_rest_is_mixed(spark, folder):
         44: PASSAGE,
         45: f"{prose(45, 100)} {ITEM}",
     }
-    rows = [record(key, text, lang="aa", source="web" if key % 5 else "books") for key, text in (clean | unwanted).items()]
+    texts = clean | unwanted
+    rows = [record(key, text, lang="aa", source="web" if key % 5 else "books") for key, text in texts.items()]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     mix = corpus_pipeline.run(spark, folder)
     expected = clean | {43: f"{prose(43, 100)} end"}
-    assert by_id(mix.where("epoch = 0"), "text", "n_chars") == {key: (text, len(text)) for key, text in expected.items()}
+    found = by_id(mix.where("epoch = 0"), "text", "n_chars")
+    assert found == {key: (text, len(text)) for key, text in expected.items()}
     assert mix.where("source = 'books'").count() / mix.count() == pytest.approx(6**0.5 / (6**0.5 + 21**0.5), abs=0.1)
 
 

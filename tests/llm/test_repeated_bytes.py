@@ -51,9 +51,10 @@ def test_transform_and_prefixes_are_those_of_the_sorted_suffixes(tmp_path, monke
 
 
 def test_sample_documents(spark, sample_dir):
+    texts = sample_column(sample_dir, "documents", "text")
     expected = {
         key: (size, removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for key, (size, removed, spans, kept) in brute_force(sample_column(sample_dir, "documents", "text"), 400).items()
+        for key, (size, removed, spans, kept) in brute_force(texts, 400).items()
     }
     assert by_id(repeated_byte_spans(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
@@ -71,7 +72,8 @@ def test_odd_texts_and_repeats_at_the_limit(spark):
 @pytest.mark.parametrize("crowded_at", [2, 2_048], ids=["crowded", "ordinary"])
 def test_common_passages_and_copies_over_many_shards(sharded_spark, crowded_at):
     draw, passage = random.Random(6), prose(0, 40)
-    texts = {key: prose(key, 9) + passage[draw.randint(0, 60) :][: draw.randint(20, 200)] + prose(-key, 5) for key in range(1, 90)}
+    quotes = {key: passage[draw.randint(0, 60) :][: draw.randint(20, 200)] for key in range(1, 90)}
+    texts = {key: prose(key, 9) + quote + prose(-key, 5) for key, quote in quotes.items()}
     texts |= dict.fromkeys(range(100, 150), prose(100, 30)) | {key: prose(key, 60, "a") for key in range(200, 210)}
     found = remove_repeated_bytes(documents(sharded_spark, texts), min_length=32, crowded_at=crowded_at)
     assert by_id(found, *RESULT) == brute_force(texts, 32)

@@ -33,7 +33,8 @@ def assert_as_brute_force(found: dict, texts: dict, window: int) -> None:
         assert removed or text == texts[key]
         for start, length, source, source_start in map(dict.values, repeats):
             assert (source, source_start) < (key, start)
-            assert texts[key].encode().split()[start:][:length] == texts[source].encode().split()[source_start:][:length]
+            own, earlier = texts[key].encode().split(), texts[source].encode().split()
+            assert own[start:][:length] == earlier[source_start:][:length]
 
 
 def results(docs, window: int = 20) -> dict:
@@ -53,7 +54,8 @@ def test_odd_texts_and_a_passage_at_every_alignment(spark):
     found = results(made_awkward(documents(spark, texts)))
     assert_as_brute_force(found, texts, 20)
     assert [found[key][1] for key in range(10, 31)] == [0] + [20] * 20
-    assert found[41][2:] == (" Before:\nafter.\n", [{"start": 1, "length": 60, "source_id": 40, "source_start": 30_000}])
+    repeat = {"start": 1, "length": 60, "source_id": 40, "source_start": 30_000}
+    assert found[41][2:] == (" Before:\nafter.\n", [repeat])
 
 
 @pytest.mark.parametrize("window", [1, 7, 8])

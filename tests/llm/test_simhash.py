@@ -45,7 +45,8 @@ def test_sample_documents(spark, sample_dir):
 
 def test_odd_texts_and_near_copies(spark):
     long = prose(1, 20_000)
-    texts = ODD_TEXTS | {1: long, 2: f"{long} more", 3: long.upper().replace("É", "é"), 4: "a b", 5: "A\tB", 6: "a b c d e"}
+    texts = ODD_TEXTS | {1: long, 2: f"{long} more", 3: long.upper().replace("É", "é")}
+    texts |= {4: "a b", 5: "A\tB", 6: "a b c d e"}
     found = by_id(near_duplicate_groups(made_awkward(documents(spark, texts))), "fingerprint", "component_id")
     prints = {key: fingerprint(text) for key, text in texts.items()}
     assert {key: value & ALL_BITS for key, (value, _) in found.items()} == prints

@@ -58,8 +58,10 @@ def test_payloads_come_back_and_small_ones_are_not_revisited(spark, tmp_path):
     warc.write_archives(spark.createDataFrame(pages(html)), str(folder), min_revisit_bytes=3)
     captures = warc.assemble_captures(warc.read_records(spark, str(folder)))
     found = captures.select(warc.page_id_in("metadata").alias("page"), "response.record_type", "response.payload")
-    assert rows_of(found) == [(1, "response", b"ab"), (2, "response", b"ab"), (3, "revisit", b""), (4, "response", html[4].encode())]
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for file in folder.iterdir())
+    small = [(1, "response", b"ab"), (2, "response", b"ab")]
+    assert rows_of(found) == [*small, (3, "revisit", b""), (4, "response", html[4].encode())]
+    for file in folder.iterdir():
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
     with pytest.raises(FileExistsError):
         warc.write_archives(spark.createDataFrame(pages(html)), str(folder))
 
@@ -82,7 +84,7 @@ def test_records_are_joined_in_either_direction_across_files(spark, tmp_path):
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path))).cache()
-    links = captures.selectExpr("capture_id", "requests.record_id AS r", "metadata.record_id AS m", "original.payload_bytes")
+    links = captures.select("capture_id", "requests.record_id", "metadata.record_id", "original.payload_bytes")
     assert rows_of(links) == [
         ("<a>", ["<q1>"], ["<m1>", "<m2>"], None),
         ("<alone>", [], [], None),

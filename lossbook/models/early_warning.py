@@ -33,7 +33,8 @@ def score_loan_months(panel: DataFrame, applications: DataFrame) -> DataFrame:
     ahead = Window.partitionBy(LOAN).orderBy(MONTH).rangeBetween(1, HORIZON_MONTHS)
     outcome = F.when(age >= HORIZON_MONTHS, in_default(F.max(DPD).over(ahead)).eqNullSafe(True).cast("int"))
     split = F.when(age >= 3 * HORIZON_MONTHS, TRAIN).when(age.between(HORIZON_MONTHS, 2 * HORIZON_MONTHS), TEST)
-    described = _loan_months(panel, applications).withColumns({"target": outcome, SPLIT: split.otherwise(UNUSED)} | features)
+    columns = {"target": outcome, SPLIT: split.otherwise(UNUSED), **features}
+    described = _loan_months(panel, applications).withColumns(columns)
     rows = materialize(described.where(~in_default(F.col(DPD))), "loan-month-features")
 
     stored = Features({name: F.col(name) for name in features})

@@ -79,7 +79,9 @@ class LogisticFit:
         return sigmoid(sum([*terms, *self.level_effects(features)], F.lit(offset)))
 
 
-def fit_logistic(clients: DataFrame, features: Features, cell: Column, requests: Sequence[FitRequest]) -> list[LogisticFit]:
+def fit_logistic(
+    clients: DataFrame, features: Features, cell: Column, requests: Sequence[FitRequest]
+) -> list[LogisticFit]:
     """Fit every request against ``target``. Features must not be null; clients with a null cell are left out."""
     design = clients.select(
         cell.cast("int").alias("cell"),
@@ -100,7 +102,9 @@ def fit_logistic(clients: DataFrame, features: Features, cell: Column, requests:
     raise RuntimeError(f"The logistic regression has not converged after {MAX_PASSES} passes")
 
 
-def pd_under_chosen_fit(clients: DataFrame, features: Features, fits: Sequence[LogisticFit], choice: Column) -> DataFrame:
+def pd_under_chosen_fit(
+    clients: DataFrame, features: Features, fits: Sequence[LogisticFit], choice: Column
+) -> DataFrame:
     """Add each client's ``pd`` under the fit whose place in ``fits`` is ``choice``.
 
     The coefficients are joined as a table with one row per fit, so the plan does not grow with their number.
@@ -186,7 +190,8 @@ def _loss_sums(design: DataFrame, searches: Sequence[_NewtonSearch]) -> np.ndarr
         sums = np.zeros((len(settings), sum_count))
         for batch in batches:
             cell, target = batch["cell"].to_numpy(), batch["target"].to_numpy()
-            numeric, active = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("features", "active"))
+            numeric = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            active = batch["active"].flatten().to_numpy().reshape(len(batch), -1)
             places = np.where(active < 0, size, numeric.shape[1] + active)
             for total, (cells, *model) in zip(sums, settings):
                 own = np.isin(cell, cells)

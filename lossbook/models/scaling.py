@@ -63,7 +63,8 @@ class CellMoments:
         deviations = np.sqrt(np.average(variances + (averages - means) ** 2, axis=0, weights=clients))
         constant = lowest.min(axis=0) == highest.max(axis=0)
         counts = self.indicators[self.indicators["cell"].isin(cells)]
-        shares = np.bincount(counts["indicator"].astype(int), counts["clients"], self.indicator_count) / clients[:, 0].sum()
+        ones = np.bincount(counts["indicator"].astype(int), counts["clients"], self.indicator_count)
+        shares = ones / clients[:, 0].sum()
         means, deviations = np.where(constant, lowest[0], means), np.where(constant, 0.0, deviations)
         deviations = np.append(deviations, np.sqrt(shares * (1 - shares)))
         return np.append(means, shares), np.where(deviations > 0, deviations, 1.0)

@@ -142,7 +142,8 @@ def monotone_calibration(scored: DataFrame) -> DataFrame:
     width = _SHARD_TICKS[0]
     end = F.lead("tick", default=TICKS_PER_UNIT + 1).over(Window.orderBy("tick"))
     reach = F.explode(F.expr(f"sequence(tick div {width}, (block_end - 1) div {width})")).alias("shard")
-    marks = blocks.withColumn("block_end", end).select("tick", reach, (F.col("defaults") / F.col("clients")).alias("rate"))
+    rate = (F.col("defaults") / F.col("clients")).alias("rate")
+    marks = blocks.withColumn("block_end", end).select("tick", reach, rate)
     wanted = ticks.selectExpr("tick", f"tick div {width} AS shard", "double(NULL) AS rate")
     latest_mark = F.last("rate", ignorenulls=True).over(Window.partitionBy("shard").orderBy("tick", F.isnull("rate")))
     rates = marks.union(wanted).withColumn("calibrated_pd", latest_mark).where(F.isnull("rate"))

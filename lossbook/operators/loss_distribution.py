@@ -25,6 +25,7 @@ CONFIDENCES_PERMILLE = (950, 990, 999)
 
 _STATES = np.linspace(-5.5, 5.5, 221)
 _GRID_POINTS = 2048
+_NEGLIGIBLE_CHANCE = 1e-13
 _CLASSES_PER_LOG_EXPOSURE = 32
 _CLASSES_PER_LOG_ODDS = 8
 
@@ -83,16 +84,19 @@ def _outcomes_of(classes: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iter
         distances = (math.sqrt(correlation) * state - thresholds) / math.sqrt(2 - 2 * correlation)
         chances = np.array([max(math.erfc(distance) / 2, 1e-100) for distance in distances])
         # The defaults of one size count as a single binomial, with their mean and nearly their variance.
-        defaults, squares, totals = (np.bincount(size_of, chances * each) for each in (clients, clients * chances, losses))
+        defaults, squares = (np.bincount(size_of, clients * chances**power) for power in (1, 2))
+        totals = np.bincount(size_of, losses * chances)
         trials, amounts = np.maximum(np.round(defaults**2 / squares), np.ceil(defaults)), totals / defaults
-        reach = 8 * math.sqrt(amounts**2 @ np.abs(defaults - squares)) + 2 * np.abs(amounts[defaults > 1e-9]).max(initial=0)
+        deviation = math.sqrt(amounts**2 @ np.abs(defaults - squares))
+        reach = 8 * deviation + 2 * np.abs(amounts[defaults > 1e-9]).max(initial=0)
         low, high = max(totals.sum() - reach, least), min(totals.sum() + reach, most)
         if high - low <= 1e-9 * abs(high):
             return np.array([totals.sum()]), np.ones(1)
 
         # A slight blur keeps lumps from ringing, and a margin keeps the blur from wrapping around.
         step = (high - low) / (_GRID_POINTS - 32)
-        grid, frequencies = low + step * np.arange(-16, _GRID_POINTS - 16), 2 * np.pi * np.fft.rfftfreq(_GRID_POINTS, step)
+        grid = low + step * np.arange(-16, _GRID_POINTS - 16)
+        frequencies = 2 * np.pi * np.fft.rfftfreq(_GRID_POINTS, step)
         factors = 1 + defaults / trials * np.expm1(-1j * np.outer(frequencies, amounts))
         transform = np.exp(np.log(factors) @ trials + 1j * frequencies * grid[0] - 2 * (frequencies * step) ** 2)
         return grid.clip(least, most), np.fft.irfft(transform)
@@ -100,8 +104,9 @@ def _outcomes_of(classes: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iter
     def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, percent in (row for batch in batches for row in zip(*batch.to_pydict().values())):
             grid, chances = given(_STATES[number], percent / 100)
-            kept = weights[number] * chances > 1e-13
-            columns = [np.full(kept.sum(), percent, np.int32), grid[kept].astype(float), weights[number] * chances[kept]]
+            chances = weights[number] * chances
+            kept = np.flatnonzero(chances > _NEGLIGIBLE_CHANCE)
+            columns = [np.full(len(kept), percent, np.int32), grid[kept].astype(float), chances[kept]]
             yield pa.record_batch(columns, ["correlation_pct", "loss", "chance"])
 
     return outcomes

@@ -76,7 +76,8 @@ def restaged_clients(loan_stages: DataFrame, restaged: DataFrame) -> DataFrame:
     Each has the columns of ``client_stages`` and its ``old_stage``. A client whose last loan has passed to
     someone else comes back in stage 1 with ``num_loans`` 0.
     """
-    hot_loans, replaced = hot_keys(loan_stages, LOAN), restaged.select(LOAN, F.lit(True).alias("is_replaced")).distinct()
+    hot_loans = hot_keys(loan_stages, LOAN)
+    replaced = restaged.select(LOAN, F.lit(True).alias("is_replaced")).distinct()
     losing = join_around_hot_keys(loan_stages.select(LOAN, CLIENT), replaced, [LOAN], "semi", hot_loans)
     holders = losing.select(CLIENT).union(restaged.select(CLIENT)).distinct()
     held = loan_stages.drop("deciding_reports").withColumn("was_held", F.lit(True))
@@ -110,8 +111,8 @@ def raised_stages_as_known(panel: DataFrame, winners: DataFrame, months: Sequenc
 
     The panel is staged once. Only loans that a winner mentions are staged again, from their deciding reports.
     """
-    hot, next_month = hot_keys(panel, LOAN), F.col("next_month")
-    holds = F.filter(F.lit(list(months)), lambda as_of: (F.col(MONTH) <= as_of) & ~(next_month <= as_of).eqNullSafe(True))
+    hot, last_held = hot_keys(panel, LOAN), F.coalesce(F.col("next_month") - 1, F.lit(max(months)))
+    holds = F.filter(F.lit(list(months)), lambda as_of: as_of.between(F.col(MONTH), last_held))
     current = _staged_around(panel, hot).withColumn("holds", holds).where(F.size("holds") > 0)
     mentioned = winners.select(LOAN, F.lit(True).alias("mentioned")).distinct()
     marked = join_around_hot_keys(current, mentioned, [LOAN], "left", hot)

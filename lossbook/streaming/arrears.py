@@ -54,7 +54,8 @@ def _sightings(messages: DataFrame) -> DataFrame:
     }
     listed = [F.struct(offers[name][0].alias("subject"), F.lit(offers[name][1]).alias("windows")) for name in FIGURES]
     return (
-        messages.select(utc_date(F.col("sent_at")).alias("day"), F.posexplode(F.array(*listed)).alias("figure", "offer"))
+        messages.withColumn("day", utc_date(F.col("sent_at")))
+        .select("day", F.posexplode(F.array(*listed)).alias("figure", "offer"))
         .select("day", "figure", "offer.*")
         .where(F.isnotnull("subject"))
         .withColumn("back", F.explode(F.sequence(F.lit(0), WINDOW_DAYS - F.col("windows"))))

@@ -83,7 +83,8 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter, progress: str, trigger: dict[str, Any]) -> StreamingQuery:
         """State settings that the session does not make itself are filled in; Spark fixes them at the first start."""
-        unset = {name: value for name, value in state_settings(self.spark).items() if not self.spark.conf.get(name, None)}
+        settings = state_settings(self.spark)
+        unset = {name: value for name, value in settings.items() if self.spark.conf.get(name, None) is None}
         with session_settings(self.spark, unset):
             return writer.option("checkpointLocation", f"{self.location}/{progress}").trigger(**trigger).start()
 

@@ -69,7 +69,8 @@ def loan_reports(messages: DataFrame) -> DataFrame:
         for batch in batches:
             ordered = batch.sort_by([("sent", "ascending"), ("message_id", "ascending")])
             numbered = pa.table(ordered).append_column("place", [np.arange(len(batch))])
-            ends = numbered.group_by(["loan", "month", "defaulted"], use_threads=False).aggregate([("place", "min_max")])
+            alike = numbered.group_by(["loan", "month", "defaulted"], use_threads=False)
+            ends = alike.aggregate([("place", "min_max")])
             yield ordered.take(np.unique([pc.struct_field(ends["place_min_max"], end) for end in ("min", "max")]))
 
     reports = messages.select(

@@ -63,7 +63,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def counting_work(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``stages`` that Spark runs within a block, the rows they ``read`` and ``shuffled``, and ``collected`` bytes."""
+    """Count the ``stages`` run within a block, the rows they ``read`` and ``shuffled``, and bytes ``collected``."""
     context = spark.sparkContext._jsc.sc()
 
     def next_job() -> int:
@@ -75,7 +75,8 @@ def counting_work(spark: SparkSession) -> Iterator[Counter]:
     tracker = spark.sparkContext.statusTracker()
     for number in {stage for job in range(first_job, next_job()) for stage in tracker.getJobInfo(job).stageIds}:
         stage = context.statusStore().lastStageAttempt(number)
-        work.update(stages=1, read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), collected=stage.resultSize())
+        work.update(stages=1, read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work.update(collected=stage.resultSize())
 
 
 class Stop(Exception):

@@ -186,5 +186,6 @@ def test_rebuilding_one_month_of_the_history_leaves_the_others(spark, mart, awkw
     before = rows_of(backfill(mart, Book(spark, awkward_dir), [-6, 0], updates.REPORTING_MONTH))
     after = rows_of(backfill(mart, Book(spark, sample_dir), [0], updates.REPORTING_MONTH))
     assert [row for row in after if row[0] == -6] == [row for row in before if row[0] == -6]
-    clients = {*read_table(sample_dir, "application_train")[CLIENT], *read_table(sample_dir, "application_feed")[CLIENT]}
+    tables = ("application_train", "application_feed")
+    clients = {client for table in tables for client in read_table(sample_dir, table)[CLIENT]}
     assert [client for month, client, *_ in after if month == 0] == sorted(clients)

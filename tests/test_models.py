@@ -147,7 +147,8 @@ def test_points_card_is_monotone_and_covers_every_training_client(spark, awkward
 
 def test_clients_without_a_job_have_a_bin_and_points_of_their_own(spark):
     bads_among_100 = {-3_000: 5, -1_000: 15, -100: 40, 365_243: 8, None: 20}
-    clients = [{"days_employed": days, "target": int(n < bads)} for days, bads in bads_among_100.items() for n in range(100)]
+    outcomes = [(days, int(number < bads)) for days, bads in bads_among_100.items() for number in range(100)]
+    clients = [{"days_employed": days, "target": target} for days, target in outcomes]
     training = frame(spark, APPLICATIONS, clients)
     scorecard = WoeScorecard.train(training)
     card = {row.bin_label: row for row in scorecard.points_table(spark).collect()}

@@ -82,7 +82,8 @@ def test_monotone_calibration_is_the_least_squares_fit(large_spark, awkward_dir)
 def test_steadily_rising_rates_are_kept_and_stay_on_the_executors(spark):
     rates = sorted({Fraction(bads, size) for size in range(1, 120) for bads in range(size + 1)})
     points = [(place / (len(rates) - 1), *rate.as_integer_ratio()) for place, rate in enumerate(rates)]
-    clients = local_frame(spark, points, "pd double, bads int, size int").selectExpr("*", "explode(sequence(1, size)) n")
+    clients = local_frame(spark, points, "pd double, bads int, size int")
+    clients = clients.withColumn("n", F.explode(F.sequence(F.lit(1), "size")))
     clients = clients.selectExpr("pd", "int(n <= bads) AS target", "bads / size AS rate", "n AS sk_id_curr")
     with counting_work(spark) as work:
         calibrated = calibration.monotone_calibration(clients)

@@ -34,7 +34,7 @@ def test_scaling_needs_no_levels(spark, wide_dir):
 def test_every_level_but_the_first_is_an_indicator(large_spark, wide_dir):
     clients = read_table(wide_dir, "application_train")
     counts = {column: clients[column].value_counts().sort_index()[1:] for column in schemas.CATEGORY_INPUTS}
-    expected = [(f"{column}_{level}", len(clients), ones) for column, own in counts.items() for level, ones in own.items()]
+    expected = [(f"{name}_{level}", len(clients), ones) for name in counts for level, ones in counts[name].items()]
     indicators = features.one_hot_encoding(large_spark, wide_dir).groupBy("feature_index", "feature")
     assert len(expected) > 2_000
     assert rows_of(indicators.agg(F.count("*"), F.sum("indicator"))) == [(n, *row) for n, row in enumerate(expected)]

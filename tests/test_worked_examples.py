@@ -94,7 +94,12 @@ def test_movement_between_opening_and_closing_stages(reports, exposures):
     stages = staging.opening_and_closing_stages(reports, opening_month=-2)
     assert_close_rows(
         rows_of(provisions.compare_stagings(exposures, stages, "opening", "closing")),
-        [(1, 1, 1, 20.0, 1.0, 1.0), (1, 3, 1, 400.0, 30.0, 90.0), (2, 2, 1, 100.0, 27.0, 27.0), (3, 1, 1, 40.0, 3.0, 1.0)],
+        [
+            (1, 1, 1, 20.0, 1.0, 1.0),
+            (1, 3, 1, 400.0, 30.0, 90.0),
+            (2, 2, 1, 100.0, 27.0, 27.0),
+            (3, 1, 1, 40.0, 3.0, 1.0),
+        ],
     )
 
 

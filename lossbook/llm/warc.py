@@ -169,7 +169,7 @@ def _capture(folder: str, date: str, page_id: int, url: str | None, payload: byt
         main = _record("response", subject, date, answer, head.encode() + payload)
     else:
         answer |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id("response", f"{folder}#{original}")}
-        main = _record("revisit", subject, date, answer, head.encode())
+        main = _record("revisit", subject, date, answer | {"WARC-Truncated": "length"}, head.encode())
 
     main_id = _record_id("response" if original is None else "revisit", subject)
     beside = {"WARC-Target-URI": target, "WARC-Concurrent-To": main_id}

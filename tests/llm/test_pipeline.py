@@ -31,7 +31,8 @@ def test_every_kind_of_unwanted_text_goes_and_the_rest_is_mixed(spark, folder):
     texts = clean | unwanted
     rows = [record(key, text, lang="aa", source="web" if key % 5 else "books") for key, text in texts.items()]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    mix = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{folder}/mix"])
+    mix = spark.read.parquet(f"{folder}/mix")
     expected = clean | {43: f"{prose(43, 100)} end"}
     found = by_id(mix.where("epoch = 0"), "text", "n_chars")
     assert found == {key: (text, len(text)) for key, text in expected.items()}

@@ -4,6 +4,7 @@ What is learned from a table (medians and levels) is kept as plain values, so th
 and applied to new applications.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, count
@@ -127,13 +128,18 @@ class CategoryEncoding:
         return cls(levels)
 
     def apply(self, applications: DataFrame) -> DataFrame:
-        """Add ``<column>_index``: the index of the level's indicator, -1 for the baseline, and else null."""
-        indices = count()
-        for column, levels in self.levels.items():
-            rows = [(level, next(indices) if place else -1) for place, level in enumerate(levels)]
-            known = local_frame(applications.sparkSession, rows, f"known_level string, {column}_index int")
-            applications = applications.join(F.broadcast(known), F.col(column) == known.known_level, "left")
-            applications = applications.drop("known_level")
+        """Add ``<column>_index``: the index of the level's indicator, -1 for the baseline, and else null.
+
+        All columns share one broadcast, which is as large as the model's own list of levels.
+        """
+        numbers, indices = count(), defaultdict(lambda: [None] * len(self.levels))
+        for place, levels in enumerate(self.levels.values()):
+            for rank, level in enumerate(levels):
+                indices[level][place] = next(numbers) if rank else -1
+        known = local_frame(applications.sparkSession, list(indices.items()), "known string, indices array<int>")
+        for place, column in enumerate(self.levels):
+            joined = applications.join(F.broadcast(known), F.col(column) == F.col("known"), "left")
+            applications = joined.withColumn(f"{column}_index", F.get("indices", place)).drop(*known.columns)
         return applications
 
     def features(self, numeric: Mapping[str, Column]) -> Features:

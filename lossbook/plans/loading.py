@@ -19,8 +19,9 @@ from lossbook.sources.csv_records import (
     LOAN_MONTH_LAYOUT,
     CsvLayout,
     is_ordinary,
-    judge_lines,
+    judge_each_line,
     loaded_rows,
+    mark_surplus,
     ordinary_rows,
     set_aside,
 )
@@ -70,7 +71,8 @@ def _load(mart: Datamart, location: str, layout: CsvLayout, table: Table, quaran
             raise MissingInputError(f"The input at {location} is empty")
         layout = layout.for_header(header)
 
-    with cached(judge_lines(_lines_in_doubt(lines, layout), layout)) as judged:
+    with cached(judge_each_line(_lines_in_doubt(lines, layout), layout)) as each_judged:
+        judged = mark_surplus(each_judged, layout)
         rows = loaded_rows(judged, layout)
         staged, quarantine = concurrently(
             mart.spark,

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from lossbook.functions.numeric import constant
 from lossbook.sources import schemas
+from lossbook.sources.workspace import materialize
 
 HEADER, MALFORMED, INVALID, SURPLUS, LOADED = VERDICTS = ("header", "malformed", "invalid", "surplus", "loaded")
 
@@ -80,40 +81,60 @@ def is_ordinary(layout: CsvLayout) -> Column:
 
 def ordinary_rows(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The typed rows of the ordinary lines."""
-    fields = ", ".join(f"field_{place} {layout.type_of(name)}" for place, name in enumerate(layout.fields))
-    record = F.from_csv("line_text", fields, {"escape": '"', "nullValue": "NA", "emptyValue": "NA"})
+    records = lines.where(is_ordinary(layout)).select(_record(layout).alias("record"))
+    return records.selectExpr(*[f"{_parsed_value(name, layout)} AS {name}" for name in layout.schema.names])
 
-    def value(name: str) -> Column:
-        parsed = F.col(f"record.field_{layout.fields.index(name)}")
-        return F.nullif(parsed, F.lit("NaN").try_cast(layout.type_of(name))).alias(name)
 
-    return lines.where(is_ordinary(layout)).select(record.alias("record")).select(*map(value, layout.schema.names))
+def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add each numbered line's ``verdict``, and whether it is ``ordinary``."""
+    return mark_surplus(judge_each_line(lines, layout), layout)
 
 
-def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add each numbered line's ``verdict``. Only a layout with a unique column needs a shuffle for that."""
+def judge_each_line(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """``judge_lines`` as far as a line can be judged without the others."""
     verdict = (
         F.when(F.col("line_no") == 1, HEADER)
-        .when(is_ordinary(layout), LOADED)
+        .when(F.col("ordinary"), LOADED)
         .when(~F.col("line_text").rlike(_line_pattern([_FIELD] * len(layout.fields))), MALFORMED)
         .when(_bad_column(layout).isNotNull(), INVALID)
         .otherwise(LOADED)
     )
-    judged = lines.withColumn("verdict", verdict)
-    return _mark_surplus(judged, layout) if layout.unique else judged
+    return lines.withColumn("ordinary", is_ordinary(layout)).withColumn("verdict", verdict)
+
+
+def mark_surplus(judged: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Mark valid lines whose unique key also stands on a valid line with a lower ``line_id``.
+
+    Only ids and keys are shuffled to find them, by aggregation and a join on ``line_id``, so a key that fills much
+    of a delivery burdens no single task. Stored, the few that there usually are can be broadcast to the lines.
+    """
+    if not layout.unique:
+        return judged
+    # Only the key is cut out of the line. It is a whole number, so it has no quote or comma inside.
+    key_pattern = rf'\A(?:(?:{_FIELD}),){{{layout.fields.index(layout.unique)}}}"?([^",]*+)'
+    key = F.regexp_extract("line_text", key_pattern, 1).try_cast("bigint")
+    valid = judged.where(F.col("verdict") == LOADED)
+    first_lines = valid.groupBy(key).agg(F.min("line_id").alias("line_id"))
+    surplus = materialize(valid.select("line_id").join(first_lines, "line_id", "anti"), "surplus-lines")
+    marked = judged.join(surplus.withColumn("surplus", F.lit(SURPLUS)), "line_id", "left")
+    return marked.withColumn("verdict", F.coalesce("surplus", "verdict")).drop("surplus")
 
 
 def loaded_rows(judged: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The typed rows of the lines that are to be loaded, ordinary or not."""
-    fields = judged.where(F.col("verdict") == LOADED).select(_fields().alias("fields"))
-    return fields.selectExpr(
-        *[f"{layout.type_of(name)}(get(fields, {layout.fields.index(name)})) AS {name}" for name in layout.schema.names]
-    )
+    """The typed rows of the lines that are to be loaded. Only those that are not ordinary are taken apart by hand."""
+    ordinary = F.col("ordinary")
+    parts = F.when(ordinary, _record(layout)).alias("record"), F.when(~ordinary, _fields()).alias("fields")
+
+    def value(name: str) -> str:
+        by_hand = f"{layout.type_of(name)}(get(fields, {layout.fields.index(name)}))"
+        return f"coalesce({_parsed_value(name, layout)}, {by_hand}) AS {name}"
+
+    return judged.where(F.col("verdict") == LOADED).select(*parts).selectExpr(*map(value, layout.schema.names))
 
 
 def set_aside(judged: DataFrame, layout: CsvLayout) -> DataFrame:
     """The lines that are neither loaded nor a header. An invalid one has its first ``bad_column``."""
-    rejected = judged.where(~F.col("verdict").isin(HEADER, LOADED))
+    rejected = judged.where(~F.col("verdict").isin(HEADER, LOADED)).drop("ordinary")
     return rejected.withColumn("bad_column", F.when(F.col("verdict") == INVALID, _bad_column(layout)))
 
 
@@ -123,24 +144,15 @@ def reconcile(judged: DataFrame) -> DataFrame:
     return judged.groupBy("file_name").agg(F.count("*").alias("total_lines"), *counts)
 
 
-def _mark_surplus(judged: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Mark valid lines whose key also stands on a valid line with a lower ``line_id``.
+def _record(layout: CsvLayout) -> Column:
+    """An ordinary line as Spark's parser reads it."""
+    fields = ", ".join(f"field_{place} {layout.type_of(name)}" for place, name in enumerate(layout.fields))
+    return F.from_csv("line_text", fields, {"escape": '"', "nullValue": "NA", "emptyValue": "NA"})
 
-    The first lines are found by aggregation and joined back on ``line_id``, which is unique, so a key that
-    fills much of a delivery burdens no single task.
-    """
-    valid = F.col("verdict") == LOADED
-    # Only the key is cut out of the line. It is a whole number, so it has no quote or comma inside.
-    key_pattern = rf'\A(?:(?:{_FIELD}),){{{layout.fields.index(layout.unique)}}}"?([^",]*+)'
-    key = F.regexp_extract("line_text", key_pattern, 1).try_cast("bigint")
-    first_lines = (
-        judged.select("line_id", F.when(valid, key).alias("key"))
-        .groupBy("key")
-        .agg(F.min("line_id").alias("line_id"))
-        .select("line_id", F.lit(True).alias("is_first"))
-    )
-    verdict = F.when(valid & F.col("is_first").isNull(), SURPLUS).otherwise(F.col("verdict"))
-    return judged.join(first_lines, "line_id", "left").withColumn("verdict", verdict).drop("is_first")
+
+def _parsed_value(name: str, layout: CsvLayout) -> str:
+    """SQL for a column's value in ``record``."""
+    return f"nullif(record.field_{layout.fields.index(name)}, try_cast('NaN' AS {layout.type_of(name)}))"
 
 
 def _line_pattern(fields: Sequence[str]) -> str:

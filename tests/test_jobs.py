@@ -88,16 +88,16 @@ def test_book_without_payment_history_keeps_its_staging_and_shows_no_older_panel
     assert not any(map(reader.spark.catalog.tableExists, PANEL_VIEWS))
 
 
-def test_month_end_scores_with_the_stored_model_and_the_merged_median(spark, awkward_dir):
-    clients = with_folds(read_table(awkward_dir, "application_train"))
+def test_month_end_scores_with_the_stored_model_and_the_merged_median(spark, sample_dir):
+    clients = with_folds(read_table(sample_dir, "application_train"))
     model = Logistic(model_matrix(clients, clients)[clients.fold != 0], clients.target[clients.fold != 0])
-    merged = run_sql(updates_sql.APPLICATION_UPSERT, awkward_dir).to_pandas().sort_values(CLIENT, ignore_index=True)
+    merged = run_sql(updates_sql.APPLICATION_UPSERT, sample_dir).to_pandas().sort_values(CLIENT, ignore_index=True)
     pd, ead = model.pd(model_matrix(merged, clients)), merged.amt_credit.fillna(merged.amt_credit.median())
     lgd, stage = np.where(merged.flag_own_realty == "Y", 0.45, 0.75), 1 + (pd > 0.2) + (pd > 0.5)
     ecl = pd * lgd * ead / np.where(stage == 1, 3, 1)
     expected = merged.assign(pd=pd, lgd=lgd, ead=ead, ecl=ecl, score=850 - 550 * pd, ifrs9_stage=stage)
     assert merged.amt_credit.median() != clients.amt_credit.median()
-    assert_results(updates.ecl_run_then_month_end(spark, awkward_dir), expected)
+    assert_results(updates.ecl_run_then_month_end(spark, sample_dir), expected)
 
 
 def test_publishing_the_views_starts_no_spark_job(large_spark, awkward_dir, tmp_path):
@@ -186,6 +186,6 @@ def test_rebuilding_one_month_of_the_history_leaves_the_others(spark, mart, awkw
     before = rows_of(backfill(mart, Book(spark, awkward_dir), [-6, 0], updates.REPORTING_MONTH))
     after = rows_of(backfill(mart, Book(spark, sample_dir), [0], updates.REPORTING_MONTH))
     assert [row for row in after if row[0] == -6] == [row for row in before if row[0] == -6]
-    tables = ("application_train", "application_feed")
-    clients = {client for table in tables for client in read_table(sample_dir, table)[CLIENT]}
+    feed = read_table(sample_dir, "application_feed")
+    clients = {*read_table(sample_dir, "application_train")[CLIENT], *feed[CLIENT][feed.received_at.dt.year < 2026]}
     assert [client for month, client, *_ in after if month == 0] == sorted(clients)

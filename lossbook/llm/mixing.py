@@ -18,7 +18,8 @@ from lossbook.llm.frames import one_row_per_id, stored
 from lossbook.operators.ranking import SHARD, with_running_totals
 from lossbook.operators.skew import salted_lookup, task_count
 
-RESOLUTION = 1000
+MIN_LANE_SHARE = 0.001
+MAX_CYCLE = 2_000
 SCHEDULE_COLUMNS = ("position", "slot", "lane", "target_weight", "block", "release", "deadline", "epoch")
 
 _SHARED_LANE = 0
@@ -39,11 +40,13 @@ def mix_sources(
     ``epoch``. Without, it ends before the first block that a source cannot fill. Rows gain their ``position`` from 0,
     their block's ``slot``, ``release`` and ``deadline``, its number in its ``lane``, and that lane's ``target_weight``.
 
-    Weights are relative, and rounded to about a thousandth of their sum. Each source has a lane of its own, but those
-    under a thousandth share lane 0, in proportion to their documents. Sources without a positive, finite weight are
-    not in the mix. A null source is a source like any other, texts play no part, and ties between deadlines go to
-    the lower lane. A row without an id is left out, a repeated id counts once, an empty table gives no rows, and
-    columns named like the results are replaced.
+    Weights are relative. Proportions that a cycle of up to 2,000 slots can hold are kept exactly, and others as
+    closely as such a cycle can. Each source has a lane of its own, but those under a thousandth share lane 0, in
+    proportion to their documents. Sources without a positive, finite weight are not in the mix.
+
+    A null source is a source like any other, texts play no part, and ties between deadlines go to the lower lane. A
+    row without an id is left out, a repeated id counts once, an empty table gives no rows, and columns named like
+    the results are replaced.
     """
     if block_size < 1:
         raise ValueError("A block has at least one document")
@@ -52,7 +55,7 @@ def mix_sources(
     sources = stored(_sources(members, weights), "mix-sources")
     lanes = stored(_lanes(sources, block_size, repeat), "mix-lanes")
     ranked = _ranked(salted_lookup(members, sources.select("name", "lane"), "name", "doc_id").dropna(subset="lane"))
-    # Whatever the data, there are at most RESOLUTION + 1 lanes.
+    # Whatever the data, the minimum share allows at most 1,001 lanes.
     copies = ranked.join(F.broadcast(lanes), "lane").where(F.col("rank") < F.col("wanted"))
     copies = copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(wanted - 1 - rank) div documents"))))
     turns = copies.withColumn("turn", F.col("epoch") * F.col("documents") + F.col("rank"))
@@ -90,16 +93,14 @@ def _sources(members: DataFrame, weights: DataFrame | Mapping[str | None, float]
     present = stored(members.groupBy("name").agg(F.count("*").alias("documents")).join(wanted, "name"), "mix-weights")
     total = present.agg(F.sum("weight")).first()[0]
     shares = present.withColumn("share", F.round(F.col("weight") / F.lit(total), 12))
-    large = F.col("share") >= 1 / RESOLUTION
+    large = F.col("share") >= MIN_LANE_SHARE
     numbered = shares.where(large).withColumn("lane", F.row_number().over(Window.orderBy("name")))
     return numbered.unionByName(shares.where(~large).withColumn("lane", F.lit(_SHARED_LANE)))
 
 
 def _lanes(sources: DataFrame, block_size: int, repeat: bool) -> DataFrame:
     """Each lane's ``quota`` of a ``cycle``, its ``slots`` in it, and how many of its documents are ``wanted``."""
-    quota = F.greatest(F.round(F.round(F.sum("share"), 9) * RESOLUTION).cast("long"), F.lit(1))
-    lanes = sources.groupBy("lane").agg(quota.alias("quota"), F.sum("documents").alias("documents"))
-    cycle = lanes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lanes"), F.sum("quota").alias("cycle"))
+    cycle = _best_cycle(sources)
     taken = cycle.select("lanes", "cycle", F.posexplode(_earliest_deadline_first()).alias("slot", "winner"))
     taken = taken.select("cycle", "slot", F.get("lanes", "winner").alias("own")).select("cycle", "slot", "own.*")
     slots = F.sort_array(F.collect_list("slot")).alias("slots")
@@ -115,6 +116,26 @@ def _lanes(sources: DataFrame, block_size: int, repeat: bool) -> DataFrame:
     return lanes.withColumn("length", length).withColumn("wanted", blocks * block_size)
 
 
+def _best_cycle(sources: DataFrame) -> DataFrame:
+    """One row: the shortest ``cycle`` among those that come closest to the shares, and the ``lanes`` with quotas."""
+
+    def with_quota(lane: Column) -> Column:
+        return lane.withField("quota", F.greatest(F.round(lane["share"] * F.col("trial")).cast("long"), F.lit(1)))
+
+    def miss(lane: Column) -> Column:
+        return F.round(F.abs(lane["quota"] / F.col("cycle") - lane["share"]), 8)
+
+    lanes = sources.groupBy("lane").agg(*[F.sum(name).alias(name) for name in ("share", "documents")])
+    listed = lanes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lanes")).where(F.size("lanes") > 0)
+    return (
+        listed.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(MAX_CYCLE))))
+        .select(F.transform("lanes", with_quota).alias("lanes"))
+        .withColumn("cycle", F.aggregate("lanes.quota", F.lit(0).cast("long"), lambda total, quota: total + quota))
+        .orderBy(F.array_max(F.transform("lanes", miss)), "cycle")
+        .limit(1)
+    )
+
+
 def _slot(block: Column) -> Column:
     cycles = F.call_function("div", block, F.col("quota"))
     return cycles * F.col("cycle") + F.get("slots", (block % F.col("quota")).cast("int"))

@@ -63,6 +63,12 @@ def test_without_repeats_the_mix_ends_with_the_scarcest_source(spark):
     assert Counter((row["source"], row["epoch"]) for row in rows) == {("a", 0): 36, ("b", 0): 10}
 
 
+def test_proportions_that_no_decimal_can_state_are_kept_exactly(spark):
+    rows = in_order(mix_sources(corpus(spark, {"a": 40, "b": 40, "c": 40}), {"a": 1 / 3, "b": 1 / 7, "c": 11 / 21}, 1))
+    assert_proportionate_fair(rows, 1)
+    assert {row["source"]: row["target_weight"] for row in rows} == {"a": 1 / 3, "b": 1 / 7, "c": 11 / 21}
+
+
 def test_thousands_of_tiny_sources_share_one_lane(spark):
     docs = corpus(spark, {"large": 1_000} | {f"site{number}": 1 for number in range(3_000)})
     rows = in_order(mix_sources(docs, tempered_weights(docs, exponent=1), block_size=10))

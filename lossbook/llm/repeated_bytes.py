@@ -8,6 +8,7 @@ without losing a match:
    Neighbouring windows with the same seed form a segment, under two windows long. Equal windows have equal seeds.
 2. Seeds are counted over the corpus. A segment whose seed occurs once holds no repeat.
 3. The other segments meet by seed. Copies of a segment enter a collection once, and count as repeated throughout.
+   All windows of a segment hold its seed, so a short name stands for the seed's bytes in the collection.
 4. A seed with too many different segments for one collection, such as one at the edge of a very common passage, is
    crowded. Its segments are taken apart into single windows, which are their own seeds.
 
@@ -50,7 +51,7 @@ COLLECTION_BYTES = 2 << 20
 
 _SEED_COUNTS = f"{COUNTS}, variants array<int>, first_variant array<int>"
 _SEED_VERDICTS = f"{ADDRESS}, shared array<boolean>, crowded array<boolean>"
-_SEGMENTS = "seed long, content binary, copied boolean, shard long, start long, end long"
+_SEGMENTS = "seed long, content binary, seed_at int, copied boolean, shard long, start long, end long"
 _SPANS = "shard long, start long, end long"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _SCAN_BYTES = 1 << 15
@@ -66,12 +67,13 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, crowded_at: in
     bring to a collection; it does not bear on the result.
 
     Null, empty and short texts lose nothing, and long ones are processed whole. A row without an id is left out, a
-    repeated id counts once, an empty table gives no rows, and other columns are ignored.
+    repeated id counts once, an empty table gives no rows, and other columns are ignored. Bytes that are not UTF-8
+    become replacement characters first.
     """
     if not 8 <= min_length <= 16_000:
         raise ValueError("The minimum length must be from 8 to 16,000 bytes")
     spark = docs.sparkSession
-    shards = Shards(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")))
+    shards = Shards(one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))))
     seeds = shards.map(partial(_seed_counts, window=min_length), _SEED_COUNTS).groupBy("bucket")
     told = [stored(seeds.applyInArrow(lambda asked: _seed_verdicts(asked, crowded_at), _SEED_VERDICTS), "seeds")]
     if not told[0].where(F.array_contains("crowded", True)).isEmpty():
@@ -95,6 +97,7 @@ class _Segment(NamedTuple):
 
     seed: int
     content: bytes | None
+    seed_at: int
     copied: bool
     shard: int
     start: int
@@ -107,15 +110,15 @@ class _Segmentation:
     def __init__(self, shard: Shard, window: int):
         self.shard, self.window = shard, window
         self.data, text_starts = joined(utf8(shard.rows["text"]))
-        seed_length = max(8, window // 2)
-        seed_at = _seed_positions(self.data, window, seed_length)
+        seed_at = _seed_positions(self.data, window, _seed_length(window))
         for start, end in zip(text_starts[:-1].tolist(), text_starts[1:].tolist()):
             seed_at[max(start, end - window) : end] = -1
         starts, counts = runs(seed_at)
         within_text = seed_at[starts] >= 0
         self.starts, self.window_counts = starts[within_text], counts[within_text]
         self.ends = self.starts + self.window_counts + window - 1
-        self.seeds = self.hashes(seed_at[self.starts], seed_at[self.starts] + seed_length)
+        self.seed_at = seed_at
+        self.seeds = self.hashes(seed_at[self.starts], seed_at[self.starts] + _seed_length(window))
         self.codes, self.keys = pd.factorize(self.seeds)
         self.route = Route(shard, self.keys)
 
@@ -132,6 +135,10 @@ class _Segmentation:
         return starts, *pd.factorize(self.hashes(starts, starts + self.window))
 
 
+def _seed_length(window: int) -> int:
+    return max(8, window // 2)
+
+
 def _seed_positions(data: bytes, window: int, seed_length: int) -> np.ndarray:
     """For the window at each byte, where its leftmost substring with the smallest hash starts; -1 near the end."""
     positions = np.full(len(data), -1, np.int32)
@@ -187,6 +194,7 @@ def _shared_segments(shard: Shard, window: int) -> dict:
     return {
         "seed": np.append(seeds[leads], combine(copy_starts.view(np.uint64), np.uint64(shard.number))).view(np.int64),
         "content": [*first_with, *[None] * len(copy_starts)],
+        "seed_at": np.append((cut.seed_at[starts] - starts)[leads], np.zeros_like(copy_starts)),
         "copied": np.append(np.bincount(first, minlength=len(first))[leads] > 1, np.ones(len(copy_starts), bool)),
         "shard": np.full(len(first_with) + len(copy_starts), shard.number),
         "start": np.append(starts[leads], copy_starts),
@@ -220,9 +228,10 @@ def _repeated_spans(segments: Iterable[_Segment], window: int, folder: str) -> I
 
 def _spans_in_collection(segments: list[_Segment], window: int, folder: str) -> Iterator[tuple[int, int, int]]:
     """A window is repeated if its suffix shares a window's length with the suffix above or below it."""
-    contents = [segment.content for segment in segments]
-    index = build_index(contents, window, *locate(folder))
-    like_above = np.append(index.common_prefixes >= window, False)
+    contents = _with_named_seeds(segments, _seed_length(window))
+    shortened = window - len(segments[0].content) + len(contents[0])
+    index = build_index(contents, shortened, *locate(folder))
+    like_above = np.append(index.common_prefixes >= shortened, False)
     positions = np.sort(index.positions[like_above[index.slots] | like_above[index.slots + 1]])
     starts, counts = runs(positions - np.arange(len(positions)))
     offsets = offsets_of([len(content) for content in contents])
@@ -232,6 +241,16 @@ def _spans_in_collection(segments: list[_Segment], window: int, folder: str) ->
         yield segment.shard, segment.start + place, segment.start + place + count + window - 1
 
 
+def _with_named_seeds(segments: list[_Segment], seed_length: int) -> list[bytes]:
+    """The contents with a name for each distinct seed. It starts with a byte that UTF-8 never holds."""
+    numbers: dict[bytes, int] = {}
+    contents = []
+    for content, start in ((segment.content, segment.seed_at) for segment in segments):
+        number = numbers.setdefault(content[start : start + seed_length], len(numbers))
+        contents.append(b"%b\xfe%05x%b" % (content[:start], number, content[start + seed_length :]))
+    return contents
+
+
 def _without_repeats(shard: Shard) -> dict:
     data, text_starts = joined(utf8(shard.rows["text"]))
     starts, ends = merged_spans(shard.answers[0]["start"].to_numpy(), shard.answers[0]["end"].to_numpy())

@@ -78,7 +78,8 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, crowded_at: in
     told = [stored(seeds.applyInArrow(lambda asked: _seed_verdicts(asked, crowded_at), _SEED_VERDICTS), "seeds")]
     if not told[0].where(F.array_contains("crowded", True)).isEmpty():
         windows = shards.map(partial(_crowded_window_counts, window=min_length), COUNTS, *told)
-        told.append(stored(census(windows, min_total=2).drop("chosen"), "crowded-windows"))
+        # Left unstored, these answers come from the same shuffle of the shards as the segments do.
+        told.append(census(windows, min_total=2).drop("chosen"))
 
     segments = shards.map(partial(_shared_segments, window=min_length), _SEGMENTS, *told)
     by_seed = segments.repartition(task_count(spark), "seed").sortWithinPartitions("seed", "content")

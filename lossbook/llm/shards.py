@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.llm.arrays import offsets_of, runs
+from lossbook.llm.arrays import offsets_of, ranges, runs
 from lossbook.llm.frames import arrow_schema, stored
 from lossbook.llm.words import text_slices
 
@@ -27,6 +27,7 @@ DEFAULT_SHARD_BYTES = 4 << 20
 
 ADDRESS = "shard long, bucket int"
 COUNTS = f"{ADDRESS}, key array<long>, n array<int>"
+LOOKUPS = f"{ADDRESS}, key array<int>"
 
 
 class Shard(NamedTuple):
@@ -79,15 +80,28 @@ class Shards:
         return self.table.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(with_answers, schema)
 
     def look_up(self, questions: DataFrame, table: DataFrame) -> DataFrame:
-        """Answer each asked ``key`` with its ``value`` in a table of those two columns, or with NaN."""
+        """Give each shard the rows of a table of ``key`` and ``value`` that its ``LOOKUPS`` may mean.
+
+        A question holds only the lower half of a key. The answers are far fewer, and hold it whole.
+        """
 
         def respond(asked, entries):
-            places = pd.Index(entries["key"].to_numpy()).get_indexer(flat(asked, "key"))
-            return reply(asked, value=np.append(entries["value"].to_numpy(), np.nan)[places])
+            keys, wanted = entries["key"].to_numpy(), flat(asked, "key")
+            order = np.argsort(keys.astype(np.int32))
+            halves = keys.astype(np.int32)[order]
+            starts, counts = runs(halves)
+            places = pd.Index(halves[starts]).get_indexer(wanted)
+            hits = np.flatnonzero(places >= 0)
+            matches = counts[places[hits]]
+            found = order[ranges(starts[places[hits]], matches)]
+            askers = pc.list_parent_indices(asked["key"].combine_chunks()).to_numpy()
+            lengths = np.bincount(np.repeat(askers[hits], matches), minlength=len(asked))
+            answers = {name: lists(lengths, entries[name].to_numpy()[found]) for name in ("key", "value")}
+            return pa.table({"shard": asked["shard"], "bucket": asked["bucket"], **answers})
 
         bucket = (F.shiftrightunsigned("key", 32) % self.buckets).cast("int")
-        entries = table.withColumn("bucket", bucket).groupBy("bucket")
-        return questions.groupBy("bucket").cogroup(entries).applyInArrow(respond, f"{ADDRESS}, value array<double>")
+        grouped = questions.groupBy("bucket").cogroup(table.withColumn("bucket", bucket).groupBy("bucket"))
+        return grouped.applyInArrow(respond, f"{ADDRESS}, key array<long>, value array<double>")
 
 
 class Route:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import combine, offsets_of
 from lossbook.llm.frames import one_row_per_id, stored
-from lossbook.llm.shards import ADDRESS, COUNTS, Route, Shard, Shards, census, lists
+from lossbook.llm.shards import COUNTS, LOOKUPS, Route, Shard, Shards, census, flat, lists
 from lossbook.llm.words import Words, utf8
 
 DISCOUNT = 0.75
@@ -80,7 +80,7 @@ def score_with_suffix_tree(
 
     edges = shards.map(partial(_edges, min_count=min_count, root=root), _EDGES, *counts)
     states = stored(_retained_states(edges, penalty * math.log(root.tokens + 1)), "tree-states")
-    contexts = shards.map(partial(_contexts, min_count=min_count), f"{ADDRESS}, key array<long>", *_totals(counts[:-1]))
+    contexts = shards.map(partial(_contexts, min_count=min_count), LOOKUPS, *_totals(counts[:-1]))
     entries = states.select(F.col("context").alias("key"), F.col("backoff").alias("value"))
     backoffs = stored(shards.look_up(contexts, entries), "state-backoffs")
     scores = shards.map(partial(_scores, min_count=min_count, root=root), _SCORES, *_totals(counts), backoffs)
@@ -208,14 +208,15 @@ def _edges(shard: Shard, min_count: int, root: _Root) -> dict:
 
 def _contexts(shard: Shard, min_count: int) -> dict:
     _, _, keys = _Sequences(shard, min_count, shard.answers).contexts(len(shard.answers))
-    return Route(shard, keys).questions(key=keys.view(np.int64))
+    return Route(shard, keys).questions(key=keys.astype(np.int32))
 
 
 def _scores(shard: Shard, min_count: int, root: _Root) -> dict:
     """Descends the tree for all tokens at once; each retained context overrules its parent."""
     sequences = _Sequences(shard, min_count, shard.answers[:-1])
     context_ends, codes, keys = sequences.contexts(len(sequences.counts) - 1)
-    backoffs = Route(shard, keys).answers(shard.answers[-1], "value")[codes]
+    told = pd.Series(flat(shard.answers[-1], "value"), flat(shard.answers[-1], "key"))
+    backoffs = told[~told.index.duplicated()].reindex(keys.view(np.int64)).to_numpy()[codes]
     by_depth = np.split(backoffs, np.cumsum([len(ends) for ends in context_ends]))
     base = root.probability(sequences.counts[0])
     probability = base.copy()

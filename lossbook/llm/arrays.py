@@ -62,6 +62,27 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(fresh))
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's place among the distinct ones, and those in order.
+
+    Sorting plain integers is several times quicker than a hash table or an argsort. So each hash lends its lowest
+    bits to its index, and the rare disorder that this leaves is mended afterwards.
+    """
+    index_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~index_bits | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & index_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    fresh = np.ones(len(hashes), bool)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    codes = np.empty(len(hashes), np.int32)
+    codes[order] = np.cumsum(fresh, dtype=np.int32) - 1
+    return codes, ordered.compress(fresh)
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal spans that half-open spans cover, in order."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -42,7 +42,7 @@ from lossbook.llm.arrays import (
 from lossbook.llm.collection_bwt import build_index
 from lossbook.llm.files import folder_uri, locate
 from lossbook.llm.frames import arrow_schema, one_row_per_id, stored
-from lossbook.llm.shards import ADDRESS, COUNTS, Route, Shard, Shards, census, flat, lists, reply
+from lossbook.llm.shards import ADDRESS, COUNTS, Route, Shard, Shards, census, flat, lists, only_totals, reply
 from lossbook.llm.words import joined, utf8, without_spans
 from lossbook.operators.skew import task_count
 from lossbook.sources.workspace import new_folder
@@ -79,7 +79,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, crowded_at: in
     if not told[0].where(F.array_contains("crowded", True)).isEmpty():
         windows = shards.map(partial(_crowded_window_counts, window=min_length), COUNTS, *told)
         # Left unstored, these answers come from the same shuffle of the shards as the segments do.
-        told.append(census(windows, min_total=2).drop("chosen"))
+        told.append(only_totals(census(windows, min_total=2)))
 
     segments = shards.map(partial(_shared_segments, window=min_length), _SEGMENTS, *told)
     by_seed = segments.repartition(task_count(spark), "seed").sortWithinPartitions("seed", "content")
@@ -183,7 +183,7 @@ def _shared_segments(shard: Shard, window: int) -> dict:
     seeds, starts, ends = cut.seeds[whole], cut.starts[whole], cut.ends[whole]
     if len(shard.answers) > 1:
         singles, codes, keys = cut.crowded_windows()
-        shared = Route(shard, keys).answers(shard.answers[1], "total")[codes] > 0
+        shared = Route(shard, keys).totals(shard.answers[1])[codes] > 0
         seeds = np.append(seeds, keys[codes[shared]])
         starts, ends = np.append(starts, singles[shared]), np.append(ends, singles[shared] + window)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.llm.arrays import offsets_of, ranges, runs
+from lossbook.llm.arrays import distinct_hashes, offsets_of, ranges, runs
 from lossbook.llm.frames import arrow_schema, stored
 from lossbook.llm.words import text_slices
 
@@ -29,6 +29,8 @@ ADDRESS = "shard long, bucket int"
 COUNTS = f"{ADDRESS}, key array<long>, n array<int>"
 LOOKUPS = f"{ADDRESS}, key array<int>"
 
+_LARGE_TOTAL = np.iinfo(np.uint16).max
+
 
 class Shard(NamedTuple):
     """What a task sees of one shard: its documents in order of id, and its part of each table of answers."""
@@ -121,27 +123,60 @@ class Route:
 
     def answers(self, told: pa.Table, name: str) -> np.ndarray:
         """One field of the answers to all of these keys, in the keys' own order."""
-        values = flat(told.select(["bucket", name]).sort_by("bucket"), name)
+        return self._aligned(flat(told.select(["bucket", name]).sort_by("bucket"), name))
+
+    def totals(self, told: pa.Table) -> np.ndarray:
+        """Each key's total in a ``census``."""
+        told = told.select(["bucket", "small", "large"]).sort_by("bucket")
+        totals = np.frombuffer(b"".join(told["small"].to_pylist()), np.uint16).astype(np.int64)
+        totals[totals == _LARGE_TOTAL] = flat(told, "large")
+        return self._aligned(totals)
+
+    def chosen(self, told: pa.Table) -> np.ndarray:
+        """Whether a ``census`` has chosen this shard to speak for each key."""
+        told = told.select(["bucket", "chosen"]).sort_by("bucket")
+        return self._aligned(np.frombuffer(b"".join(told["chosen"].to_pylist()), bool))
+
+    def _aligned(self, values: np.ndarray) -> np.ndarray:
         aligned = np.empty_like(values)
         aligned[self.order] = values
         return aligned
 
 
 def census(questions: DataFrame, min_total: int = 0) -> DataFrame:
-    """Answer ``COUNTS`` with each key's ``total`` over all shards, or with 0 if that is below ``min_total``.
+    """Answer ``COUNTS`` with each key's total over all shards, or with 0 if that is below ``min_total``.
 
-    Of the shards that ask about a key with a total, one is told that it is ``chosen`` to speak for the key.
+    Of the shards that ask about a key with a total, one is ``chosen`` to speak for the key. These answers are read
+    many times, so they travel as plain bytes: two for each total, with the few larger totals in an array beside.
     """
 
     def respond(asked):
-        asked = asked.sort_by("shard")
-        codes, _ = pd.factorize(flat(asked, "key"))
-        totals = np.bincount(codes, flat(asked, "n")).astype(np.int64)[codes]
-        totals[totals < min_total] = 0
-        first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        return reply(asked, total=totals, chosen=first & (totals > 0))
-
-    return questions.groupBy("bucket").applyInArrow(respond, f"{ADDRESS}, total array<long>, chosen array<boolean>")
+        # The last shard to ask is chosen. Each bucket has an order of its own, so that all shards get their turn.
+        asked = asked.take(np.random.default_rng(asked["bucket"][0].as_py()).permutation(len(asked)))
+        codes, keys = distinct_hashes(flat(asked, "key").view(np.uint64))
+        sums = np.bincount(codes, flat(asked, "n")).astype(np.int64)
+        sums[sums < min_total] = 0
+        speakers, chosen, totals = np.empty(len(keys), np.int64), np.zeros(len(codes), bool), sums[codes]
+        speakers[codes] = np.arange(len(codes))
+        chosen[speakers[sums > 0]] = True
+
+        offsets, large = offsets_of(pc.list_value_length(asked["key"])), np.flatnonzero(totals >= _LARGE_TOTAL)
+        answers = {
+            "small": _as_bytes(offsets, np.minimum(totals, _LARGE_TOTAL).astype(np.uint16)),
+            "large": lists(np.diff(np.searchsorted(large, offsets)), totals[large]),
+            "chosen": _as_bytes(offsets, chosen),
+            "chosen_keys": np.add.reduceat(chosen, offsets[:-1], dtype=np.int64),
+            "chosen_total": np.add.reduceat(totals * chosen, offsets[:-1]),
+        }
+        return pa.table({"shard": asked["shard"], "bucket": asked["bucket"], **answers})
+
+    columns = "small binary, large array<long>, chosen binary, chosen_keys long, chosen_total long"
+    return questions.groupBy("bucket").applyInArrow(respond, f"{ADDRESS}, {columns}")
+
+
+def only_totals(answers: DataFrame) -> DataFrame:
+    """The part of a ``census`` that ``Route.totals`` reads."""
+    return answers.select("shard", "bucket", "small", "large")
 
 
 def reply(asked: pa.Table, **fields: np.ndarray) -> pa.Table:
@@ -161,6 +196,11 @@ def lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def _as_bytes(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _compressed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)

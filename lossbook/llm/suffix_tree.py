@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import combine, offsets_of
+from lossbook.llm.arrays import combine, distinct_hashes, offsets_of
 from lossbook.llm.frames import one_row_per_id, stored
-from lossbook.llm.shards import COUNTS, LOOKUPS, Route, Shard, Shards, census, flat, lists
+from lossbook.llm.shards import COUNTS, LOOKUPS, Route, Shard, Shards, census, flat, lists, only_totals
 from lossbook.llm.words import Words, utf8
 
 DISCOUNT = 0.75
@@ -73,27 +73,23 @@ def score_with_suffix_tree(
 
     counts: list[DataFrame] = []
     for length in range(1, max_depth + 2):
-        asked = shards.map(partial(_next_counts, min_count=min_count), COUNTS, *_totals(counts))
+        asked = shards.map(partial(_next_counts, min_count=min_count), COUNTS, *map(only_totals, counts))
         counts.append(stored(census(asked, min_count if length > 1 else 0), "sequence-counts"))
         if length == 1:
             root = _root(counts[0])
 
     edges = shards.map(partial(_edges, min_count=min_count, root=root), _EDGES, *counts)
     states = stored(_retained_states(edges, penalty * math.log(root.tokens + 1)), "tree-states")
-    contexts = shards.map(partial(_contexts, min_count=min_count), LOOKUPS, *_totals(counts[:-1]))
+    totals = [only_totals(level) for level in counts]
+    contexts = shards.map(partial(_contexts, min_count=min_count), LOOKUPS, *totals[:-1])
     entries = states.select(F.col("context").alias("key"), F.col("backoff").alias("value"))
     backoffs = stored(shards.look_up(contexts, entries), "state-backoffs")
-    scores = shards.map(partial(_scores, min_count=min_count, root=root), _SCORES, *_totals(counts), backoffs)
+    scores = shards.map(partial(_scores, min_count=min_count, root=root), _SCORES, *totals, backoffs)
     return ScoredCorpus(states, scores)
 
 
-def _totals(counts: list[DataFrame]) -> list[DataFrame]:
-    return [level.drop("chosen") for level in counts]
-
-
 def _root(token_counts: DataFrame) -> _Root:
-    tokens = token_counts.select(F.inline(F.arrays_zip("total", "chosen"))).where("chosen")
-    return _Root(*tokens.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first())
+    return _Root(*token_counts.agg(F.sum("chosen_total"), F.sum("chosen_keys")).fillna(0).first())
 
 
 def _retained_states(edges: DataFrame, penalty_per_token: float) -> DataFrame:
@@ -143,7 +139,7 @@ class _Sequences:
         for told in answers:
             level = self.next_level()
             counts = np.zeros(len(self.tokens), np.int64)
-            counts[level.ends] = Route(shard, level.keys).answers(told, "total")[level.codes]
+            counts[level.ends] = Route(shard, level.keys).totals(told)[level.codes]
             if not self.levels:
                 counts[self.starts] = counts[-1]
             self.levels.append(level)
@@ -156,8 +152,7 @@ class _Sequences:
             frequent = self.counts[-1] >= self.min_count
             wanted[1:] &= frequent[1:] & frequent[:-1]
         ends = np.flatnonzero(wanted)
-        codes, keys = pd.factorize(self.keys(ends, len(self.counts) + 1))
-        return _Level(ends.astype(np.int32), codes.astype(np.int32), keys)
+        return _Level(ends, *distinct_hashes(self.keys(ends, len(self.counts) + 1)))
 
     def keys(self, ends: np.ndarray, length: int) -> np.ndarray:
         keys = self.tokens[ends]
@@ -165,10 +160,10 @@ class _Sequences:
             keys = combine(keys, self.tokens[ends - back])
         return keys
 
-    def contexts(self, depths: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Where the frequent contexts of each depth end, which of the distinct keys each has, and those keys."""
-        ends = [np.flatnonzero(counts[:-1] >= self.min_count) for counts in self.counts[:depths]]
-        return ends, *pd.factorize(np.concatenate([self.keys(at, depth) for depth, at in enumerate(ends, 1)]))
+    def contexts(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the frequent contexts of a depth end, and their keys."""
+        ends = np.flatnonzero(self.counts[depth - 1][:-1] >= self.min_count)
+        return ends, self.keys(ends, depth)
 
     def listed_probability(self, ends: np.ndarray, depth: int, root: _Root) -> np.ndarray:
         """The probability of the tokens at ``ends`` after their contexts of that depth, which must list them."""
@@ -193,7 +188,7 @@ def _edges(shard: Shard, min_count: int, root: _Root) -> dict:
     for depth, level in enumerate(sequences.levels[1:], 1):
         places = np.empty(len(level.keys), np.int64)
         places[level.codes] = level.ends
-        ends = places[Route(shard, level.keys).answers(shard.answers[depth], "chosen")]
+        ends = places[Route(shard, level.keys).chosen(shard.answers[depth])]
         suffixes = np.column_stack([sequences.keys(ends - 1, length) for length in range(depth, 0, -1)])
         columns = {
             "suffixes": lists(np.full(len(ends), depth), suffixes.ravel().view(np.int64)),
@@ -207,23 +202,24 @@ def _edges(shard: Shard, min_count: int, root: _Root) -> dict:
 
 
 def _contexts(shard: Shard, min_count: int) -> dict:
-    _, _, keys = _Sequences(shard, min_count, shard.answers).contexts(len(shard.answers))
+    sequences = _Sequences(shard, min_count, shard.answers)
+    depths = range(1, len(shard.answers) + 1)
+    _, keys = distinct_hashes(np.concatenate([sequences.contexts(depth)[1] for depth in depths]))
     return Route(shard, keys).questions(key=keys.astype(np.int32))
 
 
 def _scores(shard: Shard, min_count: int, root: _Root) -> dict:
     """Descends the tree for all tokens at once; each retained context overrules its parent."""
     sequences = _Sequences(shard, min_count, shard.answers[:-1])
-    context_ends, codes, keys = sequences.contexts(len(sequences.counts) - 1)
-    told = pd.Series(flat(shard.answers[-1], "value"), flat(shard.answers[-1], "key"))
-    backoffs = told[~told.index.duplicated()].reindex(keys.view(np.int64)).to_numpy()[codes]
-    by_depth = np.split(backoffs, np.cumsum([len(ends) for ends in context_ends]))
+    backoffs = pd.Series(flat(shard.answers[-1], "value"), flat(shard.answers[-1], "key").view(np.uint64))
+    backoffs = backoffs[~backoffs.index.duplicated()]
     base = root.probability(sequences.counts[0])
     probability = base.copy()
-    for depth, (ends, backoff) in enumerate(zip(context_ends, by_depth), 1):
-        retained = ~np.isnan(backoff)
-        following = ends[retained] + 1
-        probability[following] *= backoff[retained]
+    for depth in range(1, len(sequences.counts)):
+        ends, keys = sequences.contexts(depth)
+        states = backoffs.index.get_indexer(keys)
+        following = ends[states >= 0] + 1
+        probability[following] *= backoffs.to_numpy()[states[states >= 0]]
         listed = following[sequences.counts[depth][following] > 0]
         probability[listed] = sequences.listed_probability(listed, depth, root)
 

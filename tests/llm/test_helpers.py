@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import merged_spans, rolling_minima
+from lossbook.llm.arrays import distinct_hashes, merged_spans, rolling_minima
 from lossbook.llm.components import connected_components
 from lossbook.llm.frames import broadcast_if_small, one_row_per_id
 from lossbook.llm.words import Words
@@ -27,6 +27,12 @@ def test_words_are_split_as_python_splits_bytes_and_equal_hashes_mean_equal_word
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
+def test_distinct_hashes_also_of_those_that_differ_only_in_their_lowest_bits():
+    hashes = np.array([2**64 - 1, 3, 2**63, 1, 3, 2, 1, 2**64 - 2], np.uint64)
+    codes, distinct = distinct_hashes(hashes)
+    assert distinct.tolist() == sorted(set(hashes.tolist())) and (distinct[codes] == hashes).all()
+
+
 def test_touching_and_nested_spans_merge():
     starts, ends = merged_spans(np.array([9, 0, 3, 1, 20]), np.array([12, 3, 5, 2, 21]))
     assert list(zip(starts, ends)) == [(0, 5), (9, 12), (20, 21)]

@@ -90,6 +90,13 @@ def test_contexts_of_several_lengths_with_odd_texts_over_many_shards(sharded_spa
         assert sum(tree.probability(state, token) for token in [*tree.vocabulary, b"unseen"]) == pytest.approx(1)
 
 
+def test_one_word_that_fills_the_corpus_is_counted_exactly(sharded_spark):
+    texts = {1: "a " * 65_000, 2: "a " * 537 + "b " * 65_534, 3: "b a"}
+    scores = score_with_suffix_tree(documents(sharded_spark, texts), F.col("doc_id") < 3, max_depth=2).scores
+    tree = PlainTree([texts[1], texts[2]], max_depth=2)
+    assert_close_rows(rows_of(scores), [(key, *tree.figures(text)) for key, text in texts.items()])
+
+
 @pytest.mark.parametrize("texts", [{}, {1: "a b", 2: None}], ids=["no documents", "none to learn from"])
 def test_without_training_texts_all_scores_are_zero(spark, texts):
     scores = score_with_suffix_tree(documents(spark, texts), F.lit(False), max_depth=1).scores

@@ -1,14 +1,15 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone (2013), with the longest common prefixes of Cox, Garofalo, Rosone
-and Sciortino (2016). The strings are aligned at their ends. Step ``t`` inserts the suffix of length ``t`` of every
-string, as the one symbol that precedes it. The transform and the prefix lengths lie in a file. Each step reads
-that file from front to back, merges its insertions in, writes the next file, and on the way works out where the
-next step's suffixes belong. Only one chunk of the file is in memory at a time.
+and Sciortino (2016). The strings are aligned at their starts and taken from the last column to the first. Each step
+inserts the suffix that starts in that column of every string that reaches it, as the one symbol that precedes it.
+The transform and the prefix lengths lie in a file. A step reads that file from front to back, merges its insertions
+in, writes the next file, and on the way works out where the next step's suffixes belong. Only one chunk of the file
+is in memory at a time.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 import numpy as np
@@ -40,36 +41,47 @@ def build_index(strings: Sequence[bytes], min_suffix: int, files: FileSystem, fo
     lengths = np.array([len(string) for string in strings])
     if lengths.max() > _LONGEST_STRING:
         raise ValueError(f"Cut strings to {_LONGEST_STRING} bytes")
-    ends = offsets_of(lengths)[1:]
-    data = np.frombuffer(b"".join([*strings, bytes([END_MARK])]), np.uint8)
-    members = slots = changed = np.arange(len(strings))
-    prefixes = np.zeros(len(strings), np.int16)
-    symbol_counts = np.zeros(256, np.int64)
-    sampled_slots = sampled_positions = np.zeros(0, np.int32)
+    starts = offsets_of(lengths)[:-1]
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    members = slots = changed = np.zeros(0, np.int64)
+    prefixes, symbol_counts, sample = np.zeros(0, np.int16), np.zeros(256, np.int64), _SuffixSample()
 
     with _EntryFiles(files, folder) as entries:
-        for step in range(lengths.max() + 1):
-            positions = ends[members] - step
-            goes_on = lengths[members] > step
-            symbols = np.where(goes_on, data[positions - 1], END_MARK)
+        for column in range(lengths.max(), -1, -1):
+            # A string joins with its empty suffix. Those sort before all others, in the order of their strings.
+            begun = np.flatnonzero(lengths >= column)
+            joining = np.flatnonzero(lengths[begun] == column)
+            members, slots = np.append(begun[joining], members), np.append(joining, slots)
+            changed, prefixes = np.append(joining, changed), np.append(np.zeros(len(joining), np.int16), prefixes)
+
+            positions = starts[members] + column
+            symbols = data[positions - 1] if column else np.full(len(members), END_MARK, np.uint8)
             symbol_counts += np.bincount(symbols, minlength=256)
-            if step >= min_suffix:
-                above = np.searchsorted(sampled_slots, slots - np.arange(len(slots)))
-                gaps = np.diff(above, prepend=0, append=len(sampled_slots))
-                shifts = np.repeat(np.arange(len(gaps), dtype=np.int32), gaps)
-                sampled_slots = np.insert(sampled_slots + shifts, above, slots)
-                sampled_positions = np.insert(sampled_positions, above, positions)
-
-            following = _NextColumn(len(strings) + offsets_of(symbol_counts)[:-1])
+            sample.insert(slots, positions, lengths[members] - column >= min_suffix)
+
+            following = _NextColumn(np.count_nonzero(lengths >= column - 1) + offsets_of(symbol_counts)[:-1])
             found = [following.scan(*chunk) for chunk in entries.merge(slots, symbols, changed, prefixes)]
             changed, prefixes, is_new = (np.concatenate(part) for part in zip(*found))
             order = np.argsort(changed)
             changed, prefixes = changed[order], prefixes[order]
-            slots = changed[is_new[order]]
-            members = members[goes_on][np.argsort(symbols[goes_on], kind="stable")]
+            members, slots = members[np.argsort(symbols, kind="stable")], changed[is_new[order]]
 
         transform, common_prefixes = (np.concatenate(part) for part in zip(*entries.read()))
-    return CollectionIndex(transform, common_prefixes, sampled_slots, sampled_positions)
+    return CollectionIndex(transform, common_prefixes, sample.slots, sample.positions)
+
+
+class _SuffixSample:
+    """The slots of some suffixes, kept current as others are inserted above them, and where those suffixes start."""
+
+    def __init__(self):
+        self.slots = self.positions = np.zeros(0, np.int32)
+
+    def insert(self, slots: np.ndarray, positions: np.ndarray, wanted: np.ndarray) -> None:
+        above = np.searchsorted(self.slots, (slots - np.arange(len(slots))).astype(np.int32))
+        gaps = np.diff(above, prepend=0, append=len(self.slots))
+        shifted = self.slots + np.repeat(np.arange(len(gaps), dtype=np.int32), gaps)
+        self.slots = np.insert(shifted, above[wanted], slots[wanted])
+        self.positions = np.insert(self.positions, above[wanted], positions[wanted])
 
 
 class _EntryFiles:
@@ -77,13 +89,11 @@ class _EntryFiles:
 
     def __init__(self, files: FileSystem, folder: str):
         self.files, self.folder = files, f"{folder}/{uuid4().hex}"
-        self.generation = 0
-        self.chunk_sizes: list[int] = []
+        self.generation, self.chunk_sizes = 0, [0]
 
-    def __enter__(self) -> "_EntryFiles":
+    def __enter__(self) -> Self:
         self.files.create_dir(self.folder)
         self.files.open_output_stream(self._path(0)).close()
-        self.chunk_sizes = [0]
         return self
 
     def __exit__(self, *_) -> None:

@@ -137,7 +137,8 @@ class _Segmentation:
 
 
 def _seed_length(window: int) -> int:
-    return max(8, window // 2)
+    """Longer seeds leave shorter strings to index, but cut the texts into more segments to shuffle."""
+    return max(8, window * 5 // 8)
 
 
 def _seed_positions(data: bytes, window: int, seed_length: int) -> np.ndarray:

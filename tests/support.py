@@ -73,7 +73,9 @@ def counting_work(spark: SparkSession) -> Iterator[Counter]:
     work, first_job = Counter(), next_job()
     yield work
     tracker = spark.sparkContext.statusTracker()
-    for number in {stage for job in range(first_job, next_job()) for stage in tracker.getJobInfo(job).stageIds}:
+    planned = {stage for job in range(first_job, next_job()) for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark forgets skipped stages at once.
+    for number in filter(tracker.getStageInfo, planned):
         stage = context.statusStore().lastStageAttempt(number)
         work.update(stages=1, read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
         work.update(collected=stage.resultSize())

@@ -2,7 +2,7 @@
 
 Every node has a home task. In each pass a task takes the links that touch its nodes and rewires every component
 that they form: a node points to the smallest node of its own home, and those point to the smallest of all. A
-component of any size is thereby spread over all tasks, and no node gathers more links than its share.
+component of any size is thereby spread over all tasks, and no node gathers more than one link from another home.
 """
 
 import numpy as np
@@ -37,8 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     stars = stored(links.select("a", "b"), "links").mapInArrow(contract, _STARS)
     while True:
-        at_both_ends = stars.select("a", "b", F.explode(F.array_distinct(F.array("home_a", "home_b"))).alias("home"))
-        stars = stored(at_both_ends.groupBy("home").applyInArrow(rewire, _REWIRED), "stars")
+        own = stars.select("a", "b", F.col("home_a").alias("home"))
+        # Links from one home to the same node are joined at that home, so the node need only hear of one of them.
+        incoming = stars.where("home_a != home_b").groupBy("b", "home_a", "home_b").agg(F.min("a").alias("a"))
+        touching = own.union(incoming.select("a", "b", "home_b"))
+        stars = stored(touching.groupBy("home").applyInArrow(rewire, _REWIRED), "stars")
         if not stars.agg(F.bool_or("changed")).first()[0]:
             return stars.where("at_home").select(F.col("a").alias("node"), "root")
 

@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from lossbook.llm.arrays import ranges, runs, scramble, slices_by_size
 from lossbook.llm.frames import arrow_schema, broadcast_if_small, computed, one_row_per_id, stored
 from lossbook.llm.shards import lists
+from lossbook.operators.skew import task_count
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 _VISITS = "cell int, vec_id long, embedding array<double>, leaves array<int>"
 _LLOYD_STEPS = 10
 _MAX_SCORES_AT_ONCE = 1 << 20
+# Cells shrink until every task has one, but a cell that returned most of its vectors would save no work.
+_MIN_CELL_ROWS_PER_RESULT = 40
 
 
 class KMeansTree(NamedTuple):
@@ -138,14 +141,15 @@ class VectorIndex:
 
         Queries have the columns of the vectors and follow the same rules. None finds the row with its own id. Scores
         are exact, and ties go to the smaller id. A query whose leaves hold too few vectors visits further ones. A
-        cell, and a block of queries, has about ``cell_values`` components.
+        cell, and a block of queries, has up to about ``cell_values`` components.
         """
         tree, queries = self.tree, _usable(queries)
         cell_rows = max(cell_values // tree.width, 1)
         sizes = np.zeros(tree.leaf_count, np.int64)
         for leaf, size in self.vectors.groupBy("leaf").count().collect():
             sizes[leaf] = size
-        layout = _cell_layout(sizes, cell_rows)
+        even_share = max(sizes.sum() // task_count(queries.sparkSession), _MIN_CELL_ROWS_PER_RESULT * k)
+        layout = _cell_layout(sizes, min(cell_rows, even_share))
 
         def cell_of(leaves, ids):
             leaves, lots = leaves.to_numpy(), scramble(ids.to_numpy()).view(np.int64)

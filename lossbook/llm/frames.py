@@ -51,6 +51,18 @@ def broadcast_if_small(rows: DataFrame, size: Column) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, size) else rows
 
 
+def survives_thinning(key: str, population: Column, wanted: int) -> Column:
+    """Holds for a repeatable part of a population that is safely larger than ``wanted``, but does not grow with it."""
+    one_in = F.greatest(F.floor(population / (2 * wanted + 50)), F.lit(1))
+    return F.pmod(F.xxhash64(key, F.lit("thinning")), one_in) == 0
+
+
+def repeatable_sample(rows: DataFrame, key: str, size: int) -> pa.Table:
+    """Up to ``size`` rows, chosen and ordered by hashes of their id. ``rows`` is read twice."""
+    thinned = rows.where(survives_thinning(key, F.lit(rows.count()), size))
+    return thinned.orderBy(F.xxhash64(key), key).limit(size).toArrow()
+
+
 def computed(compute: Callable[..., Mapping], schema: str, *inputs: Column | str) -> Column:
     """A struct column whose fields ``compute`` derives from Arrow batches of the inputs."""
     fields = arrow_schema(schema)

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import one_row_per_id, with_computed
+from lossbook.llm.frames import broadcast_if_small, one_row_per_id, stored, survives_thinning, with_computed
 from lossbook.llm.words import text_slices, utf8
 
 UNDETERMINED = "und"
@@ -57,10 +57,15 @@ class LanguageDictionaries:
         ``dictionary_bytes`` bounds the sample. With so many languages that their dictionaries would exceed 16 MB,
         each gets its share of that. Rows without an id, a language or a letter teach nothing.
         """
-        texts = one_row_per_id(labelled.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull())
-        size = min(dictionary_bytes, ALL_DICTIONARIES_BYTES // max(texts.select("lang").distinct().count(), 1))
-        drawn = _excerpts(texts, math.ceil(1.25 * size / _EXCERPT_CHARACTERS)).toArrow()
-        drawn = drawn.sort_by([("lang", "ascending"), ("lot", "ascending")])
+        offered = _excerpts(one_row_per_id(labelled.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull()))
+        languages = stored(offered.groupBy("lang").count(), "languages")
+        size = min(dictionary_bytes, ALL_DICTIONARIES_BYTES // max(languages.count(), 1))
+        wanted = math.ceil(1.25 * size / _EXCERPT_CHARACTERS)
+        counted = offered.join(broadcast_if_small(languages, F.octet_length("lang") + 16), "lang")
+        thinned = counted.where(survives_thinning("doc_id", F.col("count"), wanted))
+        turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+        drawn = thinned.withColumn("turn", turn).where(F.col("turn") <= wanted).toArrow()
+        drawn = drawn.sort_by([("lang", "ascending"), ("turn", "ascending")])
         excerpts: dict[str, list[bytes]] = {}
         for language, excerpt in dict.fromkeys(zip(drawn["lang"].to_pylist(), _letters(drawn["text"]))):
             excerpts.setdefault(language, []).append(excerpt)
@@ -91,14 +96,12 @@ class LanguageDictionaries:
         return with_computed(one_row_per_id(docs), classify, _RESULT, F.make_valid_utf8("text"))
 
 
-def _excerpts(texts: DataFrame, per_language: int) -> DataFrame:
-    """Excerpts from anywhere in the texts with the lowest lots. Each task keeps only its own lowest."""
-    lot = F.xxhash64("doc_id", F.lit("excerpt"))
-    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS))
-    excerpts = texts.select("lang", lot.alias("lot"), excerpt.alias("text")).where(F.col("text").rlike(r"\p{L}"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    return excerpts.withColumn("turn", turn).where(F.col("turn") <= per_language)
+def _excerpts(texts: DataFrame) -> DataFrame:
+    """An excerpt from anywhere in each text, if it has a letter."""
+    places = F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
+    start = F.pmod(F.hash("doc_id", F.lit("excerpt")), places) + 1
+    excerpts = texts.withColumn("text", F.make_valid_utf8(F.substring("text", start, _EXCERPT_CHARACTERS)))
+    return excerpts.where(F.col("text").rlike(r"\p{L}"))
 
 
 def _without_quotations(excerpts: list[list[bytes]]) -> list[list[bytes]]:

@@ -14,16 +14,16 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import ranges, runs, scramble, slices_by_size
-from lossbook.llm.frames import arrow_schema, broadcast_if_small, computed, one_row_per_id, stored
+from lossbook.llm.frames import arrow_schema, broadcast_if_small, computed, one_row_per_id, repeatable_sample, stored
 from lossbook.llm.shards import lists
 from lossbook.operators.skew import task_count
 
@@ -102,7 +102,7 @@ class VectorIndex:
     @classmethod
     def build(
         cls, embeddings: DataFrame, branching: int = 32, leaf_size: int = 32, sample_values: int = 1 << 21
-    ) -> "VectorIndex":
+    ) -> Self:
         """Index rows of ``vec_id`` and ``embedding``.
 
         The tree is fitted on as many vectors as have ``sample_values`` components in all, and splits until at most
@@ -112,14 +112,14 @@ class VectorIndex:
         """
         vectors = _usable(embeddings)
         width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-        sample = _matrix(_sample(vectors, max(sample_values // width, 1))["embedding"], width)
+        sample = _matrix(repeatable_sample(vectors, "vec_id", max(sample_values // width, 1))["embedding"], width)
         tree = _fit_tree(sample, branching, leaf_size)
         leaf = computed(lambda rows: {"leaf": tree.leaves(_matrix(rows, width))}, "leaf int", "embedding")["leaf"]
         return cls(tree, stored(vectors.withColumn("leaf", leaf), "vector-index"))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, trials: int = 256) -> Calibration:
         """Widen the visits until up to ``trials`` of the queries find that share of their true ``k`` neighbours."""
-        tree, sample = self.tree, _sample(_usable(queries), trials)
+        tree, sample = self.tree, repeatable_sample(_usable(queries), "vec_id", trials)
         ids, points = sample["vec_id"].to_numpy(), _matrix(sample["embedding"], tree.width)
 
         def brute_force(batches):
@@ -165,7 +165,7 @@ class VectorIndex:
         visitors = stored(queries.mapInArrow(route, _VISITS), "cell-visitors")
         demand = visitors.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("blocks"))
         demand = broadcast_if_small(stored(demand, "cell-demand"), F.lit(16))
-        visitors = visitors.join(demand, "cell").withColumn("block", _lot("block", F.col("blocks")))
+        visitors = visitors.join(demand, "cell").withColumn("block", F.pmod(F.hash("vec_id"), F.col("blocks")))
         members = self.vectors.withColumn("cell", computed(cell_of, "cell int", "leaf", "vec_id")["cell"])
         members = members.join(demand.toDF("cell", "copies"), "cell")
         members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
@@ -192,16 +192,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(vectors, "vec_id").where(complete & (extent > 0) & (extent < math.inf))
 
 
-def _lot(purpose: str, among: int | Column) -> Column:
-    return F.pmod(F.xxhash64("vec_id", F.lit(purpose)), F.lit(among)).cast("int")
-
-
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """Thinning first keeps the tasks from each sending a full sample's worth."""
-    thinned = vectors.where(_lot("sample", max(vectors.count() // (2 * size + 50), 1)) == 0)
-    return thinned.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
-
-
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows, padded with zeros or cut to the width of the index, beyond which it holds only zeros."""
     lengths = pc.list_value_length(embeddings).to_numpy()

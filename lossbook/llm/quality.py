@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from lossbook.llm.arrays import offsets_of, runs
 from lossbook.llm.factorisation import FactorisationMachine, SparseRows
-from lossbook.llm.frames import computed, one_row_per_id, with_computed
+from lossbook.llm.frames import computed, one_row_per_id, repeatable_sample, stored, with_computed
 from lossbook.llm.shards import flat, lists
 from lossbook.llm.words import Words, text_slices, utf8
 
@@ -100,8 +100,7 @@ class QualityModel:
 
 
 def _bounded_sample(sizes: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    lots = sizes.where(F.col("bytes") <= max_bytes).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id")
-    drawn = lots.limit(max_rows).toArrow()
+    drawn = repeatable_sample(stored(sizes.where(F.col("bytes") <= max_bytes), "labelled-sizes"), "doc_id", max_rows)
     affordable = np.searchsorted(np.cumsum(drawn["bytes"].to_numpy()), max_bytes, "right")
     return sizes.sparkSession.createDataFrame(drawn.slice(0, affordable), sizes.schema)
 

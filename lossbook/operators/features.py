@@ -7,16 +7,15 @@ and applied to new applications.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, count
+from itertools import count
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import years_since
 from lossbook.operators.frames import local_frame
 from lossbook.operators.quantiles import exact_medians
-from lossbook.operators.ranking import SHARD, with_running_totals
 from lossbook.session import concurrently
 from lossbook.sources.schemas import CATEGORY_INPUTS, CLIENT, NUMERIC_INPUTS
 from lossbook.sources.workspace import materialize
@@ -78,18 +77,18 @@ def one_hot(applications: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS) -
     """One row per client and indicator. Levels may differ only in case, so they would make poor column names.
 
     Each column's first level in code-point order is dropped. The levels stay in a table, however many there are.
+    One task numbers them, which is no more work than the rows of a single client.
     """
-    ordered = category_levels(applications, columns).repartitionByRange("place", "level")
-    sharded = materialize(ordered.withColumns({SHARD: F.spark_partition_id(), "one": F.lit(1)}), "category-levels")
-    counts = sharded.agg(*[F.count_if(F.col("place") == place) for place in range(len(columns))]).first()
-    *offsets, total = accumulate((max(count - 1, 0) for count in counts), initial=0)
-    ranked = with_running_totals(sharded, ["level"], ["one"], ["place"]).where("one_through > 1")
-    features = ranked.select(
-        (F.get(F.lit(offsets), "place") + F.col("one_through") - 2).cast("int").alias("feature_index"),
+    in_order = Window.orderBy("place", "level")
+    levels = category_levels(applications, columns).withColumn("kept", F.lag("place").over(in_order) == F.col("place"))
+    features = levels.where("kept").select(
+        (F.row_number().over(in_order) - 1).alias("feature_index"),
         F.concat_ws("_", F.get(F.lit(list(columns)), "place"), "level").alias("feature"),
         "place",
         "level",
     )
+    features = materialize(features, "indicators")
+    total = features.count()
     every_index = F.posexplode(F.array_repeat(F.lit(0), total)).alias("feature_index", "zero")
     clients = applications.select(CLIENT, F.array(*columns).alias("own_levels"), every_index)
     return clients.join(features, "feature_index").selectExpr(

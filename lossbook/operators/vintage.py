@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.credit import in_default
 from lossbook.functions.numeric import percentage
 from lossbook.operators.delinquency import worst_days_per_month
+from lossbook.operators.skew import task_count
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
 _MONTHS_PER_MASK = 64
@@ -20,6 +21,8 @@ def vintage_analysis(panel: DataFrame) -> DataFrame:
     reported = F.bit_get("mask", F.pmod(MONTH, F.lit(_MONTHS_PER_MASK))) == 1
     cells = (
         _loan_outlines(panel)
+        # The outlines are about to multiply, so Spark must not merge their partitions for being small.
+        .repartition(task_count(panel.sparkSession), LOAN)
         .withColumn("disbursements", disbursements.over(Window.partitionBy(LOAN)))
         .select(LOAN, "mask", "first_month", "last_month", "defaults", F.inline("disbursements"))
         .withColumn(MONTH, F.explode(F.sequence("first_month", "last_month")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lossbook.operators.skew import salted_lookup
 from lossbook.session import session_settings
 from lossbook.sources.workspace import materialize
 
@@ -51,6 +52,13 @@ def broadcast_if_small(rows: DataFrame, size: Column) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, size) else rows
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, size: Column) -> DataFrame:
+    """Left-join a stored table with one row per key: by broadcast if it fits, else with hot keys spread."""
+    if fits_broadcast(table, size):
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, spread_by)
+
+
 def survives_thinning(key: str, population: Column, wanted: int) -> Column:
     """Holds for a repeatable part of a population that is safely larger than ``wanted``, but does not grow with it."""
     one_in = F.greatest(F.floor(population / (2 * wanted + 50)), F.lit(1))

@@ -1,28 +1,24 @@
-"""Mixing sources to target weights with a proportionate-fair schedule (Baruah, Cohen, Plaxton and Varvel, 1996).
+"""Mixing sources to target weights, with DataFrame functions only.
 
-Each source's documents are shuffled and cut into blocks, and the mix has one slot per block. Block i, from 0, of a
-source with weight w is released at slot floor(i / w) and due before slot ceil((i + 1) / w). Every slot goes to the
-released block with the earliest deadline. After any number of slots, each source is then less than one block away
-from its share.
-
-Weights are whole numbers of slots per cycle, so the schedule repeats. One cycle is scheduled, and the slot of any
-block follows by arithmetic. Everything is done with DataFrame functions.
+Each source's documents are shuffled and cut into blocks, and the mix has one slot per block. ``pfair`` gives the blocks
+release times and deadlines from their source's weight and interleaves them earliest deadline first. Wherever training
+stops, every source is thus less than one block away from its share.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import one_row_per_id, stored
+from lossbook.llm.frames import looked_up, one_row_per_id, stored
+from lossbook.llm.pfair import deadline_of, earliest_deadline_first
 from lossbook.operators.ranking import SHARD, with_running_totals
-from lossbook.operators.skew import salted_lookup, task_count
+from lossbook.operators.skew import task_count
 
-MIN_LANE_SHARE = 0.001
-MAX_CYCLE = 2_000
 SCHEDULE_COLUMNS = ("position", "slot", "lane", "target_weight", "block", "release", "deadline", "epoch")
 
-_SHARED_LANE = 0
+# Divisible by every number up to 16, so that thirds and sevenths become whole quotas just as decimals do.
+_QUOTA_PER_UNIT = 720_720 * 10**7
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -37,12 +33,13 @@ def mix_sources(
     """The documents in a training order that keeps each ``source`` at its weight, in blocks of ``block_size``.
 
     With ``repeat``, the mix runs until every document has appeared, and sources that end sooner start another
-    ``epoch``. Without, it ends before the first block that a source cannot fill. Rows gain their ``position`` from 0,
-    their block's ``slot``, ``release`` and ``deadline``, its number in its ``lane``, and that lane's ``target_weight``.
+    ``epoch``, even within a block. Without, it ends before the first block that a source cannot fill. Rows gain their
+    ``position`` from 0, their source's number (``lane``) and ``target_weight``, and their block's number in the source,
+    ``slot``, ``release`` and ``deadline``.
 
-    Weights are relative. Proportions that a cycle of up to 2,000 slots can hold are kept exactly, and others as
-    closely as such a cycle can. Each source has a lane of its own, but those under a thousandth share lane 0, in
-    proportion to their documents. Sources without a positive, finite weight are not in the mix.
+    Weights are relative and count to twelve digits of their sum, however small a source is. Sources without a
+    positive, finite weight are not in the mix; of several weights for one source the largest counts. The work per
+    block grows with the number of weighted sources, so weigh data sets or domains rather than millions of hosts.
 
     A null source is a source like any other, texts play no part, and ties between deadlines go to the lower lane. A
     row without an id is left out, a repeated id counts once, an empty table gives no rows, and columns named like
@@ -52,114 +49,52 @@ def mix_sources(
         raise ValueError("A block has at least one document")
     docs = one_row_per_id(docs.drop(*SCHEDULE_COLUMNS))
     members = docs.select("doc_id", F.array(F.col("source").cast("string")).alias("name"))
-    sources = stored(_sources(members, weights), "mix-sources")
-    lanes = stored(_lanes(sources, block_size, repeat), "mix-lanes")
-    ranked = _ranked(salted_lookup(members, sources.select("name", "lane"), "name", "doc_id").dropna(subset="lane"))
-    # Whatever the data, the minimum share allows at most 1,001 lanes.
-    copies = ranked.join(F.broadcast(lanes), "lane").where(F.col("rank") < F.col("wanted"))
-    copies = copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(wanted - 1 - rank) div documents"))))
-    turns = copies.withColumn("turn", F.col("epoch") * F.col("documents") + F.col("rank"))
-    blocks = turns.withColumn("block", F.expr(f"turn div {block_size}"))
-    slot = _slot(F.col("block"))
-    schedule = blocks.withColumns(
+    lanes = stored(_lanes(members, weights), "mix-lanes")
+    name_bytes = F.zeroifnull(F.octet_length(F.get("name", 0))) + 32
+    members = looked_up(members, lanes.select("name", "lane"), "name", "doc_id", name_bytes).dropna(subset="lane")
+
+    blocks = _blocks(lanes.drop("name"), block_size, repeat)
+    turn = F.col("block") * block_size + F.col("offset")
+    places = blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_size - 1)))).withColumns(
         {
-            "position": slot * block_size + F.col("turn") % block_size,
-            "slot": slot,
+            "position": F.col("slot") * block_size + F.col("offset"),
             "target_weight": F.col("quota") / F.col("cycle"),
-            "release": _release(F.col("block"), F.col("quota")),
-            "deadline": _deadline(F.col("block"), F.col("quota")),
+            "epoch": F.call_function("div", turn, F.col("documents")),
+            "rank": turn % F.col("documents"),
         }
     )
+    schedule = places.join(_ranked(members), ["lane", "rank"])
     return docs.join(schedule.select("doc_id", *SCHEDULE_COLUMNS), "doc_id")
 
 
-def _release(block: Column, quota: Column) -> Column:
-    return F.call_function("div", block * F.col("cycle"), quota)
-
-
-def _deadline(block: Column, quota: Column) -> Column:
-    return F.call_function("div", (block + 1) * F.col("cycle") + quota - 1, quota)
-
-
-def _sources(members: DataFrame, weights: DataFrame | Mapping[str | None, float]) -> DataFrame:
-    """Each weighted source's ``documents``, ``share`` and ``lane``. Its ``name`` is an array, so that null joins."""
+def _lanes(members: DataFrame, weights: DataFrame | Mapping[str | None, float]) -> DataFrame:
+    """Each weighted source's ``lane``, ``documents``, ``quota`` and ``cycle``. Its ``name`` is an array: null joins."""
     if isinstance(weights, Mapping):
         pairs = [F.struct(F.lit(name).cast("string"), F.lit(float(weight))) for name, weight in weights.items()]
         listed = F.array(*pairs).cast("array<struct<source: string, weight: double>>")
         weights = members.sparkSession.range(1).select(F.inline(listed))
-    weight = F.col("weight").cast("double")
+    weight, everywhere = F.col("weight").cast("double"), Window.partitionBy()
     wanted = weights.where((weight > 0) & (weight < float("inf")))
     wanted = wanted.groupBy(F.array(F.col("source").cast("string")).alias("name")).agg(F.max(weight).alias("weight"))
-    present = stored(members.groupBy("name").agg(F.count("*").alias("documents")).join(wanted, "name"), "mix-weights")
-    total = present.agg(F.sum("weight")).first()[0]
-    shares = present.withColumn("share", F.round(F.col("weight") / F.lit(total), 12))
-    large = F.col("share") >= MIN_LANE_SHARE
-    numbered = shares.where(large).withColumn("lane", F.row_number().over(Window.orderBy("name")))
-    return numbered.unionByName(shares.where(~large).withColumn("lane", F.lit(_SHARED_LANE)))
-
-
-def _lanes(sources: DataFrame, block_size: int, repeat: bool) -> DataFrame:
-    """Each lane's ``quota`` of a ``cycle``, its ``slots`` in it, and how many of its documents are ``wanted``."""
-    cycle = _best_cycle(sources)
-    taken = cycle.select("lanes", "cycle", F.posexplode(_earliest_deadline_first()).alias("slot", "winner"))
-    taken = taken.select("cycle", "slot", F.get("lanes", "winner").alias("own")).select("cycle", "slot", "own.*")
-    slots = F.sort_array(F.collect_list("slot")).alias("slots")
-    lanes = taken.groupBy("lane", "quota", "documents", "cycle").agg(slots)
-
-    everywhere = Window.partitionBy()
-    if repeat:
-        length = F.max(_slot(F.expr(f"(documents - 1) div {block_size}")) + 1).over(everywhere)
-    else:
-        length = F.min(_slot(F.expr(f"documents div {block_size}"))).over(everywhere)
-    in_last_cycle = F.size(F.filter("slots", lambda slot: slot < F.col("length") % F.col("cycle")))
-    blocks = F.expr("length div cycle") * F.col("quota") + in_last_cycle
-    return lanes.withColumn("length", length).withColumn("wanted", blocks * block_size)
-
-
-def _best_cycle(sources: DataFrame) -> DataFrame:
-    """One row: the shortest ``cycle`` among those that come closest to the shares, and the ``lanes`` with quotas."""
-
-    def with_quota(lane: Column) -> Column:
-        return lane.withField("quota", F.greatest(F.round(lane["share"] * F.col("trial")).cast("long"), F.lit(1)))
-
-    def miss(lane: Column) -> Column:
-        return F.round(F.abs(lane["quota"] / F.col("cycle") - lane["share"]), 8)
-
-    lanes = sources.groupBy("lane").agg(*[F.sum(name).alias(name) for name in ("share", "documents")])
-    listed = lanes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lanes")).where(F.size("lanes") > 0)
-    return (
-        listed.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(MAX_CYCLE))))
-        .select(F.transform("lanes", with_quota).alias("lanes"))
-        .withColumn("cycle", F.aggregate("lanes.quota", F.lit(0).cast("long"), lambda total, quota: total + quota))
-        .orderBy(F.array_max(F.transform("lanes", miss)), "cycle")
-        .limit(1)
-    )
-
-
-def _slot(block: Column) -> Column:
-    cycles = F.call_function("div", block, F.col("quota"))
-    return cycles * F.col("cycle") + F.get("slots", (block % F.col("quota")).cast("int"))
+    present = members.groupBy("name").agg(F.count("*").alias("documents")).join(wanted, "name")
 
+    unit = F.pow(F.lit(10), F.floor(F.log10(F.sum(weight).over(everywhere))))
+    quota = F.greatest(F.round(weight / unit * _QUOTA_PER_UNIT).cast("long"), F.lit(1))
+    lanes = present.withColumns({"lane": F.row_number().over(Window.orderBy("name")), "quota": quota})
+    return lanes.select("name", "lane", "documents", "quota", F.sum("quota").over(everywhere).alias("cycle"))
 
-def _earliest_deadline_first() -> Column:
-    """For each slot of the cycle, the index in ``lanes`` of the lane that gets it."""
 
-    def give_slot(state: Column, slot: Column) -> Column:
-        def deadline_if_released(done: Column, lane: Column) -> Column:
-            return F.when(_release(done, lane["quota"]) <= slot, _deadline(done, lane["quota"]))
+def _blocks(lanes: DataFrame, block_size: int, repeat: bool) -> DataFrame:
+    """The blocks of the mix, with their lanes' figures.
 
-        def award(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda count, index: count + (index == winner).cast("long"))
-            return F.struct(done.alias("done"), F.array_append(state["winners"], winner).alias("winners"))
-
-        deadlines = F.zip_with(state["done"], "lanes", deadline_if_released)
-        winner = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
-        # Passing the winner through a one-element array computes it once instead of once per lane.
-        return F.transform(F.array(winner), award)[0]
-
-    nothing_done = F.transform("lanes", lambda _: F.lit(0).cast("long")).alias("done")
-    start = F.struct(nothing_done, F.array().cast("array<int>").alias("winners"))
-    return F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, give_slot, lambda state: state["winners"])
+    The mix ends after the last of the blocks that complete a source, or before the first that a source cannot fill.
+    """
+    decisive = F.expr(f"(documents - {int(repeat)}) div {block_size}")
+    ending = F.max if repeat else F.min
+    horizon = lanes.agg(ending(deadline_of(decisive))).first()[0] or 0
+    blocks = looked_up(stored(earliest_deadline_first(lanes, horizon), "mix-blocks"), lanes, "lane", "slot", F.lit(48))
+    length = blocks.where(F.col("block") == decisive).agg(ending("slot") + int(repeat)).first()[0] or 0
+    return blocks.where(F.col("slot") < length)
 
 
 def _ranked(members: DataFrame) -> DataFrame:

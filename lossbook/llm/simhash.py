@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lossbook.llm import bk_trees
 from lossbook.llm.arrays import offsets_of, slices_by_size
 from lossbook.llm.components import LINKS, connected_components, local_roots
-from lossbook.llm.frames import broadcast_if_small, fits_broadcast, one_row_per_id, stored, with_computed
+from lossbook.llm.frames import broadcast_if_small, looked_up, one_row_per_id, stored, with_computed
 from lossbook.llm.shards import flat
 from lossbook.llm.words import utf8
 from lossbook.operators.skew import salted_lookup, task_count
@@ -96,10 +96,7 @@ def _shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
     members = distinct.select("node", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("parts"))
     crowded = stored(sizes.where("parts > 1"), "crowded-buckets")
-    if fits_broadcast(crowded, F.lit(32)):
-        placed = members.join(F.broadcast(crowded), "bucket", "left")
-    else:
-        placed = salted_lookup(members, crowded, "bucket", "node")
+    placed = looked_up(members, crowded, "bucket", "node", F.lit(32))
     part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts")).alias("part")
     shards = placed.fillna({"parts": 1}).groupBy("bucket", "parts", part)
     gathered = shards.agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))

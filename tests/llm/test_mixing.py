@@ -4,12 +4,17 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lossbook.llm.mixing import SCHEDULE_COLUMNS, mix_sources, tempered_weights
+from lossbook.llm.pfair import earliest_deadline_first
 from lossbook.llm.queries import source_mix
 from tests.llm.corpus import documents, made_awkward, record, sample_column
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
+
+BLOCK = ("slot", "lane", "block", "release", "deadline")
 
 
 def corpus(spark, sizes: dict):
@@ -21,27 +26,55 @@ def in_order(mix) -> list[dict]:
     return mix.select("doc_id", "source", *SCHEDULE_COLUMNS).toArrow().sort_by("position").to_pylist()
 
 
-def assert_proportionate_fair(rows: list[dict], block_size: int) -> None:
-    weights = {row["lane"]: Fraction(row["target_weight"]).limit_denominator(3_000) for row in rows}
-    assert sum(weights.values()) == 1
+def slot_by_slot(weights: dict, slots: int) -> list[tuple]:
+    """Each slot with its lane, block, release and deadline. No lane may ever be a block away from its share."""
+    total = sum(map(Fraction, weights.values()))
+    shares = {lane: Fraction(weight) / total for lane, weight in weights.items()}
+    windows = {lane: (0, math.ceil(1 / share)) for lane, share in shares.items()}
+    done, dealt = Counter(), []
+    for slot in range(slots):
+        _, lane = min((deadline, lane) for lane, (release, deadline) in windows.items() if release <= slot)
+        dealt.append((slot, lane, done[lane], *windows[lane]))
+        assert shares[lane] * slot - done[lane] < 1
+        done[lane] += 1
+        assert done[lane] - shares[lane] * (slot + 1) < 1
+        windows[lane] = done[lane] // shares[lane], math.ceil((done[lane] + 1) / shares[lane])
+    assert all(abs(done[lane] - share * slots) < 1 for lane, share in shares.items())
+    return dealt
+
+
+def assert_proportionate_fair(rows: list[dict], block_size: int, weights: dict) -> None:
+    """The mix follows the weights that were asked for, source by source."""
+    lanes = {row["source"]: row["lane"] for row in rows}
+    assert len(set(lanes.values())) == len(weights)
     assert [row["position"] for row in rows] == list(range(len(rows)))
     assert len({(row["doc_id"], row["epoch"]) for row in rows}) == len(rows)
-    done = Counter()
-    for slot in range(len(rows) // block_size):
-        windows = {lane: (done[lane] // w, math.ceil((done[lane] + 1) / w)) for lane, w in weights.items()}
-        _, winner = min((deadline, lane) for lane, (release, deadline) in windows.items() if release <= slot)
-        for row in rows[slot * block_size :][:block_size]:
-            found = [row[name] for name in ("slot", "lane", "block", "release", "deadline")]
-            assert found == [slot, winner, done[winner], *windows[winner]]
-        done[winner] += 1
-        assert all(abs(done[lane] - weight * (slot + 1)) < 1 for lane, weight in weights.items())
+    expected = slot_by_slot({lanes[source]: weight for source, weight in weights.items()}, len(rows) // block_size)
+    assert [tuple(row[name] for name in BLOCK) for row in rows] == [own for own in expected for _ in range(block_size)]
+
+
+@pytest.mark.parametrize(
+    ("quotas", "slots", "segment_slots"),
+    [
+        ([1], 10, 3),
+        ([5, 5, 5, 5], 50, 1),
+        ([700, 130, 90, 41, 17, 11, 5, 3, 2, 1], 7_000, 1),
+        ([int(1.9**power) for power in range(1, 48)], 3_000, 50),
+        ([10**13 // rank for rank in range(1, 300)], 5_000, 128),
+    ],
+    ids=["one lane", "ties", "short segments", "vanishing weights", "long tail"],
+)
+def test_segments_give_the_order_of_dealing_slot_by_slot(spark, quotas, slots, segment_slots):
+    lanes = spark.createDataFrame(pa.table({"lane": range(len(quotas)), "quota": quotas}))
+    dealt = earliest_deadline_first(lanes.withColumn("cycle", F.lit(sum(quotas))), slots, segment_slots)
+    assert sorted(rows_of(dealt, *BLOCK)) == slot_by_slot(dict(enumerate(quotas)), slots)
 
 
 def test_sample_documents_all_appear_without_python(spark, sample_dir):
     mix = source_mix(spark, sample_dir)
-    rows = in_order(mix)
-    assert_proportionate_fair(rows, 4)
-    assert {row["doc_id"]: row["source"] for row in rows} == sample_column(sample_dir, "documents", "source")
+    rows, sources = in_order(mix), sample_column(sample_dir, "documents", "source")
+    assert_proportionate_fair(rows, 4, {source: size**0.5 for source, size in Counter(sources.values()).items()})
+    assert {row["doc_id"]: row["source"] for row in rows} == sources
     assert not any(node in physical_plan(mix) for node in ("Python", "Pandas", "Arrow", "ExistingRDD"))
 
 
@@ -49,7 +82,7 @@ def test_small_sources_repeat_until_the_large_one_is_through(sharded_spark):
     docs = made_awkward(corpus(sharded_spark, {"web": 200, "books": 9, None: 5, "code": 1, "spam": 7, "unlisted": 3}))
     weights = {"web": 61, "books": 22, None: 13, "code": 4, "spam": 0, "absent": 50, "odd": math.nan}
     rows = in_order(mix_sources(docs, weights, block_size=3))
-    assert_proportionate_fair(rows, 3)
+    assert_proportionate_fair(rows, 3, {"web": 61, "books": 22, None: 13, "code": 4})
     targets = {"web": 0.61, "books": 0.22, None: 0.13, "code": 0.04}
     assert {row["source"]: row["target_weight"] for row in rows} == targets
     assert {row["doc_id"] for row in rows} == set(range(215))
@@ -59,21 +92,30 @@ def test_small_sources_repeat_until_the_large_one_is_through(sharded_spark):
 
 def test_without_repeats_the_mix_ends_with_the_scarcest_source(spark):
     rows = in_order(mix_sources(corpus(spark, {"a": 100, "b": 11}), {"a": 3, "b": 1}, block_size=2, repeat=False))
-    assert_proportionate_fair(rows, 2)
+    assert_proportionate_fair(rows, 2, {"a": 3, "b": 1})
     assert Counter((row["source"], row["epoch"]) for row in rows) == {("a", 0): 36, ("b", 0): 10}
 
 
 def test_proportions_that_no_decimal_can_state_are_kept_exactly(spark):
     rows = in_order(mix_sources(corpus(spark, {"a": 40, "b": 40, "c": 40}), {"a": 1 / 3, "b": 1 / 7, "c": 11 / 21}, 1))
-    assert_proportionate_fair(rows, 1)
+    assert_proportionate_fair(rows, 1, {"a": 7, "b": 3, "c": 11})
     assert {row["source"]: row["target_weight"] for row in rows} == {"a": 1 / 3, "b": 1 / 7, "c": 11 / 21}
 
 
-def test_thousands_of_tiny_sources_share_one_lane(spark):
-    docs = corpus(spark, {"large": 1_000} | {f"site{number}": 1 for number in range(3_000)})
-    rows = in_order(mix_sources(docs, tempered_weights(docs, exponent=1), block_size=10))
-    assert_proportionate_fair(rows, 10)
-    assert Counter((row["lane"], row["target_weight"]) for row in rows) == {(0, 0.75): 3_000, (1, 0.25): 1_000}
+def test_irrational_weights_do_not_drift_in_a_long_mix(spark):
+    sizes = {"web": 9_001, "books": 523, "code": 77, "law": 2}
+    docs = corpus(spark, sizes)
+    rows = in_order(mix_sources(docs, tempered_weights(docs), block_size=1))
+    assert_proportionate_fair(rows, 1, {source: size**0.5 for source, size in sizes.items()})
+
+
+def test_each_of_thousands_of_tiny_sources_keeps_its_own_weight(spark):
+    weights = {"large": 1_000} | {f"site{number}": 1 + number % 2 for number in range(3_000)}
+    docs = corpus(spark, dict.fromkeys(weights, 1) | {"large": 1_000})
+    listed = spark.createDataFrame(pa.table({"source": list(weights), "weight": list(weights.values())}))
+    rows = in_order(mix_sources(docs, listed, block_size=1))
+    assert_proportionate_fair(rows, 1, weights)
+    assert {row["doc_id"] for row in rows} == set(range(4_000))
 
 
 @pytest.mark.parametrize(("sizes", "weights"), [({}, {"a": 1}), ({"a": 3}, {})], ids=["no documents", "no weights"])

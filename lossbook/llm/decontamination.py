@@ -1,9 +1,10 @@
 """Benchmark decontamination: find documents that quote a benchmark item, even with small changes.
 
-Items are cut into overlapping passages. By the q-gram lemma (Jokinen and Ukkonen, 1991), a text that holds a passage
-of m characters with at most k edits shares at least m + 1 - q * (k + 1) of its q-grams, and these lie on k + 1
-neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and each band that reaches
-the bound is verified by an alignment within the band. The filter loses no match.
+A passage is a window of an item, at any offset. By the q-gram lemma (Jokinen and Ukkonen, 1991), a text that holds a
+passage of m characters with at most k edits shares at least m + 1 - q * (k + 1) of its q-grams, and these lie on k + 1
+neighbouring diagonals. So each item's q-grams are indexed once, and the shared ones are counted in a window that slides
+along overlapping bands of diagonals. Windows that reach the bound are verified by an alignment within their band. The
+filter loses no match.
 
 Both sides are compared in lower case, with every run of characters other than letters, marks and digits as one space.
 """
@@ -13,14 +14,14 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import offsets_of, ranges, rolling_hashes, runs
+from lossbook.llm.arrays import offsets_of, ranges, rolling_hashes, runs, slices_by_size
 from lossbook.llm.frames import one_row_per_id, stored
 from lossbook.llm.words import text_slices
 
@@ -28,6 +29,7 @@ _MATCHES = "doc_id long, item_id long, edits int"
 _SPACE, _NOTHING = 0x20, 0
 _SCAN_CHARACTERS = 1 << 16
 _MAX_HITS_AT_ONCE = 1 << 20
+_MAX_WINDOWS_AT_ONCE = 1 << 18
 _MAX_REGIONS_AT_ONCE = 1 << 12
 
 
@@ -35,7 +37,7 @@ _MAX_REGIONS_AT_ONCE = 1 << 12
 class Tolerance:
     """What counts as a quotation.
 
-    An item is cut into passages of ``passage_length`` characters that overlap by half; a shorter item is one passage.
+    Any ``passage_length`` consecutive characters of an item are a passage; a shorter item is one passage.
     A passage may be quoted with ``edit_rate`` edits per character. Items under ``min_length`` characters, such as
     "yes", are no evidence of anything. ``q`` bears only on speed, and shrinks where the lemma would promise nothing.
     """
@@ -49,12 +51,6 @@ class Tolerance:
         if not (0 <= self.edit_rate < 0.5 and 2 <= self.min_length <= self.passage_length and self.q >= 1):
             raise ValueError(f"{self} cannot be searched for")
 
-    def passages(self, text: np.ndarray) -> list[np.ndarray]:
-        if len(text) < self.min_length:
-            return []
-        last = max(len(text) - self.passage_length, 0)
-        return [text[at : at + self.passage_length] for at in [*range(0, last, self.passage_length // 2), last]]
-
     def edits(self, length: int) -> int:
         return math.floor(length * self.edit_rate + 1e-9)
 
@@ -125,23 +121,32 @@ def _normalised(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(codes, surplus), starts - np.searchsorted(surplus, starts)
 
 
+class _Regions(NamedTuple):
+    """Passages that texts may quote: where each starts among the items, and where its band starts among the texts."""
+
+    texts: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+    positions: np.ndarray
+    shared_grams: np.ndarray
+
+
 class _GramIndex:
-    """Where each q-gram occurs in some passages. Grams are known by hash; a chance match only adds to a count."""
+    """Where each q-gram occurs in some items. Grams are known by hash; a chance match only adds to a count."""
 
-    def __init__(self, q: int, passages: list[np.ndarray], item_ids: list[list[int]], tolerance: Tolerance):
+    def __init__(self, q: int, items: list[np.ndarray], item_ids: list[list[int]], tolerance: Tolerance):
         self.q, self.item_ids = q, item_ids
-        self.lengths = np.array([len(passage) for passage in passages])
+        sizes = np.array([len(item) for item in items])
+        self.characters, self.starts = np.concatenate(items), offsets_of(sizes)
+        self.lengths = np.minimum(sizes, tolerance.passage_length)
         self.budgets = np.array([tolerance.edits(length) for length in self.lengths])
         self.bounds = self.lengths + 1 - q * (self.budgets + 1)
-        self.characters = np.zeros((len(passages), self.lengths.max()), np.uint32)
-        self.characters[np.arange(self.lengths.max()) < self.lengths[:, None]] = np.concatenate(passages)
         # Bands start every ``step`` diagonals and are two steps wide, so any k + 1 diagonals lie within one.
         self.step = max(int(self.budgets.max()), 1)
 
-        counts = self.lengths - q + 1
-        owners = np.repeat(np.arange(len(passages), dtype=np.int32), counts)
-        places = ranges(np.zeros_like(counts), counts).astype(np.int32)
-        hashes = self._hashes(self.characters.ravel())[owners * np.int64(self.characters.shape[1]) + places]
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), sizes - q + 1)
+        places = ranges(self.starts[:-1], sizes - q + 1).astype(np.int32)
+        hashes = self._hashes(self.characters)[places]
         order = np.argsort(hashes)
         self.owners, self.places = owners[order], places[order]
         self.first, self.counts = (part.astype(np.int32) for part in runs(hashes[order]))
@@ -151,17 +156,15 @@ class _GramIndex:
         self.occupied[self.grams >> self.shift] = True
 
     def matches(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, item and edit distance of each match in some normalised texts."""
-        regions = (region for shared in self._stretches(codes) for region in zip(*self._regions(*shared, starts)))
-        for some in batched(regions, _MAX_REGIONS_AT_ONCE):
-            texts, passages, diagonals = np.array(some).T
-            edits = self._align(codes, passages, diagonals, starts[texts], starts[texts + 1] - 1)
-            for region in np.flatnonzero(edits <= self.budgets[passages]):
-                yield from ((texts[region], item, edits[region]) for item in self.item_ids[passages[region]])
+        """The text, item and edit distance of matches in some normalised texts, with each pair's best among them."""
+        for shared in self._stretches(codes):
+            for regions in self._regions(*self._bands(*shared), starts):
+                for text, item, edits in zip(*self._closest(codes, starts, regions)):
+                    yield from ((text, item_id, edits) for item_id in self.item_ids[item])
 
     def _stretches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The shared grams of stretches that overlap by the longest match. One with too many hits is halved."""
-        reach = self.characters.shape[1] + self.step
+        reach = int(self.lengths.max()) + self.step
         pending = [(at, at + _SCAN_CHARACTERS + reach) for at in range(0, len(codes), _SCAN_CHARACTERS)]
         while pending:
             start, end = pending.pop()
@@ -182,31 +185,101 @@ class _GramIndex:
         shared = self.grams[grams] == hashes[positions]
         return positions[shared], grams[shared]
 
-    def _regions(self, positions: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, passage and first diagonal of each band that holds as many shared grams as the lemma asks for."""
+    def _bands(self, positions: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bands that reach the lemma's bound over their whole item, and the shared grams in them, both in order.
+
+        A band is its item and its first step, and a gram is its band's number and its place, in 32 bits each.
+        """
         postings = ranges(self.first[grams], self.counts[grams])
-        lead = self.characters.shape[1] + self.step
-        diagonals = np.repeat(positions + lead, self.counts[grams]) - self.places[postings]
-        cells = np.sort(self.owners[postings].astype(np.int64) << 32 | diagonals // self.step)
-        first, counts = runs(cells)
-        cells = cells[first]
-        counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-        cells = cells[counts >= self.bounds[cells >> 32]]
-        passages, diagonals = cells >> 32, (cells & 0xFFFFFFFF) * self.step - lead
-
-        first_text = np.maximum(np.searchsorted(starts, diagonals, "right") - 1, 0)
-        touched = np.searchsorted(starts[:-1], diagonals + self.lengths[passages] + 2 * self.step) - first_text
-        return ranges(first_text, touched), np.repeat(passages, touched), np.repeat(diagonals, touched)
+        places = self.places[postings]
+        diagonals = np.repeat(positions + len(self.characters), self.counts[grams]) - places
+        cells = self.owners[postings].astype(np.int64) << 32 | diagonals // self.step
+        order = np.argsort(cells)
+        first, counts = runs(cells[order])
+        bands = cells[order[first]]
+        counts[:-1] += np.where(np.diff(bands) == 1, counts[1:], 0)
+        full = np.flatnonzero(counts >= self.bounds[bands >> 32])
+        numbers = np.repeat(np.arange(len(full)), counts[full])
+        return bands[full], np.sort(numbers << 32 | places[order[ranges(first[full], counts[full])]])
+
+    def _regions(self, bands: np.ndarray, hits: np.ndarray, starts: np.ndarray) -> Iterator[_Regions]:
+        """Every window of a band that holds as many shared grams as the lemma asks for, with each text it touches."""
+        lowest, counts = self._windows(bands, hits)
+        for some in slices_by_size(counts, _MAX_WINDOWS_AT_ONCE):
+            windows = ranges(lowest[some], counts[some])
+            items, steps = np.divmod(bands[windows >> 32], 1 << 32)
+            places, lengths = windows & 0xFFFFFFFF, self.lengths[items]
+            positions = steps * self.step - len(self.characters) + places
+            shared = np.searchsorted(hits, windows + lengths - self.q, "right") - np.searchsorted(hits, windows)
+
+            first_text = np.maximum(np.searchsorted(starts, positions, "right") - 1, 0)
+            touched = np.searchsorted(starts[:-1], positions + lengths + 2 * self.step) - first_text
+            columns = (np.repeat(column, touched) for column in (items, places, positions, shared))
+            yield _Regions(ranges(first_text, touched), *columns)
+
+    def _windows(self, bands: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each run of windows that reach the bound and have the same first shared gram."""
+        items, places = bands[hits >> 32] >> 32, hits & 0xFFFFFFFF
+        origins, lengths = hits - places, self.lengths[items]
+        last = np.arange(len(hits)) + self.bounds[items] - 1
+        lowest = np.maximum(hits.take(last, mode="clip") + self.q - lengths, origins + self.starts[items])
+        lowest[1:] = np.maximum(lowest[1:], hits[:-1] + 1)
+        highest = np.minimum(hits, origins + self.starts[items + 1] - lengths)
+        kept = (last < len(hits)) & (lowest <= highest)
+        return lowest[kept], (highest - lowest + 1)[kept]
+
+    def _closest(self, codes: np.ndarray, starts: np.ndarray, regions: _Regions) -> tuple[np.ndarray, ...]:
+        """The text, item and fewest edits of each pair that has a region within the budget.
+
+        A pair's region with the most shared grams is aligned first. Another can beat it only if the lemma allows
+        that, and if the core that it has in common with its neighbours in the band beats it too.
+        """
+        order = np.lexsort((regions.places, regions.positions - regions.places, regions.items, regions.texts))
+        texts, items, places, positions, shared = (column[order] for column in regions)
+        lengths, edits = self.lengths[items], self.budgets[items] + 1
+
+        def aligned(chosen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            found = np.empty(len(chosen), np.int32)
+            for at in range(0, len(chosen), _MAX_REGIONS_AT_ONCE):
+                part = slice(at, at + _MAX_REGIONS_AT_ONCE)
+                some = chosen[part]
+                within = starts[texts[some]], starts[texts[some] + 1] - 1
+                found[part] = self._align(codes, places[some], sizes[part], positions[some], *within)
+            return found
+
+        first, counts = runs(texts, items)
+        likeliest = np.lexsort((-shared, items, texts))[first]
+        edits[likeliest] = np.minimum(edits[likeliest], aligned(likeliest, lengths[likeliest]))
+        to_beat = np.repeat(edits[likeliest], counts)
+        rivals = np.flatnonzero((to_beat > 0) & (shared >= lengths + 1 - self.q * to_beat))
+
+        neighbourhood = texts, items, positions - places, places // (lengths // 2)
+        lowest, neighbours = runs(*(column[rivals] for column in neighbourhood))
+        left, right = rivals[lowest], rivals[lowest + neighbours - 1]
+        core_edits = aligned(right, places[left] + lengths[left] - places[right])
+        rivals = rivals[np.repeat(core_edits, neighbours) < to_beat[rivals]]
+        edits[rivals] = aligned(rivals, lengths[rivals])
+
+        fewest = np.minimum.reduceat(edits, first)
+        quoted = fewest <= self.budgets[items[first]]
+        return texts[first[quoted]], items[first[quoted]], fewest[quoted]
 
     def _align(
-        self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, starts: np.ndarray, ends: np.ndarray
+        self,
+        codes: np.ndarray,
+        places: np.ndarray,
+        lengths: np.ndarray,
+        positions: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
     ) -> np.ndarray:
         """The fewest edits that turn each passage into a piece of its text, within k diagonals around its band."""
-        width, lengths = 4 * self.step, self.lengths[passages]
-        places = diagonals - self.step + np.arange(lengths.max() + width)[:, None]
-        text = np.where((places >= starts) & (places < ends), codes.take(places, mode="clip"), _NOTHING)
-        wanted, slope = self.characters[passages].T, np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(passages)), np.int32), np.zeros(len(passages), np.int32)
+        width = 4 * self.step
+        around = positions - self.step + np.arange(lengths.max() + width)[:, None]
+        text = np.where((around >= starts) & (around < ends), codes.take(around, mode="clip"), _NOTHING)
+        wanted = self.characters.take(places + np.arange(lengths.max())[:, None], mode="clip")
+        slope = np.arange(width, dtype=np.int32)[:, None]
+        costs, edits = np.zeros((width, len(places)), np.int32), np.zeros(len(places), np.int32)
         for row in range(lengths.max()):
             best = costs + (text[row : row + width] != wanted[row])
             best[:-1] = np.minimum(best[:-1], costs[1:] + 1)
@@ -216,15 +289,16 @@ class _GramIndex:
 
 
 def _indexes(items: list[tuple[int, str]], tolerance: Tolerance) -> list[_GramIndex]:
-    """One index for each gram length. A passage that several items share is indexed once."""
+    """One index for each gram length. Items with the same text are indexed once."""
     codes, starts = _normalised([text for _, text in items])
     by_length: dict[int, dict[bytes, list[int]]] = {}
     for (item_id, _), start, end in zip(items, starts, starts[1:]):
-        for passage in tolerance.passages(codes[start : max(start, end - 1)]):
-            sources = by_length.setdefault(tolerance.gram_length(len(passage)), {})
-            sources.setdefault(passage.tobytes(), []).append(item_id)
+        item = codes[start : max(start, end - 1)]
+        if len(item) >= tolerance.min_length:
+            sources = by_length.setdefault(tolerance.gram_length(min(len(item), tolerance.passage_length)), {})
+            sources.setdefault(item.tobytes(), []).append(item_id)
     return [
-        _GramIndex(q, [np.frombuffer(passage, np.uint32) for passage in sources], list(sources.values()), tolerance)
+        _GramIndex(q, [np.frombuffer(item, np.uint32) for item in sources], list(sources.values()), tolerance)
         for q, sources in by_length.items()
     ]
 

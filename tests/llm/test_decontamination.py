@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
 from lossbook.llm.decontamination import Tolerance, benchmark_matches, contamination
@@ -28,23 +29,23 @@ def normalised(text: str) -> np.ndarray:
     return np.array([ord(character) for character in plain(text)])
 
 
-def fewest_edits(passage: np.ndarray, text: np.ndarray) -> int:
-    costs, slope = np.zeros(len(text) + 1, int), np.arange(len(text) + 1)
-    for character in passage:
+def fewest_edits(passages: np.ndarray, text: np.ndarray) -> int:
+    costs, slope = np.zeros((len(passages), len(text) + 1), int), np.arange(len(text) + 1)
+    for characters in passages.T:
         best = costs + 1
-        best[1:] = np.minimum(best[1:], costs[:-1] + (text != character))
-        costs = np.minimum.accumulate(best - slope) + slope
+        best[:, 1:] = np.minimum(best[:, 1:], costs[:, :-1] + (text != characters[:, None]))
+        costs = np.minimum.accumulate(best - slope, axis=1) + slope
     return costs.min()
 
 
 def brute_force(texts: dict, items: dict, tolerance: Tolerance) -> list[tuple]:
     matches = []
-    for key, text in texts.items():
-        for item, content in items.items():
-            passages = tolerance.passages(normalised(content))
-            edits = [(fewest_edits(passage, normalised(text)), len(passage)) for passage in passages]
-            if allowed := [count for count, length in edits if count <= tolerance.edits(length)]:
-                matches.append((key, item, min(allowed)))
+    for item, content in items.items():
+        length = min(len(plain(content)), tolerance.passage_length)
+        if length >= tolerance.min_length:
+            passages = sliding_window_view(normalised(content), length)
+            edits = {key: fewest_edits(passages, normalised(text)) for key, text in texts.items()}
+            matches += [(key, item, count) for key, count in edits.items() if count <= tolerance.edits(length)]
     return sorted(matches)
 
 
@@ -78,6 +79,24 @@ def test_quotations_around_the_edit_budget(spark, tolerance):
     assert rows_of(benchmark_matches(documents(spark, texts), benchmark(spark, items), tolerance, 300)) == expected
 
 
+def test_verbatim_passages_are_found_at_every_offset(spark):
+    item = plain(prose(3, 60))
+    texts = {at: f"{prose(at, 1 + at % 3)} {item[at : at + 100]} {prose(at, 1)}" for at in range(len(item) - 99)}
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, {1: item}))
+    assert len(texts) > 200
+    assert rows_of(found) == [(at, 1, 0) for at in texts]
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(40, 0.2, 10, 6)], ids=["default", "lenient"])
+def test_edited_excerpts_at_every_offset(spark, tolerance):
+    draw, item, length = random.Random(11), plain(prose(4, 36)), tolerance.passage_length
+    excerpts = [item[at : at + length + draw.randint(-5, 15)] for at in range(len(item) - length + 1)]
+    texts = {at: edited(excerpt, draw.randint(0, 14), draw) for at, excerpt in enumerate(excerpts)}
+    expected = brute_force(texts, {1: item}, tolerance)
+    assert 40 < len(expected) < len(texts)
+    assert rows_of(benchmark_matches(documents(spark, texts), benchmark(spark, {1: item}), tolerance)) == expected
+
+
 def test_odd_rows_restyled_quotations_and_long_texts(spark):
     item, short = prose(0, 50), prose(1, 12)
     items = {1: item, 2: item, 3: None, 4: "", 5: "one", 6: short, 7: "ab" * 60}

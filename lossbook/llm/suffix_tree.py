@@ -51,12 +51,13 @@ class _Root(NamedTuple):
 
 
 def score_with_suffix_tree(
-    docs: DataFrame, learn_from: Column, max_depth: int = 3, min_count: int = 8, penalty: float = 0.5
+    docs: DataFrame, learn_from: Column, max_depth: int = 3, min_count: int = 2, penalty: float = 0.5
 ) -> ScoredCorpus:
     """Learn a tree from all documents for which ``learn_from`` is true, and score every document with it.
 
     A text's tokens are its words, with A-Z in lower case, and then one end mark. A context of up to ``max_depth``
-    tokens lists those seen ``min_count`` times after it, and pays ``penalty * ln(training tokens)`` for each.
+    tokens lists those seen ``min_count`` times after it, and pays ``penalty * ln(training tokens)`` for each. By default
+    every sequence that repeats is listed, so that the divergence decides which contexts stay.
 
     ``scores`` has ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, and the text's
     log10 probability under the root alone, ``base_score``, and under the tree, ``score``. ``states`` has each

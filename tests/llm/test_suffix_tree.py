@@ -21,7 +21,7 @@ def tokens(text: str | None) -> tuple:
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth: int = 3, min_count: int = 8):
+    def __init__(self, texts, max_depth: int = 3, min_count: int = 2):
         self.max_depth = max_depth
         self.counts = Counter(
             line[start : start + length]
@@ -90,6 +90,16 @@ def test_contexts_of_several_lengths_with_odd_texts_over_many_shards(sharded_spa
         assert sum(tree.probability(state, token) for token in [*tree.vocabulary, b"unseen"]) == pytest.approx(1)
 
 
+def test_rare_contexts_are_retained_if_they_diverge(spark):
+    pairs = {times: f"rare{times} sequel{times}" for times in range(2, 8)}
+    training = [patterned(0, 2_000), *(pair for times, pair in pairs.items() for _ in range(times))]
+    texts = dict(enumerate(training)) | {-times: pair for times, pair in pairs.items()}
+    scores = score_with_suffix_tree(documents(spark, texts), F.col("doc_id") >= 0, max_depth=1).scores
+    tree = PlainTree(training, max_depth=1, min_count=2)
+    assert {(f"rare{times}".encode(),) for times in pairs} <= tree.states
+    assert_close_rows(rows_of(scores), [(key, *tree.figures(text)) for key, text in texts.items()])
+
+
 def test_one_word_that_fills_the_corpus_is_counted_exactly(sharded_spark):
     texts = {1: "a " * 65_000, 2: "a " * 537 + "b " * 65_534, 3: "b a"}
     scores = score_with_suffix_tree(documents(sharded_spark, texts), F.col("doc_id") < 3, max_depth=2).scores

@@ -13,20 +13,28 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import offsets_of, ranges, rolling_hashes, runs, slices_by_size
-from lossbook.llm.frames import one_row_per_id, stored
+from lossbook.llm.files import folder_uri, locate
+from lossbook.llm.frames import arrow_schema, one_row_per_id, stored
 from lossbook.llm.words import text_slices
+from lossbook.sources.workspace import new_folder
 
 _MATCHES = "doc_id long, item_id long, edits int"
+_PARTS = "item_id array<long>, text array<string>"
 _SPACE, _NOTHING = 0x20, 0
+_SLICE_BYTES = 1 << 20
+_SLICES_AT_ONCE = 8
 _SCAN_CHARACTERS = 1 << 16
 _MAX_HITS_AT_ONCE = 1 << 20
 _MAX_WINDOWS_AT_ONCE = 1 << 18
@@ -63,19 +71,17 @@ def benchmark_matches(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and the fewest ``edits``, for each item of which a document quotes a passage.
 
-    Tasks index ``index_bytes`` of the benchmark at a time; a larger benchmark takes one pass over the documents for
-    each such part. Null and empty texts match nothing, on either side, and long ones are searched whole. Items
-    without an id are reported with a null id. A document without an id is left out, a repeated one counts once,
+    The benchmark is stored in the shared folder, in parts of about ``index_bytes``. Tasks read the documents once and
+    index one part at a time. Null and empty texts match nothing, on either side, and long ones are searched whole.
+    Items without an id are reported with a null id. A document without an id is left out, a repeated one counts once,
     an empty table gives no rows, and other columns are ignored.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
-    found = [
-        stored(texts.mapInArrow(partial(_scan, items=part, tolerance=tolerance), _MATCHES), "benchmark-matches")
-        for part in _parts(items.where(F.col("text").isNotNull()), index_bytes)
-    ]
-    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    folder = _store_parts(items.where(F.col("text").isNotNull()), index_bytes)
+    found = stored(texts.mapInArrow(partial(_scan, folder=folder, tolerance=tolerance), _MATCHES), "benchmark-matches")
+    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -94,17 +100,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     )
 
 
-def _parts(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]:
-    """The items, fetched a partition at a time, in lists that exceed ``limit`` bytes by less than their last item."""
+def _store_parts(items: DataFrame, limit: int) -> str:
+    """The URI of a new folder with the items, in files that exceed ``limit`` bytes by less than their last item."""
+    spark, fields = items.sparkSession, arrow_schema(_PARTS)
+
+    def pack(batches):
+        for part in (batch[some] for batch in batches for some in text_slices(batch["text"], limit)):
+            yield pa.RecordBatch.from_pylist([part.to_pydict()], fields)
+
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    part, size = [], 0
-    for item_id, text in items.repartition(total // limit + 1).toLocalIterator():
-        if size >= limit:
-            yield part
-            part, size = [], 0
-        part.append((item_id, text))
-        size += len(text.encode())
-    yield part
+    folder = new_folder(spark, "benchmark-parts")
+    items.repartition(total // limit + 1).mapInArrow(pack, _PARTS).write.option("maxRecordsPerFile", 1).parquet(folder)
+    return folder_uri(spark, folder)
 
 
 def _normalised(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -303,10 +310,22 @@ def _indexes(items: list[tuple[int, str]], tolerance: Tolerance) -> list[_GramIn
     ]
 
 
-def _scan(batches: Iterator[pa.RecordBatch], items: list, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
-    indexes = _indexes(items, tolerance)
+def _scan(batches: Iterator[pa.RecordBatch], folder: str, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
+    """Holds a few slices of documents against each part of the benchmark in turn. A sole part is indexed once."""
+    files, path = locate(folder)
+    parts = [file.path for file in files.get_file_info(FileSelector(path)) if file.extension == "parquet"]
+
+    @lru_cache(maxsize=1)
+    def indexes(part: str) -> list[_GramIndex]:
+        with files.open_input_file(part) as file:
+            rows = pq.ParquetFile(file).read(use_threads=False).to_pylist()
+        return _indexes([item for row in rows for item in zip(row["item_id"], row["text"])], tolerance)
+
     fields = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "edits": pa.int32()})
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], 1 << 20)):
-        ids, texts = docs["doc_id"].to_pylist(), _normalised(docs["text"].to_pylist())
-        found = {(ids[text], item, int(edits)) for index in indexes for text, item, edits in index.matches(*texts)}
-        yield pa.RecordBatch.from_pylist([dict(zip(fields.names, match)) for match in found], fields)
+    slices = (batch[some] for batch in batches for some in text_slices(batch["text"], _SLICE_BYTES))
+    normalised = ((docs["doc_id"].to_pylist(), _normalised(docs["text"].to_pylist())) for docs in slices)
+    for held in batched(normalised, _SLICES_AT_ONCE):
+        for index in (index for part in parts for index in indexes(part)):
+            for ids, texts in held:
+                if found := {(ids[text], item, int(edits)) for text, item, edits in index.matches(*texts)}:
+                    yield pa.RecordBatch.from_pylist([dict(zip(fields.names, match)) for match in found], fields)

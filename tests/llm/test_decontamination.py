@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lossbook.llm.decontamination import Tolerance, benchmark_matches, contamination
 from lossbook.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_awkward, prose, sample_column
-from tests.support import rows_of
+from tests.support import counting_work, rows_of
 
 RESULT = ("contaminated", "item_ids", "min_edits")
 CLEAN = (False, [], None)
@@ -97,6 +97,19 @@ def test_edited_excerpts_at_every_offset(spark, tolerance):
     assert rows_of(benchmark_matches(documents(spark, texts), benchmark(spark, {1: item}), tolerance)) == expected
 
 
+def test_benchmark_of_many_parts_stays_in_the_tasks_and_takes_one_scan(spark, tmp_path, monkeypatch):
+    items = {item: prose(item, 30) for item in range(8)}
+    documents(spark, {key: items[key % 8] for key in range(200)}).write.parquet(str(tmp_path / "docs"))
+    docs, table = spark.read.parquet(str(tmp_path / "docs")), benchmark(spark, items)
+    with monkeypatch.context() as patched, counting_work(spark) as work:
+        for fetch in ("toLocalIterator", "toArrow", "toPandas"):
+            patched.setattr(type(docs), fetch, lambda *_: pytest.fail("The benchmark was fetched"))
+        found = benchmark_matches(docs, table, index_bytes=200)
+    assert rows_of(found) == [(key, key % 8, 0) for key in range(200)]
+    # The ids are read once on their own, and then with the texts.
+    assert work["read"] < 3 * 200
+
+
 def test_odd_rows_restyled_quotations_and_long_texts(spark):
     item, short = prose(0, 50), prose(1, 12)
     items = {1: item, 2: item, 3: None, 4: "", 5: "one", 6: short, 7: "ab" * 60}

@@ -11,9 +11,10 @@ from lossbook.operators.scorecards import Scorecards
 from lossbook.plans.provisioning import run_provisioning
 from lossbook.queries import features, features_sql, modelling
 from lossbook.sources import schemas
+from lossbook.sources.workspace import materialize
 from tests import awkward_book
 from tests.brute_force import model_matrix, read_table, with_folds
-from tests.support import assert_same_table, frame, rows_of, run_sql, write_tables
+from tests.support import assert_same_table, frame, physical_plan, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,19 @@ def test_every_level_but_the_first_is_an_indicator(large_spark, wide_dir):
     assert rows_of(indicators.agg(F.count("*"), F.sum("indicator"))) == [(n, *row) for n, row in enumerate(expected)]
 
 
+def test_levels_are_not_numbered_in_a_single_task(large_spark, wide_dir, monkeypatch):
+    plans = []
+
+    def recording(rows, purpose):
+        plans.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("lossbook.operators.features.materialize", recording)
+    plans.append(physical_plan(features.one_hot_encoding(large_spark, wide_dir)))
+    assert not any("SinglePartition" in plan for plan in plans)
+    assert any("rangepartitioning" in plan for plan in plans)
+
+
 def test_whole_run_fits_the_exact_minimiser(spark, mart, wide_dir):
     run = run_provisioning(mart, f"{wide_dir}/application_train.parquet", mart.path("none"))
     fitted = run.model.coefficient_table(spark).toPandas().set_index("feature").coefficient

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lossbook.llm.queries import suffix_tree_scores
 from lossbook.llm.suffix_tree import DISCOUNT, score_with_suffix_tree
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_awkward, sample_column
-from tests.support import assert_close_rows, rows_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_awkward, prose, sample_column
+from tests.support import assert_close_rows, counting_work, rows_of
 
 START, END = "start", "end"
 
@@ -100,6 +100,19 @@ def test_rare_contexts_are_retained_if_they_diverge(spark):
     assert_close_rows(rows_of(scores), [(key, *tree.figures(text)) for key, text in texts.items()])
 
 
+def test_copied_texts_are_learned_without_shuffling_a_row_for_each_sequence(spark):
+    texts = {key: prose(key % 10, 1_000) for key in range(21)}
+    tree = PlainTree(texts[key] for key in range(20))
+    with counting_work(spark) as work:
+        states, scores = score_with_suffix_tree(documents(spark, texts), F.col("doc_id") < 20)
+        found = rows_of(scores)
+    assert_close_rows(found, [(key, *tree.figures(text)) for key, text in texts.items()])
+    assert rows_of(states, "depth", "listed") == sorted((len(s), len(tree.listed[s])) for s in tree.states)
+    depths = by_id(states, "depth")
+    assert all(depths.get(parent, 0) == depth - 1 for parent, depth in rows_of(states, "parent", "depth"))
+    assert work["shuffled"] < sum(map(len, tree.listed.values()))
+
+
 def test_one_word_that_fills_the_corpus_is_counted_exactly(sharded_spark):
     texts = {1: "a " * 65_000, 2: "a " * 537 + "b " * 65_534, 3: "b a"}
     scores = score_with_suffix_tree(documents(sharded_spark, texts), F.col("doc_id") < 3, max_depth=2).scores

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import IMPAIRED, PERFORMING, STAGES, UNDERPERFORMING, in_default
 from lossbook.operators.frames import local_frame, share_of_total
+from lossbook.operators.skew import in_bounded_parts
 from lossbook.operators.staging import STAGE, stage_loan_months
 from lossbook.sources.schemas import DPD, LOAN, MONTH
 
@@ -25,7 +26,9 @@ def worst_days_per_month(panel: DataFrame) -> DataFrame:
 
 def worst_stage_per_month(panel: DataFrame) -> DataFrame:
     """One row per loan and reported month, with the highest ``stage``."""
-    return stage_loan_months(panel).groupBy(LOAN, MONTH).agg(F.max(STAGE).alias("stage"))
+    worst = stage_loan_months(panel, lambda staged: staged.groupBy(LOAN, MONTH).agg(F.max(STAGE).alias("stage")))
+    # Without hot loans the rows lie in these parts already, and Spark leaves the shuffle out.
+    return in_bounded_parts(worst, LOAN)
 
 
 def stage_transitions(panel: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ A loan's reports are read in order of month, days past due (unknown first) and c
 to exact repeats, so the stages do not depend on how the input is sorted or divided.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import PERFORMING, STAGES, stage_from_arrears, stage_or_performing
 from lossbook.operators.frames import share_of_total, stacked
-from lossbook.operators.skew import hot_keys, join_around_hot_keys, split_by_hot_keys, task_count
+from lossbook.operators.skew import hot_keys, in_bounded_parts, join_around_hot_keys, split_by_hot_keys, task_count
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, LOAN_MONTH_KEY, MONTH
 from lossbook.sources.workspace import materialize
 
@@ -21,15 +21,23 @@ DPD_BEFORE = "sk_dpd_prev_month"
 
 _COPIES_PER_ROW = 10_000
 
+# A step over staged reports that treats each loan on its own, and so can run in the task that staged the loan.
+LoanStep = Callable[[DataFrame], DataFrame]
 
-def stage_loan_months(panel: DataFrame) -> DataFrame:
-    """Every report with the days past due before it, its stage and its loan's latest month."""
-    return staging_view(panel, hot_keys(panel, LOAN))
 
+def _unchanged(staged: DataFrame) -> DataFrame:
+    return staged
 
-def staging_view(panel: DataFrame, hot_loans: DataFrame | None) -> DataFrame:
+
+def stage_loan_months(panel: DataFrame, then: LoanStep = _unchanged) -> DataFrame:
+    """Every report with the days past due before it, its stage and its loan's latest month, put through ``then``."""
+    return staging_view(panel, hot_keys(panel, LOAN), then)
+
+
+def staging_view(panel: DataFrame, hot_loans: DataFrame | None, then: LoanStep = _unchanged) -> DataFrame:
     """``stage_loan_months`` for a panel whose ``hot_keys`` are known. Defining it starts no Spark job."""
-    return _staged_around(panel, hot_loans).select(CLIENT, LOAN, MONTH, DPD, DPD_BEFORE, STAGE, "latest_month")
+    columns = [CLIENT, LOAN, MONTH, DPD, DPD_BEFORE, STAGE, "latest_month"]
+    return _staged_around(panel, hot_loans, then=lambda staged: then(staged.select(*columns)))
 
 
 def current_client_stages(staged: DataFrame) -> DataFrame:
@@ -223,13 +231,15 @@ def _staged(panel: DataFrame) -> DataFrame:
     return _staged_around(panel, hot_keys(panel, LOAN))
 
 
-def _staged_around(panel: DataFrame, hot_loans: DataFrame | None, loan: Sequence[str] = (LOAN,)) -> DataFrame:
+def _staged_around(
+    panel: DataFrame, hot_loans: DataFrame | None, loan: Sequence[str] = (LOAN,), then: LoanStep = _unchanged
+) -> DataFrame:
     """``loan`` names the columns that tell histories apart; the first is the loan's id."""
     ordinary, crowded = split_by_hot_keys(panel.select(CLIENT, *loan, MONTH, DPD), LOAN, hot_loans)
-    placed = _with_neighbours(ordinary, loan, MONTH, DPD, CLIENT)
+    placed = [_with_neighbours(in_bounded_parts(ordinary, *loan), loan, MONTH, DPD, CLIENT)]
     if hot_loans is not None:
-        placed = placed.unionByName(_place_hot_loans(crowded, hot_loans, loan))
-    return placed.withColumn(STAGE, stage_from_arrears(F.col(DPD), F.col(DPD_BEFORE)))
+        placed.append(_place_hot_loans(crowded, hot_loans, loan))
+    return stacked(then(part.withColumn(STAGE, stage_from_arrears(F.col(DPD), F.col(DPD_BEFORE)))) for part in placed)
 
 
 def _with_neighbours(rows: DataFrame, loan: Sequence[str], *order: str) -> DataFrame:

@@ -64,3 +64,8 @@ def test_stage_backtest(divided_spark, book_dir):
 def test_ordinary_loans_are_shuffled_once(divided_spark, book_dir):
     divided_spark.conf.unset("spark.lossbook.hotKeyRows")
     assert physical_plan(history.stage_backtest(divided_spark, book_dir)).count(f"hashpartitioning({LOAN}") == 1
+
+
+def test_lifetime_pd_term_structure(divided_spark, book_dir):
+    found = run_in_small_tasks(history.lifetime_pd_term_structure, divided_spark, book_dir)
+    assert_same_table(found, run_sql(history_sql.LIFETIME_PD_TERM_STRUCTURE, book_dir))

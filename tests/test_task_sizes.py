@@ -69,3 +69,8 @@ def test_ordinary_loans_are_shuffled_once(divided_spark, book_dir):
 def test_lifetime_pd_term_structure(divided_spark, book_dir):
     found = run_in_small_tasks(history.lifetime_pd_term_structure, divided_spark, book_dir)
     assert_same_table(found, run_sql(history_sql.LIFETIME_PD_TERM_STRUCTURE, book_dir))
+
+
+def test_stage_transitions(divided_spark, book_dir):
+    found = run_in_small_tasks(history.stage_transitions, divided_spark, book_dir)
+    assert_same_table(found, run_sql(history_sql.STAGE_TRANSITIONS, book_dir))

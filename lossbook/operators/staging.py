@@ -188,7 +188,7 @@ def stage_mix_by_month(panel: DataFrame) -> DataFrame:
     """
     calendar = panel.select(MONTH).distinct().select(MONTH, F.explode(F.lit(list(STAGES))).alias("stage"))
     return (
-        _client_stage_moves(_staged(panel))
+        _client_stage_moves(_staged(panel, _loan_stage_changes))
         .selectExpr(MONTH, "stack(2, stage, 1, stage_before, -1) AS (stage, change)")
         .where(F.col("stage").isNotNull())
         .unionByName(calendar.withColumn("change", F.lit(0)))
@@ -200,18 +200,21 @@ def stage_mix_by_month(panel: DataFrame) -> DataFrame:
     )
 
 
-def _client_stage_moves(staged: DataFrame) -> DataFrame:
-    """The months in which a client's stage may change, with the stage before and after; null is off the book."""
-    # A loan that keeps its client and stage cancels out in the first grouping, before the shuffle by client.
-    client_months = (
+def _loan_stage_changes(staged: DataFrame) -> DataFrame:
+    """When a loan starts (+) and stops (-) counting for a client and stage. Months that keep both cancel out."""
+    return (
         staged.selectExpr(LOAN, CLIENT, STAGE, f"stack(2, {MONTH}, 1, next_month, -1) AS (month, change)")
         .where(F.col("month").isNotNull())
         .groupBy(LOAN, CLIENT, STAGE, "month")
         .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
-        .groupBy(CLIENT, F.col("month").alias(MONTH))
-        .agg(*[F.expr(f"sum(if({STAGE} = {stage}, change, 0)) AS net_{stage}") for stage in STAGES])
     )
+
+
+def _client_stage_moves(changes: DataFrame) -> DataFrame:
+    """The months in which a client's stage may change, with the stage before and after; null is off the book."""
+    nets = [F.expr(f"sum(if({STAGE} = {stage}, change, 0)) AS net_{stage}") for stage in STAGES]
+    client_months = in_bounded_parts(changes.groupBy(CLIENT, F.col("month").alias(MONTH)).agg(*nets), CLIENT)
     history = Window.partitionBy(CLIENT).orderBy(MONTH)
     worst = F.greatest(*[F.when(F.sum(f"net_{stage}").over(history) > 0, stage) for stage in STAGES])
     return client_months.withColumn("stage", worst).withColumn("stage_before", F.lag("stage").over(history))
@@ -226,9 +229,9 @@ def _is_current() -> Column:
     return F.col(MONTH) == F.col("latest_month")
 
 
-def _staged(panel: DataFrame) -> DataFrame:
+def _staged(panel: DataFrame, then: LoanStep = _unchanged) -> DataFrame:
     """Every report with its stage and its place in the loan's history. Ordinary loans take one shuffle."""
-    return _staged_around(panel, hot_keys(panel, LOAN))
+    return _staged_around(panel, hot_keys(panel, LOAN), then=then)
 
 
 def _staged_around(

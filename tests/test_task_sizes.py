@@ -74,3 +74,8 @@ def test_lifetime_pd_term_structure(divided_spark, book_dir):
 def test_stage_transitions(divided_spark, book_dir):
     found = run_in_small_tasks(history.stage_transitions, divided_spark, book_dir)
     assert_same_table(found, run_sql(history_sql.STAGE_TRANSITIONS, book_dir))
+
+
+def test_stage_mix_by_month(divided_spark, book_dir):
+    found = run_in_small_tasks(history.stage_mix_by_month, divided_spark, book_dir)
+    assert_same_table(found, run_sql(history_sql.STAGE_MIX_BY_MONTH, book_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.operators.skew import extremes_in_bounded_parts, hot_keys
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 
 RECENT_FROM_MONTH = -12
@@ -30,9 +31,10 @@ def with_model_features(applications: DataFrame, panel: DataFrame) -> DataFrame:
 def _payment_summary(panel: DataFrame) -> DataFrame:
     """Rolls reports up to loan months, loans and clients in turn. Unknown and negative days count as 0."""
     days, month = F.col("days"), F.col(MONTH)
+    reports = panel.select(CLIENT, LOAN, MONTH, DPD)
     loans = (
-        panel.groupBy(CLIENT, LOAN, MONTH)
-        .agg(F.greatest(F.max(DPD), F.lit(0)).alias("days"))
+        extremes_in_bounded_parts(reports, [LOAN, CLIENT], MONTH, [F.max(DPD).alias(DPD)], hot_keys(panel, LOAN))
+        .withColumn("days", F.greatest(DPD, F.lit(0)))
         .groupBy(CLIENT, LOAN)
         .agg(
             F.count("*").alias("months"),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lossbook.queries import history, history_sql
+from lossbook.queries import history, history_sql, modelling
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 from tests import awkward_book
 from tests.support import assert_same_table, large_book_session, physical_plan, run_sql, write_tables
@@ -79,3 +79,13 @@ def test_stage_transitions(divided_spark, book_dir):
 def test_stage_mix_by_month(divided_spark, book_dir):
     found = run_in_small_tasks(history.stage_mix_by_month, divided_spark, book_dir)
     assert_same_table(found, run_sql(history_sql.STAGE_MIX_BY_MONTH, book_dir))
+
+
+def test_behavioural_features(divided_spark, book_dir):
+    found = run_in_small_tasks(history.behavioural_features, divided_spark, book_dir)
+    assert_same_table(found, run_sql(history_sql.BEHAVIOURAL_FEATURES, book_dir))
+
+
+def test_behavioural_pd_model(spark, divided_spark, book_dir):
+    found = run_in_small_tasks(modelling.behavioural_pd_model, divided_spark, book_dir)
+    assert_same_table(found, modelling.behavioural_pd_model(spark, book_dir).toArrow())

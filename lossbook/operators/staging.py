@@ -153,6 +153,7 @@ def strict_and_tolerant_stages(panel: DataFrame) -> DataFrame:
     measures = {"strict_stage": DPD, "tolerant_stage": "sk_dpd_def"}
     hot = hot_keys(panel, LOAN)
     ordinary, crowded = split_by_hot_keys(panel, LOAN, hot)
+    ordinary = in_bounded_parts(ordinary, LOAN)
 
     def stage(days: str) -> Column:
         history = Window.partitionBy(LOAN).orderBy(MONTH, days, CLIENT)

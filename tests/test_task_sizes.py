@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lossbook.queries import history, history_sql, modelling
+from lossbook.queries import history, history_sql, losses, losses_sql, modelling
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 from tests import awkward_book
 from tests.support import assert_same_table, large_book_session, physical_plan, run_sql, write_tables
@@ -89,3 +89,8 @@ def test_behavioural_features(divided_spark, book_dir):
 def test_behavioural_pd_model(spark, divided_spark, book_dir):
     found = run_in_small_tasks(modelling.behavioural_pd_model, divided_spark, book_dir)
     assert_same_table(found, modelling.behavioural_pd_model(spark, book_dir).toArrow())
+
+
+def test_arrears_tolerance_impact(divided_spark, book_dir):
+    found = run_in_small_tasks(losses.arrears_tolerance_impact, divided_spark, book_dir)
+    assert_same_table(found, run_sql(losses_sql.ARREARS_TOLERANCE_IMPACT, book_dir))

@@ -12,7 +12,7 @@ from lossbook.models.logistic import FitRequest, fit_logistic
 from lossbook.models.pd_model import TRAINING_CELL, training_cell
 from lossbook.models.validation import report_comparison
 from lossbook.operators.features import Features
-from lossbook.operators.skew import hot_keys, join_around_hot_keys
+from lossbook.operators.skew import extremes_in_bounded_parts, hot_keys, join_around_hot_keys
 from lossbook.operators.splits import SPLIT, TEST, TRAIN
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 from lossbook.sources.workspace import materialize
@@ -46,11 +46,12 @@ def score_loan_months(panel: DataFrame, applications: DataFrame) -> DataFrame:
 
 def _loan_months(panel: DataFrame, applications: DataFrame) -> DataFrame:
     """One row per loan and month: its worst days, the most instalments left, and its clients' worst outside scores."""
-    reports = panel.select(CLIENT, LOAN, MONTH, DPD, "cnt_instalment_future")
+    reports = panel.select(CLIENT, LOAN, MONTH, DPD, F.col("cnt_instalment_future").alias("instalments_left"))
     scores = applications.select(CLIENT, *OUTSIDE_SCORES)
     worst = [F.max(DPD).alias(DPD), *[F.min(name).alias(name) for name in OUTSIDE_SCORES]]
-    months = join_around_hot_keys(reports, scores, [CLIENT], "left", hot_keys(panel, CLIENT)).groupBy(LOAN, MONTH)
-    return months.agg(*worst, F.max("cnt_instalment_future").alias("instalments_left"))
+    most_left = F.max("instalments_left").alias("instalments_left")
+    scored = join_around_hot_keys(reports, scores, [CLIENT], "left", hot_keys(panel, CLIENT), bounded=True)
+    return extremes_in_bounded_parts(scored.drop(CLIENT), [LOAN], MONTH, [*worst, most_left], hot_keys(panel, LOAN))
 
 
 def _features() -> dict[str, Column]:

@@ -94,3 +94,8 @@ def test_behavioural_pd_model(spark, divided_spark, book_dir):
 def test_arrears_tolerance_impact(divided_spark, book_dir):
     found = run_in_small_tasks(losses.arrears_tolerance_impact, divided_spark, book_dir)
     assert_same_table(found, run_sql(losses_sql.ARREARS_TOLERANCE_IMPACT, book_dir))
+
+
+def test_loan_early_warning_model(spark, divided_spark, book_dir):
+    found = run_in_small_tasks(modelling.loan_early_warning_model, divided_spark, book_dir)
+    assert_same_table(found, modelling.loan_early_warning_model(spark, book_dir).toArrow())

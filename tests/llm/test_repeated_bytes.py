@@ -69,6 +69,13 @@ def test_odd_texts_and_repeats_at_the_limit(spark):
     assert [found[key][1] for key in range(1, 12)] == [400, 400, 0, 0, 0, 401, 0, 0, 0, 0, 502]
 
 
+def test_a_repeated_passage_is_judged_by_its_bytes_and_not_by_its_words(spark):
+    short_words, long_words = (" ".join(f"{stem}{number:02d}" for number in range(60)) for stem in ("ab", "abcdef"))
+    texts = {1: f"<{short_words}>", 2: f"[{short_words}]", 3: f"<{long_words}>", 4: f"[{long_words}]"}
+    found = by_id(remove_repeated_bytes(documents(spark, texts)), "n_bytes", "n_removed")
+    assert found == {1: (301, 0), 2: (301, 0), 3: (541, 539), 4: (541, 539)}
+
+
 @pytest.mark.parametrize("crowded_at", [2, 2_048], ids=["crowded", "ordinary"])
 def test_common_passages_and_copies_over_many_shards(sharded_spark, crowded_at):
     draw, passage = random.Random(6), prose(0, 40)

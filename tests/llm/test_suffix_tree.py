@@ -110,7 +110,7 @@ def test_copied_texts_are_learned_without_shuffling_a_row_for_each_sequence(spar
     assert rows_of(states, "depth", "listed") == sorted((len(s), len(tree.listed[s])) for s in tree.states)
     depths = by_id(states, "depth")
     assert all(depths.get(parent, 0) == depth - 1 for parent, depth in rows_of(states, "parent", "depth"))
-    assert work["shuffled"] < sum(map(len, tree.listed.values()))
+    assert work["shuffled"] < len(tree.listed)
 
 
 def test_one_word_that_fills_the_corpus_is_counted_exactly(sharded_spark):

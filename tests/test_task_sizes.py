@@ -4,10 +4,13 @@ import random
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from lossbook.queries import history, history_sql, losses, losses_sql, modelling
+from lossbook.sources import files
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, MONTH
 from tests import awkward_book
 from tests.support import assert_same_table, large_book_session, physical_plan, run_sql, write_tables
@@ -71,6 +74,26 @@ def test_lifetime_pd_term_structure(divided_spark, book_dir):
     assert_same_table(found, run_sql(history_sql.LIFETIME_PD_TERM_STRUCTURE, book_dir))
 
 
+def test_a_tightly_packed_book_is_divided_by_its_rows(divided_spark, book_dir, tmp_path):
+    packed_dir = write_tables(tmp_path)
+    reports = pq.read_table(f"{book_dir}/pos_cash_balance.parquet").sort_by(LOAN)
+    pq.write_table(reports, f"{packed_dir}/pos_cash_balance.parquet/by loan.parquet", compression="zstd")
+    divided_spark.conf.unset("spark.lossbook.taskBytes")
+    divided_spark.conf.set("spark.lossbook.taskRows", str(len(reports) // 16))
+    found = run_in_small_tasks(history.lifetime_pd_term_structure, divided_spark, packed_dir)
+    assert_same_table(found, run_sql(history_sql.LIFETIME_PD_TERM_STRUCTURE, book_dir))
+
+
+def test_rows_are_estimated_for_parquet_files_only(spark, tmp_path):
+    for number in range(20):
+        pq.write_table(pa.table({LOAN: range(500)}), tmp_path / f"{number}.parquet")
+    (tmp_path / "loans.csv").write_text("1\n" * 500)
+    reader = spark.read.schema(f"{LOAN} long")
+    stored = reader.parquet(f"{tmp_path}/*.parquet")
+    assert files.source_bytes(stored) * files.rows_per_byte(stored) == pytest.approx(10_000)
+    assert files.rows_per_byte(reader.csv(f"{tmp_path}/loans.csv")) == files.rows_per_byte(spark.range(500)) == 0
+
+
 def test_stage_transitions(divided_spark, book_dir):
     found = run_in_small_tasks(history.stage_transitions, divided_spark, book_dir)
     assert_same_table(found, run_sql(history_sql.STAGE_TRANSITIONS, book_dir))

@@ -25,8 +25,22 @@ def worst_days_per_month(panel: DataFrame) -> DataFrame:
 
 
 def worst_stage_per_month(panel: DataFrame) -> DataFrame:
-    """One row per loan and reported month, with the highest ``stage``."""
-    worst = stage_loan_months(panel, lambda staged: staged.groupBy(LOAN, MONTH).agg(F.max(STAGE).alias("stage")))
+    """One row per loan and reported month, with the highest ``stage``.
+
+    Ordinary loans are read off in the order that staging gave them. Grouping them would hold all of a task's loan
+    months in hash tables, and lose that order for the next window.
+    """
+
+    def read_in_order(staged: DataFrame) -> DataFrame:
+        month = Window.partitionBy(LOAN, MONTH).orderBy(DPD)
+        worst_so_far = F.max(STAGE).over(month.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        marked = staged.withColumns({"stage": worst_so_far, "ends_month": F.lead(STAGE).over(month).isNull()})
+        return marked.where("ends_month").select(LOAN, MONTH, "stage")
+
+    def grouped(staged: DataFrame) -> DataFrame:
+        return staged.groupBy(LOAN, MONTH).agg(F.max(STAGE).alias("stage"))
+
+    worst = stage_loan_months(panel, then=read_in_order, then_hot=grouped)
     # Without hot loans the rows lie in these parts already, and Spark leaves the shuffle out.
     return in_bounded_parts(worst, LOAN)
 

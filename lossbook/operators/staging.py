@@ -29,15 +29,22 @@ def _unchanged(staged: DataFrame) -> DataFrame:
     return staged
 
 
-def stage_loan_months(panel: DataFrame, then: LoanStep = _unchanged) -> DataFrame:
-    """Every report with the days past due before it, its stage and its loan's latest month, put through ``then``."""
-    return staging_view(panel, hot_keys(panel, LOAN), then)
+def stage_loan_months(panel: DataFrame, then: LoanStep = _unchanged, then_hot: LoanStep | None = None) -> DataFrame:
+    """Every report with the days past due before it, its stage and its loan's latest month, put through ``then``.
+
+    An ordinary loan's reports reach that step in one task and in order. Those of hot loans lie spread over tasks,
+    and take ``then_hot`` instead if it is given.
+    """
+    return staging_view(panel, hot_keys(panel, LOAN), then, then_hot)
 
 
-def staging_view(panel: DataFrame, hot_loans: DataFrame | None, then: LoanStep = _unchanged) -> DataFrame:
+def staging_view(
+    panel: DataFrame, hot_loans: DataFrame | None, then: LoanStep = _unchanged, then_hot: LoanStep | None = None
+) -> DataFrame:
     """``stage_loan_months`` for a panel whose ``hot_keys`` are known. Defining it starts no Spark job."""
     columns = [CLIENT, LOAN, MONTH, DPD, DPD_BEFORE, STAGE, "latest_month"]
-    return _staged_around(panel, hot_loans, then=lambda staged: then(staged.select(*columns)))
+    steps = (then, then_hot or then)
+    return stacked(step(part.select(*columns)) for step, part in zip(steps, _staged_parts(panel, hot_loans)))
 
 
 def current_client_stages(staged: DataFrame) -> DataFrame:
@@ -239,11 +246,16 @@ def _staged_around(
     panel: DataFrame, hot_loans: DataFrame | None, loan: Sequence[str] = (LOAN,), then: LoanStep = _unchanged
 ) -> DataFrame:
     """``loan`` names the columns that tell histories apart; the first is the loan's id."""
+    return stacked(map(then, _staged_parts(panel, hot_loans, loan)))
+
+
+def _staged_parts(panel: DataFrame, hot_loans: DataFrame | None, loan: Sequence[str] = (LOAN,)) -> list[DataFrame]:
+    """The staged reports of ordinary loans, followed by those of hot loans if there are any."""
     ordinary, crowded = split_by_hot_keys(panel.select(CLIENT, *loan, MONTH, DPD), LOAN, hot_loans)
     placed = [_with_neighbours(in_bounded_parts(ordinary, *loan), loan, MONTH, DPD, CLIENT)]
     if hot_loans is not None:
         placed.append(_place_hot_loans(crowded, hot_loans, loan))
-    return stacked(then(part.withColumn(STAGE, stage_from_arrears(F.col(DPD), F.col(DPD_BEFORE)))) for part in placed)
+    return [part.withColumn(STAGE, stage_from_arrears(F.col(DPD), F.col(DPD_BEFORE))) for part in placed]
 
 
 def _with_neighbours(rows: DataFrame, loan: Sequence[str], *order: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from lossbook.operators import skew, staging
+from lossbook.operators.delinquency import worst_stage_per_month
 from lossbook.operators.vintage import vintage_analysis
 from lossbook.queries import history
 from lossbook.sources.inputs import Inputs
@@ -32,6 +33,14 @@ def test_each_report_is_compared_with_the_one_before_it(session):
     ]
 
 
+def test_month_takes_the_worst_stage_of_its_reports_wherever_it_lies(session):
+    first = [(1, 7, -3, 30), (1, 7, -3, 30), (1, 8, -3, 30)]
+    last, unknown = [(1, 7, -2, None), (1, 7, -2, 91)], [(1, 7, -1, None), (1, 7, -1, None)]
+    between = [(2, 7, -1, -20), (2, 7, -1, 10), (2, 7, -1, 25)]
+    months = worst_stage_per_month(panel(session, first + last + unknown + between))
+    assert rows_of(months) == [(1, -3, 2), (1, -2, 3), (1, -1, 1), (2, -1, 2)]
+
+
 def test_client_takes_the_worst_stage_of_the_loans_that_name_them_last(session):
     cured, ended_long_ago = [(1, 7, -2, 120), (1, 7, -1, 0)], [(2, 7, -60, 45)]
     passed_on, shared = [(3, 8, -2, 200), (3, 9, -1, None)], [(4, 7, -1, 5), (4, 10, -1, 95)]

@@ -1,6 +1,7 @@
 """A larger book takes more tasks, not larger ones, and how it is divided changes no result. All books are made up."""
 
 import random
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -99,6 +100,19 @@ def test_stage_transitions(divided_spark, book_dir):
     assert_same_table(found, run_sql(history_sql.STAGE_TRANSITIONS, book_dir))
 
 
+def test_stage_transitions_hold_a_tasks_reports_only_once(divided_spark, book_dir):
+    divided_spark.conf.unset("spark.lossbook.hotKeyRows")
+    plan = physical_plan(history.stage_transitions(divided_spark, book_dir))
+    assert re.findall(rf"(Sort|HashAggregate)(?: |\(keys=)\[{LOAN}", plan) == ["Sort"]
+
+
+def test_a_flood_of_one_report_becomes_a_loan_month_in_small_tasks(divided_spark, tmp_path):
+    flood = [{LOAN: 1, CLIENT: client, MONTH: -2, DPD: 30} for client in range(LOANS * MONTHS // 4)]
+    flooded_dir = write_tables(tmp_path, pos_cash_balance=[*flood, {LOAN: 1, CLIENT: 0, MONTH: -1, DPD: 95}])
+    found = run_in_small_tasks(history.stage_transitions, divided_spark, flooded_dir)
+    assert_same_table(found, run_sql(history_sql.STAGE_TRANSITIONS, flooded_dir))
+
+
 def test_stage_mix_by_month(divided_spark, book_dir):
     found = run_in_small_tasks(history.stage_mix_by_month, divided_spark, book_dir)
     assert_same_table(found, run_sql(history_sql.STAGE_MIX_BY_MONTH, book_dir))

stream_early_arrears: stop reserving disk for every state partition

Symptom: Replaying even a tiny feed took over 0.3 GB of local disk, as did stream_arrears_windows.
Evidence: Nearly all of it was empty space that RocksDB preallocates for a manifest, once per state partition at every start of a job.
Fix: Streaming jobs open their state stores without preallocation, unless the session sets that option itself.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1856 -> 1859 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5475 -> 3717 s, shuffle 0.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 1603 -> 1378 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -22,6 +22,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every start of a job reserves 4 MB of local disk for each state partition, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _WATCH_SECONDS = 1

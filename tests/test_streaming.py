@@ -151,3 +151,12 @@ def test_cluster_keeps_its_own_number_of_state_partitions(spark, monkeypatch):
     assert state_settings(spark)["spark.sql.shuffle.partitions"] == "4"
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     assert "spark.sql.shuffle.partitions" not in state_settings(spark)
+
+
+def test_state_partitions_reserve_no_disk_beyond_what_they_hold(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf()))
+    manifests = "StateStoreId*/*/MANIFEST-*"
+    earlier = set(local.glob(manifests))
+    deliver(ArrearsWindows(spark, str(tmp_path)), [loan_message(1, 9, 1, 7, 0, 95)])
+    reserved = [512 * manifest.stat().st_blocks for manifest in set(local.glob(manifests)) - earlier]
+    assert reserved and max(reserved) < 1 << 20

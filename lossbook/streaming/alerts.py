stream_early_arrears: keep many clients' reports in one state value

Symptom: 0.03 GB of feeds cost 2,490 CPU seconds a GB, 2,002 of them in Python.
Evidence: The step that matches reports took 53 of 87 task seconds for 67,466 rows. Its state key gave nearly every loan a value of its own, and each value is a call into Python.
Fix: The same slice of a run of clients now shares one value; a dealer's loans still spread over 4,096. Spark refuses state saved under the old key, so an existing job must be replayed in a new location.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1856 -> 1859 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5475 -> 3717 s, shuffle 0.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 1603 -> 1378 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +19,8 @@ from lossbook.streaming.transitions import application_notices, default_alert, e
 EARLY_ARREARS_DAYS = 180
 # A client's loans are spread over this many slices. Saved state depends on the number.
 LOAN_SLICES = 4096
+# Few clients are in arrears, so a state value has room for the reports of this many ids. Saved state depends on it too.
+CLIENTS_PER_VALUE = 1024
 
 
 class DefaultAlerts(StreamJob):
@@ -76,7 +78,7 @@ class EarlyArrears(StreamJob):
     def writer(self, _: DataFrame, reports: DataFrame, notices: DataFrame) -> DataStreamWriter:
         events = thinned(stacked([_arrears_reports(reports), notices]))
         columns = "client long, slice int, applied long, pd double, first_hit long, hit_loans long, max_dpd int"
-        hits = with_state(events, ["client", "slice"], early_hits, columns)
+        hits = with_state(events, ["client", "slice"], early_hits, columns, shared_by=_slice_neighbours())
         hits = hits.withColumns({name: F.timestamp_micros(name) for name in ("applied", "first_hit")})
         return upserting(hits.toDF(*self.hits.schema.names), self.hits, removed=F.col("hit_loans") == 0)
 
@@ -86,6 +88,14 @@ class EarlyArrears(StreamJob):
         return slices.agg(*[merge(name).alias(name) for name, merge in figures.items()])
 
 
+def _slice_neighbours() -> Column:
+    """One state key for the same slice of a run of clients. Where hashes collide, two runs merely share a value.
+
+    A slice holds only its share of each client's loans, so it takes that many more clients to fill a value.
+    """
+    return F.hash(F.expr(f"client DIV {CLIENTS_PER_VALUE * LOAN_SLICES}"), "slice")
+
+
 def _arrears_reports(reports: DataFrame) -> DataFrame:
     return reports.where(in_arrears(F.col(DPD))).select(
         F.col(CLIENT).alias("client"),

@@ -11,7 +11,7 @@ import pandas
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -28,11 +28,16 @@ cloudpickle.register_pickle_by_value(transitions)
 Transition = Callable[[dict, list[dict]], Iterator[dict]]
 
 
-def with_state(stream: DataFrame, subject: Sequence[str], advance: Transition, schema: str) -> DataFrame:
+def with_state(
+    stream: DataFrame, subject: Sequence[str], advance: Transition, schema: str, shared_by: Column | None = None
+) -> DataFrame:
     """The rows that ``advance`` gives for each subject that a batch mentions, with the subject's columns added.
 
     ``advance`` gets the subject's state, at first an empty dictionary, to change in place, and its new rows. The
     first subject column is an id. Rows and state pass as JSON, which keeps 64-bit integers exact beside nulls.
+
+    Subjects share a state value if they have neighbouring ids and are otherwise equal. ``shared_by``, an expression
+    over the subject columns, takes the place of that rule.
     """
     subject_of = itemgetter(*subject)
 
@@ -48,12 +53,15 @@ def with_state(stream: DataFrame, subject: Sequence[str], advance: Transition, s
         if results:
             yield pandas.DataFrame({"row": results})
 
+    neighbours, others = F.shiftright(subject[0], _SHARED_ID_BITS), subject[1:]
+    if shared_by is not None:
+        neighbours, others = shared_by, []
     packed = stream.select(
-        F.shiftright(subject[0], _SHARED_ID_BITS).alias("neighbours"),
-        *subject[1:],
+        neighbours.alias("neighbours"),
+        *others,
         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"),
     )
-    advanced = packed.groupBy("neighbours", *subject[1:]).applyInPandasWithState(
+    advanced = packed.groupBy("neighbours", *others).applyInPandasWithState(
         advance_all, "row string", "states string", "append", GroupStateTimeout.NoTimeout
     )
     return advanced.select(F.inline(F.array(F.from_json("row", schema, {"mode": "FAILFAST"}))))

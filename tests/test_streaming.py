@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lossbook.plans.book import Book
 from lossbook.queries import streams_sql
 from lossbook.sources.schemas import APPLICATION_FEED, LOAN_FEED
-from lossbook.streaming.alerts import DefaultAlerts, EarlyArrears
+from lossbook.streaming.alerts import LOAN_SLICES, DefaultAlerts, EarlyArrears
 from lossbook.streaming.applications import DecisionLog, DriftMonitor
 from lossbook.streaming.arrears import ArrearsWindows
 from lossbook.streaming.job import StreamJob, state_settings
@@ -35,6 +35,15 @@ def deliver_half(job: StreamJob, book: Book, half: int) -> None:
     deliver(job, *[feed.where(f"message_id % 2 = {half} OR message_id % 7 = 0") for feed in feeds])
 
 
+def application(message_id: int, sent: float, client: int) -> dict:
+    return {"message_id": message_id, "sent_at": day(sent), "received_at": day(300), "sk_id_curr": client}
+
+
+def state_writes(query: StreamingQuery) -> int:
+    """How many state values the query's last batch has written."""
+    return sum(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+
+
 def test_late_month_restages_a_loan_and_a_client_can_lose_their_only_one(spark, tmp_path):
     job = ClientStages(spark, str(tmp_path))
     deliver(job, [loan_message(1, 9, 1, 7, 0, 30), loan_message(2, 9, 2, 8, 0, 95)])
@@ -60,9 +69,6 @@ def test_correction_withdraws_an_alert_whichever_arrives_first(spark, tmp_path):
 
 
 def test_earlier_application_takes_back_an_early_arrears_flag(spark, awkward_dir, tmp_path):
-    def application(message_id: int, sent: float, client: int) -> dict:
-        return {"message_id": message_id, "sent_at": day(sent), "received_at": day(300), "sk_id_curr": client}
-
     job = EarlyArrears.for_book(Book(spark, awkward_dir), str(tmp_path))
     reports = [loan_message(client, 200, client, client, 0, 31) for client in (7, 8)]
     deliver(job, [application(1, 100, 7), application(2, 200, 8)], reports)
@@ -71,6 +77,38 @@ def test_earlier_application_takes_back_an_early_arrears_flag(spark, awkward_dir
     assert rows_of(job.result(), "sk_id_curr", "applied_at") == [(8, day(20))]
 
 
+def test_clients_in_arrears_share_state_values_but_a_dealer_stays_spread(spark, awkward_dir, tmp_path):
+    job, loans = EarlyArrears.for_book(Book(spark, awkward_dir), str(tmp_path)), 6_000
+    _, slices = deliver(job, [], [loan_message(loan, 9, loan, loan, 0, 31) for loan in range(loans)])
+    assert state_writes(slices) <= LOAN_SLICES
+    dealer = [loan_message(loan, 9, loan, 7, 0, 31) for loan in range(loans, 2 * loans)]
+    _, slices = deliver(job, [application(1, 1, 7), application(2, 1, 8)], dealer)
+    assert state_writes(slices) > LOAN_SLICES / 2
+    assert rows_of(job.result(), "sk_id_curr", "hit_loans") == [(7, loans + 1), (8, 1)]
+
+
+def test_clients_that_share_a_loan_and_a_state_value_keep_their_own_hits(spark, awkward_dir, tmp_path):
+    job, lowest, highest = EarlyArrears.for_book(Book(spark, awkward_dir), str(tmp_path)), -(2**63), 2**63 - 1
+    days = {lowest: 31, -1: 32, 0: None, 1: 30, 300: 33, 5_000: 34, highest: 35}
+    reports = [loan_message(number, 9, 1, client, 0, days[client]) for number, client in enumerate(days)]
+    applications = [application(number, 1, client) for number, client in enumerate(days) if client != 300]
+    deliver(job, [], [])
+    deliver(job, [], reports * 2)
+    assert rows_of(job.result()) == []
+    deliver(job, applications * 2, reports[:2])
+    hits = rows_of(job.result(), "sk_id_curr", "hit_loans", "max_dpd")
+    assert hits == [(lowest, 1, 31), (-1, 1, 32), (5_000, 1, 34), (highest, 1, 35)]
+
+
+def test_early_arrears_refuses_state_that_was_saved_under_other_keys(spark, awkward_dir, tmp_path, monkeypatch):
+    job = EarlyArrears.for_book(Book(spark, awkward_dir), str(tmp_path))
+    with monkeypatch.context() as patched:
+        patched.setattr("lossbook.streaming.alerts._slice_neighbours", lambda: None)
+        deliver(job, [application(1, 1, 7)], [])
+    with pytest.raises(StreamingQueryException, match="STATE_STORE_KEY_SCHEMA_NOT_COMPATIBLE"):
+        deliver(job, [], [loan_message(1, 9, 1, 7, 0, 31)])
+
+
 @pytest.mark.parametrize(
     ("job_type", "last_table", "statement"),
     [

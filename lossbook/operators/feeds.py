ecl_history_backfill: resolve each record once, with the months it holds

Symptom: 0.09 GB of input took 35.8M rows read, 406 MB of shuffle and 1,067 CPU seconds a GB.
Evidence: Winners were picked anew for every month. 792,284 loan messages became 2.9M rows that were sorted, stored and read three times, and each client went through twelve aggregates.
Fix: A version or report is one row with the span of months in which it holds. It is repeated per month only after the joins, and only for months whose result it can decide.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1542 -> 961 s, shuffle 4.32 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.76 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 6476 -> 3294 s, shuffle 27.59 -> 18.85 GB, spill 3.61 -> 0.86 GB, read 32.32 -> 16.58 GB, longest task 65 -> 19 s, peak JVM execution memory of a task 1242 -> 1309 MB; with hot keys, at 1 GB of input CPU 1623 -> 978 s, shuffle 5.23 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 3.77 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -6,7 +6,7 @@ aggregation, so copies and a much-corrected record shrink before the shuffle, an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.skew import hot_keys, join_around_hot_keys
@@ -14,6 +14,8 @@ from lossbook.sources.schemas import APPLICATIONS, CLIENT, LOAN, LOAN_MONTH_KEY
 
 ACTION, KEPT, UPDATED, INSERTED = "merge_action", "kept", "updated", "inserted"
 VERSION_ORDER = ("sent_at", "message_id")
+# The span of months in which a row holds, both ends included.
+HOLDS_FROM, HOLDS_UNTIL = SPAN = ("holds_from", "holds_until")
 
 
 def versioned(*columns: str) -> Column:
@@ -28,6 +30,19 @@ def latest_versions(messages: DataFrame, key: Sequence[str], *aggregates: Column
     return grouped.select(*key, "winner.*", *grouped.columns[len(key) + 1 :])
 
 
+def winning_spans(versions: DataFrame, key: Sequence[str], last_month: int) -> DataFrame:
+    """The versions that win in some month up to ``last_month``, each with the span in which it does.
+
+    A version counts from its ``holds_from`` until a later one does. A key's versions meet in one task, so reduce
+    them to the ``latest_versions`` of each month first.
+    """
+    payload = [column for column in versions.columns if column not in (*key, HOLDS_FROM, *VERSION_ORDER)]
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*VERSION_ORDER, *payload]))
+    superseded = F.min(HOLDS_FROM).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    spans = versions.select(*key, *payload, HOLDS_FROM, F.least(superseded - 1, F.lit(last_month)).alias(HOLDS_UNTIL))
+    return spans.where(F.col(HOLDS_FROM) <= F.col(HOLDS_UNTIL))
+
+
 def merge_loan_months(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winner replace all stored rows of its loan and month, and say what happened to every row."""
     key = list(LOAN_MONTH_KEY)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.credit import PERFORMING, STAGES, stage_from_arrears, stage_or_performing
+from lossbook.operators.feeds import HOLDS_FROM, HOLDS_UNTIL, SPAN
 from lossbook.operators.frames import share_of_total, stacked
 from lossbook.operators.skew import hot_keys, in_bounded_parts, join_around_hot_keys, split_by_hot_keys, task_count
 from lossbook.sources.schemas import CLIENT, DPD, LOAN, LOAN_MONTH_KEY, MONTH
@@ -124,24 +125,35 @@ def raised_client_stages(panel: DataFrame) -> DataFrame:
 def raised_stages_as_known(panel: DataFrame, winners: DataFrame, months: Sequence[int]) -> DataFrame:
     """``raised_client_stages`` for each ``as_of_month``, from the reports up to it and the ``winners`` known by then.
 
-    The panel is staged once. Only loans that a winner mentions are staged again, from their deciding reports.
+    ``winners`` are the ``winning_spans`` of loan months. The panel is staged once. A loan is staged again, from its
+    deciding reports, only for the months since a winner first mentioned it.
     """
-    hot, last_held = hot_keys(panel, LOAN), F.coalesce(F.col("next_month") - 1, F.lit(max(months)))
-    holds = F.filter(F.lit(list(months)), lambda as_of: as_of.between(F.col(MONTH), last_held))
-    current = _staged_around(panel, hot).withColumn("holds", holds).where(F.size("holds") > 0)
-    mentioned = winners.select(LOAN, F.lit(True).alias("mentioned")).distinct()
-    marked = join_around_hot_keys(current, mentioned, [LOAN], "left", hot)
-    relevant = materialize(marked.where(F.col("mentioned") | (F.col(STAGE) > PERFORMING)), "current-reports")
-    relevant = relevant.withColumn(AS_OF, F.explode("holds"))
-
-    report = [AS_OF, CLIENT, LOAN, MONTH, DPD]
-    latest = relevant.where("mentioned")
-    earlier = latest.where(F.col("month_before") < F.col(MONTH)).select(*report[:3], "month_before", DPD_BEFORE)
-    key = [LOAN, MONTH, AS_OF]
-    standing = join_around_hot_keys(latest.select(*report).union(earlier), winners.select(*key), key, "anti", hot)
-    restaged = _staged_around(standing.select(*report).union(winners.select(*report)), hot, [LOAN, AS_OF])
-    staged = stacked([restaged.where(_is_current()), relevant.where(F.isnull("mentioned"))])
-    return staged.where(F.col(STAGE) > PERFORMING).groupBy(AS_OF, CLIENT).agg(F.max(STAGE).alias("current_stage"))
+    hot, last_held = hot_keys(panel, LOAN), F.least(F.col("next_month") - 1, F.lit(max(months)))
+    held = _staged_around(panel, hot).withColumns({HOLDS_FROM: F.col(MONTH), HOLDS_UNTIL: last_held})
+    current = held.where((F.col(HOLDS_FROM) <= max(months)) & (F.col(HOLDS_UNTIL) >= min(months)))
+    winners = materialize(_with_turning_months(winners), "loan-feed-spans")
+    mentioned = winners.select(LOAN, "mentioned_from").dropna()
+    marked = join_around_hot_keys(current.drop("latest_month", "next_month"), mentioned, [LOAN], "left", hot)
+    is_mentioned, is_raised = F.col("mentioned_from") <= F.col(HOLDS_UNTIL), F.col(STAGE) > PERFORMING
+    relevant = materialize(marked.where(is_mentioned | is_raised), "current-reports")
+
+    untouched = relevant.withColumn(HOLDS_UNTIL, F.least(HOLDS_UNTIL, F.col("mentioned_from") - 1))
+    touched = relevant.where(is_mentioned).withColumn(HOLDS_FROM, F.greatest(HOLDS_FROM, "mentioned_from"))
+    # Stored month by month, so that the staging tasks are sized by the rows that they really get.
+    deciding = materialize(once_per_month(_deciding_spans(touched, winners, hot), months), "deciding-reports")
+    restaged = _staged_around(deciding, hot, [LOAN, AS_OF])
+    staged = stacked([restaged.where(_is_current()), once_per_month(untouched, months)])
+    return staged.where(is_raised).groupBy(AS_OF, CLIENT).agg(F.max(STAGE).alias("current_stage"))
+
+
+def once_per_month(spans: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Each row once for every one of the months in its span, with that ``as_of_month`` in place of the span."""
+    return spans.withColumn(AS_OF, F.explode(F.lit(list(months)))).where(holds_in(F.col(AS_OF))).drop(*SPAN)
+
+
+def holds_in(month: Column) -> Column:
+    """Whether a month lies in a row's span."""
+    return month.between(F.col(HOLDS_FROM), F.col(HOLDS_UNTIL))
 
 
 def opening_and_closing_stages(panel: DataFrame, opening_month: int) -> DataFrame:
@@ -208,6 +220,38 @@ def stage_mix_by_month(panel: DataFrame) -> DataFrame:
     )
 
 
+def _with_turning_months(winners: DataFrame) -> DataFrame:
+    """Note from when a loan is mentioned and a month of it is replaced, each on the first of its winners only.
+
+    A winner is overtaken, and no longer bears on the stage, once two later months of its loan are known.
+    """
+    history = Window.partitionBy(LOAN).orderBy(MONTH, HOLDS_FROM)
+    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    second_month, third_month = (F.lead(MONTH, ahead).over(history) for ahead in (1, 2))
+    both_known = F.greatest(*[F.lead(HOLDS_FROM, ahead).over(history) for ahead in (1, 2)])
+    return winners.withColumns(
+        {
+            "mentioned_from": F.when(F.row_number().over(history) == 1, F.min(HOLDS_FROM).over(whole_history)),
+            "replaced_from": F.when(~F.lag(MONTH).over(history).eqNullSafe(F.col(MONTH)), F.col(HOLDS_FROM)),
+            "overtaken_from": F.when((F.col(MONTH) < second_month) & (second_month < third_month), both_known),
+        }
+    )
+
+
+def _deciding_spans(current: DataFrame, winners: DataFrame, hot_loans: DataFrame | None) -> DataFrame:
+    """The ``current`` reports and those before them until they are replaced, and winners until they are overtaken."""
+
+    def until(reports: DataFrame, end: str) -> DataFrame:
+        last_held = F.least(HOLDS_UNTIL, F.col(end) - 1)
+        return reports.select(CLIENT, LOAN, MONTH, DPD, HOLDS_FROM, last_held.alias(HOLDS_UNTIL))
+
+    own_and_earlier = f"stack(2, {MONTH}, {DPD}, nullif(month_before, {MONTH}), {DPD_BEFORE}) AS ({MONTH}, {DPD})"
+    stored = current.selectExpr(CLIENT, LOAN, *SPAN, own_and_earlier).where(F.isnotnull(MONTH))
+    replaced = winners.select(*LOAN_MONTH_KEY, "replaced_from").dropna()
+    standing = join_around_hot_keys(stored, replaced, LOAN_MONTH_KEY, "left", hot_loans)
+    return until(standing, "replaced_from").union(until(winners, "overtaken_from"))
+
+
 def _loan_stage_changes(staged: DataFrame) -> DataFrame:
     """When a loan starts (+) and stops (-) counting for a client and stage. Months that keep both cancel out."""
     return (

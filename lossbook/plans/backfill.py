@@ -1,6 +1,7 @@
 """Past month ends for audit: every client's provision as it stood on the data received by then.
 
-All requested months are worked out together, so the panel is staged once however many there are.
+All requested months are worked out together, so the panel is staged once however many there are. A version
+of a record travels as one row with the span of months in which it holds, and is repeated per month as late as can be.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.credit import loss_given_default
 from lossbook.functions.instants import utc_date
-from lossbook.operators.feeds import latest_versions, versioned
+from lossbook.operators.feeds import HOLDS_FROM, VERSION_ORDER, latest_versions, winning_spans
 from lossbook.operators.frames import stacked
 from lossbook.operators.provisions import with_provisions
 from lossbook.operators.quality import require_unique
 from lossbook.operators.quantiles import exact_medians
-from lossbook.operators.staging import AS_OF, raised_stages_as_known
+from lossbook.operators.staging import AS_OF, holds_in, once_per_month, raised_stages_as_known
 from lossbook.plans.book import Book
 from lossbook.plans.datamart import Datamart
 from lossbook.session import concurrently
@@ -46,32 +47,25 @@ def _month_of(instant: str, month_zero: date) -> Column:
 
 
 def _exposures(book: Book, months: Sequence[int], arrived: Column) -> DataFrame:
-    """Each month's clients with ``pd``, ``lgd`` and ``ead``. They are shuffled once, with a column for each month."""
+    """Each month's clients with ``pd``, ``lgd`` and ``ead``."""
     applications = book.applications()
     news = latest_versions(book.application_feed().withColumn("arrived", arrived), [CLIENT, "arrived"])
     versions = stacked([applications, news.join(applications.select(CLIENT, "target"), CLIENT, "left")])
     versions = book.scorecards().score(versions).withColumn("lgd", loss_given_default(F.col("flag_own_realty")))
-    names = {month: f"month_{place}" for place, month in enumerate(months)}
-
-    def standing(month: int) -> Column:
-        known = F.isnull("arrived") | (F.col("arrived") <= month)
-        return F.max(F.when(known, versioned("pd", "lgd", "amt_credit"))).alias(names[month])
-
-    clients = materialize(versions.groupBy(CLIENT).agg(*map(standing, months)), "applications-by-month")
-    credits = clients.select(*[F.col(name)["amt_credit"].alias(name) for name in names.values()])
-    medians = exact_medians(credits, credits.columns)
+    known_from = F.coalesce("arrived", F.lit(min(months))).alias(HOLDS_FROM)
+    versions = versions.select(CLIENT, known_from, *VERSION_ORDER, "pd", "lgd", "amt_credit")
+    winners = materialize(winning_spans(versions, [CLIENT], max(months)), "application-spans")
 
-    def exposure(month: int) -> Column:
-        own = F.col(names[month])
-        ead = F.coalesce(own["amt_credit"], F.lit(medians[names[month]]))
-        return F.when(own.isNotNull(), own.withField(AS_OF, F.lit(month)).withField("ead", ead))
-
-    return clients.select(CLIENT, F.inline(F.array_compact(F.array(*map(exposure, months)))))
+    names = {month: f"month_{place}" for place, month in enumerate(months)}
+    credits = [F.when(holds_in(F.lit(month)), F.col("amt_credit")).alias(name) for month, name in names.items()]
+    medians = exact_medians(winners.select(*credits), list(names.values()))
+    fallbacks = [F.when(F.col(AS_OF) == month, medians[name]) for month, name in names.items()]
+    return once_per_month(winners, months).withColumn("ead", F.coalesce("amt_credit", *fallbacks))
 
 
 def _stages(book: Book, months: Sequence[int], arrived: Column) -> DataFrame:
-    messages = book.loan_feed().withColumn(AS_OF, F.explode(F.lit(list(months))))
-    known = messages.where(F.col(AS_OF) >= F.greatest(arrived, MONTH))
-    versions = known.select(AS_OF, *LOAN_MONTH_KEY, "sent_at", "message_id", CLIENT, DPD)
-    winners = materialize(latest_versions(versions, [AS_OF, *LOAN_MONTH_KEY]), "loan-feed-by-month")
+    known = book.loan_feed().where(F.greatest(arrived, MONTH) <= max(months))
+    known_from = F.greatest(arrived, MONTH, F.lit(min(months))).alias(HOLDS_FROM)
+    versions = known.select(known_from, *LOAN_MONTH_KEY, "sent_at", "message_id", CLIENT, DPD)
+    winners = winning_spans(latest_versions(versions, [*LOAN_MONTH_KEY, HOLDS_FROM]), LOAN_MONTH_KEY, max(months))
     return raised_stages_as_known(book.loan_months(), winners, months)

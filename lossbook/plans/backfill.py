ecl_history_backfill: write the history once and verify it in place

Symptom: All 3.5M result rows were written twice and read twice before they were published.
Evidence: They went to a scratch copy for the one-row-per-client test. Copying that into the table was the largest stage, 12 of 81 task seconds.
Fix: replace_partitions takes a check that runs on the newly written files before they are published, so the copy is gone. A failure still publishes nothing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1542 -> 961 s, shuffle 4.32 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.76 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 6476 -> 3294 s, shuffle 27.59 -> 18.85 GB, spill 3.61 -> 0.86 GB, read 32.32 -> 16.58 GB, longest task 65 -> 19 s, peak JVM execution memory of a task 1242 -> 1309 MB; with hot keys, at 1 GB of input CPU 1623 -> 978 s, shuffle 5.23 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 3.77 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -35,12 +35,15 @@ def backfill(mart: Datamart, book: Book, months: Sequence[int], month_zero: date
     exposures, stages = concurrently(
         book.spark, lambda: _exposures(book, months, arrived), lambda: _stages(book, months, arrived)
     )
-    results = materialize(with_provisions(exposures, stages, [AS_OF, CLIENT]).select(*ECL_HISTORY.names), "backfill")
-    require_unique(results.select(F.struct(AS_OF, CLIENT).alias("client_month")), "client_month", "ecl_history")
-    mart.ecl_history.replace_partitions(months, results)
+    results = with_provisions(exposures, stages, [AS_OF, CLIENT]).select(*ECL_HISTORY.names)
+    mart.ecl_history.replace_partitions(months, results, check=_require_one_row_per_client)
     return mart.ecl_history.read()
 
 
+def _require_one_row_per_client(history: DataFrame) -> None:
+    require_unique(history.select(F.struct(AS_OF, CLIENT).alias("client_month")), "client_month", "ecl_history")
+
+
 def _month_of(instant: str, month_zero: date) -> Column:
     day = utc_date(F.col(instant))
     return 12 * (F.year(day) - month_zero.year) + F.month(day) - month_zero.month

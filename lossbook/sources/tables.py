@@ -169,10 +169,24 @@ class PartitionedTable(Table):
         inside, outside = self._split(self._latest(), partitions)
         return self._scan(inside, self.schema), self._scan(outside, self.schema)
 
-    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` in place of the given partitions, and return them as stored, with all their columns."""
-        published = self._publish_once(rows, lambda old: self._extended(old, self._split(old, partitions)[1], rows))
-        return self._scan(self._split(published, partitions)[0], rows.schema)
+    def replace_partitions(
+        self, partitions: Collection[int], rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Publish ``rows`` in place of the given partitions, and return them as stored, with all their columns.
+
+        ``check`` sees the stored rows before readers do. If it fails, nothing is published.
+        """
+
+        def stored(version: Version) -> DataFrame:
+            return self._scan(self._split(version, partitions)[0], rows.schema)
+
+        def successor(old: Version) -> Version:
+            staged = self._extended(old, self._split(old, partitions)[1], rows)
+            if check:
+                check(stored(staged))
+            return staged
+
+        return stored(self._publish_once(rows, successor))
 
     @staticmethod
     def _split(version: Version, partitions: Collection[int]) -> tuple[list[str], list[str]]:

@@ -5,6 +5,9 @@ from random import Random
 import pyarrow.compute as pc
 import pytest
 
+from lossbook.operators.frames import stacked
+from lossbook.operators.provisions import with_provisions
+from lossbook.operators.quality import KeyViolationError
 from lossbook.plans.backfill import backfill
 from lossbook.plans.book import Book
 from lossbook.plans.datamart import Datamart
@@ -75,3 +78,20 @@ def test_loan_messages_are_not_repeated_for_every_later_month(spark, mart, tmp_p
     with counting_work(spark) as work:
         backfill(mart, book, YEAR, REPORTING_MONTH)
     assert work["read"] < 7 * len(feed) and work["shuffled"] < 7 * len(feed)
+
+
+def test_results_are_read_back_only_for_their_check(spark, mart, tmp_path):
+    clients = [{CLIENT: client, "amt_credit": 1.0} for client in range(100)]
+    book = Book(spark, write_tables(tmp_path, scorecard_terms=TERMS, application_train=clients))
+    with counting_work(spark) as work:
+        history = backfill(mart, book, YEAR, REPORTING_MONTH)
+    assert history.count() == len(YEAR) * len(clients) < work["read"] < 2 * history.count()
+
+
+def test_month_with_a_repeated_client_is_not_published(spark, mart, tmp_path, monkeypatch):
+    book = Book(spark, write_tables(tmp_path, scorecard_terms=TERMS, application_train=[{CLIENT: 7}]))
+    before = rows_of(backfill(mart, book, [0], REPORTING_MONTH))
+    monkeypatch.setattr("lossbook.plans.backfill.with_provisions", lambda *args: stacked([with_provisions(*args)] * 2))
+    with pytest.raises(KeyViolationError):
+        backfill(mart, book, [-1, 0], REPORTING_MONTH)
+    assert rows_of(mart.ecl_history.read()) == before

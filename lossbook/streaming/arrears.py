stream_arrears_windows: keep the deduplication state in order of day

Symptom: 0.02 GB of messages cost 4,062 CPU seconds a GB, 3,895 of them in the JVM.
Evidence: Deduplication took 77 of 90 JVM seconds for 6.9M lookups. The key began with figure and id, so the messages of a few days searched all of the sorted store.
Fix: The key begins with the window's day. Spark refuses state saved under the old key, so an existing job must be replayed in a new location.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1487 -> 1238 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8440 -> 5754 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.77 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1530 -> 1355 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,7 +29,8 @@ class ArrearsWindows(StreamJob):
         self.windows = self._table("arrears_windows", f"window_start date, {counts}")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        fresh = without_copies(_sightings(messages), ["figure", "subject", "last_start"])
+        # The store is sorted by key. Messages that arrive together share their days, so their lookups stay close.
+        fresh = without_copies(_sightings(messages), ["last_start", "figure", "subject"])
         starts = F.sequence(F.date_sub("last_start", F.col("windows") - 1), F.col("last_start"))
         counts = [F.count_if(F.col("figure") == number).alias(figure) for number, figure in enumerate(FIGURES)]
         by_window = fresh.withColumn("window_start", F.explode(starts)).groupBy("window_start")

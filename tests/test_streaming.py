@@ -109,6 +109,22 @@ def test_early_arrears_refuses_state_that_was_saved_under_other_keys(spark, awkw
         deliver(job, [], [loan_message(1, 9, 1, 7, 0, 31)])
 
 
+def test_window_state_is_kept_in_order_of_day(spark, tmp_path, capsys):
+    (query,) = deliver(ArrearsWindows(spark, str(tmp_path)), [loan_message(1, 9, 1, 7, 0, 0)])
+    query.explain()
+    assert "StreamingDeduplicate [last_start#" in capsys.readouterr().out
+
+
+def test_windows_count_copies_once_and_unknown_ids_and_days_not_at_all(spark, tmp_path):
+    job = ArrearsWindows(spark, str(tmp_path))
+    sound, nameless = loan_message(1, 12, 1, 7, 0, None), loan_message(None, 12, None, 7, 0, 95)
+    late = loan_message(2, 9, 1, 7, 0, 91) | {"received_at": day(30)}
+    deliver(job, [sound, sound, nameless])
+    deliver(job, [late, sound, nameless])
+    figures = [(1, 1, 1, 1, 1)] * 3 + [(2, 1, 1, 1, 1)] * 4 + [(1, 0, 1, 0, 0)] * 3
+    assert rows_of(job.result()) == [(day(start).date(), *own) for start, own in enumerate(figures, 3)]
+
+
 @pytest.mark.parametrize(
     ("job_type", "last_table", "statement"),
     [

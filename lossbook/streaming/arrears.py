stream_arrears_windows: resume from state files instead of a changelog

Symptom: Each delivery cost more than the one before: deduplication took 13, 24 and 31 JVM seconds for about equally many rows.
Evidence: State was saved as a changelog, so every start inserted all earlier keys again, 2.2M and then 4.5M, before it read a new one.
Fix: This job saves the state store's files instead, unless the session sets that option itself.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1487 -> 1238 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8440 -> 5754 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.77 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1530 -> 1355 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,17 +1,21 @@
 """Arrears and late reporting in the loan feed, over sliding windows of days."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lossbook.functions.credit import in_arrears, in_default
 from lossbook.functions.instants import days_later, utc_date
+from lossbook.session import session_settings
 from lossbook.sources.schemas import DPD, LOAN, LOAN_FEED
 from lossbook.streaming.job import StreamJob, publishing
 from lossbook.streaming.state import without_copies
 
 WINDOW_DAYS = 7
 FIGURES = ("num_messages", "late_messages", "num_loans", "loans_over_30", "loans_over_90")
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class ArrearsWindows(StreamJob):
@@ -39,6 +43,14 @@ class ArrearsWindows(StreamJob):
     def result(self) -> DataFrame:
         return self.windows.read()
 
+    def _start(self, writer: DataStreamWriter, progress: str, trigger: dict[str, Any]) -> StreamingQuery:
+        """Unless the session says otherwise, a batch saves the store's new files instead of a changelog.
+
+        This job keeps several keys per message, and every start would insert those of a changelog again one by one.
+        """
+        with session_settings(self.spark, {CHANGELOG_SETTING: self.spark.conf.get(CHANGELOG_SETTING, "false")}):
+            return super()._start(writer, progress, trigger)
+
 
 def _sightings(messages: DataFrame) -> DataFrame:
     """The subject that each message offers to each figure, for as many ``windows`` up to the one at ``last_start``.

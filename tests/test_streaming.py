@@ -13,7 +13,7 @@ from lossbook.queries import streams_sql
 from lossbook.sources.schemas import APPLICATION_FEED, LOAN_FEED
 from lossbook.streaming.alerts import LOAN_SLICES, DefaultAlerts, EarlyArrears
 from lossbook.streaming.applications import DecisionLog, DriftMonitor
-from lossbook.streaming.arrears import ArrearsWindows
+from lossbook.streaming.arrears import CHANGELOG_SETTING, ArrearsWindows
 from lossbook.streaming.job import StreamJob, state_settings
 from lossbook.streaming.panel import PanelIngest, VintageTable
 from lossbook.streaming.replay import replay
@@ -115,6 +115,17 @@ def test_window_state_is_kept_in_order_of_day(spark, tmp_path, capsys):
     assert "StreamingDeduplicate [last_start#" in capsys.readouterr().out
 
 
+def test_windows_leave_no_changelog_to_replay_unless_the_session_asks_for_one(spark, tmp_path):
+    session = spark.newSession()
+    job = ArrearsWindows(session, str(tmp_path))
+    deliver(job, [loan_message(1, 9, 1, 7, 0, 0)])
+    assert not list(tmp_path.rglob("*.changelog")) and session.conf.get(CHANGELOG_SETTING, None) is None
+    session.conf.set(CHANGELOG_SETTING, "true")
+    deliver(job, [loan_message(number, 9, 1, 7, 0, 0) for number in (1, 2)])
+    assert list(tmp_path.rglob("*.changelog"))
+    assert rows_of(job.result(), "num_messages", "num_loans") == [(2, 1)] * 7
+
+
 def test_windows_count_copies_once_and_unknown_ids_and_days_not_at_all(spark, tmp_path):
     job = ArrearsWindows(spark, str(tmp_path))
     sound, nameless = loan_message(1, 12, 1, 7, 0, None), loan_message(None, 12, None, 7, 0, 95)
